@@ -13,7 +13,7 @@ import math
 import pickle
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import Protocol
 
 import numpy as np
@@ -119,8 +119,7 @@ def _packed_blocks(examples: DataFrame, subsets: Sequence[Column], tasks: int, s
     a recomputed partition equal the one that was lost.
     """
     ordered = (
-        examples.where(reduce(Column.__or__, subsets))
-        .select(
+        examples.select(
             LABEL,
             *vector_columns(),
             random_order(examples, "training", seed)["draw"].alias("draw"),

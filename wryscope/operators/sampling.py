@@ -9,14 +9,17 @@ whose labels are all 0 or 1.
 
 from __future__ import annotations
 
+import json
 import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegerType
 
 from wryscope.columns import FORUM, KEY, LABEL, NEWS, ROW_ID, SOURCE
 from wryscope.operators.ranking import with_position
@@ -47,34 +50,36 @@ class ShuffledClasses:
     """The rows of each label in one seeded random order."""
 
     def __init__(self, rows: DataFrame, purpose: str, seed: int = SEED):
-        self._order = random_order(rows, purpose, seed)
-        self._draws = rows.select(LABEL, self._order.alias("order"), _hash_range(rows, self._order).alias("range"))
+        order = random_order(rows, purpose, seed)
+        self._key = F.struct(LABEL, order.alias("order"))
+        self._draws = rows.select(LABEL, self._key.alias("key"), _hash_range(rows, order).alias("range"))
         ranges = self._draws.groupBy(LABEL, "range").count().toArrow().to_pandas().sort_values("range")
         self._ranges = {label: ranges[ranges[LABEL] == label] for label in LABELS}
         self.sizes = {label: int(self._ranges[label]["count"].sum()) for label in LABELS}
 
-    def parts(self, *layouts: Cuts) -> list[Column]:
-        """For each layout, a column with the number of the part in which a row lies, from 0."""
-        wanted = {(label, cut) for cuts in layouts for label in LABELS for cut in cuts[label]}
-        first_rows = self._rows_at({(label, cut) for label, cut in wanted if cut < self.sizes[label]})
+    def with_parts(self, rows: DataFrame, layouts: Mapping[str, Cuts]) -> DataFrame:
+        """For each named layout, add a column with the number of the part in which a row lies, from 0."""
+        wanted = {(label, cut) for cuts in layouts.values() for label in LABELS for cut in (0, *cuts[label])}
+        starts = sorted((label, position) for label, position in wanted if position < self.sizes[label])
+        start_keys = _array_literal(self._keys_at(starts), self._draws.schema["key"].dataType)
+        # All cuts together divide the order into stretches, and each layout maps stretches to its parts.
+        stretch = F.transform(F.array(self._key), lambda key: F.size(F.filter(start_keys, lambda start: start <= key)))
 
-        def cuts_passed(label: int, cuts: Cuts) -> Column:
-            starts = (first_rows[label, cut] for cut in cuts[label] if (label, cut) in first_rows)
-            return sum(((self._order >= _struct_literal(start)).cast("int") for start in starts), F.lit(0))
+        def part(cuts: Cuts) -> Column:
+            by_stretch = [bisect_right(cuts[label], position) for label, position in starts]
+            return F.get(_array_literal(by_stretch, IntegerType()), F.col("_stretch") - 1)
 
-        return [F.when(F.col(LABEL) == 0, cuts_passed(0, cuts)).otherwise(cuts_passed(1, cuts)) for cuts in layouts]
+        located = rows.withColumn("_stretch", F.explode(stretch))
+        return located.withColumns({name: part(cuts) for name, cuts in layouts.items()}).drop("_stretch")
 
-    def _rows_at(self, positions: set[tuple[int, int]]) -> dict[tuple[int, int], Row]:
+    def _keys_at(self, positions: Sequence[tuple[int, int]]) -> list[dict]:
         """The sort keys at these (label, position) pairs. Only the hash ranges that hold them are sorted."""
-        addresses = {(label, position): self._address(label, position) for label, position in positions}
-        if not addresses:
-            return {}
-        _, ranges, places = zip(*addresses.values(), strict=True)
-        nearby = self._draws.where(F.col("range").isin(*ranges))
-        numbered = nearby.withColumn("place", F.row_number().over(Window.partitionBy(LABEL, "range").orderBy("order")))
-        found = numbered.where(F.col("place").isin(*places)).collect()
-        keys = {(row[LABEL], row["range"], row["place"]): row["order"] for row in found}
-        return {position: keys[address] for position, address in addresses.items()}
+        addresses = [self._address(label, position) for label, position in positions]
+        nearby = self._draws.where(F.col("range").isin([hash_range for _, hash_range, _ in addresses]))
+        numbered = nearby.withColumn("place", F.row_number().over(Window.partitionBy(LABEL, "range").orderBy("key")))
+        found = numbered.where(F.col("place").isin([place for _, _, place in addresses])).collect()
+        keys = {(row[LABEL], row["range"], row["place"]): row["key"] for row in found}
+        return [keys[address].asDict(recursive=True) for address in addresses]
 
     def _address(self, label: int, position: int) -> tuple[int, int, int]:
         ranges = self._ranges[label]
@@ -83,8 +88,8 @@ class ShuffledClasses:
         return label, int(ranges["range"].iloc[holder]), position - int(starts[holder]) + 1
 
 
-def _struct_literal(row: Row) -> Column:
-    return F.struct(*(F.lit(value).alias(name) for name, value in row.asDict().items()))
+def _array_literal(values: list, element_type: DataType) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))
 
 
 def proportional_places(places: int, sizes: Mapping[int, int]) -> dict[int, int]:
@@ -122,15 +127,11 @@ def _inner_cuts(sizes: Mapping[int, int], outer: Cuts, left_out: int, folds: int
 def with_folds(rows: DataFrame, folds: int = OUTER_FOLDS, seed: int = SEED) -> DataFrame:
     """Add a shuffled, stratified ``fold`` from 0."""
     classes = ShuffledClasses(rows, "folds", seed)
-    return rows.withColumn("fold", *classes.parts(fold_cuts(classes.sizes, folds)))
+    return classes.with_parts(rows, {"fold": fold_cuts(classes.sizes, folds)})
 
 
 def with_holdout(
-    rows: DataFrame,
-    folds: int | None = None,
-    inner_folds: int | None = None,
-    test_share: Fraction = TEST_SHARE,
-    seed: int = SEED,
+    rows: DataFrame, folds: int = 0, inner_folds: int = 0, test_share: Fraction = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``split``: 'test' for ``test_share`` of the rows, rounded up, in exact class proportions.
 
@@ -142,20 +143,17 @@ def with_holdout(
     tested = proportional_places(math.ceil(sum(classes.sizes.values()) * test_share), classes.sizes)
     trained = {label: classes.sizes[label] - tested[label] for label in LABELS}
 
-    layouts: list[Cuts] = [{label: [trained[label]] for label in LABELS}]
+    layouts: dict[str, Cuts] = {"split": {label: [trained[label]] for label in LABELS}}
+    added = [F.when(F.col("split") == 0, "train").otherwise("test").alias("split")]
     if folds:
-        outer = fold_cuts(trained, folds)
-        layouts.append(outer)
+        layouts["fold"] = fold_cuts(trained, folds)
+        own_fold = F.when(F.col("split") == 0, F.col("fold"))
+        added.append(own_fold.alias("fold"))
         if inner_folds:
-            layouts += [_inner_cuts(trained, outer, left_out, inner_folds) for left_out in range(folds)]
-    side, *fold_parts = classes.parts(*layouts)
-
-    added = {"split": F.when(side == 0, "train").otherwise("test")}
-    if fold_parts:
-        added["fold"] = F.when(side == 0, fold_parts[0])
-    split = rows.withColumns(added)
-    inner = [F.when(F.col("fold") != left_out, part) for left_out, part in enumerate(fold_parts[1:])]
-    return split.withColumn("inner_folds", F.array(*inner)) if inner else split
+            layouts |= {f"inner{out}": _inner_cuts(trained, layouts["fold"], out, inner_folds) for out in range(folds)}
+            within = (F.when(own_fold != out, F.col(f"inner{out}")) for out in range(folds))
+            added.append(F.array(*within).alias("inner_folds"))
+    return classes.with_parts(rows, layouts).select(*rows.columns, *added)
 
 
 def nested_roles(rows: DataFrame) -> DataFrame:
@@ -181,8 +179,9 @@ def with_domain_balance(corpus: DataFrame, larger: str = NEWS, smaller: str = FO
     """Add ``selected``: true for a stratified sample of ``larger`` as big as ``smaller``, and for all others."""
     classes = ShuffledClasses(corpus.where(F.col(SOURCE) == larger), "balance", seed)
     places = min(corpus.where(F.col(SOURCE) == smaller).count(), sum(classes.sizes.values()))
-    (side,) = classes.parts({label: [kept] for label, kept in proportional_places(places, classes.sizes).items()})
-    return corpus.withColumn("selected", (F.col(SOURCE) != larger) | (side == 0))
+    cuts = {label: [kept] for label, kept in proportional_places(places, classes.sizes).items()}
+    parts = classes.with_parts(corpus, {"selected": cuts})
+    return parts.withColumn("selected", (F.col(SOURCE) != larger) | (F.col("selected") == 0))
 
 
 def with_class_weights(rows: DataFrame) -> DataFrame:

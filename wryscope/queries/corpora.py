@@ -9,11 +9,8 @@ from wryscope.columns import CLEANED, ROW_ID, STYLE_MEASURES
 from wryscope.functions import text
 from wryscope.operators import preparation, profiling
 from wryscope.plans import corpora, ingest, workflows
-from wryscope.plans.archive import STARTING_ORIGIN, NewsArchive
 from wryscope.queries.inputs import Inputs, new_workspace
-from wryscope.sources.json_lines import HEADLINE_FIELDS, accepted_headlines, parse_headline_lines
-
-DELIVERY = "delivery"
+from wryscope.sources.json_lines import HEADLINE_FIELDS
 
 
 def ingest_headline_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,20 +111,6 @@ def run_corpus_stages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _archive_with_delivery(spark: SparkSession, folder: str) -> NewsArchive:
-    inputs, archive = Inputs(spark, folder), NewsArchive(new_workspace(spark, "archive"))
-    archive.start(inputs.news())
-    archive.merge(accepted_headlines(parse_headline_lines(inputs.texts("headline_lines"))), DELIVERY)
-    return archive
-
-
 def merge_new_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """The stored news corpus after the unseen headlines of a raw delivery have been added."""
-    return _archive_with_delivery(spark, folder).corpus.read()
-
-
-def refresh_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    """The word vocabulary after a delivery's counts have been added to the stored ones."""
-    archive = _archive_with_delivery(spark, folder)
-    archive.refresh_vocabulary(STARTING_ORIGIN)
-    return archive.refresh_vocabulary(DELIVERY)
+    return Inputs(spark, folder).archive_with_delivery().corpus.read()

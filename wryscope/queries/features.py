@@ -11,7 +11,8 @@ from wryscope.models.features import all_vectors, fit_feature_sets
 from wryscope.operators.preparation import labelled
 from wryscope.operators.scaling import StyleScaler
 from wryscope.operators.tfidf import Vocabulary, coverage, vocabulary_table
-from wryscope.queries.inputs import Inputs, for_modeling
+from wryscope.plans.archive import STARTING_ORIGIN
+from wryscope.queries.inputs import DELIVERY, Inputs, for_modeling
 
 
 def _corpus_and_headlines(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -24,6 +25,13 @@ def tfidf_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return vocabulary_table(labelled(Inputs(spark, folder).news()), TERM_KINDS)
 
 
+def refresh_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The word vocabulary after a delivery's counts have been added to the stored ones."""
+    archive = Inputs(spark, folder).archive_with_delivery()
+    archive.refresh_vocabulary(STARTING_ORIGIN)
+    return archive.refresh_vocabulary(DELIVERY)
+
+
 def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The unit-length, sublinear TF-IDF word weights of every headline."""
     headlines = for_modeling(Inputs(spark, folder).news())

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wryscope.columns import FORUM, NEWS, TEXT
 from wryscope.execution import concurrently, fresh_folder, materialize, spread
 from wryscope.operators.preparation import combine, labelled, process_comments, process_headlines
+from wryscope.plans.archive import NewsArchive
 from wryscope.plans.corpora import CORPUS_TABLES
+from wryscope.sources.json_lines import accepted_headlines, parse_headline_lines
 from wryscope.sources.store import Workspace
 from wryscope.sources.tables import read_table, stream_parquet, table_location
 
+DELIVERY = "delivery"
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -56,6 +60,13 @@ class Inputs:
         )
         return workspace
 
+    def archive_with_delivery(self) -> NewsArchive:
+        """A new archive that started as the news corpus and has taken in the raw headline lines."""
+        archive = NewsArchive(new_workspace(self.spark, "archive"))
+        archive.start(self.news())
+        archive.merge(accepted_headlines(parse_headline_lines(self.texts("headline_lines"))), DELIVERY)
+        return archive
+
 
 def for_modeling(corpus: DataFrame) -> DataFrame:
     """The labelled rows without their raw text, computed once because fitting reads them many times."""
