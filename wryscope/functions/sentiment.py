@@ -27,7 +27,7 @@ TONE_THRESHOLD = 0.05
 def lexicon_term(word: Column) -> Column:
     """The lower-cased word without surrounding punctuation. A short one stays whole, as emoticons must."""
     stripped = F.btrim(word, F.lit(string.punctuation))
-    is_plain = word.rlike(r"\A\P{Punct}*+\z")
+    is_plain = word.between("a", "z") & F.substring(word, -1, 1).between("a", "z")
     return F.lower(F.when(is_plain | (F.char_length(stripped) < 3), word).otherwise(stripped))
 
 
@@ -60,9 +60,8 @@ def punctuation_emphasis(text: Column) -> Column:
 
 
 def compound_score(valence_sum: Column, emphasis: Column) -> Column:
-    """Squash a text's summed valence into -1 to 1. Valences that cancel out get no emphasis."""
-    settled = F.round(valence_sum, 9)
-    emphasised = settled + F.signum(settled) * emphasis
+    """Squash a text's summed valence into -1 to 1. A sum of zero gets no emphasis."""
+    emphasised = valence_sum + F.signum(valence_sum) * emphasis
     return F.round(emphasised / F.sqrt(emphasised * emphasised + SATURATION), 4)
 
 

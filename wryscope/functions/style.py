@@ -13,13 +13,14 @@ def count_mark(text: Column, mark: str) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))).cast("long")
 
 
-def style_measures(text: Column, words: Column) -> list[Column]:
-    """The six named style measures of a raw text, given its ``raw_words``; all null for a null text."""
-    word_count = F.array_size(words).cast("long")
+def style_measures(text: Column, pieces: Column) -> list[Column]:
+    """The six named style measures of a raw text, given its ``split_at_white_space``; null for a null text."""
+    word_count = F.array_size(F.array_remove(pieces, "")).cast("long")
+    white_space_count = F.array_size(pieces) - 1
     values = (
         F.char_length(text).cast("long"),
         word_count,
-        F.char_length(F.array_join(words, "")) / F.greatest(word_count, F.lit(1)),
+        (F.char_length(text) - white_space_count) / F.greatest(word_count, F.lit(1)),
         count_mark(text, '"') + count_mark(text, "'"),
         count_mark(text, "!"),
         count_mark(text, "?"),

@@ -11,14 +11,14 @@ TERM_KINDS = {"unigram": (1,), "bigram": (2,), "unigram_bigram": (1, 2)}
 
 def tokenize(cleaned: Column) -> Column:
     """The words of a cleaned text that have at least two code points."""
-    return F.regexp_extract_all(cleaned, F.lit("[^ ][^ ]+"), 0)
+    return F.filter(F.split(cleaned, " "), lambda word: F.char_length(word) > 1)
 
 
 def adjacent_pairs(tokens: Column) -> Column:
     """Every two neighbouring tokens, joined by a space."""
     pairs = F.greatest(F.size(tokens) - 1, F.lit(0))
     return F.zip_with(
-        F.slice(tokens, 1, pairs), F.slice(tokens, 2, pairs), lambda left, right: F.concat_ws(" ", left, right)
+        F.slice(tokens, 1, pairs), F.slice(tokens, 2, pairs), lambda left, right: F.concat(left, F.lit(" "), right)
     )
 
 

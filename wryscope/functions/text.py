@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wryscope.functions.literals import array_literal
+
 # English contractions and their long forms, in the order in which they are replaced.
 CONTRACTIONS = {
     "ain't": "is not",
@@ -51,44 +55,51 @@ CONTRACTIONS = {
 WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 WORD_CHARACTER = r"\p{L}\p{N}_"
 
-# Each class first rules out the commonest ASCII characters, which spares most Unicode table lookups.
+# What survives cleaning: the word characters other than decimal digits.
+_KEPT = r"\p{L}\p{Nl}\p{No}_"
+
+# Both patterns deal with the commonest ASCII characters first, which spares most Unicode table lookups.
 _UNUSUAL_SPACE = rf"[[^ -~]&&[{WHITE_SPACE}]]"
-_DIGIT_OR_PUNCTUATION = r"[[^a-z ]&&[^\p{L}\p{Nl}\p{No}_]]+"
+_KEPT_THEN_DELETED = rf"([{ascii_lowercase} ]*[{_KEPT}{WHITE_SPACE}]*)[^{_KEPT}{WHITE_SPACE}]*"
 
 
 def plain_spaces(text: Column) -> Column:
-    """Turn every white space character into an ordinary space, so that words split without a regex."""
+    """Turn every white space character into an ordinary space."""
     return F.regexp_replace(text, _UNUSUAL_SPACE, " ")
 
 
+def split_at_white_space(text: Column) -> Column:
+    """The pieces between single white space characters; adjacent ones leave an empty piece."""
+    return F.split(plain_spaces(text), " ")
+
+
 def raw_words(text: Column) -> Column:
     """The runs of characters between white space, punctuation included."""
-    return F.array_remove(F.split(plain_spaces(text), " "), "")
+    return F.array_remove(split_at_white_space(text), "")
 
 
 def expand_contractions(text: Column) -> Column:
     """Spell out contractions, so that negations and verbs survive the removal of punctuation.
 
     Matching ignores case and word boundaries ("outlet's" becomes "outlet us") and needs a straight
-    apostrophe. No contraction spans a space, so only words with an apostrophe are examined.
+    apostrophe. One scan singles out the words with an apostrophe, and only those are examined.
     """
-    words = F.transform(
-        F.split(text, " "), lambda word: F.when(word.contains("'"), _expand_word(word)).otherwise(word)
-    )
-    return F.when(text.contains("'"), F.array_join(words, " ")).otherwise(text)
+    stretches = F.regexp_extract_all(text, F.lit(r"[^']*[^\p{L}']|[\p{L}']+"), 0)
+    expanded = F.transform(stretches, lambda part: F.when(part.contains("'"), _expand_word(part)).otherwise(part))
+    return F.when(text.contains("'"), F.array_join(expanded, "")).otherwise(text)
 
 
 def _expand_word(word: Column) -> Column:
-    """Look a bare contraction up directly; take any other word through every replacement in turn."""
+    """Look a bare contraction up. A word that only contains one goes through every replacement in turn."""
     bare = ",".join(
         f"{short.lower()}:{long}"
         for short, long in CONTRACTIONS.items()
         if not any(other in short for other in CONTRACTIONS if other != short)
     )
-    replaced = word
-    for short, long in CONTRACTIONS.items():
-        replaced = F.regexp_replace(replaced, f"(?iu){short}", long)
-    return F.coalesce(F.try_element_at(F.str_to_map(F.lit(bare)), F.lower(word)), replaced)
+    rules = array_literal([(f"(?iu){short}", long) for short, long in CONTRACTIONS.items()], "array<string>")
+    replaced = F.aggregate(rules, word, lambda so_far, rule: F.regexp_replace(so_far, rule[0], rule[1]))
+    contains_one = word.rlike(f"(?iu)'..?(?<={'|'.join(CONTRACTIONS)})")
+    return F.coalesce(F.try_element_at(F.str_to_map(F.lit(bare)), F.lower(word)), F.when(contains_one, replaced), word)
 
 
 def clean_text(text: Column) -> Column:
@@ -96,8 +107,17 @@ def clean_text(text: Column) -> Column:
 
     Deleting a character joins its neighbours, so "co-op" becomes "coop".
     """
-    lowered = F.lower(expand_contractions(plain_spaces(text)))
-    return F.trim(F.regexp_replace(F.regexp_replace(lowered, _DIGIT_OR_PUNCTUATION, ""), "  +", " "))
+    bare = F.regexp_replace(F.lower(expand_contractions(text)), _KEPT_THEN_DELETED, "$1")
+    return F.trim(F.regexp_replace(plain_spaces(bare), "  +", " "))
+
+
+def cleans_to_at_least(text: Column, words: int) -> Column:
+    """Whether ``clean_text`` would leave this many words, found out without cleaning; null for a null text.
+
+    The match ends at the first words that settle it, and expanding contractions only ever adds words.
+    """
+    pattern = rf"\A(?:[^{_KEPT}]*+[^{WHITE_SPACE}]++){{{words}}}"
+    return text.rlike(pattern) | expand_contractions(text).rlike(pattern)
 
 
 def count_words(cleaned: Column) -> Column:

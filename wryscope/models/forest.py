@@ -178,11 +178,12 @@ def _count_yes(block: Block, trees: Trees, opened: np.ndarray, tried: np.ndarray
     answers = _Answers(trees.questions, block)
     slots = _set_numbers(trees.members(answers)[opened.T, np.arange(n_trees)], len(block))
     places, rows = answers.pairs(tried.ravel())
-    tree = places // n_tried
-    cells = (places * (n_opened + 1) + slots.ravel()[tree * len(block) + rows]) * 2 + block.labels[rows]
-    counts = np.bincount(cells, _times_drawn(block.draws[rows], salts[tree]), tried.size * (n_opened + 1) * 2)
-    in_opened_leaves = counts.reshape(n_trees, n_tried, n_opened + 1, 2)[:, :, 1:]
-    return in_opened_leaves.transpose(3, 0, 2, 1).astype(np.int32, order="C")
+    slot = slots.ravel()[places // n_tried * len(block) + rows]
+    in_opened_leaf = np.flatnonzero(slot)
+    places, rows, slot = places[in_opened_leaf], rows[in_opened_leaf], slot[in_opened_leaf] - 1
+    cells = (places * n_opened + slot) * 2 + block.labels[rows]
+    counts = np.bincount(cells, _times_drawn(block.draws[rows], salts[places // n_tried]), tried.size * n_opened * 2)
+    return counts.reshape(n_trees, n_tried, n_opened, 2).transpose(3, 0, 2, 1).astype(np.int32, order="C")
 
 
 def _set_numbers(disjoint_sets: np.ndarray, n_rows: int) -> np.ndarray:

@@ -135,7 +135,7 @@ def _minimize(objective: Callable, size: int, tolerance: float) -> Generator[Tal
             continue
         change = new_gradient - gradient
         if (bend := _dot(step, change)) > 0:
-            history.append((step, change, bend))
+            history.append((step.astype(np.float32), change.astype(np.float32), bend))
         point, value, gradient = point + step, new_value, new_gradient
         step = _quasi_newton_step(gradient, history)
     log.warning("A linear model had not converged after %d passes.", MAX_PASSES)
@@ -143,7 +143,8 @@ def _minimize(objective: Callable, size: int, tolerance: float) -> Generator[Tal
 
 
 def _quasi_newton_step(gradient: np.ndarray, history: deque) -> np.ndarray:
-    direction, shares = -gradient, []
+    """The two-loop recursion. It only proposes a direction, so single precision is enough."""
+    direction, shares = -gradient.astype(np.float32), []
     for step, change, bend in reversed(history):
         shares.append(_dot(step, direction) / bend)
         direction -= shares[-1] * change

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wryscope.columns import LABEL
-from wryscope.execution import cached
+from wryscope.execution import cached, materialize
 from wryscope.operators.sampling import random_order
 
 ROWS_PER_BLOCK = 5_000
@@ -33,7 +33,7 @@ MAX_ROWS_PER_TASK = 2_000_000
 # No task, and no collect, receives more than this many partial sums of one fit.
 FAN_IN = 8
 
-_SUMS_SCHEMA = "fit bigint, part bigint, total binary"
+_SUMS_SCHEMA = "fit bigint, part bigint, size bigint, total binary"
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ def fit_together(
     tasks = max(min(cores, 1 + math.ceil(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
     tallies = {number: next(fit) for number, (_, fit) in enumerate(fits)}
     models = {}
-    with cached(_packed_blocks(examples, subsets, tasks, seed)) as blocks:
+    with cached(materialize(_packed_blocks(examples, subsets, tasks, seed))) as blocks:
         while tallies:
             work = {}
             for number, tally in tallies.items():
@@ -115,8 +115,7 @@ def fit_together(
 def _packed_blocks(examples: DataFrame, subsets: Sequence[Column], tasks: int, seed: int) -> DataFrame:
     """Spread the examples evenly and pack them so that a pass has no rows to convert.
 
-    Hashing and sorting on the row key fixes the order of every sum, which makes fits repeatable and lets
-    a recomputed partition equal the one that was lost.
+    Partitioning and sorting by a hash of the row key fixes the order of every sum, so fits are repeatable.
     """
     ordered = (
         examples.select(
@@ -167,11 +166,14 @@ def _sum_tallies(blocks: DataFrame, tasks: int, work: Mapping[int, Mapping[int,
 
 
 def _as_table(totals: Mapping[int, np.ndarray], part: int) -> pa.Table:
-    return pa.table({"fit": list(totals), "part": [part] * len(totals), "total": [*map(pickle.dumps, totals.values())]})
+    pickled = [pickle.dumps(total) for total in totals.values()]
+    compressed = [pa.compress(total, "lz4", asbytes=True) for total in pickled]
+    return pa.table({"fit": list(totals), "part": [part] * len(totals), "size": [*map(len, pickled)], "total": compressed})
 
 
 def _add_up(partials: pa.Table) -> dict[int, np.ndarray]:
     totals = {}
     for partial in sorted(partials.to_pylist(), key=lambda row: row["part"]):
-        totals[partial["fit"]] = totals.get(partial["fit"], np.float64(0)) + pickle.loads(partial["total"])
+        addend = pickle.loads(pa.decompress(partial["total"], partial["size"], "lz4"))
+        totals[partial["fit"]] = totals.get(partial["fit"], np.float64(0)) + addend
     return totals

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wryscope.columns import ALL, CLASS_NAMES, FORUM, LABEL, NEWS, SOURCE
 from wryscope.functions import metrics
 from wryscope.functions.labels import is_binary
+from wryscope.functions.literals import array_literal
 from wryscope.functions.metrics import CELLS
 from wryscope.functions.numbers import is_finite
 from wryscope.operators.ranking import running_totals
@@ -156,7 +157,7 @@ def sketch_area_under_roc(predictions: DataFrame, groups: Sequence[str], points:
     distribution is within ``0.6 / points`` of the true one at every score, ties included, and the area
     moves by no more than the sum of the two gaps.
     """
-    shares = F.expr(f"array({', '.join(f'{(place + 0.5) / points}D' for place in range(points))})")
+    shares = array_literal([(place + 0.5) / points for place in range(points)], "double")
     sketches = (
         rankable(predictions)
         .groupBy(*groups, LABEL)

@@ -32,7 +32,8 @@ def count_terms(corpus: DataFrame, kind: str, groups: Sequence[str] = ()) -> Dat
     """
     terms = F.sort_array(F.array_append(terms_of_kind(F.col("tokens"), kind), ANY_TEXT))
     listed = with_tokens(corpus).select(*groups, terms.alias("terms"))
-    appearances = listed.select("*", F.posexplode("terms").alias("place", "term"))
+    # No list is empty. Exploding "outer" keeps Catalyst from computing every list again to check that.
+    appearances = listed.select("*", F.posexplode_outer("terms").alias("place", "term"))
     is_repeat = F.get("terms", F.col("place") - 1).eqNullSafe(F.col("term"))
     return (
         appearances.select(*groups, "term", is_repeat.alias("is_repeat"))

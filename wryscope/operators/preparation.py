@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wryscope.columns import CLEANED, CORPUS_COLUMNS, FORUM, LABEL, NEWS, ROW_ID, SOURCE, TEXT
-from wryscope.execution import evaluated_once
 from wryscope.functions.labels import is_binary, label_of_annotation
 from wryscope.functions.style import style_measures
-from wryscope.functions.text import clean_text, count_words, raw_words
+from wryscope.functions.text import clean_text, cleans_to_at_least, split_at_white_space
 
 # A text needs this many words after cleaning to stay in a corpus.
 MIN_WORDS = 3
@@ -54,24 +53,26 @@ def labelled(corpus: DataFrame) -> DataFrame:
 
 def with_cleaned_text(texts: DataFrame) -> DataFrame:
     """Add the cleaned form of the raw text."""
-    return texts.select("*", evaluated_once(clean_text(F.col(TEXT))).alias(CLEANED))
+    return texts.withColumn(CLEANED, clean_text(F.col(TEXT)))
 
 
 def with_style(texts: DataFrame) -> DataFrame:
     """Add the six style measures of the raw text."""
-    split = texts.withColumn("_words", raw_words(F.col(TEXT)))
-    return split.select(*texts.columns, *style_measures(F.col(TEXT), F.col("_words")))
+    split = texts.withColumn("_pieces", split_at_white_space(F.col(TEXT)))
+    return split.select(*texts.columns, *style_measures(F.col(TEXT), F.col("_pieces")))
 
 
 def is_long_enough() -> Column:
-    """Whether the cleaned text has enough words to be worth analysing; null for a null text."""
-    return count_words(F.col(CLEANED)) >= MIN_WORDS
+    """Whether the raw text cleans to enough words to be worth analysing; null for a null text."""
+    return cleans_to_at_least(F.col(TEXT), MIN_WORDS)
 
 
 def process_texts(texts: DataFrame, *carried: str) -> DataFrame:
-    """Clean, drop what is too short, and measure style. ``carried`` names further columns to keep."""
-    long_enough = with_cleaned_text(texts).where(is_long_enough())
-    return with_style(long_enough).select(*CORPUS_COLUMNS, *carried)
+    """Drop what is too short, measure style and clean. ``carried`` names further columns to keep.
+
+    The filter does not use the cleaned text, so an analysis that never reads that does not pay for it.
+    """
+    return with_cleaned_text(with_style(texts.where(is_long_enough()))).select(*CORPUS_COLUMNS, *carried)
 
 
 def distinct_headlines(raw_headlines: DataFrame, *carried: str) -> DataFrame:
@@ -107,24 +108,25 @@ def account_for_drops(raw_headlines: DataFrame, raw_comments: DataFrame) -> Data
     headlines = keep_first(raw_headlines.select(ROW_ID, TEXT), TEXT, ROW_ID, F.count("*").alias("copies"))
     candidates = combine(
         {
-            NEWS: headlines.select(TEXT, "copies", F.lit(True).alias("usable")),
+            NEWS: headlines.select(TEXT, "copies", F.lit(True).alias("annotated")),
             FORUM: align_comments(raw_comments).select(
-                TEXT, F.lit(1).cast("long").alias("copies"), F.col(LABEL).isNotNull().alias("usable")
+                TEXT, F.lit(1).cast("long").alias("copies"), F.col(LABEL).isNotNull().alias("annotated")
             ),
         }
     )
-    usable, words = F.col("usable"), F.col("words")
+    fate = (
+        F.when(~F.col("annotated"), "unlabelled")
+        .when(is_long_enough(), "kept")
+        .when(cleans_to_at_least(F.col(TEXT), 1), "short")
+        .otherwise("blank")
+    )
     counts = (
-        with_cleaned_text(candidates)
-        .withColumn("words", F.coalesce(count_words(F.col(CLEANED)), F.lit(0)))
+        candidates.withColumn("fate", fate)
         .groupBy(SOURCE)
         .agg(
             F.sum("copies").alias("n_raw"),
             F.sum(F.col("copies") - 1).alias("n_duplicate"),
-            F.count_if(~usable).alias("n_unlabelled"),
-            F.count_if(usable & (words == 0)).alias("n_blank"),
-            F.count_if(usable & words.between(1, MIN_WORDS - 1)).alias("n_short"),
-            F.count_if(usable & (words >= MIN_WORDS)).alias("n_kept"),
+            *(F.count_if(F.col("fate") == name).alias(f"n_{name}") for name in ("unlabelled", "blank", "short", "kept")),
         )
     )
     sources = raw_headlines.sparkSession.tvf.explode(F.array(F.lit(NEWS), F.lit(FORUM))).toDF(SOURCE)

@@ -9,7 +9,6 @@ whose labels are all 0 or 1.
 
 from __future__ import annotations
 
-import json
 import math
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
@@ -19,9 +18,10 @@ from itertools import accumulate
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType
 
 from wryscope.columns import FORUM, KEY, LABEL, NEWS, ROW_ID, SOURCE
+from wryscope.execution import evaluated_once
+from wryscope.functions.literals import array_literal
 from wryscope.operators.ranking import with_position
 
 SEED = 42
@@ -61,15 +61,16 @@ class ShuffledClasses:
         """For each named layout, add a column with the number of the part in which a row lies, from 0."""
         wanted = {(label, cut) for cuts in layouts.values() for label in LABELS for cut in (0, *cuts[label])}
         starts = sorted((label, position) for label, position in wanted if position < self.sizes[label])
-        start_keys = _array_literal(self._keys_at(starts), self._draws.schema["key"].dataType)
+        start_keys = array_literal(self._keys_at(starts), dict(self._draws.dtypes)["key"])
         # All cuts together divide the order into stretches, and each layout maps stretches to its parts.
-        stretch = F.transform(F.array(self._key), lambda key: F.size(F.filter(start_keys, lambda start: start <= key)))
+        latest_first = F.sort_array(F.array_append(start_keys, self._key), asc=False)
+        stretch = (len(starts) - F.array_position(latest_first, self._key)).cast("int")
 
         def part(cuts: Cuts) -> Column:
             by_stretch = [bisect_right(cuts[label], position) for label, position in starts]
-            return F.get(_array_literal(by_stretch, IntegerType()), F.col("_stretch") - 1)
+            return F.get(array_literal(by_stretch, "int"), "_stretch")
 
-        located = rows.withColumn("_stretch", F.explode(stretch))
+        located = rows.withColumn("_stretch", evaluated_once(stretch))
         return located.withColumns({name: part(cuts) for name, cuts in layouts.items()}).drop("_stretch")
 
     def _keys_at(self, positions: Sequence[tuple[int, int]]) -> list[dict]:
@@ -88,10 +89,6 @@ class ShuffledClasses:
         return label, int(ranges["range"].iloc[holder]), position - int(starts[holder]) + 1
 
 
-def _array_literal(values: list, element_type: DataType) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))
-
-
 def proportional_places(places: int, sizes: Mapping[int, int]) -> dict[int, int]:
     """Share ``places`` among the labels by largest remainder; a tie favours the smaller label."""
     total = max(sum(sizes.values()), 1)
@@ -159,7 +156,7 @@ def with_holdout(
 def nested_roles(rows: DataFrame) -> DataFrame:
     """Spell the result of ``with_holdout`` out per outer fold: each row's ``role`` and ``inner_fold``."""
     role = F.when(F.col("split") == "test", "holdout").when(F.col("fold") == F.col("outer_fold"), "validate")
-    per_fold = rows.select("*", F.posexplode("inner_folds").alias("outer_fold", "inner_fold"))
+    per_fold = rows.select("*", F.posexplode_outer("inner_folds").alias("outer_fold", "inner_fold"))
     return per_fold.withColumn("role", role.otherwise("fit")).drop("split", "fold", "inner_folds")
 
 

@@ -96,11 +96,15 @@ def with_preceding_modifiers(tokens: DataFrame, entries: DataFrame) -> DataFrame
 def add_up_tokens(tokens: DataFrame, keep: Sequence[str], valence: Column, polarity: Column) -> DataFrame:
     """Turn each token's final valence and polarity into the scores and tones of its text."""
     weighted = valence * rules.contrast_factor(F.col("place"), F.col("but_place"))
-    scores = tokens.groupBy(*keep).agg(
-        rules.compound_score(F.coalesce(F.sum(weighted), F.lit(0.0)), F.max("emphasis")).alias("compound"),
-        F.round(F.coalesce(F.avg(polarity), F.lit(0.0)), 9).alias("polarity"),
+    # Rounding removes summation error, so that valences which cancel out give exactly zero.
+    totals = tokens.groupBy(*keep).agg(
+        F.coalesce(F.round(F.sum(weighted), 9), F.lit(0.0)).alias("valence"),
+        F.coalesce(F.round(F.avg(polarity), 9), F.lit(0.0)).alias("polarity"),
         F.count(polarity).alias("n_matches"),
+        F.max("emphasis").alias("emphasis"),
     )
+    compound = rules.compound_score(F.col("valence"), F.col("emphasis"))
+    scores = totals.select(*keep, compound.alias("compound"), "polarity", "n_matches")
     return scores.withColumns(
         {
             "compound_tone": rules.tone(F.col("compound"), inclusive=True),

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wryscope.columns import FORUM, NEWS
+from wryscope.execution import concurrently
 from wryscope.models.experiments import PROBE_LEARNER, StudySettings
 from wryscope.operators.preparation import combine
 from wryscope.plans import corpora, ingest, reports
@@ -17,7 +19,7 @@ from wryscope.plans.combined_study import CombinedStudy
 from wryscope.plans.news_study import NewsStudy
 from wryscope.plans.resume import fingerprint, reuse_or_run
 from wryscope.plans.sweeps import REPORT_DECIMALS
-from wryscope.sources.store import Report, Workspace
+from wryscope.sources.store import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -71,22 +73,29 @@ def run_modeling_study(
     available = corpora.available_corpora(corpus_workspace)
 
     def run() -> DataFrame:
-        news_study = NewsStudy(available[NEWS], workspace, settings)
-        best = news_study.best_baseline
-        news_study.leakage_tokens()
-        lines = [(1, "news_baseline", best["feature_set"], best["model"], best["f1"], None, None)]
+        parts = [partial(_study_news, available, workspace, settings)]
         if FORUM in available:
-            transfer = news_study.transfer_to(available[FORUM]).where(F.col("feature_set") == "unigram")
-            lines += [(2, "transfer", "unigram", PROBE_LEARNER.model, row["gen_f1"], None, None) for row in transfer.take(1)]
-            lines += _combined_lines(CombinedStudy(combine(available), workspace, settings))
-        summary = workspace.spark.createDataFrame(lines, SUMMARY_SCHEMA)
-        workspace.write_reports(Report("final_summary", summary, ["stage_no"], REPORT_DECIMALS))
-        return summary
+            parts.append(partial(_study_both, available, workspace, settings))
+        summary = workspace.spark.createDataFrame(chain.from_iterable(concurrently(parts)), SUMMARY_SCHEMA)
+        workspace.report("final_summary", summary, ["stage_no"], REPORT_DECIMALS)
+        return summary.coalesce(1)
 
     return reuse_or_run(workspace.table("study_summary"), fingerprint(available.values(), settings), run)
 
 
-def _combined_lines(study: CombinedStudy) -> list[tuple]:
+def _study_news(available: Mapping[str, DataFrame], workspace: Workspace, settings: StudySettings) -> list[tuple]:
+    study = NewsStudy(available[NEWS], workspace, settings)
+    best = study.best_baseline
+    study.leakage_tokens()
+    lines = [(1, "news_baseline", best["feature_set"], best["model"], best["f1"], None, None)]
+    if FORUM in available:
+        words = study.transfer_to(available[FORUM]).where(F.col("feature_set") == "unigram")
+        lines += [(2, "transfer", "unigram", PROBE_LEARNER.model, row["gen_f1"], None, None) for row in words.take(1)]
+    return lines
+
+
+def _study_both(available: Mapping[str, DataFrame], workspace: Workspace, settings: StudySettings) -> list[tuple]:
+    study = CombinedStudy(combine(available), workspace, settings)
     winner = (study.winner["feature_set"], study.winner["model"])
     overall = study.best_model_report().where(F.col("class_name") == "Overall").first()
     study.balance_experiment()
