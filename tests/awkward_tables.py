@@ -24,8 +24,8 @@ TEXTS = [
     "a b c",
     "I CAN'T won't Don't, She's sure the outlet's fine",
     "it’s a curly co-op of snake_case 2015 ½ x²",
-    "no break spaces and​zero width\x1cseparator",
-    "café Çä straße ٣٤ naïve 🙂 :) <3",
+    "no\xa0break\u2003spaces\u2028and zero\u200bwidth\x1cseparator",
+    "cafe\u0301 Çä straße ٣٤ naïve 🙂 :) <3",
     'say "hi", \'x\' \\ back\\"slash,\r\nsecond line\nthird\rfourth ',
     "  not very GOOD, but really GREAT!!!!! is it???",
     "GREAT GOOD AWFUL NEWS",

@@ -2,8 +2,10 @@
 
 import math
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,6 +29,11 @@ def tuples(table, *columns):
     return sorted(map(tuple, table.select(*(columns or table.columns)).collect()), key=_sort_key)
 
 
+def read_report(workspace, name):
+    """The latest CSV file of a report, as another tool would read it."""
+    return pd.read_csv(max(Path(workspace.csv(name).location).glob("*/*.csv")))
+
+
 def run_sql(folder, sql):
     """Run DuckDB SQL over a folder of input tables and return the relation."""
     connection = duckdb.connect()

@@ -25,6 +25,7 @@ RESTATEMENTS = {
     corpora.ingest_headline_lines: corpora_sql.PARSED_HEADLINE_LINES,
     corpora.ingest_comment_files: corpora_sql.PARSED_COMMENT_FILES,
     corpora.inspect_headlines: corpora_sql.HEADLINE_INSPECTION,
+    corpora.headline_preview: corpora_sql.HEADLINE_PREVIEW,
     corpora.column_profile: corpora_sql.COLUMN_PROFILE,
     corpora.expand_contractions: corpora_sql.EXPANDED_COMMENTS,
     corpora.normalize_text: corpora_sql.CLEANED_COMMENTS,

@@ -19,6 +19,8 @@ from wryscope.models.forest import FOREST_DEPTH
 from wryscope.models.training import Learner
 from wryscope.operators import evaluation, sampling
 from wryscope.operators.ngrams import add_up_term_counts, count_terms
+from wryscope.operators.preparation import combine
+from wryscope.operators.run_log import MODELS
 from wryscope.operators.tfidf import VOCABULARY_SIZE, Vocabulary, select_vocabularies
 
 # The main classifier: logistic regression on words and style, with both classes counting equally.
@@ -34,6 +36,7 @@ class StudySettings:
     """What a study compares. ``defaults`` and ``grids`` give each family's untuned and candidate values."""
 
     feature_sets: Sequence[str] = tuple(FEATURE_SETS)
+    models: Sequence[str] = MODELS
     defaults: Mapping[str, float] = field(default_factory=lambda: {"LR": 1.0, "SVM": 1.0, "RF": 100})
     grids: Mapping[str, Sequence[float]] = field(
         default_factory=lambda: {"LR": (0.01, 0.1, 1.0, 10.0, 100.0), "SVM": (0.01, 0.1, 1.0, 10.0), "RF": (100, 200)}
@@ -112,6 +115,17 @@ def quality_by_domain(predictions: DataFrame) -> DataFrame:
     return slices.select("slice", "n", *metrics.CELLS, "f1", "accuracy")
 
 
+def transfer_counts(training: TrainingSet, corpus: DataFrame, learner: Learner = PROBE_LEARNER) -> DataFrame:
+    """Per ``feature_set``, the confusion counts on a corpus that had no part in features or model."""
+    names = training.settings.feature_sets
+    training.feature_sets(*names)
+
+    def counts(name: str) -> DataFrame:
+        return evaluation.confusion_counts(training.classifier(name, learner).predict(corpus, LABEL), [])
+
+    return combine(dict(zip(names, concurrently(partial(counts, name) for name in names), strict=True)), "feature_set")
+
+
 def grid_search(holdout: Holdout, model: str, feature_set: str = MAIN_FEATURES) -> DataFrame:
     """Cross-validate a family's grid on the training rows, then refit the ``chosen`` value and test it."""
     counts = holdout.cross_validate(*holdout.feature_sets(feature_set), holdout.settings.candidates(model))

@@ -11,6 +11,13 @@ from wryscope.columns import ALL, LABEL, ROW_ID, SOURCE, STYLE_MEASURES
 from wryscope.functions.labels import class_name
 from wryscope.functions.links import outlet_of
 from wryscope.functions.numbers import percent
+from wryscope.operators.preparation import combine
+
+
+def count_rows(**tables: DataFrame) -> DataFrame:
+    """One row with the row count of each named table."""
+    rows = combine({name: table.select() for name, table in tables.items()}, "table")
+    return rows.agg(*(F.count_if(F.col("table") == name).alias(name) for name in tables))
 
 
 def profile_columns(table: DataFrame) -> DataFrame:

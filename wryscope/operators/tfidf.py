@@ -21,6 +21,9 @@ from wryscope.operators.preparation import combine
 
 VOCABULARY_SIZE = 10_000
 
+# Spark ML refuses an empty vocabulary, so it always gets one more entry, which no term can equal.
+_NO_TERM = " "
+
 
 def select_vocabularies(counts: DataFrame, kinds: Iterable[str], size: int = VOCABULARY_SIZE) -> DataFrame:
     """From the result of ``count_terms``, each kind's most frequent terms with their index and idf.
@@ -83,7 +86,7 @@ class Vocabulary:
         """Add each text's ``terms`` of this kind and the sparse vector ``term_counts`` of the known ones."""
         jvm = corpus.sparkSession._jvm
         # One call hands over all terms. CountVectorizerModel.from_vocabulary makes one call per term.
-        terms = jvm.org.apache.commons.lang3.StringUtils.split("\n".join(self.terms["term"]), "\n")
+        terms = jvm.org.apache.commons.lang3.StringUtils.split("\n".join([*self.terms["term"], _NO_TERM]), "\n")
         counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
         listed = with_tokens(corpus).withColumn("terms", terms_of_kind(F.col("tokens"), self.kind)).drop("tokens")
         return counter.setInputCol("terms").setOutputCol("term_counts").transform(listed)
@@ -91,7 +94,7 @@ class Vocabulary:
     def with_weights(self, corpus: DataFrame) -> DataFrame:
         """Add three parallel arrays for each text's known terms: rising ``indices``, ``tf`` and ``weights``."""
         times_idf = ElementwiseProduct(
-            scalingVec=Vectors.dense(self.terms["idf"].to_numpy()), inputCol="term_counts", outputCol="linear"
+            scalingVec=Vectors.dense([*self.terms["idf"], 0.0]), inputCol="term_counts", outputCol="linear"
         )
         vectors = times_idf.transform(self.with_counts(corpus).withMetadata("term_counts", {}))
         counts, linear = F.unwrap_udt("term_counts"), F.unwrap_udt("linear")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def stored_corpus(workspace: Workspace, source: str) -> DataFrame:
     return table.read()
 
 
+def both_corpora(workspace: Workspace) -> dict[str, DataFrame]:
+    """The processed corpora by source, for jobs that need both."""
+    return {source: stored_corpus(workspace, source) for source in CORPUS_TABLES}
+
+
 def available_corpora(workspace: Workspace) -> dict[str, DataFrame]:
     """The processed corpora by source, for jobs that can do without the forum."""
     corpora = {NEWS: stored_corpus(workspace, NEWS)}
@@ -76,14 +82,13 @@ def prepare_comments(raw_comments: DataFrame, workspace: Workspace) -> DataFrame
 
 
 def _rows_dropped(before: DataFrame, after: DataFrame) -> DataFrame:
-    rows = preparation.combine({"before": before.select(), "after": after.select()}, "moment")
-    counts = rows.agg(*(F.count_if(F.col("moment") == moment).alias(f"rows_{moment}") for moment in ("before", "after")))
+    counts = profiling.count_rows(rows_before=before, rows_after=after)
     return counts.withColumn("rows_dropped", F.col("rows_before") - F.col("rows_after"))
 
 
-def combine_corpora(workspace: Workspace, seed: int = SEED) -> DataFrame:
-    """Store and return both processed corpora as one shuffled table, and report its balance."""
-    both = preparation.combine({source: stored_corpus(workspace, source) for source in CORPUS_TABLES})
+def combine_corpora(corpora: Mapping[str, DataFrame], workspace: Workspace, seed: int = SEED) -> DataFrame:
+    """Store and return the stored ``corpora`` as one shuffled table, and report its balance."""
+    both = preparation.combine(corpora)
     balance = profiling.class_and_source_balance(both)
     combined, _ = concurrently(
         [

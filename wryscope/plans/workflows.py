@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 from itertools import chain
 
@@ -14,6 +14,7 @@ from wryscope.columns import FORUM, NEWS
 from wryscope.execution import concurrently
 from wryscope.models.experiments import PROBE_LEARNER, StudySettings
 from wryscope.operators.preparation import combine
+from wryscope.operators.profiling import count_rows
 from wryscope.plans import corpora, ingest, reports
 from wryscope.plans.combined_study import CombinedStudy
 from wryscope.plans.news_study import NewsStudy
@@ -26,40 +27,35 @@ log = logging.getLogger(__name__)
 SUMMARY_SCHEMA = "stage_no int, stage string, feature_set string, model string, f1 double, auc double, accuracy double"
 
 
-def _run_stage(workspace: Workspace, job: Callable[..., DataFrame], inputs: Iterable[DataFrame], *arguments) -> DataFrame:
-    """Run ``job`` unless it has finished on these corpus ``inputs``. Returns its name and row counts."""
-    inputs = list(inputs)
+def _run_stage(
+    job: Callable[..., DataFrame], texts: DataFrame | Mapping[str, DataFrame], *word_lists: DataFrame, workspace: Workspace
+) -> DataFrame:
+    """Run ``job`` unless it has finished on these inputs. Returns its name and its row counts."""
+    tables = list(texts.values()) if isinstance(texts, Mapping) else [texts]
 
     def run() -> DataFrame:
         log.info("Running %s", job.__name__)
-        sizes = {"rows_out": job(*arguments, workspace).count(), "rows_in": sum(rows.count() for rows in inputs)}
-        return workspace.spark.range(1, numPartitions=1).select(
-            F.lit(job.__name__).alias("stage"), *(F.lit(sizes[name]).cast("long").alias(name) for name in sorted(sizes))
-        )
+        result = job(texts, *word_lists, workspace)
+        sizes = count_rows(rows_in=reduce(DataFrame.union, (table.select() for table in tables)), rows_out=result)
+        return sizes.select(F.lit(job.__name__).alias("stage"), "*")
 
-    word_lists = [argument for argument in arguments if isinstance(argument, DataFrame)]
-    return reuse_or_run(workspace.table(f"stages/{job.__name__}"), fingerprint([*inputs, *word_lists]), run)
+    return reuse_or_run(workspace.table(f"stages/{job.__name__}"), fingerprint([*tables, *word_lists]), run)
 
 
 def run_corpus_stages(
     raw_headlines: DataFrame, raw_comments: DataFrame, lexicon: DataFrame, stop_words: DataFrame, workspace: Workspace
 ) -> DataFrame:
     """Everything before modelling. Later stages read the stored corpora. Returns each stage's row counts."""
+    stage = partial(_run_stage, workspace=workspace)
     stages = [
-        _run_stage(workspace, corpora.inspect_headlines, [raw_headlines], raw_headlines),
-        _run_stage(workspace, corpora.prepare_headlines, [raw_headlines], raw_headlines),
-    ]
-    news = corpora.stored_corpus(workspace, NEWS)
-    stages += [
-        _run_stage(workspace, reports.explore_headlines, [news], news, stop_words),
-        _run_stage(workspace, corpora.prepare_comments, [raw_comments], raw_comments),
-    ]
-    both = corpora.available_corpora(workspace)
-    stages += [
-        _run_stage(workspace, reports.sentiment_report, both.values(), both, lexicon),
-        _run_stage(workspace, corpora.combine_corpora, both.values()),
+        stage(corpora.inspect_headlines, raw_headlines),
+        stage(corpora.prepare_headlines, raw_headlines),
+        stage(reports.explore_headlines, corpora.stored_corpus(workspace, NEWS), stop_words),
+        stage(corpora.prepare_comments, raw_comments),
+        stage(reports.sentiment_report, corpora.available_corpora(workspace), lexicon),
+        stage(corpora.combine_corpora, corpora.both_corpora(workspace)),
     ]
-    numbered = (stage.select(F.lit(number).alias("stage_no"), "*") for number, stage in enumerate(stages, start=1))
+    numbered = (sizes.select(F.lit(number).alias("stage_no"), "*") for number, sizes in enumerate(stages, start=1))
     return reduce(DataFrame.unionByName, numbered)
 
 
@@ -114,8 +110,8 @@ def run_full_study(
     settings: StudySettings = StudySettings(),
 ) -> DataFrame:
     """From unparsed deliveries to the three corpora and every report. Returns the final summary."""
-    _run_stage(workspace, ingest.ingest_headline_lines, [headline_lines], headline_lines)
-    _run_stage(workspace, ingest.ingest_comment_files, [comment_files], comment_files)
+    _run_stage(ingest.ingest_headline_lines, headline_lines, workspace=workspace)
+    _run_stage(ingest.ingest_comment_files, comment_files, workspace=workspace)
     raw_headlines, raw_comments = (workspace.table(name).read() for name in (ingest.RAW_HEADLINES, ingest.RAW_COMMENTS))
     run_corpus_stages(raw_headlines, raw_comments, lexicon, stop_words, workspace)
     return run_modeling_study(workspace, workspace, settings)

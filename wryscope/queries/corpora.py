@@ -30,6 +30,11 @@ def inspect_headlines(spark: SparkSession, folder: str) -> DataFrame:
     return corpora.inspect_headlines(Inputs(spark, folder).table("news_headlines"), new_workspace(spark, "inspection"))
 
 
+def headline_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The five raw headlines that came first, uncut."""
+    return profiling.first_rows(Inputs(spark, folder).table("news_headlines")).select(ROW_ID, *HEADLINE_FIELDS)
+
+
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Type, filled and missing values of every column of both raw corpora."""
     inputs = Inputs(spark, folder)
@@ -86,7 +91,8 @@ def row_drop_accounting(spark: SparkSession, folder: str) -> DataFrame:
 
 def combine_corpora(spark: SparkSession, folder: str) -> DataFrame:
     """Store both processed corpora, then merge them into one shuffled corpus tagged by source."""
-    return corpora.combine_corpora(Inputs(spark, folder).workspace_with_corpora("combined"))
+    workspace = Inputs(spark, folder).workspace_with_corpora("combined")
+    return corpora.combine_corpora(corpora.both_corpora(workspace), workspace)
 
 
 def corpus_distribution(spark: SparkSession, folder: str) -> DataFrame:

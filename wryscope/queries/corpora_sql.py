@@ -96,6 +96,8 @@ HEADLINE_INSPECTION = """
     UNION ALL SELECT 'class', is_sarcastic::VARCHAR, count(*), 100 * count(*) / sum(count(*)) OVER ()
               FROM fields WHERE is_sarcastic IS NOT NULL GROUP BY is_sarcastic"""
 
+HEADLINE_PREVIEW = "SELECT row_id, headline, is_sarcastic, article_link FROM news_headlines ORDER BY row_id LIMIT 5"
+
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, {place} AS column_no, '{kind}' AS data_type,

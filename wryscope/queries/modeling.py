@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from wryscope.columns import FORUM, NEWS
 from wryscope.execution import materialize
 from wryscope.models import experiments
-from wryscope.models.experiments import PROBE_LEARNER, Holdout, StudySettings, TrainingSet
+from wryscope.models.experiments import MAIN_LEARNER, PROBE_LEARNER, Holdout, StudySettings, TrainingSet
 from wryscope.models.selection import outer_fold_results
+from wryscope.operators import evaluation
 from wryscope.operators.sampling import INNER_FOLDS, with_folds
 from wryscope.plans import labelling, workflows
 from wryscope.plans.combined_study import CombinedStudy
 from wryscope.plans.news_study import NewsStudy
 from wryscope.queries.inputs import Inputs, for_modeling, new_workspace
 
+WITHOUT_FOLDS = StudySettings(folds=0)
+
 
 def _headlines(spark: SparkSession, folder: str) -> DataFrame:
     return for_modeling(Inputs(spark, folder).news())
@@ -34,7 +37,7 @@ def _combined_study(spark: SparkSession, folder: str) -> CombinedStudy:
 
 
 def _predictions(spark: SparkSession, folder: str, model: str, score: str) -> DataFrame:
-    holdout = Holdout(_corpus(spark, folder), StudySettings(folds=0))
+    holdout = Holdout(_corpus(spark, folder), WITHOUT_FOLDS)
     return holdout.predict_all(holdout.settings.learner(model)).withColumnRenamed("score", score)
 
 
@@ -108,6 +111,13 @@ def cross_domain_transfer(spark: SparkSession, folder: str) -> DataFrame:
     return _news_study(spark, folder).transfer_to(comments)
 
 
+def transfer_class_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall and F1 per class of each feature set's headline model on the comments."""
+    comments = for_modeling(Inputs(spark, folder).forum())
+    counts = experiments.transfer_counts(TrainingSet(_headlines(spark, folder)), comments)
+    return evaluation.class_report(counts, ["feature_set"])
+
+
 def combined_nested_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Five feature sets and three model families, tuned on both sources by nested cross-validation."""
     return _combined_study(spark, folder).nested_sweep
@@ -123,6 +133,11 @@ def holdout_domain_results(spark: SparkSession, folder: str) -> DataFrame:
     return _combined_study(spark, folder).domain_results()
 
 
+def holdout_roc_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The full ROC curve of the main classifier on the held-out rows."""
+    return evaluation.roc_points(Holdout(_corpus(spark, folder), WITHOUT_FOLDS).test(MAIN_LEARNER), [])
+
+
 def balanced_domain_experiment(spark: SparkSession, folder: str) -> DataFrame:
     """Whether training on as many headlines as comments serves both sources more evenly."""
     return _combined_study(spark, folder).balance_experiment()

@@ -39,6 +39,13 @@ def idiom_aware_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return score_with_idioms(inputs.combined(), inputs.table("sentiment_lexicon"), KEY)
 
 
+def idiom_aware_misleading_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of sarcasm that each scorer still calls positive under the extended rules, per source."""
+    inputs = Inputs(spark, folder)
+    scores = score_with_idioms(inputs.combined(), inputs.table("sentiment_lexicon"), [*KEY, LABEL])
+    return misreading.misleading_rates(scores, [SOURCE, "scorer"])
+
+
 def sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the sentiment report; returns the share of sarcasm that each scorer calls positive per source."""
     inputs = Inputs(spark, folder)

@@ -30,17 +30,19 @@ _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
 def read_comment_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Read CSV files of any size as raw comments, numbered in file order. A wrong header stops the job.
+    """Read CSV files of any size as raw comments, numbered in file order.
 
+    The files must share their header and their kind of line ending, or the job stops.
     ``read_comment_files`` and ``parse_comment_files`` set bad input aside instead.
     """
-    either_line_ending = {name: value for name, value in CSV_DIALECT.items() if name != "lineSep"}
-    scan = spark.read.options(**either_line_ending).csv(
-        require_input(spark, location, "the raw comment files"),
+    first_line = spark.read.text(require_input(spark, location, "the raw comment files"), lineSep="\n").head()
+    scan = spark.read.options(**CSV_DIALECT).csv(
+        location,
         schema=", ".join(f"{name} string" for name in COMMENT_FIELDS),
         enforceSchema=False,
+        lineSep="\r\n" if first_line and first_line["value"].endswith("\r") else "\n",
     )
-    return number_in_file_order(scan, ROW_ID).select(ROW_ID, *COMMENT_FIELDS)
+    return number_in_file_order(scan, ROW_ID).drop("file_name")
 
 
 def read_comment_files(spark: SparkSession, location: str) -> DataFrame:

@@ -11,7 +11,7 @@ from wryscope.sources.files import number_in_file_order, require_input
 
 HEADLINE_FIELDS = {TEXT: "string", LABEL: "int", "article_link": "string"}
 
-_RECORD_TYPE = f"struct<{', '.join(f'{name}: {kind}' for name, kind in HEADLINE_FIELDS.items())}>"
+_RECORD_FIELDS = ", ".join(f"{name} {kind}" for name, kind in HEADLINE_FIELDS.items())
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
@@ -26,7 +26,7 @@ def read_headline_json(spark: SparkSession, location: str) -> DataFrame:
 
     ``read_headline_lines`` and ``parse_headline_lines`` set bad input aside instead.
     """
-    scan = spark.read.json(require_input(spark, location, "the raw headline files"), _RECORD_TYPE, mode="FAILFAST")
+    scan = spark.read.json(require_input(spark, location, "the raw headline files"), _RECORD_FIELDS, mode="FAILFAST")
     return number_in_file_order(scan, ROW_ID).select(ROW_ID, *HEADLINE_FIELDS)
 
 
@@ -68,7 +68,7 @@ def _parse_with_end_mark(line: Column) -> Column:
     the line held one complete value and nothing else.
     """
     document = F.concat(F.lit('{"values": ['), line, F.lit(f', {{"{TEXT}": "'), _end_mark(line), F.lit('"}]}'))
-    return F.from_json(document, f"values array<{_RECORD_TYPE}>, error string", _STRICT_JSON)
+    return F.from_json(document, f"values array<struct<{_RECORD_FIELDS}>>, error string", _STRICT_JSON)
 
 
 def _end_mark(line: Column) -> Column:
