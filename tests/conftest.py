@@ -8,8 +8,7 @@ from wryscope.sources.store import Workspace
 
 @pytest.fixture(scope="session")
 def spark():
-    # Thousands of tiny jobs finish sooner without the optimising compiler.
-    os.environ.setdefault("_JAVA_OPTIONS", "-Xmx6g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    os.environ.setdefault("_JAVA_OPTIONS", "-Xmx6g -XX:ReservedCodeCacheSize=512m")
     session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     return session

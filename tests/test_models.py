@@ -4,7 +4,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.brute_force import exact_optimum, feature_matrix, made_up_corpus
@@ -44,15 +43,27 @@ def test_linear_models_reach_their_optima_on_every_subset(corpus, feature_sets):
             assert coefficients(model) == pytest.approx(exact_optimum(x[subset], labels[subset], learner), abs=1e-3)
 
 
-@pytest.mark.parametrize("standardize", [False, True])
-def test_logistic_regression_agrees_with_spark_ml_on_raw_measures(corpus, standardize):
-    raw = FeatureSet("style", None, StyleScaler())
-    own = Classifier.fit(corpus, raw, Learner("LR", 0.1, standardize=standardize)).predict(corpus, "row_id")
-    scaler = StyleScaler.fit(corpus) if standardize else raw.scaler
-    vectors = corpus.withColumn("features", array_to_vector(F.array(*scaler.columns())))
-    theirs = LogisticRegression(labelCol="is_sarcastic", regParam=10 / 500, standardization=False, tol=1e-10)
-    expected = [row[1][1] for row in sorted(theirs.fit(vectors).transform(vectors).select("row_id", "probability").collect())]
-    assert [row[1] for row in tuples(own)] == pytest.approx(expected, abs=1e-4)
+@pytest.mark.parametrize("name", ["style", "unigram"])
+def test_logistic_regression_agrees_with_spark_ml(corpus, feature_sets, name):
+    estimator = LogisticRegression(labelCol="is_sarcastic", regParam=10 / 500, standardization=False, tol=1e-10)
+    theirs = estimator.fit(feature_sets[name].for_spark_ml(corpus))
+    own = Classifier.fit(corpus, feature_sets[name], Learner("LR", 0.1)).model
+    assert coefficients(own) == pytest.approx([*theirs.coefficients.toArray(), theirs.intercept], abs=1e-4)
+
+
+def test_standardizing_within_the_fit_equals_scaling_beforehand(corpus, feature_sets):
+    within = Classifier.fit(corpus, FeatureSet("style", None, StyleScaler()), Learner("LR", 0.1, standardize=True))
+    beforehand = Classifier.fit(corpus, feature_sets["style"], Learner("LR", 0.1))
+    scores = [[row[1] for row in tuples(classifier.predict(corpus, "row_id"))] for classifier in (within, beforehand)]
+    assert scores[0] == pytest.approx(scores[1], abs=1e-5)
+
+
+def test_losing_the_cached_blocks_between_passes_changes_nothing(spark, corpus, feature_sets, monkeypatch):
+    undisturbed = Classifier.fit(corpus, feature_sets["style"], Learner("LR", 1)).model
+    one_pass = passes._sum_tallies
+    monkeypatch.setattr(passes, "_sum_tallies", lambda *work: spark.catalog.clearCache() or one_pass(*work))
+    disturbed = Classifier.fit(corpus.repartition(7), feature_sets["style"], Learner("LR", 1)).model
+    assert np.array_equal(coefficients(disturbed), coefficients(undisturbed))
 
 
 def test_many_tasks_are_summed_in_stages_to_the_same_models(corpus, feature_sets, monkeypatch):
@@ -126,7 +137,8 @@ def test_a_smaller_forest_is_the_start_of_a_larger_one(corpus, feature_sets):
 def test_trees_split_on_the_purest_question_of_a_bootstrap_sample():
     random = np.random.default_rng(0)
     labels = random.integers(2, size=4_000)
-    held = [[term for term, trust in enumerate((0.6, 1.0, 0.8)) if (random.random() < trust) == label] for label in labels]
+    trust = np.array([0.6, 1.0, 0.8])
+    held = [np.flatnonzero((random.random(3) < trust) == label) for label in labels]
     columns = {
         "indices": held,
         "measures": pa.array([[]] * len(labels), pa.list_(pa.float32())),
@@ -151,7 +163,8 @@ def test_a_stored_classifier_predicts_as_before(spark, corpus, feature_sets, wor
 
 def test_raw_comments_are_labelled_by_their_text_alone(spark, corpus, workspace):
     texts = [None, "too short", "Area man TOTALLY agrees!", "Area man TOTALLY agrees!", "The senate report, 2025"]
-    comments = frame(spark, [(n, "sarc" if n % 2 else None, None, text, None) for n, text in enumerate(texts)], "forum_comments")
+    rows = [(number, "sarc" if number % 2 else None, None, text, None) for number, text in enumerate(texts)]
+    comments = frame(spark, rows, "forum_comments")
     with pytest.raises(MissingInputError, match="Run store_headline_classifier first"):
         label_comments(comments, workspace)
     store_headline_classifier(corpus, workspace)

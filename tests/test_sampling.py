@@ -54,7 +54,9 @@ def test_fold_sizes_differ_by_at_most_one(sizes, folds):
     assert np.ptp(per_label, axis=1).max() <= 1 and np.ptp(per_label.sum(axis=0)) <= 1
 
 
-@pytest.mark.parametrize("news, forum", [((3_011, 1_502), (333, 340)), ((7, 2), (0, 1)), ((0, 9), (0, 0)), ((0, 0), (0, 0))])
+@pytest.mark.parametrize(
+    "news, forum", [((3_011, 1_502), (333, 340)), ((7, 2), (0, 1)), ((0, 9), (0, 0)), ((0, 0), (0, 0))]
+)
 def test_nested_folds_are_exact(spark, news, forum):
     rows = corpus(spark, news, forum)
     roles = sampling.nested_roles(sampling.with_holdout(rows, 5, 3)).collect()

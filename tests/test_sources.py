@@ -17,13 +17,16 @@ from wryscope.sources.tables import read_table
 READABLE_LINES = {
     "{}": (None, None, None),
     ' \t{"headline": "", "is_sarcastic": null} \r': ("", None, None),
-    '{"article_link": "x", "is_sarcastic": -2147483648, "headline": " \\u00e9\\n\\ud83d\\ude42"}': (" é\n🙂", -(2**31), "x"),
+    '{"article_link": "x", "is_sarcastic": -2147483648}': (None, -(2**31), "x"),
+    '{"headline": " \\u00e9\\n\\ud83d\\ude42"}': (" é\n🙂", None, None),
     '{"Headline": "upper", "fetch": {"headline": "nested", "is_sarcastic": "no"}}': (None, None, None),
     '{"headline": "h", "error": "own field", "values": 1}': ("h", None, None),
 }
 
+NON_INTEGERS = ['"1"', '""', "1.0", "1e0", "true", "[1]", "{}", "2147483648", "01", "NaN"]
+
 MALFORMED_LINES = [
-    *(f'{{"headline": "h", "is_sarcastic": {label}}}' for label in '"1" "" 1.0 1e0 true [1] {} 2147483648 01 NaN'.split()),
+    *(f'{{"headline": "h", "is_sarcastic": {label}}}' for label in NON_INTEGERS),
     '{"headline": "cut',
     '{"headline": "h"',
     '{"headline": "h",}',
@@ -43,7 +46,7 @@ MALFORMED_LINES = [
 
 def tricky_fields(count):
     draw = random.Random(3)
-    pieces = [*' \t,"\\#é🙂a', '""', '\\"', "\n", "\r\n", "\r", "NA", "null"]
+    pieces = [*' \t,"\\#é🙂a', '""', '\\"', "\n", "\r\n", "\r", "NA", "null", "\x00", "\x85", "\ufeff"]
     return ["".join(draw.choices(pieces, k=draw.randint(1, 6))) for _ in range(count)]
 
 
@@ -107,7 +110,7 @@ def test_comment_files_are_ingested_with_a_quarantine(spark, tmp_path, workspace
 
 @pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
 def test_large_csv_files_are_read_record_by_record(spark, tmp_path, line_ending):
-    records = [("sarc", "1", ' a ""b"" \\"c\\", d\ne '), ("notsarc", "2", "both\r\nkinds\nof break"), ("sarc", "3", "plain")]
+    records = [("sarc", "1", ' a ""b"" \\"c\\", d\ne '), ("notsarc", "2", "both\r\nkinds\n"), ("sarc", "3", "plain")]
     (tmp_path / "a.csv").write_bytes(csv_text(records, line_ending).encode())
     assert tuples(read_comment_csv(spark, str(tmp_path))) == [(n, *record) for n, record in enumerate(records, 1)]
 

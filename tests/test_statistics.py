@@ -128,7 +128,8 @@ def test_frequent_bigrams_survive_a_sketch_that_overflows(spark):
     filler = F.concat(F.lit("once word"), F.col("id"))
     text = F.when(F.col("id") % 100 == 0, "just enough").when(F.col("id") % 250 == 1, "too rare").otherwise(filler)
     corpus = spark.range(50_000).select(F.col("id").alias("row_id"), text.alias("cleaned_headline"))
-    ((bigram, estimate, total),) = tuples(ngrams.sketch_frequent_bigrams(corpus, frame(spark, [], "stop_words"), [], 100))
+    frequent = ngrams.sketch_frequent_bigrams(corpus, frame(spark, [], "stop_words"), [], one_in=100)
+    ((bigram, estimate, total),) = tuples(frequent)
     assert (bigram, total) == ("just enough", 50_000) and abs(estimate - 500) <= 125
 
 

@@ -110,7 +110,8 @@ def test_transfer(news, forum, news_study, reports):
 
 def test_leakage_tokens(news, news_study, reports):
     rows = news.toPandas()
-    optimum = np.sort(exact_optimum(feature_matrix("unigram", rows, rows), rows["is_sarcastic"].to_numpy(), PROBE_LEARNER)[:-1])
+    x = feature_matrix("unigram", rows, rows)
+    optimum = np.sort(exact_optimum(x, rows["is_sarcastic"].to_numpy(), PROBE_LEARNER)[:-1])
     assert news_study.leakage_tokens().count() == 40
     for side, expected in (("normal", optimum[:20]), ("sarcastic", optimum[::-1][:20])):
         assert list(read_report(reports, f"leakage_tokens_{side}")["coefficient"]) == pytest.approx(expected, abs=1e-4)
@@ -131,7 +132,7 @@ def test_nested_sweep(both, combined_study, feature_set):
 def test_best_model_report(both, workspace, model):
     settings = StudySettings(feature_sets=("style", "unigram"), models=(model,), grids={model: (0.1,)})
     report = CombinedStudy(both, workspace, settings).best_model_report().toPandas().set_index("class_name")
-    assert set(zip(report["feature_set"], report["model"], report["best_param"], strict=True)) == {("unigram", model, 0.1)}
+    assert report[["feature_set", "model", "best_param"]].to_numpy().tolist() == [["unigram", model, 0.1]] * 3
     split = SplitRows(both, "unigram")
     margins = exact_margins(split.x, split.labels, split.train, settings.learner(model, 0.1))[~split.train]
     normal, sarcastic = (margins[split.labels[~split.train] == label] for label in (0, 1))
@@ -168,7 +169,8 @@ def test_balance_experiment(both, combined_study):
 def test_grid_search(both):
     settings = StudySettings(grids=SETTINGS.grids, folds=3, inner_folds=0)
     split = SplitRows(both, settings=settings)
-    means = {each: np.mean([split.fold_f1(split.folds, n, each) for n in range(3)]) for each in settings.candidates("LR")}
+    candidates = settings.candidates("LR")
+    means = {each: np.mean([split.fold_f1(split.folds, fold, each) for fold in range(3)]) for each in candidates}
     best = max(means, key=means.get)
     results = experiments.grid_search(Holdout(both, settings), "LR").orderBy("param").collect()
     assert [row.f1 for row in results] == pytest.approx(list(means.values()), abs=0.003)

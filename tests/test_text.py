@@ -84,7 +84,8 @@ def test_style_measures(texts):
 def test_null_text_gives_nulls(spark):
     nothing = with_style(frame(spark, [(None,)], "headline string"))
     text = F.col("headline")
-    row = nothing.select(*STYLE_MEASURES, clean_text(text), expand_contractions(text), cleans_to_at_least(text, 1)).first()
+    derived = [clean_text(text), expand_contractions(text), cleans_to_at_least(text, 1)]
+    row = nothing.select(*STYLE_MEASURES, *derived).first()
     assert set(row) == {None}
 
 

@@ -22,7 +22,7 @@ from wryscope.sources.files import MissingInputError
 from wryscope.sources.store import Workspace
 from wryscope.sources.tables import read_table
 
-QUICK = StudySettings(feature_sets=("style", "unigram"), models=("LR",), grids={"LR": (0.1, 1.0)}, folds=2, inner_folds=2)
+QUICK = StudySettings(("style", "unigram"), models=("LR",), grids={"LR": (0.1, 1.0)}, folds=2, inner_folds=2)
 RAW_HEADLINES = "row_id bigint, headline string, is_sarcastic int"
 
 
@@ -76,7 +76,8 @@ def test_a_missing_corpus_names_the_job_to_run(spark, workspace, caplog):
     with pytest.raises(MissingInputError, match="Run prepare_comments first"):
         corpora.both_corpora(workspace)
     with caplog.at_level(logging.WARNING):
-        rates = reports.sentiment_report(corpora.available_corpora(workspace), frame(spark, [], "sentiment_lexicon"), workspace)
+        available = corpora.available_corpora(workspace)
+    rates = reports.sentiment_report(available, frame(spark, [], "sentiment_lexicon"), workspace)
     assert tuples(rates) == [("news", "compound", 1, 0, 0.0), ("news", "polarity", 1, 0, 0.0)]
     assert "news alone" in caplog.text
 
@@ -134,7 +135,8 @@ def test_deliveries_are_merged_and_counted_once(spark, workspace):
     archive = NewsArchive(workspace)
     archive.start(process_headlines(frame(spark, [(1, "aa aa bb cc", 0), (2, "aa bb zz", 1)], RAW_HEADLINES)))
     assert tuples(archive.refresh_vocabulary("stored", size=2), "term") == [("aa",), ("bb",)]
-    delivery = frame(spark, [(1, "aa bb zz", 0), (3, "zz zz dd", 1), (2, "zz zz dd", 0), (4, "ee ee ee ee", None)], RAW_HEADLINES)
+    delivered = [(1, "aa bb zz", 0), (3, "zz zz dd", 1), (2, "zz zz dd", 0), (4, "ee ee ee ee", None)]
+    delivery = frame(spark, delivered, RAW_HEADLINES)
     for _ in range(2):
         merged = archive.merge(delivery, "monday")
         vocabulary = archive.refresh_vocabulary("monday", size=2)

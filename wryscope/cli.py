@@ -101,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     study = commands.add_parser("study", parents=[models, output], help="run the modelling study on prepared corpora")
     study.add_argument("--corpora", help="workspace that holds the corpora, if it is another one")
     study.set_defaults(run=_study)
-    everything = commands.add_parser("all", parents=[inputs, models, output], help="ingest raw files and run everything")
+    everything = commands.add_parser("all", parents=[inputs, models, output], help="run everything from raw files")
     everything.set_defaults(run=_everything)
     return parser
 

@@ -58,7 +58,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small file scan out to all cores by its first column, the id. A large one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores:
+    if scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores:
         return scan.repartition(cores, scan.columns[0])
     return scan
 

@@ -56,7 +56,8 @@ class Classifier:
         """Like ``predict``, for a table or stream of raw texts. A null or too short text gets nulls."""
         processed = with_style(with_cleaned_text(texts.select(*keep, F.coalesce(TEXT, F.lit("")).alias(TEXT))))
         scored = self.predict(processed.withColumn("usable", is_long_enough()), *keep, "usable")
-        return scored.select(*keep, *(F.when(F.col("usable"), F.col(name)).alias(name) for name in ("score", "predicted")))
+        verdict = (F.when(F.col("usable"), F.col(name)).alias(name) for name in ("score", "predicted"))
+        return scored.select(*keep, *verdict)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """A linear classifier as one row per feature, whose ``kind`` is 'intercept', 'measure' or 'term'."""

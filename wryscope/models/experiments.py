@@ -151,7 +151,9 @@ def predict_out_of_fold(
     return reduce(DataFrame.unionByName, concurrently(partial(predict_fold, fold) for fold in range(settings.folds)))
 
 
-def compare_token_coefficients(corpora: Mapping[str, DataFrame], settings: StudySettings = StudySettings()) -> DataFrame:
+def compare_token_coefficients(
+    corpora: Mapping[str, DataFrame], settings: StudySettings = StudySettings()
+) -> DataFrame:
     """Fit one word model per labelled corpus and list ``<name>_coefficient`` for the tokens of any."""
 
     def coefficients(name: str) -> DataFrame:

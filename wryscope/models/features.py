@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wryscope.columns import STYLE_MEASURES
 from wryscope.execution import concurrently
+from wryscope.functions.literals import array_literal
 from wryscope.operators.scaling import StyleScaler
 from wryscope.operators.tfidf import VOCABULARY_SIZE, Vocabulary, vocabulary_table
 
@@ -52,6 +55,23 @@ class FeatureSet:
             return corpus.withColumns({**empty, "measures": self.measures()})
         return self.vocabulary.with_weights(corpus).drop("tf").withColumn("measures", self.measures())
 
+    def sparse_vector(self) -> list[Column]:
+        """The result of ``vectorize`` as one vector: ``n_features``, ``indices`` and ``weights``."""
+        size = self.n_terms + self.n_measures
+        return [
+            F.lit(size).alias("n_features"),
+            F.concat("indices", array_literal(list(range(self.n_terms, size)), "int")).alias("indices"),
+            F.concat("weights", "measures").alias("weights"),
+        ]
+
+    def for_spark_ml(self, corpus: DataFrame) -> DataFrame:
+        """Add the vector as a ``features`` column that any Spark ML estimator accepts."""
+        size, indices, weights = self.sparse_vector()
+        # SQL has no constructor for sparse ML vectors, but it can parse their stored form.
+        stored = F.struct(F.lit(0).alias("type"), size.alias("size"), indices, weights.alias("values"))
+        parsed = F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))
+        return self.vectorize(corpus).select(*corpus.columns, parsed[0].alias("features"))
+
 
 def fit_feature_sets(
     corpus: DataFrame, names: Iterable[str] = FEATURE_SETS, vocabulary_size: int = VOCABULARY_SIZE
@@ -76,12 +96,6 @@ def all_vectors(corpus: DataFrame, feature_sets: Iterable[FeatureSet], *key: str
     """One sparse vector per text and feature set, from a single pass. Measures are listed even if 0."""
     widened = corpus
     for features in feature_sets:
-        size = features.n_terms + features.n_measures
-        vector = F.struct(
-            F.lit(features.name).alias("feature_set"),
-            F.lit(size).alias("n_features"),
-            F.concat("indices", F.array(*map(F.lit, range(features.n_terms, size)))).alias("indices"),
-            F.concat("weights", "measures").alias("weights"),
-        )
+        vector = F.struct(F.lit(features.name).alias("feature_set"), *features.sparse_vector())
         widened = features.vectorize(widened).select(*widened.columns, vector.alias(f"_{features.name}"))
     return widened.select(*key, F.inline(F.array(*widened.columns[len(corpus.columns) :])))

@@ -168,7 +168,8 @@ def _sum_tallies(blocks: DataFrame, tasks: int, work: Mapping[int, Mapping[int,
 def _as_table(totals: Mapping[int, np.ndarray], part: int) -> pa.Table:
     pickled = [pickle.dumps(total) for total in totals.values()]
     compressed = [pa.compress(total, "lz4", asbytes=True) for total in pickled]
-    return pa.table({"fit": list(totals), "part": [part] * len(totals), "size": [*map(len, pickled)], "total": compressed})
+    sizes = [len(total) for total in pickled]
+    return pa.table({"fit": list(totals), "part": [part] * len(totals), "size": sizes, "total": compressed})
 
 
 def _add_up(partials: pa.Table) -> dict[int, np.ndarray]:

@@ -49,7 +49,9 @@ def cross_validate(
     shares the passes of the inner fits where waiting for the winners would double them.
     """
     parts = [(fold, inner) for fold in range(folds) for inner in (None, *range(inner_folds))]
-    held_out = [F.col("fold") == fold if inner is None else F.col("inner_folds")[fold] == inner for fold, inner in parts]
+    held_out = [
+        F.col("fold") == fold if inner is None else F.col("inner_folds")[fold] == inner for fold, inner in parts
+    ]
     models = train(rows, features, [~part for part in held_out], learners, VALIDATION_TOLERANCE, seed)
     counts = confusion_counts(predict(rows, features, held_out, models, [LABEL]), ["subset", "learner"])
 
@@ -59,7 +61,7 @@ def cross_validate(
         for number, learner in enumerate(learners)
     ]
     names = rows.sparkSession.createDataFrame(pa.table(list(zip(*fits, strict=True)), schema=_FIT_SCHEMA))
-    return F.broadcast(names).join(counts, ["subset", "learner"]).drop("subset", "learner")
+    return names.join(counts, ["subset", "learner"]).drop("subset", "learner")
 
 
 def rank_candidates(fold_counts: DataFrame, groups: Sequence[str] = EXPERIMENT) -> DataFrame:
@@ -81,4 +83,5 @@ def summarize_nested(nested_counts: DataFrame) -> DataFrame:
     outer = outer_fold_results(nested_counts)
     first_choice = F.first("param").over(Window.partitionBy(*EXPERIMENT).orderBy("fold")).alias("best_param")
     summary = summarize_folds(outer.select(*EXPERIMENT, first_choice, *CELLS), [*EXPERIMENT, "best_param"])
-    return summary.select(*EXPERIMENT, "n", F.col("f1").alias("cv_f1"), F.col("f1_std").alias("cv_f1_std"), "best_param")
+    renamed = summary.withColumnsRenamed({"f1": "cv_f1", "f1_std": "cv_f1_std"})
+    return renamed.select(*EXPERIMENT, "n", "cv_f1", "cv_f1_std", "best_param")

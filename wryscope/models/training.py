@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +67,7 @@ def train(
         costs = learner.param * weights
         return fit_linear(_LOSSES[learner.model], costs, features.n_terms, tolerance, learner.standardize)
 
-    needed = [(subset, learner) for subset in range(len(subsets)) for learner in dict.fromkeys(map(grown_for, learners))]
+    needed = list(product(range(len(subsets)), dict.fromkeys(map(grown_for, learners))))
     fits = [(subset, start(learner, class_sizes[subset])) for subset, learner in needed]
     fitted = dict(zip(needed, fit_together(features.vectorize(rows), subsets, fits, n_rows, seed), strict=True))
 

@@ -64,6 +64,7 @@ def tone_agreement(scores: DataFrame) -> DataFrame:
 def most_deceiving(corpus: DataFrame, scores: DataFrame, count: int = 10) -> DataFrame:
     """Each source's sarcastic texts with the highest compound score; the earlier row wins a tie."""
     best = top_rows(sarcastic(scores), [SOURCE], [F.desc("compound"), ROW_ID], count)
+    # At most ``count`` rows per source are broadcast, and the texts themselves are never shuffled.
     with_text = sarcastic(corpus).select(*KEY, TEXT).join(F.broadcast(best), list(KEY))
     return with_text.select(SOURCE, "rank", ROW_ID, TEXT, "compound", "polarity")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from wryscope.functions.text import clean_text, cleans_to_at_least, split_at_whi
 # A text needs this many words after cleaning to stay in a corpus.
 MIN_WORDS = 3
 
+_FATES = ("unlabelled", "blank", "short", "kept")
+
 
 def keep_first(rows: DataFrame, key: str, order: str, *summaries: Column) -> DataFrame:
     """Of rows with equal ``key``, the one with the smallest ``order``, plus ``summaries`` of its group.
@@ -51,22 +53,34 @@ def labelled(corpus: DataFrame) -> DataFrame:
     return corpus.where(is_binary(F.col(LABEL)))
 
 
-def with_cleaned_text(texts: DataFrame) -> DataFrame:
-    """Add the cleaned form of the raw text."""
-    return texts.withColumn(CLEANED, clean_text(F.col(TEXT)))
+# Building these expressions takes hundreds of calls into the JVM, so each is built only once.
+@cache
+def _cleaned_text() -> Column:
+    return clean_text(F.col(TEXT))
 
 
-def with_style(texts: DataFrame) -> DataFrame:
-    """Add the six style measures of the raw text."""
-    split = texts.withColumn("_pieces", split_at_white_space(F.col(TEXT)))
-    return split.select(*texts.columns, *style_measures(F.col(TEXT), F.col("_pieces")))
+@cache
+def _style_measures() -> list[Column]:
+    return style_measures(F.col(TEXT), F.col("_pieces"))
 
 
+@cache
 def is_long_enough() -> Column:
     """Whether the raw text cleans to enough words to be worth analysing; null for a null text."""
     return cleans_to_at_least(F.col(TEXT), MIN_WORDS)
 
 
+def with_cleaned_text(texts: DataFrame) -> DataFrame:
+    """Add the cleaned form of the raw text."""
+    return texts.withColumn(CLEANED, _cleaned_text())
+
+
+def with_style(texts: DataFrame) -> DataFrame:
+    """Add the six style measures of the raw text."""
+    split = texts.withColumn("_pieces", split_at_white_space(F.col(TEXT)))
+    return split.select("*", *_style_measures()).drop("_pieces")
+
+
 def process_texts(texts: DataFrame, *carried: str) -> DataFrame:
     """Drop what is too short, measure style and clean. ``carried`` names further columns to keep.
 
@@ -126,7 +140,7 @@ def account_for_drops(raw_headlines: DataFrame, raw_comments: DataFrame) -> Data
         .agg(
             F.sum("copies").alias("n_raw"),
             F.sum(F.col("copies") - 1).alias("n_duplicate"),
-            *(F.count_if(F.col("fate") == name).alias(f"n_{name}") for name in ("unlabelled", "blank", "short", "kept")),
+            *(F.count_if(F.col("fate") == name).alias(f"n_{name}") for name in _FATES),
         )
     )
     sources = raw_headlines.sparkSession.tvf.explode(F.array(F.lit(NEWS), F.lit(FORUM))).toDF(SOURCE)

@@ -9,6 +9,7 @@ shuffle join in which adaptive execution splits the frequent words.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +34,13 @@ def score_sentiment(texts: DataFrame, lexicon: DataFrame, keep: Sequence[str]) -
     entries = usable_entries(lexicon)
     tokens = tokens_in_context(texts, keep).join(entries, "term", "left")
     matched = with_preceding_modifiers(scoring_tokens(tokens, F.coalesce("valence", "polarity").isNotNull()), entries)
-    valence = rules.valence_in_context(
-        F.when(F.col("modifier").isNull(), F.col("valence")),
-        stands_out(),
-        [F.col(f"{back}_modifier") for back in PRECEDING],
-    )
-    return add_up_tokens(matched, keep, valence, F.col("polarity"))
+    return add_up_tokens(matched, keep, _valence(), F.col("polarity"))
+
+
+@cache
+def _valence() -> Column:
+    own = F.when(F.col("modifier").isNull(), F.col("valence"))
+    return rules.valence_in_context(own, stands_out(), [F.col(f"{back}_modifier") for back in PRECEDING])
 
 
 def usable_entries(lexicon: DataFrame) -> DataFrame:

@@ -96,7 +96,8 @@ def histogram(rows: DataFrame, groups: Sequence[str], column: str, bins: int) ->
         filled.unionByName(empty)
         .groupBy(*groups, "bin", "lo", "hi")
         .agg(F.sum("count").alias("n"))
-        .withColumns({"lower_edge": lo + F.col("bin") * span / bins, "upper_edge": lo + (F.col("bin") + 1) * span / bins})
+        .withColumn("lower_edge", lo + F.col("bin") * span / bins)
+        .withColumn("upper_edge", lo + (F.col("bin") + 1) * span / bins)
     )
 
 

@@ -100,7 +100,10 @@ class Vocabulary:
         counts, linear = F.unwrap_udt("term_counts"), F.unwrap_udt("linear")
         sublinear = F.zip_with(counts["values"], linear["values"], lambda tf, value: (1 + F.log(tf)) * (value / tf))
         raw = vectors.select(
-            *corpus.columns, counts["indices"].alias("indices"), counts["values"].alias("tf"), sublinear.alias("weights")
+            *corpus.columns,
+            counts["indices"].alias("indices"),
+            counts["values"].alias("tf"),
+            sublinear.alias("weights"),
         )
         norm = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight))
         return (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,12 +39,16 @@ def both_corpora(workspace: Workspace) -> dict[str, DataFrame]:
 
 def available_corpora(workspace: Workspace) -> dict[str, DataFrame]:
     """The processed corpora by source, for jobs that can do without the forum."""
-    corpora = {NEWS: stored_corpus(workspace, NEWS)}
+    return with_forum_if_present(stored_corpus(workspace, NEWS), lambda: stored_corpus(workspace, FORUM))
+
+
+def with_forum_if_present(news: DataFrame, load_forum: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    """Both corpora by source or, with a warning, the news alone."""
     try:
-        corpora[FORUM] = stored_corpus(workspace, FORUM)
+        return {NEWS: news, FORUM: load_forum()}
     except MissingInputError as missing:
         log.warning("%s Carrying on with the news alone.", missing)
-    return corpora
+        return {NEWS: news}
 
 
 def inspect_headlines(raw_headlines: DataFrame, workspace: Workspace) -> DataFrame:

@@ -17,8 +17,9 @@ from wryscope.execution import concurrently, materialize
 from wryscope.functions.numbers import percent_text
 from wryscope.operators import misreading, ngrams, profiling, statistics
 from wryscope.operators.preparation import combine, labelled
+from wryscope.operators.rounding import round_figures
 from wryscope.operators.sentiment import per_scorer, score_sentiment
-from wryscope.sources.store import Workspace, round_figures
+from wryscope.sources.store import Workspace
 
 WORD_COUNT_BINS = 30
 SCORE_BINS = 40
@@ -38,7 +39,7 @@ def char_count_box_plot(headlines: DataFrame) -> DataFrame:
 
 def style_correlations(headlines: DataFrame) -> DataFrame:
     """How the style measures correlate with each other and with the label."""
-    return round_figures(statistics.correlations(headlines, [LABEL, *STYLE_MEASURES]), 9)
+    return round_figures(statistics.correlations(headlines, [LABEL, *STYLE_MEASURES]))
 
 
 def explore_headlines(news: DataFrame, stop_words: DataFrame, workspace: Workspace) -> DataFrame:

@@ -28,7 +28,10 @@ SUMMARY_SCHEMA = "stage_no int, stage string, feature_set string, model string,
 
 
 def _run_stage(
-    job: Callable[..., DataFrame], texts: DataFrame | Mapping[str, DataFrame], *word_lists: DataFrame, workspace: Workspace
+    job: Callable[..., DataFrame],
+    texts: DataFrame | Mapping[str, DataFrame],
+    *word_lists: DataFrame,
+    workspace: Workspace,
 ) -> DataFrame:
     """Run ``job`` unless it has finished on these inputs. Returns its name and its row counts."""
     tables = list(texts.values()) if isinstance(texts, Mapping) else [texts]

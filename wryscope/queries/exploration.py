@@ -9,16 +9,16 @@ from wryscope.columns import LABEL, SOURCE, STYLE_MEASURES
 from wryscope.functions.terms import term_length
 from wryscope.operators import ngrams, profiling, statistics
 from wryscope.operators.preparation import labelled
+from wryscope.operators.rounding import round_figures
 from wryscope.operators.scaling import style_shift_between_sources
 from wryscope.plans import reports
-from wryscope.queries.inputs import Inputs, for_modeling, new_workspace
-from wryscope.sources.store import round_figures
+from wryscope.queries.inputs import Inputs, labelled_once, new_workspace
 
 
 def explore_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """Write the exploratory report on the news corpus; returns the size and mean style of each class."""
     inputs = Inputs(spark, folder)
-    headlines = for_modeling(inputs.news())
+    headlines = labelled_once(inputs.news())
     return reports.explore_headlines(headlines, inputs.table("stop_words"), new_workspace(spark, "exploration"))
 
 
@@ -39,7 +39,7 @@ def style_correlations(spark: SparkSession, folder: str) -> DataFrame:
 
 def style_shift(spark: SparkSession, folder: str) -> DataFrame:
     """How far forum style lies from headline style, and how each measure separates the classes in both."""
-    return round_figures(style_shift_between_sources(labelled(Inputs(spark, folder).combined())), 9)
+    return round_figures(style_shift_between_sources(labelled(Inputs(spark, folder).combined())))
 
 
 def outlet_label_leakage(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,7 +91,8 @@ NGRAM_COUNTS = f"""
     FROM ({term_appearances(COMBINED_CORPUS)}) GROUP BY ALL"""
 
 TOP_BIGRAMS = f"""
-    SELECT is_sarcastic, row_number() OVER (PARTITION BY is_sarcastic ORDER BY count(*) DESC, min((row_id, place)))::INTEGER
+    SELECT is_sarcastic,
+           row_number() OVER (PARTITION BY is_sarcastic ORDER BY count(*) DESC, min((row_id, place)))::INTEGER
            AS rank, term AS bigram, count(*) AS occurrences
     FROM ({term_appearances(LABELLED_NEWS, "FROM stop_words")})
     WHERE n_tokens = 2 GROUP BY is_sarcastic, term QUALIFY rank <= 10"""
@@ -104,4 +105,5 @@ DISTINCT_TERMS = f"""
 CONTENT_BIGRAM_COUNTS = f"""
     SELECT source, is_sarcastic, term AS bigram, count(*) AS occurrences,
            sum(count(*)) OVER (PARTITION BY source, is_sarcastic)::BIGINT AS total
-    FROM ({term_appearances(LABELLED_CORPUS, "FROM stop_words")}) WHERE n_tokens = 2 GROUP BY source, is_sarcastic, term"""
+    FROM ({term_appearances(LABELLED_CORPUS, "FROM stop_words")})
+    WHERE n_tokens = 2 GROUP BY source, is_sarcastic, term"""

@@ -12,11 +12,11 @@ from wryscope.operators.preparation import labelled
 from wryscope.operators.scaling import StyleScaler
 from wryscope.operators.tfidf import Vocabulary, coverage, vocabulary_table
 from wryscope.plans.archive import STARTING_ORIGIN
-from wryscope.queries.inputs import DELIVERY, Inputs, for_modeling
+from wryscope.queries.inputs import DELIVERY, Inputs, labelled_once
 
 
 def _corpus_and_headlines(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
-    rows = for_modeling(corpus)
+    rows = labelled_once(corpus)
     return rows, rows.where(F.col(SOURCE) == NEWS)
 
 
@@ -34,7 +34,7 @@ def refresh_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The unit-length, sublinear TF-IDF word weights of every headline."""
-    headlines = for_modeling(Inputs(spark, folder).news())
+    headlines = labelled_once(Inputs(spark, folder).news())
     return Vocabulary.fit(headlines, "unigram").term_weights(headlines, ROW_ID).drop("term_index")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from wryscope.columns import FORUM, NEWS, TEXT
 from wryscope.execution import concurrently, fresh_folder, materialize, spread
 from wryscope.operators.preparation import combine, labelled, process_comments, process_headlines
 from wryscope.plans.archive import NewsArchive
-from wryscope.plans.corpora import CORPUS_TABLES
+from wryscope.plans.corpora import CORPUS_TABLES, with_forum_if_present
 from wryscope.sources.json_lines import accepted_headlines, parse_headline_lines
 from wryscope.sources.store import Workspace
 from wryscope.sources.tables import read_table, stream_parquet, table_location
@@ -49,15 +50,14 @@ class Inputs:
         """Both processed corpora, tagged with their source."""
         return combine({NEWS: self.news(), FORUM: self.forum()})
 
+    def available_corpora(self) -> dict[str, DataFrame]:
+        """The processed corpora by source, for analyses that can do without the forum."""
+        return with_forum_if_present(self.news(), self.forum)
+
     def workspace_with_corpora(self, purpose: str) -> Workspace:
-        """A new workspace in which both processed corpora are stored."""
-        workspace = new_workspace(self.spark, purpose)
-        concurrently(
-            [
-                lambda: workspace.table(CORPUS_TABLES[NEWS]).replace(self.news()),
-                lambda: workspace.table(CORPUS_TABLES[FORUM]).replace(self.forum()),
-            ]
-        )
+        """A new workspace in which the available corpora are stored."""
+        workspace, corpora = new_workspace(self.spark, purpose), self.available_corpora()
+        concurrently(partial(workspace.table(CORPUS_TABLES[source]).replace, corpora[source]) for source in corpora)
         return workspace
 
     def archive_with_delivery(self) -> NewsArchive:
@@ -68,8 +68,8 @@ class Inputs:
         return archive
 
 
-def for_modeling(corpus: DataFrame) -> DataFrame:
-    """The labelled rows without their raw text, computed once because fitting reads them many times."""
+def labelled_once(corpus: DataFrame) -> DataFrame:
+    """The labelled rows without their raw text, computed once for analyses that read them many times."""
     return materialize(labelled(corpus).drop(TEXT))
 
 

@@ -15,17 +15,17 @@ from wryscope.operators.sampling import INNER_FOLDS, with_folds
 from wryscope.plans import labelling, workflows
 from wryscope.plans.combined_study import CombinedStudy
 from wryscope.plans.news_study import NewsStudy
-from wryscope.queries.inputs import Inputs, for_modeling, new_workspace
+from wryscope.queries.inputs import Inputs, labelled_once, new_workspace
 
 WITHOUT_FOLDS = StudySettings(folds=0)
 
 
 def _headlines(spark: SparkSession, folder: str) -> DataFrame:
-    return for_modeling(Inputs(spark, folder).news())
+    return labelled_once(Inputs(spark, folder).news())
 
 
 def _corpus(spark: SparkSession, folder: str) -> DataFrame:
-    return for_modeling(Inputs(spark, folder).combined())
+    return labelled_once(Inputs(spark, folder).combined())
 
 
 def _news_study(spark: SparkSession, folder: str) -> NewsStudy:
@@ -72,7 +72,8 @@ def style_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 def token_coefficients_by_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Each word's coefficient in a model of the headlines and in a model of the comments."""
     inputs = Inputs(spark, folder)
-    return experiments.compare_token_coefficients({NEWS: for_modeling(inputs.news()), FORUM: for_modeling(inputs.forum())})
+    corpora = {NEWS: labelled_once(inputs.news()), FORUM: labelled_once(inputs.forum())}
+    return experiments.compare_token_coefficients(corpora)
 
 
 def logistic_grid_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,13 +108,13 @@ def leakage_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_domain_transfer(spark: SparkSession, folder: str) -> DataFrame:
     """The F1 that each feature set loses when a model of the headlines meets the comments."""
-    comments = for_modeling(Inputs(spark, folder).forum())
+    comments = labelled_once(Inputs(spark, folder).forum())
     return _news_study(spark, folder).transfer_to(comments)
 
 
 def transfer_class_report(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall and F1 per class of each feature set's headline model on the comments."""
-    comments = for_modeling(Inputs(spark, folder).forum())
+    comments = labelled_once(Inputs(spark, folder).forum())
     counts = experiments.transfer_counts(TrainingSet(_headlines(spark, folder)), comments)
     return evaluation.class_report(counts, ["feature_set"])
 

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wryscope.columns import SOURCE
 from wryscope.execution import materialize
 from wryscope.operators import evaluation, run_log
-from wryscope.sources.store import round_figures
+from wryscope.operators.rounding import round_figures
 from wryscope.sources.tables import read_table
 
 RUN = ["run_id"]
-DECIMALS = 9
 
 
 def _counts(spark: SparkSession, folder: str, *within_run: str) -> DataFrame:
@@ -49,7 +48,7 @@ def eval_by_domain(spark: SparkSession, folder: str) -> DataFrame:
 
 def eval_fold_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The mean metrics and the spread of F1 over the folds of every cross-validated run."""
-    return round_figures(run_log.summarize_runs(_counts(spark, folder, "fold")), DECIMALS)
+    return round_figures(run_log.summarize_runs(_counts(spark, folder, "fold")))
 
 
 def eval_roc_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,10 +79,10 @@ def eval_best_experiment(spark: SparkSession, folder: str) -> DataFrame:
 def eval_transfer_drop(spark: SparkSession, folder: str) -> DataFrame:
     """In-domain against cross-domain F1 for each study, feature set and model."""
     fold_counts = materialize(_counts(spark, folder, "fold"))
-    return round_figures(run_log.transfer_drops(_runs(spark, folder), fold_counts), DECIMALS)
+    return round_figures(run_log.transfer_drops(_runs(spark, folder), fold_counts))
 
 
 def feature_set_gains(spark: SparkSession, folder: str) -> DataFrame:
     """What each feature set gains over single words, in mean F1 and fold by fold."""
     fold_counts = materialize(_counts(spark, folder, "fold"))
-    return round_figures(run_log.gains_over_unigrams(_runs(spark, folder), fold_counts), DECIMALS)
+    return round_figures(run_log.gains_over_unigrams(_runs(spark, folder), fold_counts))

@@ -71,7 +71,8 @@ AREAS_UNDER_ROC = f"""
         FROM ({_RANKABLE}) WINDOW rising AS (PARTITION BY run_id ORDER BY score)
     )
     SELECT run_id, count(*) FILTER (is_sarcastic = 1) AS n_positive, count(*) FILTER (is_sarcastic = 0) AS n_negative,
-           (sum(mid_rank * is_sarcastic) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS auc
+           (sum(mid_rank * is_sarcastic) - n_positive * (n_positive + 1) / 2)
+           / nullif(n_positive * n_negative, 0) AS auc
     FROM ranked GROUP BY run_id"""
 
 MODEL_COMPARISON = f"""

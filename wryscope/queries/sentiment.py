@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wryscope.columns import FORUM, KEY, LABEL, NEWS, ROW_ID, SOURCE, TEXT
+from wryscope.columns import KEY, LABEL, ROW_ID, SOURCE, TEXT
 from wryscope.execution import concurrently, materialize
 from wryscope.functions.style import length_band
 from wryscope.operators import misreading
 from wryscope.operators.idioms import score_with_idioms
 from wryscope.operators.preparation import labelled
+from wryscope.operators.rounding import round_figures
 from wryscope.operators.sentiment import score_sentiment
 from wryscope.plans import reports
 from wryscope.queries.inputs import Inputs, new_workspace
-from wryscope.sources.store import round_figures
 
 
 def _scores(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
@@ -49,19 +51,14 @@ def idiom_aware_misleading_rate(spark: SparkSession, folder: str) -> DataFrame:
 def sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the sentiment report; returns the share of sarcasm that each scorer calls positive per source."""
     inputs = Inputs(spark, folder)
-    news, forum = concurrently(
-        [
-            lambda: materialize(inputs.news().select(ROW_ID, TEXT, LABEL)),
-            lambda: materialize(inputs.forum().select(ROW_ID, TEXT, LABEL)),
-        ]
-    )
-    lexicon = inputs.table("sentiment_lexicon")
-    return reports.sentiment_report({NEWS: news, FORUM: forum}, lexicon, new_workspace(spark, "sentiment"))
+    texts = {source: corpus.select(ROW_ID, TEXT, LABEL) for source, corpus in inputs.available_corpora().items()}
+    corpora = dict(zip(texts, concurrently(partial(materialize, rows) for rows in texts.values()), strict=True))
+    return reports.sentiment_report(corpora, inputs.table("sentiment_lexicon"), new_workspace(spark, "sentiment"))
 
 
 def sentiment_summary_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of the scores per source, scorer and class."""
-    return round_figures(reports.score_summaries(labelled(_scores(spark, folder, LABEL))), 9)
+    return round_figures(reports.score_summaries(labelled(_scores(spark, folder, LABEL))))
 
 
 def sentiment_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,5 +92,6 @@ def most_deceiving_texts(spark: SparkSession, folder: str) -> DataFrame:
 def misleading_words(spark: SparkSession, folder: str) -> DataFrame:
     """For every positive lexicon word, its use in each class and how often it disguises sarcasm."""
     inputs = Inputs(spark, folder)
-    texts, lexicon = materialize(labelled(inputs.combined()).select(*KEY, TEXT, LABEL)), inputs.table("sentiment_lexicon")
+    texts = materialize(labelled(inputs.combined()).select(*KEY, TEXT, LABEL))
+    lexicon = inputs.table("sentiment_lexicon")
     return misreading.misread_words(texts, score_sentiment(texts, lexicon, [*KEY, LABEL]), lexicon)

@@ -13,12 +13,15 @@ WITH_SCORES = rf"""
         FROM pieces
     ), tokens AS MATERIALIZED (FROM stripped LEFT JOIN sentiment_lexicon ON term = lower(token)),
     contexts AS (
-        SELECT *, [lag(modifier, 1) OVER in_order, lag(modifier, 2) OVER in_order, lag(modifier, 3) OVER in_order] AS near,
+        SELECT *,
+               [lag(modifier, 1) OVER in_order, lag(modifier, 2) OVER in_order, lag(modifier, 3) OVER in_order] AS near,
                shouted AND NOT bool_and(shouted) OVER whole AS stands_out,
                min(place) FILTER (lower(token) = 'but') OVER whole AS but_place
-        FROM tokens WINDOW whole AS (PARTITION BY source, row_id), in_order AS (PARTITION BY source, row_id ORDER BY place)
+        FROM tokens
+        WINDOW whole AS (PARTITION BY source, row_id), in_order AS (PARTITION BY source, row_id ORDER BY place)
     ), valences AS (
-        SELECT *, [CASE kind WHEN 'booster' THEN 0.293 WHEN 'dampener' THEN -0.293 ELSE 0 END FOR kind IN near] AS steps,
+        SELECT *,
+               [CASE kind WHEN 'booster' THEN 0.293 WHEN 'dampener' THEN -0.293 ELSE 0 END FOR kind IN near] AS steps,
                (valence + sign(valence) * (if(stands_out, 0.733, 0) + steps[1] + 0.95 * steps[2] + 0.9 * steps[3]))
                * pow(-0.74, len([kind FOR kind IN near IF kind = 'negator']))
                * CASE WHEN place < but_place THEN 0.5 WHEN place > but_place THEN 1.5 ELSE 1 END AS adjusted
@@ -50,7 +53,8 @@ RATE_COLUMNS = """
 
 COMPOUND_SCORES = f"{WITH_SCORES} SELECT source, row_id, compound AS score, compound_tone AS tone FROM scored"
 
-POLARITY_SCORES = f"{WITH_SCORES} SELECT source, row_id, n_matches, polarity AS score, polarity_tone AS tone FROM scored"
+POLARITY_SCORES = f"""{WITH_SCORES}
+    SELECT source, row_id, n_matches, polarity AS score, polarity_tone AS tone FROM scored"""
 
 MISLEADING_RATES = f"""{WITH_SCORES}
     SELECT source, scorer, {RATE_COLUMNS} FROM verdicts WHERE is_sarcastic = 1 GROUP BY ALL"""

@@ -13,5 +13,5 @@ CONTIGUOUS_FOLDS = f"""
 
 CLASS_WEIGHTS = f"""
     SELECT source, row_id, is_sarcastic,
-           count(*) OVER () / (count(DISTINCT is_sarcastic) OVER () * count(*) OVER (PARTITION BY is_sarcastic)) AS weight
+           count(*) OVER () / count(DISTINCT is_sarcastic) OVER () / count(*) OVER (PARTITION BY is_sarcastic) AS weight
     FROM ({LABELLED_CORPUS})"""

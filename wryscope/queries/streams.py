@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wryscope.plans.labelling import store_headline_classifier
-from wryscope.queries.inputs import Inputs, for_modeling, new_workspace
+from wryscope.queries.inputs import Inputs, labelled_once, new_workspace
 from wryscope.streaming import corpora, monitors
 
 
@@ -24,7 +24,7 @@ def stream_prepare_headlines(spark: SparkSession, folder: str) -> DataFrame:
 def stream_classify_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions for a stream of comments, from a stored classifier trained on headlines."""
     inputs, workspace = Inputs(spark, folder), new_workspace(spark, "prediction-stream")
-    store_headline_classifier(for_modeling(inputs.news()), workspace)
+    store_headline_classifier(labelled_once(inputs.news()), workspace)
     return corpora.classify_comment_stream(inputs.stream("forum_comments"), workspace).catch_up()
 
 

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Text takes much work per byte, so even small shuffles are worth keeping on all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A workflow uses several hundred generated classes again and again; by default only 100 are kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets Spark release a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column triples the time it takes to build a plan.

@@ -9,8 +9,8 @@ from wryscope.columns import ROW_ID
 from wryscope.execution import evaluated_once
 from wryscope.sources.files import number_in_file_order, require_input
 
-# Quotes are doubled and a backslash is an ordinary character. The fixed line separator stops the reader
-# from rewriting the line breaks inside quoted text.
+# Quotes are doubled, and backslash and NUL are ordinary characters. The fixed line separator stops the
+# reader from rewriting the line breaks inside quoted text.
 CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -18,6 +18,7 @@ CSV_DIALECT = {
     "lineSep": "\n",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

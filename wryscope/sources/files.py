@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wryscope.execution import materialize
+from wryscope.operators.ranking import running_totals
 
 
 class MissingInputError(FileNotFoundError):
     """A location that a job needs to read holds nothing."""
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a Hadoop glob pattern."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a Hadoop glob pattern, in falling order. Each is fetched only when asked for."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or ())
+    return (status.getPath().toString() for status in reversed(found or ()))
 
 
 def require_input(spark: SparkSession, location: str, description: str) -> str:
     """Return ``location`` if it exists; otherwise say which input is missing."""
-    if not matching_paths(spark, location):
+    if not any(matching_paths(spark, location)):
         raise MissingInputError(f"Cannot find {description} at {location}.")
     return location
 
@@ -43,7 +46,8 @@ def number_in_file_order(scan: DataFrame, id_column: str) -> DataFrame:
         )
     )
     splits = rows.groupBy(*split).agg(F.count("*").alias("n"), F.max("_scan_id").alias("last_id"))
-    shifts = splits.select(*split, (F.sum("n").over(Window.orderBy(*split)) - F.col("last_id")).alias("_shift"))
+    shift = F.col("running_n") - F.col("last_id")
+    shifts = running_totals(splits, [], split, ["n"]).select(*split, shift.alias("_shift"))
     return rows.join(shifts, list(split)).select(
         (F.col("_scan_id") + F.col("_shift")).alias(id_column), "file_name", *scan.columns
     )

@@ -16,16 +16,17 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wryscope.execution import concurrently
+from wryscope.operators.rounding import round_figures
 from wryscope.sources.delimited import CSV_DIALECT
 from wryscope.sources.files import MissingInputError, matching_paths
 
 log = logging.getLogger(__name__)
 
 _FOLDER_NAME = re.compile(r"(\d{8})-(full|part)(?:-([\w.-]+))?", re.ASCII)
+_MARKER = "/_SUCCESS"
 
 
 class _Write(NamedTuple):
@@ -46,25 +47,28 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._finished())
+        return any(self._finished())
 
     def holds(self, tag: str) -> bool:
         """Whether the write with this tag has finished."""
-        return any(write.tag == tag for write in self._finished())
+        return bool(self._tagged(tag))
 
     def latest_tag(self) -> str | None:
         """The tag of the last finished write, if there is one."""
-        return next((write.tag for write in reversed(self._finished())), None)
+        return next((write.tag for write in self._finished()), None)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The current content."""
-        finished = self._finished()
-        base = max((write.number for write in finished if write.replaces_earlier), default=0)
-        return self._load([write.path for write in finished if write.number >= base], schema)
+        paths = []
+        for write in self._finished():
+            paths.append(write.path)
+            if write.replaces_earlier:
+                break
+        return self._load(paths, schema)
 
     def read_tagged(self, tag: str) -> DataFrame:
         """Only the rows that the write with this tag brought."""
-        return self._load([write.path for write in self._finished() if write.tag == tag], None)
+        return self._load(self._tagged(tag)[:1], None)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content and return them as read back from storage."""
@@ -76,7 +80,7 @@ class StoredTable:
             self._write(rows, "part", tag)
 
     def _write(self, rows: DataFrame, extent: str, tag: str | None) -> str:
-        number = max((write.number for write in self._writes("")), default=0) + 1
+        number = next((write.number for write in self._writes("*")), 0) + 1
         name = f"{number:08d}-{extent}" + ("" if tag is None else f"-{tag}")
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"The tag {tag!r} may hold only letters, digits, '.', '_' and '-'.")
@@ -91,16 +95,18 @@ class StoredTable:
             raise MissingInputError(f"Cannot find a finished write at {self.location}.")
         return self.spark.read.load(paths, self.file_format, schema, **self.options)
 
-    def _finished(self) -> list[_Write]:
-        return self._writes("/_SUCCESS")
+    def _tagged(self, tag: str) -> list[str]:
+        return [write.path for write in self._writes(f"*-{tag}{_MARKER}") if write.tag == tag]
 
-    def _writes(self, marker: str) -> list[_Write]:
-        folders = (path.removesuffix(marker) for path in matching_paths(self.spark, f"{self.location}/*{marker}"))
-        return [
-            _Write(folder, int(name[1]), name[2] == "full", name[3])
-            for folder in folders
-            if (name := _FOLDER_NAME.fullmatch(folder.rpartition("/")[2]))
-        ]
+    def _finished(self) -> Iterator[_Write]:
+        return self._writes(f"*{_MARKER}")
+
+    def _writes(self, pattern: str) -> Iterator[_Write]:
+        """The writes whose folder or marker matches, the latest first."""
+        for path in matching_paths(self.spark, f"{self.location}/{pattern}"):
+            folder = path.removesuffix(_MARKER)
+            if name := _FOLDER_NAME.fullmatch(folder.rpartition("/")[2]):
+                yield _Write(folder, int(name[1]), name[2] == "full", name[3])
 
 
 class Report(NamedTuple):
@@ -143,8 +149,3 @@ class Workspace:
     def write_reports(self, *reports: Report) -> None:
         """Write several reports side by side."""
         concurrently(partial(self.report, *report) for report in reports)
-
-
-def round_figures(rows: DataFrame, decimals: int) -> DataFrame:
-    """Round every floating-point column."""
-    return rows.withColumns({name: F.round(name, decimals) for name, kind in rows.dtypes if kind == "double"})
