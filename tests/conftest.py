@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 
 import pytest
 
@@ -7,9 +8,12 @@ from wryscope.sources.store import Workspace
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     os.environ.setdefault("_JAVA_OPTIONS", "-Xmx6g -XX:ReservedCodeCacheSize=512m")
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    # Started outside the repository, tasks cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,8 +1,8 @@
 """Feature sets, classifiers and cross-validated model selection."""
 
-import sys
-
 from pyspark import cloudpickle
 
+import wryscope
+
 # The few functions that run inside tasks travel with them, so executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(wryscope)

@@ -35,13 +35,6 @@ class Questions:
     n_terms: int
     cuts: np.ndarray
 
-    @classmethod
-    def fit(cls, rows: DataFrame, features: FeatureSet, seed: int) -> Questions:
-        """Take the cuts from the style measures of randomly drawn rows."""
-        drawn = rows.orderBy(random_order(rows, "cuts", seed)).limit(CUTS_PER_MEASURE)
-        measures = drawn.select(features.measures().cast("array<float>")).collect()
-        return cls(features.n_terms, np.array([row[0] for row in measures]).T)
-
     def draw(self, n_trees: int, depth: int, seed: int) -> np.ndarray:
         """For every tree and level, questions about a random ``sqrt(feature count)`` of the features."""
         n_measures, n_cuts = self.cuts.shape
@@ -53,6 +46,13 @@ class Questions:
         return np.where(features < self.n_terms, features, about_style).astype(np.int32)
 
 
+def choose_questions(rows: DataFrame, features: FeatureSet, seed: int) -> Questions:
+    """The questions about a feature set, with cuts at the style measures of randomly drawn rows."""
+    drawn = rows.orderBy(random_order(rows, "cuts", seed)).limit(CUTS_PER_MEASURE)
+    measures = drawn.select(features.measures().cast("array<float>")).collect()
+    return Questions(features.n_terms, np.array([row[0] for row in measures]).T)
+
+
 class _Answers:
     """The rows of a block that say yes to each question, as ranges of one sorted list of rows."""
 

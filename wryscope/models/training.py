@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wryscope.columns import CLASS_NAMES, LABEL
 from wryscope.models.features import FeatureSet
-from wryscope.models.forest import FOREST_DEPTH, Questions, grow_forest
+from wryscope.models.forest import FOREST_DEPTH, choose_questions, grow_forest
 from wryscope.models.linear import fit_linear, log_loss, squared_hinge
 from wryscope.models.passes import Block, Fit, Model, fit_together, vector_columns
 from wryscope.operators.sampling import SEED
@@ -52,7 +52,7 @@ def train(
 ) -> list[list[Model]]:
     """Fit every learner on every subset of the labelled ``rows``; the result is indexed in that order."""
     n_rows, class_sizes = _count_classes(rows, subsets)
-    questions = cache(lambda: Questions.fit(rows, features, seed))
+    questions = cache(lambda: choose_questions(rows, features, seed))
     drawn = cache(lambda n_trees, depth: questions().draw(n_trees, depth, seed))
     most_trees = max((learner.param for learner in learners if learner.model == "RF"), default=0)
 
