@@ -85,19 +85,22 @@ RESTATEMENTS = {
     streams.stream_eval_metrics: streams_sql.RUN_CONFUSION_COUNTS,
 }
 
-every_analysis = pytest.mark.parametrize("analysis", RESTATEMENTS, ids=lambda analysis: analysis.__name__)
-
 
 @pytest.fixture(scope="module")
-def awkward_tables(spark, tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+def comparisons(request, spark, medium_tables, tmp_path_factory):
+    """The selected comparisons as futures. Each leaves most cores idle, so a few run at a time."""
+    folders = {"sample": medium_tables, "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward"))}
 
+    def compare(analysis, tables):
+        assert_matches_sql(analysis(spark, folders[tables]), folders[tables], RESTATEMENTS[analysis])
 
-@every_analysis
-def test_on_sample_tables(spark, medium_tables, analysis):
-    assert_matches_sql(analysis(spark, medium_tables), medium_tables, RESTATEMENTS[analysis])
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_analysis
-def test_on_awkward_tables(spark, awkward_tables, analysis):
-    assert_matches_sql(analysis(spark, awkward_tables), awkward_tables, RESTATEMENTS[analysis])
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("analysis", RESTATEMENTS, ids=lambda analysis: analysis.__name__)
+def test_analysis_equals_its_sql(request, comparisons, analysis, tables):
+    comparisons[request.node].result()

@@ -76,8 +76,8 @@ def test_upserted_headlines(spark, tables, tmp_path, workspace, monkeypatch):
     feed = Feed(spark, tables, tmp_path, ["headline_lines"])
     result = run_with_restarts(feed, lambda lines: corpora.prepare_headline_stream(lines, workspace), monkeypatch)
     assert_matches_sql(result, tables, corpora_sql.DELIVERED_NEWS)
-    assert workspace.table(corpora.LIVE_NEWS).read().where("replaces > row_id").count() > 0
-    assert workspace.table(corpora.LIVE_QUARANTINE).read().count() == 4
+    assert workspace.table(corpora.LIVE_NEWS).read().where("is_correction").count() > 0
+    assert spark.read.parquet(workspace.table(corpora.LIVE_QUARANTINE).location).count() == 4
 
 
 def test_classified_comments(spark, tables, tmp_path, workspace):
@@ -109,7 +109,7 @@ def test_run_metrics_ignore_retries_in_later_batches(spark, tables, tmp_path, wo
 def test_a_following_job_picks_up_new_files(spark, tables, tmp_path, workspace):
     feed = Feed(spark, tables, tmp_path, ["forum_comments"])
     job = corpora.prepare_comment_stream(*feed.streams(), workspace)
-    running = job.follow("100 milliseconds")
+    (running,) = job.follow("100 milliseconds")
     try:
         for piece in range(PIECES):
             feed.deliver(piece)

@@ -18,6 +18,7 @@ from wryscope.plans import corpora, reports, workflows
 from wryscope.plans.archive import NewsArchive
 from wryscope.plans.combined_study import CombinedStudy
 from wryscope.queries.corpora_sql import STAGE_ROW_COUNTS
+from wryscope.queries.streams_sql import DAILY_MISLEADING_RATES
 from wryscope.sources.files import MissingInputError
 from wryscope.sources.store import Workspace
 from wryscope.sources.tables import read_table
@@ -105,26 +106,52 @@ def test_the_study_resumes_to_the_summary_of_an_unbroken_run(spark, workspace, t
     assert list(read_report(workspace, "final_summary")["f1"]) == pytest.approx([row[4] for row in resumed], abs=5.1e-4)
 
 
-def test_the_command_line_goes_from_raw_files_to_the_summary(small_tables, tmp_path, workspace, capsys):
+@pytest.fixture
+def raw_files(spark, small_tables, tmp_path):
+    """Command line options that name made-up raw files and the sample word lists."""
     lines = [json.dumps({"headline": text, "is_sarcastic": label}) for _, text, label in made_up_texts("news", 150)]
-    (tmp_path / "headlines.json").write_text("\n".join([*lines, "a made-up broken line"]))
+    (tmp_path / "headlines.json").write_text("\n".join(lines))
     with open(tmp_path / "comments.csv", "w", newline="") as file:
         records = [("sarc" if label else "notsarc", number, text) for number, text, label in made_up_texts("gen", 80)]
         csv.writer(file).writerows([("class", "id", "text"), *records])
-    command = f"""all --headlines {tmp_path}/headlines.json --comments {tmp_path}/comments.csv
-        --lexicon {small_tables}/sentiment_lexicon.parquet --stop-words {small_tables}/stop_words.parquet
-        --workspace {workspace.root} --feature-sets unigram --models SVM""".split()
-    cli.main(command)
+    return f"""--headlines {tmp_path}/*.json --comments {tmp_path}/comments.csv
+        --lexicon {small_tables}/sentiment_lexicon.parquet --stop-words {small_tables}/stop_words.parquet"""
+
+
+def run_command(command, workspace):
+    cli.main([*command.split(), "--workspace", workspace.root])
+
+
+def test_the_command_line_goes_from_raw_files_to_the_summary(raw_files, tmp_path, workspace, capsys):
+    (tmp_path / "broken.json").write_text("a made-up broken line")
+    command = f"all {raw_files} --feature-sets style --models SVM"
+    run_command(command, workspace)
     assert "combined_test" in capsys.readouterr().out
     assert workspace.table("combined_corpus").read().count() == 229
     assert workspace.table("quarantined_headline_lines").read().count() == 1
 
     before = finished_writes(workspace)
-    cli.main(command)
+    run_command(command, workspace)
     assert finished_writes(workspace) == before
 
 
-def test_the_command_line_stores_an_analysis_or_says_what_is_missing(small_tables, workspace):
+def test_the_command_line_prepares_then_delivers_and_labels(raw_files, tmp_path, workspace):
+    run_command(f"stages {raw_files}", workspace)
+    (tmp_path / "later.json").write_text(json.dumps({"headline": "a brand new headline", "is_sarcastic": 0}))
+    run_command(f"deliver monday --headlines {tmp_path}/*.json", workspace)
+    entrants = NewsArchive(workspace).vocabulary.read().where("is_new")
+    assert tuples(entrants, "term") == [("brand",), ("headline",), ("new",)]
+    run_command(f"label --comments {tmp_path}/comments.csv", workspace)
+    predicted = [row[2] for row in tuples(workspace.table("comment_predictions").read())]
+    assert sum(guess == text[2] for guess, text in zip(predicted, made_up_texts("gen", 80), strict=True)) > 50
+
+
+def test_the_command_line_runs_a_stream(spark, small_tables, workspace):
+    run_command(f"stream misleading-rate --tables {small_tables}", workspace)
+    assert_matches_sql(workspace.table("daily_misleading_rates").read(), small_tables, DAILY_MISLEADING_RATES)
+
+
+def test_the_command_line_stores_an_analysis_or_says_what_is_missing(spark, small_tables, workspace):
     cli.main(["analyze", "column_profile", "--tables", small_tables, "--workspace", workspace.root])
     assert workspace.table("column_profile").read().count() == 10
     with pytest.raises(SystemExit, match="Cannot find the table news_headlines"):

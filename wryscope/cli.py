@@ -9,20 +9,36 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wryscope.columns import NEWS
 from wryscope.execution import spread
 from wryscope.models.experiments import StudySettings
 from wryscope.models.features import FEATURE_SETS
-from wryscope.plans import workflows
+from wryscope.plans import ingest, labelling, workflows
+from wryscope.plans.archive import ORIGIN, STARTING_ORIGIN, NewsArchive
+from wryscope.plans.corpora import stored_corpus
 from wryscope.queries import corpora, exploration, features, modeling, run_log, sentiment, splits, streams
+from wryscope.queries.inputs import Inputs
 from wryscope.session import build_session
 from wryscope.sources.delimited import read_comment_csv, read_comment_files
 from wryscope.sources.files import MissingInputError
 from wryscope.sources.json_lines import read_headline_json, read_headline_lines
 from wryscope.sources.store import Workspace
 from wryscope.sources.tables import read_parquet
+from wryscope.streaming.corpora import classify_comment_stream, prepare_comment_stream, prepare_headline_stream
+from wryscope.streaming.monitors import watch_class_balance, watch_misleading_rate, watch_run_metrics
 
 ROWS_SHOWN = 50
 
+# Each streaming job with the tables that it follows and those that it reads once.
+STREAM_JOBS = {
+    "headlines": (prepare_headline_stream, ["headline_lines"], []),
+    "comments": (prepare_comment_stream, ["forum_comments"], []),
+    "predictions": (classify_comment_stream, ["forum_comments"], []),
+    "class-balance": (watch_class_balance, ["news_headlines", "forum_comments"], []),
+    "misleading-rate": (watch_misleading_rate, ["forum_comments"], ["sentiment_lexicon"]),
+    "run-metrics": (watch_run_metrics, ["run_predictions"], []),
+}
+
 
 def analyses() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made analyses by name."""
@@ -75,8 +91,39 @@ def _everything(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def _deliver(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    workspace = Workspace(spark, options.workspace)
+    archive, inbox = NewsArchive(workspace), Workspace(spark, f"{options.workspace}/deliveries/{options.name}")
+    archive.start(stored_corpus(workspace, NEWS))
+    archive.refresh_vocabulary(STARTING_ORIGIN)
+    ingest.ingest_headline_lines(read_headline_lines(spark, options.headlines), inbox)
+    merged = archive.merge(inbox.table(ingest.RAW_HEADLINES).read(), options.name)
+    archive.refresh_vocabulary(options.name)
+    return merged.groupBy(ORIGIN).count()
+
+
+def _label(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    workspace = Workspace(spark, options.workspace)
+    if options.retrain or not workspace.table(labelling.CLASSIFIER).exists():
+        labelling.store_headline_classifier(stored_corpus(workspace, NEWS), workspace)
+    predictions = labelling.label_comments(read_comment_csv(spark, options.comments), workspace)
+    return workspace.table("comment_predictions").replace(predictions)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    build_job, streamed, static = STREAM_JOBS[options.job]
+    inputs = Inputs(spark, options.tables)
+    job = build_job(*map(inputs.stream, streamed), *map(inputs.table, static), Workspace(spark, options.workspace))
+    if not options.every:
+        return job.catch_up()
+    job.follow(options.every)
+    spark.streams.awaitAnyTermination()
+    return job.result()
+
+
 def _parser() -> argparse.ArgumentParser:
-    inputs, models, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    tables, inputs, models, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    tables.add_argument("--tables", required=True, help="folder of Parquet input tables")
     inputs.add_argument("--headlines", required=True, help="JSON-lines files of raw headlines")
     inputs.add_argument("--comments", required=True, help="CSV files of raw comments")
     inputs.add_argument("--lexicon", required=True, help="Parquet table of sentiment terms")
@@ -89,20 +136,32 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="wryscope", description="Sarcasm analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Callable, purpose: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=purpose, description=purpose)
+        added.set_defaults(run=run)
+        return added
+
     commands.add_parser("list", help="list the ready-made analyses")
-    analyze = commands.add_parser("analyze", help="run one ready-made analysis")
+    analyze = command("analyze", _analyze, "run one ready-made analysis", tables)
     analyze.add_argument("name", choices=analyses(), metavar="NAME")
-    analyze.add_argument("--tables", required=True, help="folder of Parquet input tables")
     analyze.add_argument("--workspace", help="folder in which to store the result")
-    analyze.set_defaults(run=_analyze)
-    stages = commands.add_parser("stages", parents=[inputs, output], help="prepare and describe both corpora")
+
+    command("all", _everything, "run everything from raw files", inputs, models, output)
+    stages = command("stages", _stages, "prepare and describe both corpora", inputs, output)
     stages.add_argument("--parquet", action="store_true", help="the headlines and comments are Parquet tables")
-    stages.set_defaults(run=_stages)
-    study = commands.add_parser("study", parents=[models, output], help="run the modelling study on prepared corpora")
+    study = command("study", _study, "run the modelling study on prepared corpora", models, output)
     study.add_argument("--corpora", help="workspace that holds the corpora, if it is another one")
-    study.set_defaults(run=_study)
-    everything = commands.add_parser("all", parents=[inputs, models, output], help="run everything from raw files")
-    everything.set_defaults(run=_everything)
+
+    deliver = command("deliver", _deliver, "add new headlines to the archive and refresh its vocabulary", output)
+    deliver.add_argument("name", help="names the delivery; the same name is taken in only once")
+    deliver.add_argument("--headlines", required=True, help="JSON-lines files of raw headlines")
+    label = command("label", _label, "label comments with a classifier trained on the prepared headlines", output)
+    label.add_argument("--comments", required=True, help="CSV files of raw comments")
+    label.add_argument("--retrain", action="store_true", help="train again even if a classifier is stored")
+    stream = command("stream", _stream, "run a streaming job until it has caught up", tables, output)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--every", help="keep running and look for input at this interval, such as '5 minutes'")
     return parser
 
 

@@ -61,7 +61,7 @@ class FeatureSet:
         return [
             F.lit(size).alias("n_features"),
             F.concat("indices", array_literal(list(range(self.n_terms, size)), "int")).alias("indices"),
-            F.concat("weights", "measures").alias("weights"),
+            F.concat("weights", self.measures()).alias("weights"),
         ]
 
     def for_spark_ml(self, corpus: DataFrame) -> DataFrame:
@@ -94,8 +94,14 @@ def fit_feature_sets(
 
 def all_vectors(corpus: DataFrame, feature_sets: Iterable[FeatureSet], *key: str) -> DataFrame:
     """One sparse vector per text and feature set, from a single pass. Measures are listed even if 0."""
-    widened = corpus
+    by_vocabulary: dict[Vocabulary | None, list[FeatureSet]] = {}
     for features in feature_sets:
-        vector = F.struct(F.lit(features.name).alias("feature_set"), *features.sparse_vector())
-        widened = features.vectorize(widened).select(*widened.columns, vector.alias(f"_{features.name}"))
+        by_vocabulary.setdefault(features.vocabulary, []).append(features)
+    widened = corpus
+    for sharing in by_vocabulary.values():
+        vectors = (
+            F.struct(F.lit(features.name).alias("feature_set"), *features.sparse_vector()).alias(f"_{features.name}")
+            for features in sharing
+        )
+        widened = sharing[0].vectorize(widened).select(*widened.columns, *vectors)
     return widened.select(*key, F.inline(F.array(*widened.columns[len(corpus.columns) :])))

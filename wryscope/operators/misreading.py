@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from wryscope.columns import KEY, LABEL, ROW_ID, SOURCE, TEXT
 from wryscope.execution import evaluated_once
 from wryscope.functions.numbers import percent
-from wryscope.functions.sentiment import lexicon_term
-from wryscope.functions.text import raw_words, whole_words_among
+from wryscope.functions.text import whole_words_among
 from wryscope.operators.ranking import top_rows
-from wryscope.operators.sentiment import per_scorer, usable_entries
+from wryscope.operators.sentiment import per_scorer, score_sentiment
 
 # Words of praise whose use is compared between the classes.
 POSITIVE_WORDS = (
@@ -84,19 +83,18 @@ def word_use_by_class(corpus: DataFrame, words: tuple[str, ...] = POSITIVE_WORDS
     return found.agg(F.array(*shares).alias("shares")).select(F.inline("shares"))
 
 
-def misread_words(corpus: DataFrame, scores: DataFrame, lexicon: DataFrame) -> DataFrame:
+def misread_words(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
     """For every positive lexicon word, the texts of each class that use it and the sarcasm it disguises."""
-    praise = usable_entries(lexicon).where((F.col("valence") > 0) & F.col("modifier").isNull()).select("term")
-    terms = F.array_distinct(F.transform(raw_words(F.col(TEXT)), lexicon_term))
-    uses = corpus.select(*KEY, LABEL, F.explode(terms).alias("term")).join(praise, "term", "left_semi")
-    misread = sarcastic(scores).where(F.col("compound_tone") == "positive").select(*KEY, F.lit(True).alias("misread"))
+    praise = F.when((F.col("valence") > 0) & F.col("modifier").isNull(), F.col("term"))
+    is_sarcasm = F.col(LABEL) == 1
     counts = (
-        uses.join(misread, list(KEY), "left")
+        score_sentiment(corpus, lexicon, [*KEY, LABEL], F.collect_set(praise).alias("praise"))
+        .withColumn("term", F.explode("praise"))
         .groupBy(SOURCE, "term")
         .agg(
             F.count_if(F.col(LABEL) == 0).alias("n_normal"),
-            F.count_if(F.col(LABEL) == 1).alias("n_sarcastic"),
-            F.count("misread").alias("n_misread"),
+            F.count_if(is_sarcasm).alias("n_sarcastic"),
+            F.count_if(is_sarcasm & (F.col("compound_tone") == "positive")).alias("n_misread"),
         )
     )
     return counts.withColumn("misread_pct", percent(F.col("n_misread"), F.col("n_sarcastic")))

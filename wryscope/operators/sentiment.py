@@ -18,6 +18,7 @@ from wryscope.columns import TEXT
 from wryscope.functions import sentiment as rules
 from wryscope.functions.numbers import is_finite
 from wryscope.functions.text import raw_words
+from wryscope.operators.rounding import STABLE_DECIMALS
 
 SCORERS = ("compound", "polarity")
 
@@ -25,16 +26,17 @@ SCORERS = ("compound", "polarity")
 PRECEDING = ("back1", "back2", "back3")
 
 
-def score_sentiment(texts: DataFrame, lexicon: DataFrame, keep: Sequence[str]) -> DataFrame:
+def score_sentiment(texts: DataFrame, lexicon: DataFrame, keep: Sequence[str], *also: Column) -> DataFrame:
     """Score raw texts with both scorers. ``keep`` names the columns to carry and must identify a text.
 
     ``compound`` heeds capitals, boosters, negation, contrast and punctuation; ``polarity`` is the plain
-    mean over the ``n_matches`` tokens that have one. Each comes with its ``<scorer>_tone``.
+    mean over the ``n_matches`` tokens that have one. Each comes with its ``<scorer>_tone``. ``also`` adds
+    further aggregates over a text's matched tokens, which have the columns of the lexicon.
     """
     entries = usable_entries(lexicon)
     tokens = tokens_in_context(texts, keep).join(entries, "term", "left")
     matched = with_preceding_modifiers(scoring_tokens(tokens, F.coalesce("valence", "polarity").isNotNull()), entries)
-    return add_up_tokens(matched, keep, _valence(), F.col("polarity"))
+    return add_up_tokens(matched, keep, _valence(), F.col("polarity"), *also)
 
 
 @cache
@@ -95,18 +97,20 @@ def with_preceding_modifiers(tokens: DataFrame, entries: DataFrame) -> DataFrame
     return tokens
 
 
-def add_up_tokens(tokens: DataFrame, keep: Sequence[str], valence: Column, polarity: Column) -> DataFrame:
+def add_up_tokens(
+    tokens: DataFrame, keep: Sequence[str], valence: Column, polarity: Column, *also: Column
+) -> DataFrame:
     """Turn each token's final valence and polarity into the scores and tones of its text."""
     weighted = valence * rules.contrast_factor(F.col("place"), F.col("but_place"))
     # Rounding removes summation error, so that valences which cancel out give exactly zero.
     totals = tokens.groupBy(*keep).agg(
-        F.coalesce(F.round(F.sum(weighted), 9), F.lit(0.0)).alias("valence"),
-        F.coalesce(F.round(F.avg(polarity), 9), F.lit(0.0)).alias("polarity"),
+        F.coalesce(F.round(F.sum(weighted), STABLE_DECIMALS), F.lit(0.0)).alias("compound"),
+        F.coalesce(F.round(F.avg(polarity), STABLE_DECIMALS), F.lit(0.0)).alias("polarity"),
         F.count(polarity).alias("n_matches"),
         F.max("emphasis").alias("emphasis"),
+        *also,
     )
-    compound = rules.compound_score(F.col("valence"), F.col("emphasis"))
-    scores = totals.select(*keep, compound.alias("compound"), "polarity", "n_matches")
+    scores = totals.withColumn("compound", rules.compound_score(F.col("compound"), F.col("emphasis"))).drop("emphasis")
     return scores.withColumns(
         {
             "compound_tone": rules.tone(F.col("compound"), inclusive=True),

@@ -64,13 +64,13 @@ class Inputs:
         """A new archive that started as the news corpus and has taken in the raw headline lines."""
         archive = NewsArchive(new_workspace(self.spark, "archive"))
         archive.start(self.news())
-        archive.merge(accepted_headlines(parse_headline_lines(self.texts("headline_lines"))), DELIVERY)
+        archive.merge(materialize(accepted_headlines(parse_headline_lines(self.texts("headline_lines")))), DELIVERY)
         return archive
 
 
 def labelled_once(corpus: DataFrame) -> DataFrame:
-    """The labelled rows without their raw text, computed once for analyses that read them many times."""
-    return materialize(labelled(corpus).drop(TEXT))
+    """The labelled rows without their raw text, stored as Parquet so that each later pass reads only its columns."""
+    return new_workspace(corpus.sparkSession, "corpus").table("labelled").replace(labelled(corpus).drop(TEXT))
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> Workspace:

@@ -92,6 +92,4 @@ def most_deceiving_texts(spark: SparkSession, folder: str) -> DataFrame:
 def misleading_words(spark: SparkSession, folder: str) -> DataFrame:
     """For every positive lexicon word, its use in each class and how often it disguises sarcasm."""
     inputs = Inputs(spark, folder)
-    texts = materialize(labelled(inputs.combined()).select(*KEY, TEXT, LABEL))
-    lexicon = inputs.table("sentiment_lexicon")
-    return misreading.misread_words(texts, score_sentiment(texts, lexicon, [*KEY, LABEL]), lexicon)
+    return misreading.misread_words(labelled(inputs.combined()), inputs.table("sentiment_lexicon"))

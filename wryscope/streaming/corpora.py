@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wryscope.columns import ROW_ID, TEXT
-from wryscope.execution import cached, concurrently
-from wryscope.operators.preparation import distinct_headlines, process_comments, process_texts
+from wryscope.columns import CORPUS_COLUMNS, LABEL, ROW_ID, TEXT
+from wryscope.operators.preparation import is_long_enough, keep_first, process_comments, process_texts
 from wryscope.plans.labelling import label_comments
 from wryscope.sources.json_lines import accepted_headlines, malformed_lines, parse_headline_lines
 from wryscope.sources.store import Workspace
@@ -30,32 +29,34 @@ def classify_comment_stream(raw_comments: DataFrame, workspace: Workspace) -> St
 def prepare_headline_stream(lines: DataFrame, workspace: Workspace) -> StreamJob:
     """Upsert arriving JSON lines into a processed news corpus by headline, and quarantine malformed ones.
 
-    The smallest line id wins however late it comes, so the stored corpus itself serves as the state. A
-    batch appends only its winners, each naming the row that it ``replaces``, and reading leaves the
-    replaced rows out. No stored row is ever rewritten.
+    The smallest line id wins however late it comes, so the state holds the winner of every headline. A
+    batch appends only its new winners and never reads the corpus. A winner that displaces a stored row
+    is marked as a correction, and reading leaves the displaced rows out.
     """
-    versions, quarantine = workspace.table(LIVE_NEWS), workspace.table(LIVE_QUARANTINE)
-    schema = process_texts(accepted_headlines(parse_headline_lines(lines))).withColumn("replaces", F.col(ROW_ID)).schema
+    parsed, versions = parse_headline_lines(lines), workspace.table(LIVE_NEWS)
+    winners = process_texts(_new_winners(accepted_headlines(parsed)), "is_correction")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_headline_lines(batch)) as parsed:
-            winners = _new_winners(distinct_headlines(accepted_headlines(parsed)), content_or_empty(versions, schema))
-            concurrently(
-                [
-                    lambda: versions.append(process_texts(winners, "replaces"), batch_tag(batch_id)),
-                    lambda: quarantine.append(malformed_lines(parsed), batch_tag(batch_id)),
-                ]
-            )
+        if versions.holds(batch_tag(batch_id)):
+            # A replay has nothing left to store, but must still run to bring the state up to date.
+            batch.count()
+        else:
+            versions.append(batch, batch_tag(batch_id))
 
     def corpus() -> DataFrame:
-        rows = content_or_empty(versions, schema)
-        replaced = rows.select(F.col("replaces").alias(ROW_ID)).dropna()
-        return rows.join(replaced, ROW_ID, "left_anti").drop("replaces")
-
-    return StreamJob(resumable_writer(lines, workspace, LIVE_NEWS).foreachBatch(upsert), corpus)
-
-
-def _new_winners(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arrived headlines that are new, or that come before their stored row in the input."""
-    holders = stored.join(arrived, TEXT, "left_semi").groupBy(TEXT).agg(F.min(ROW_ID).alias("replaces"))
-    return arrived.join(holders, TEXT, "left").where(F.col("replaces").isNull() | (F.col(ROW_ID) < F.col("replaces")))
+        rows = content_or_empty(versions, winners.schema)
+        corrected = rows.where("is_correction").groupBy(TEXT).agg(F.min(ROW_ID).alias("winner"))
+        current = rows.join(corrected, TEXT, "left").where(F.col(ROW_ID) == F.coalesce("winner", ROW_ID))
+        return current.select(*CORPUS_COLUMNS)
+
+    writer = resumable_writer(winners, workspace, LIVE_NEWS).outputMode("update").foreachBatch(upsert)
+    return StreamJob([writer, *append_rows(malformed_lines(parsed), workspace, LIVE_QUARANTINE).writers], corpus)
+
+
+def _new_winners(headlines: DataFrame) -> DataFrame:
+    """Per batch, the headlines that are new or that come before their earlier winner in the input."""
+    # In a stream this is the start of the current batch, and a replay of the batch sees it again.
+    stamped = headlines.where(is_long_enough()).select(ROW_ID, TEXT, LABEL, F.current_timestamp().alias("batch"))
+    leaders = keep_first(stamped, TEXT, ROW_ID, F.min("batch").alias("first_batch"), F.max("batch").alias("this_batch"))
+    just_won = leaders.where(F.col("batch") == F.col("this_batch"))
+    return just_won.withColumn("is_correction", F.col("first_batch") < F.col("this_batch"))

@@ -71,4 +71,4 @@ def watch_misleading_rate(raw_comments: DataFrame, lexicon: DataFrame, workspace
         table.replace(misreading.pool_misleading_rates(rates, groups), batch_tag(batch_id))
 
     writer = resumable_writer(raw_comments, workspace, DAILY_RATES).foreachBatch(add_batch)
-    return StreamJob(writer, lambda: content_or_empty(table, _RATES_SCHEMA))
+    return StreamJob([writer], lambda: content_or_empty(table, _RATES_SCHEMA))

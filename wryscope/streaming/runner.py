@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from wryscope.execution import concurrently
 from wryscope.sources.store import StoredTable, Workspace
 
 
@@ -20,16 +21,16 @@ class StreamJob:
     the last one stopped.
     """
 
-    writer: DataStreamWriter
+    writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
 
-    def follow(self, interval: str = "1 minute") -> StreamingQuery:
+    def follow(self, interval: str = "1 minute") -> list[StreamingQuery]:
         """Keep running, looking for new input at this interval."""
-        return self.writer.trigger(processingTime=interval).start()
+        return [writer.trigger(processingTime=interval).start() for writer in self.writers]
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        concurrently(writer.trigger(availableNow=True).start().awaitTermination for writer in self.writers)
         return self.result()
 
 
@@ -52,7 +53,7 @@ def append_rows(stream: DataFrame, workspace: Workspace, name: str) -> StreamJob
     """Append a stateless stream to a Parquet table through Spark's transactional file sink."""
     location = workspace.table(name).location
     writer = resumable_writer(stream, workspace, name).format("parquet").option("path", location)
-    return StreamJob(writer, lambda: workspace.spark.read.schema(stream.schema).parquet(location))
+    return StreamJob([writer], lambda: workspace.spark.read.schema(stream.schema).parquet(location))
 
 
 def keep_current(totals: DataFrame, workspace: Workspace, name: str) -> StreamJob:
@@ -63,4 +64,4 @@ def keep_current(totals: DataFrame, workspace: Workspace, name: str) -> StreamJo
         table.replace(batch.repartition(1), batch_tag(batch_id))
 
     writer = resumable_writer(totals, workspace, name).outputMode("complete").foreachBatch(publish)
-    return StreamJob(writer, lambda: content_or_empty(table, totals.schema))
+    return StreamJob([writer], lambda: content_or_empty(table, totals.schema))
