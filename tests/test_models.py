@@ -83,6 +83,11 @@ def test_training_without_a_class_says_which_is_missing(corpus, feature_sets, mo
         Classifier.fit(corpus.where("is_sarcastic = 0"), feature_sets["style"], Learner(model, 1))
 
 
+def test_training_refuses_other_labels(corpus, feature_sets):
+    with pytest.raises(ValueError, match="some have the label -1"):
+        Classifier.fit(corpus.replace(0, -1, ["is_sarcastic"]), feature_sets["style"], Learner("LR", 1))
+
+
 def test_texts_without_terms_get_the_base_rate(corpus):
     letters = corpus.withColumn("cleaned_headline", F.lit("a b c"))
     features = fit_feature_sets(letters, ["bigram"])["bigram"]

@@ -83,6 +83,8 @@ def _count_classes(rows: DataFrame, subsets: Sequence[Column]) -> tuple[int, np.
     patterns = rows.groupBy(LABEL, F.array(*subsets)).count().collect()
     sizes = np.zeros((len(subsets), len(CLASS_NAMES)))
     for label, memberships, count in patterns:
+        if label not in CLASS_NAMES:
+            raise ValueError(f"Training rows must be labelled 0 or 1, but some have the label {label}.")
         sizes[np.flatnonzero(memberships), label] += count
     for label, name in CLASS_NAMES.items():
         if not sizes[:, label].all():
