@@ -13,7 +13,7 @@ from wryscope.operators.ngrams import count_terms, top_bigrams
 from wryscope.operators.preparation import process_comments, process_headlines
 from wryscope.operators.sentiment import score_sentiment
 from wryscope.operators.tfidf import Vocabulary
-from wryscope.queries import run_log
+from wryscope.queries import exploration, run_log, splits
 from wryscope.sources.tables import read_table
 
 
@@ -77,6 +77,11 @@ def test_the_curve_of_a_dominant_run_is_spread_over_tasks(spark):
     assert sum(sizes) == 40_000 and max(sizes) < 40_000 / 5
 
 
+@pytest.mark.parametrize("analysis", [run_log.eval_roc_points, exploration.char_count_boxplot, splits.seeded_shuffle])
+def test_rows_are_never_broadcast_to_their_own_totals(spark, small_tables, analysis):
+    assert "BuildLeft" not in physical_plan(analysis(spark, small_tables))
+
+
 def cluster_session(conf):
     """A stand-in for a session on a made-up cluster, which records where it is told to checkpoint."""
     folders = []

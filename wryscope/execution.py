@@ -63,6 +63,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def attach(rows: DataFrame, per_group: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Add the columns of a table with one row per group to every row of that group.
+
+    Spark takes an aggregate to be as large as its input, so in an inner join it may broadcast ``rows``.
+    In a left join it can only broadcast ``per_group``, and does so once it has measured it as small.
+    """
+    return rows.join(per_group, list(keys), "left")
+
+
 def evaluated_once(value: Column) -> Column:
     """Wrap a costly expression so that later filters read its result.
 

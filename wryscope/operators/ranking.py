@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from wryscope.execution import materialize
 
+# Spark's increasing ids restart at a multiple of this in every partition.
+_ROWS_PER_PARTITION_ID = 1 << 33
+
 
 def running_totals(
     rows: DataFrame,
@@ -23,14 +26,10 @@ def running_totals(
     buckets, the bucket sums give every bucket its starting value, and a window spans one bucket only.
 
     ``bucket`` must never fall as ``order`` advances, and ``rows`` is then read twice. Without it the
-    buckets are sampled ranges of equal size, which suit any spread of values. Group keys must not be
+    buckets are stretches of the sorted rows, which suit any spread of values. Group keys must not be
     null and ``order`` must have no ties within a group.
     """
-    if bucket is None:
-        ranges = rows.repartitionByRange(*groups, *order)
-        bucketed = materialize(ranges.withColumn("_bucket", F.spark_partition_id()))
-    else:
-        bucketed = rows.withColumn("_bucket", bucket)
+    bucketed = _in_sorted_buckets(rows, [*groups, *order]) if bucket is None else rows.withColumn("_bucket", bucket)
     keys = [*groups, "_bucket"]
 
     group = Window.partitionBy(*groups)
@@ -43,13 +42,24 @@ def running_totals(
     )
 
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return bucketed.join(starts, keys).select(
+    # The window needs this shuffle anyway. Left to its size estimates, Spark may broadcast the rows instead.
+    return bucketed.join(starts.hint("shuffle_hash"), keys).select(
         *rows.columns,
         *((F.col(f"_start_{amount}") + F.sum(amount).over(so_far)).alias(f"running_{amount}") for amount in amounts),
         *(f"total_{amount}" for amount in amounts),
     )
 
 
+def _in_sorted_buckets(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort the rows and cut every partition into some dozens of buckets, enough to hash evenly onto tasks.
+
+    The partition bounds come from a sample, so the result is fixed by a checkpoint before it is used.
+    """
+    place_in_partition = F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID
+    bucket = F.spark_partition_id() * _ROWS_PER_PARTITION_ID + F.floor(F.sqrt(place_in_partition) / 16)
+    return materialize(rows.orderBy(*order).withColumn("_bucket", bucket))
+
+
 def with_position(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], bucket: Column | None = None
 ) -> DataFrame:

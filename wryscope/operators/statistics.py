@@ -12,7 +12,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wryscope.execution import materialize
+from wryscope.execution import attach, materialize
 from wryscope.operators.ranking import running_totals
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -37,8 +37,7 @@ def _describe_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     bucket = F.floor(F.asinh("value") * 256)
     means = counts.groupBy(*groups).agg((F.sum(value * count) / n).alias("mean"))
     return (
-        running_totals(counts, groups, ["value"], ["count"], bucket)
-        .join(means, list(groups))
+        attach(running_totals(counts, groups, ["value"], ["count"], bucket), means, groups)
         .groupBy(*groups)
         .agg(
             n.alias("n"),
@@ -69,7 +68,7 @@ def box_plot(rows: DataFrame, groups: Sequence[str], column: str, reach: float =
     low, high = F.col("q1") - margin, F.col("q3") + margin
     inside = F.when(value.between(low, high), value)
     return (
-        counts.join(boxes, list(groups))
+        attach(counts, boxes, groups)
         .groupBy(*boxes.columns)
         .agg(
             F.min(inside).alias("whisker_low"),
@@ -90,7 +89,7 @@ def histogram(rows: DataFrame, groups: Sequence[str], column: str, bins: int) ->
     ranges = counts.groupBy(*groups).agg((F.min("value") - padding).alias("lo"), (F.max("value") + padding).alias("hi"))
     lo, span = F.col("lo"), F.col("hi") - F.col("lo")
     bin_of_value = F.least(F.floor(bins * (F.col("value") - lo) / span + EDGE_TOLERANCE), F.lit(bins - 1))
-    filled = counts.join(ranges, list(groups)).select(*ranges.columns, bin_of_value.cast("int").alias("bin"), "count")
+    filled = attach(counts, ranges, groups).select(*ranges.columns, bin_of_value.cast("int").alias("bin"), "count")
     empty = ranges.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), F.lit(0).alias("count"))
     return (
         filled.unionByName(empty)

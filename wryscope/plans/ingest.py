@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wryscope.columns import ROW_ID
-from wryscope.execution import concurrently, materialize
+from wryscope.execution import attach, concurrently, materialize
 from wryscope.operators.ranking import running_totals
 from wryscope.sources.delimited import COMMENT_FIELDS, parse_comment_files
 from wryscope.sources.json_lines import HEADLINE_FIELDS, accepted_headlines, malformed_lines, parse_headline_lines
@@ -41,7 +41,7 @@ def ingest_comment_files(files: DataFrame, workspace: Workspace) -> DataFrame:
 
     places = accepted.groupBy("file_id").agg((F.max("record_no") + 1).alias("places"))
     row_id = F.col("running_places") - F.col("places") + F.col("record_no") + 1
-    numbered = accepted.join(running_totals(places, [], ["file_id"], ["places"]), "file_id")
+    numbered = attach(accepted, running_totals(places, [], ["file_id"], ["places"]), ["file_id"])
     stored, _ = concurrently(
         [
             lambda: workspace.table(RAW_COMMENTS).replace(

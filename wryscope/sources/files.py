@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wryscope.execution import materialize
+from wryscope.execution import attach, materialize
 from wryscope.operators.ranking import running_totals
 
 
@@ -48,6 +48,6 @@ def number_in_file_order(scan: DataFrame, id_column: str) -> DataFrame:
     splits = rows.groupBy(*split).agg(F.count("*").alias("n"), F.max("_scan_id").alias("last_id"))
     shift = F.col("running_n") - F.col("last_id")
     shifts = running_totals(splits, [], split, ["n"]).select(*split, shift.alias("_shift"))
-    return rows.join(shifts, list(split)).select(
+    return attach(rows, shifts, split).select(
         (F.col("_scan_id") + F.col("_shift")).alias(id_column), "file_name", *scan.columns
     )
