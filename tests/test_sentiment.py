@@ -67,6 +67,7 @@ EXTENDED_RULES = {
     "without a doubt good": (2, 0.6),
     "without good": (2 * -0.74, -0.3),
     "kind of good": (2 - 0.293, 0.6 / 1.3),
+    "a VERY good day": (2.293 + 0.733, 0.78),
     "how kind": (2.4, 0.6),
     "no good": (2 * -0.74, -0.3),
     "no idea": (-1.2, 0),

@@ -63,7 +63,7 @@ def test_a_tag_cannot_lead_out_of_the_table(spark, workspace):
 
 
 def test_a_report_is_one_sorted_and_rounded_file(spark, workspace):
-    figures = frame(spark, [("b", 2 / 3), ("a", None)], "name string, share double")
+    figures = frame(spark, [("b", 2 / 3), ("c", 0.0625), ("a", None)], "name string, share double")
     workspace.report("shares", figures, ["name"], decimals=3)
     (written,) = Path(workspace.csv("shares").location).glob("*/*.csv")
-    assert written.read_text() == "name,share\na,\nb,0.667\n"
+    assert written.read_text() == "name,share\na,\nb,0.667\nc,0.062\n"

@@ -189,6 +189,19 @@ def test_out_of_fold_predictions_see_nothing_of_their_fold(news):
         assert list(rows["score"][~others]) == pytest.approx(1 / (1 + np.exp(-margins)), abs=1e-5)
 
 
+def test_features_can_be_fitted_within_each_fold(news):
+    folded = with_folds(news)
+    rows, results = folded.toPandas(), experiments.compare_fit_scopes(folded, "bigram").collect()
+    labels, folds = rows["is_sarcastic"].to_numpy(), rows["fold"].to_numpy()
+    assert len({result.f1 for result in results}) == 2
+    for result in results:
+        scores = []
+        for fold in range(5):
+            x = feature_matrix("bigram", rows if result.fitted_on == "all_rows" else rows[folds != fold], rows)
+            scores.append(exact_f1(x, labels, folds != fold, folds == fold, PROBE_LEARNER))
+        assert (result.n, result.f1) == (600, pytest.approx(np.mean(scores), abs=0.003))
+
+
 def test_token_coefficients_tell_shared_cues_from_habits(news, forum):
     table = experiments.compare_token_coefficients({"news": news, "gen": forum}).toPandas().set_index("token")
     assert (table.loc["totally"] > 1).all() and (table.loc["senate"] < -1).all()

@@ -108,14 +108,14 @@ def test_the_study_resumes_to_the_summary_of_an_unbroken_run(spark, workspace, t
 
 @pytest.fixture
 def raw_files(spark, small_tables, tmp_path):
-    """Command line options that name made-up raw files and the sample word lists."""
+    """Command line options that name made-up raw files and the sample lexicon."""
     lines = [json.dumps({"headline": text, "is_sarcastic": label}) for _, text, label in made_up_texts("news", 150)]
     (tmp_path / "headlines.json").write_text("\n".join(lines))
     with open(tmp_path / "comments.csv", "w", newline="") as file:
         records = [("sarc" if label else "notsarc", number, text) for number, text, label in made_up_texts("gen", 80)]
         csv.writer(file).writerows([("class", "id", "text"), *records])
     return f"""--headlines {tmp_path}/*.json --comments {tmp_path}/comments.csv
-        --lexicon {small_tables}/sentiment_lexicon.parquet --stop-words {small_tables}/stop_words.parquet"""
+        --lexicon {small_tables}/sentiment_lexicon.parquet"""
 
 
 def run_command(command, workspace):
@@ -135,8 +135,8 @@ def test_the_command_line_goes_from_raw_files_to_the_summary(raw_files, tmp_path
     assert finished_writes(workspace) == before
 
 
-def test_the_command_line_prepares_then_delivers_and_labels(raw_files, tmp_path, workspace):
-    run_command(f"stages {raw_files}", workspace)
+def test_the_command_line_prepares_then_delivers_and_labels(raw_files, small_tables, tmp_path, workspace):
+    run_command(f"stages {raw_files} --stop-words {small_tables}/stop_words.parquet", workspace)
     (tmp_path / "later.json").write_text(json.dumps({"headline": "a brand new headline", "is_sarcastic": 0}))
     run_command(f"deliver monday --headlines {tmp_path}/*.json", workspace)
     entrants = NewsArchive(workspace).vocabulary.read().where("is_new")

@@ -23,7 +23,7 @@ from wryscope.sources.delimited import read_comment_csv, read_comment_files
 from wryscope.sources.files import MissingInputError
 from wryscope.sources.json_lines import read_headline_json, read_headline_lines
 from wryscope.sources.store import Workspace
-from wryscope.sources.tables import read_parquet
+from wryscope.sources.tables import english_stop_words, read_parquet
 from wryscope.streaming.corpora import classify_comment_stream, prepare_comment_stream, prepare_headline_stream
 from wryscope.streaming.monitors import watch_class_balance, watch_misleading_rate, watch_run_metrics
 
@@ -55,15 +55,20 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return Workspace(spark, options.workspace).table(options.name).replace(result) if options.workspace else result
 
 
-def _word_lists(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    return [
-        read_parquet(spark, options.lexicon, "sentiment_lexicon"),
-        read_parquet(spark, options.stop_words, "stop_words"),
-    ]
+def _word_lists(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    lexicon = read_parquet(spark, options.lexicon, "sentiment_lexicon")
+    if options.stop_words:
+        return lexicon, read_parquet(spark, options.stop_words, "stop_words")
+    return lexicon, english_stop_words(spark)
 
 
 def _settings(options: argparse.Namespace) -> StudySettings:
-    return StudySettings(feature_sets=tuple(options.feature_sets), models=tuple(options.models), seed=options.seed)
+    return StudySettings(
+        feature_sets=tuple(options.feature_sets),
+        models=tuple(options.models),
+        features_per_fold=options.features_per_fold,
+        seed=options.seed,
+    )
 
 
 def _stages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -127,10 +132,11 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--headlines", required=True, help="JSON-lines files of raw headlines")
     inputs.add_argument("--comments", required=True, help="CSV files of raw comments")
     inputs.add_argument("--lexicon", required=True, help="Parquet table of sentiment terms")
-    inputs.add_argument("--stop-words", required=True, help="Parquet table of stop words")
+    inputs.add_argument("--stop-words", help="Parquet table of stop words; Spark's English list by default")
     defaults = StudySettings()
     models.add_argument("--feature-sets", nargs="+", choices=FEATURE_SETS, default=defaults.feature_sets)
     models.add_argument("--models", nargs="+", choices=defaults.models, default=defaults.models)
+    models.add_argument("--features-per-fold", action="store_true", help="refit vocabularies within every fold")
     models.add_argument("--seed", type=int, default=defaults.seed)
     output.add_argument("--workspace", required=True, help="folder for tables and reports; reuse it to resume")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,7 @@ from wryscope.operators import evaluation, sampling
 from wryscope.operators.ngrams import add_up_term_counts, count_terms
 from wryscope.operators.preparation import combine
 from wryscope.operators.run_log import MODELS
+from wryscope.operators.scaling import StyleScaler
 from wryscope.operators.tfidf import VOCABULARY_SIZE, Vocabulary, select_vocabularies
 
 # The main classifier: logistic regression on words and style, with both classes counting equally.
@@ -33,7 +34,11 @@ PROBE_LEARNER = Learner("LR", 1.0)
 
 @dataclass(frozen=True)
 class StudySettings:
-    """What a study compares. ``defaults`` and ``grids`` give each family's untuned and candidate values."""
+    """What a study compares. ``defaults`` and ``grids`` give each family's untuned and candidate values.
+
+    Cross-validation fits vocabularies and scaling once on all its rows. With ``features_per_fold`` it fits
+    them on each outer training part, which is free of leakage but cannot share passes between folds.
+    """
 
     feature_sets: Sequence[str] = tuple(FEATURE_SETS)
     models: Sequence[str] = MODELS
@@ -44,6 +49,7 @@ class StudySettings:
     balanced_families: Sequence[str] = ("LR", "RF")
     folds: int = sampling.OUTER_FOLDS
     inner_folds: int = sampling.INNER_FOLDS
+    features_per_fold: bool = False
     vocabulary_size: int = VOCABULARY_SIZE
     forest_depth: int = FOREST_DEPTH
     seed: int = sampling.SEED
@@ -80,12 +86,23 @@ class TrainingSet:
             self._classifiers[feature_set, learner] = fitted
         return self._classifiers[feature_set, learner]
 
-    def cross_validate(self, features: FeatureSet, learners: Sequence[Learner], nested: bool = False) -> DataFrame:
-        """See ``selection.cross_validate``. The rows must carry their folds."""
-        inner_folds = self.settings.inner_folds if nested else 0
-        return selection.cross_validate(
-            self.rows, features, learners, self.settings.folds, inner_folds, self.settings.seed
-        )
+    def cross_validate(
+        self, feature_set: str, learners: Sequence[Learner], nested: bool = False, raw_style: bool = False
+    ) -> DataFrame:
+        """See ``selection.cross_validate``. The rows must carry their folds. ``raw_style`` skips scaling."""
+        settings, folds = self.settings, range(self.settings.folds)
+
+        def counts(fitted_on: TrainingSet, held_out: Sequence[int]) -> DataFrame:
+            (features,) = fitted_on.feature_sets(feature_set)
+            if raw_style and features.scaler:
+                features = replace(features, scaler=StyleScaler())
+            inner_folds = settings.inner_folds if nested else 0
+            return selection.cross_validate(self.rows, features, learners, held_out, inner_folds, settings.seed)
+
+        if not settings.features_per_fold:
+            return counts(self, folds)
+        parts = {fold: TrainingSet(self.rows.where(F.col("fold") != fold), settings) for fold in folds}
+        return reduce(DataFrame.unionByName, concurrently(partial(counts, parts[fold], [fold]) for fold in folds))
 
 
 class Holdout(TrainingSet):
@@ -106,7 +123,7 @@ class Holdout(TrainingSet):
 
     def nested_counts(self, *models: str, feature_set: str = MAIN_FEATURES) -> DataFrame:
         """Nested cross-validation of these families over their grids."""
-        return self.cross_validate(*self.feature_sets(feature_set), self.settings.candidates(*models), nested=True)
+        return self.cross_validate(feature_set, self.settings.candidates(*models), nested=True)
 
 
 def quality_by_domain(predictions: DataFrame) -> DataFrame:
@@ -128,13 +145,26 @@ def transfer_counts(training: TrainingSet, corpus: DataFrame, learner: Learner =
 
 def grid_search(holdout: Holdout, model: str, feature_set: str = MAIN_FEATURES) -> DataFrame:
     """Cross-validate a family's grid on the training rows, then refit the ``chosen`` value and test it."""
-    counts = holdout.cross_validate(*holdout.feature_sets(feature_set), holdout.settings.candidates(model))
+    counts = holdout.cross_validate(feature_set, holdout.settings.candidates(model))
     ranked = materialize(selection.rank_candidates(counts))
     winner = holdout.settings.learner(model, ranked.where("chosen").first()["param"])
     (test_f1,) = evaluation.confusion_counts(holdout.test(winner, feature_set), []).select(metrics.f1()).first()
     return ranked.withColumn("test_f1", F.when(F.col("chosen"), test_f1))
 
 
+def compare_fit_scopes(
+    rows: DataFrame, feature_set: str, learner: Learner = PROBE_LEARNER, settings: StudySettings = StudySettings()
+) -> DataFrame:
+    """Cross-validated metrics with the features ``fitted_on`` 'all_rows' and on each 'training_part' alone."""
+
+    def summary(per_fold: bool) -> DataFrame:
+        training = TrainingSet(rows, replace(settings, features_per_fold=per_fold))
+        return evaluation.summarize_folds(training.cross_validate(feature_set, [learner]), [])
+
+    shared, separate = concurrently(partial(summary, per_fold) for per_fold in (False, True))
+    return combine({"all_rows": shared, "training_part": separate}, "fitted_on")
+
+
 def predict_out_of_fold(
     rows: DataFrame, kind: str, learner: Learner = PROBE_LEARNER, settings: StudySettings = StudySettings()
 ) -> DataFrame:

@@ -6,7 +6,7 @@ then ordinary aggregation over those counts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -38,17 +38,17 @@ def cross_validate(
     rows: DataFrame,
     features: FeatureSet,
     learners: Sequence[Learner],
-    folds: int,
+    folds: Iterable[int],
     inner_folds: int = 0,
     seed: int = SEED,
 ) -> DataFrame:
-    """Confusion counts of every learner on every ``fold`` of ``rows``, each predicted from the others.
+    """Confusion counts of every learner on each of these ``folds`` of ``rows``, predicted from all others.
 
     With ``inner_folds``, every training part is cross-validated in turn; ``inner_fold`` is null in the
     counts of the outer folds. All candidates are fitted on the outer training parts too, because that
     shares the passes of the inner fits where waiting for the winners would double them.
     """
-    parts = [(fold, inner) for fold in range(folds) for inner in (None, *range(inner_folds))]
+    parts = [(fold, inner) for fold in folds for inner in (None, *range(inner_folds))]
     held_out = [
         F.col("fold") == fold if inner is None else F.col("inner_folds")[fold] == inner for fold, inner in parts
     ]

@@ -6,7 +6,7 @@ On top of the rules of ``score_sentiment``:
 * an emoji is a token of its own even when it touches a word;
 * every word ending in "n't" negates, and so does "least", except in "at least" and "very least";
 * "never so" and "never this" intensify, and "without doubt" does not negate;
-* "kind of" and "sort of" dampen;
+* "kind of" and "sort of" dampen, and a shouted booster or dampener adds force;
 * a negator with a valence of its own, such as "no", counts unless a valenced word follows it;
 * polarity is scaled by a booster or dampener, reversed and halved by a negator, and raised by '!'.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wryscope.columns import TEXT
-from wryscope.functions.sentiment import valence_in_context
+from wryscope.functions.sentiment import FADING_BY_DISTANCE, SHOUT_BOOST, is_shouted, valence_in_context
 from wryscope.operators import sentiment
 from wryscope.operators.sentiment import PRECEDING
 
@@ -87,7 +87,12 @@ def _valence() -> Column:
     lone_negator = (F.col("modifier") == "negator") & F.col("ahead_valence").isNull()
     own = F.when(F.col("modifier").isNull() | lone_negator, F.col("valence"))
     emphasis = F.when(F.array_contains(F.array(*modifiers), "emphatic"), NEVER_SO_FACTOR).otherwise(1.0)
-    return valence_in_context(own, sentiment.stands_out(), modifiers) * emphasis
+    shouting = sum(
+        F.when(modifier.isin("booster", "dampener") & is_shouted(F.col("preceding_words")[back]), fading).otherwise(0.0)
+        for back, (modifier, fading) in enumerate(zip(modifiers, FADING_BY_DISTANCE, strict=True))
+    )
+    raised = own + F.signum(own) * F.when(F.col("has_calm_word"), SHOUT_BOOST * shouting).otherwise(0.0)
+    return valence_in_context(raised, sentiment.stands_out(), modifiers) * emphasis
 
 
 def _polarity() -> Column:

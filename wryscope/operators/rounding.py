@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 STABLE_DECIMALS = 9
 
 
-def round_figures(rows: DataFrame, decimals: int = STABLE_DECIMALS) -> DataFrame:
-    """Round every floating-point column, halves away from zero."""
-    return rows.withColumns({name: F.round(name, decimals) for name, kind in rows.dtypes if kind == "double"})
+def round_figures(rows: DataFrame, decimals: int = STABLE_DECIMALS, half_even: bool = False) -> DataFrame:
+    """Shorten every floating-point column. Halves go away from zero, or with ``half_even`` to the even digit."""
+    shorten = F.bround if half_even else F.round
+    return rows.withColumns({name: shorten(name, decimals) for name, kind in rows.dtypes if kind == "double"})

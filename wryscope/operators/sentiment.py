@@ -75,6 +75,7 @@ def tokens_in_context(texts: DataFrame, keep: Sequence[str]) -> DataFrame:
                 **{back: F.get("terms", place - distance) for distance, back in enumerate(PRECEDING, start=1)},
             }
         )
+        .withColumn("preceding_words", F.array(*(F.get("words", place - distance) for distance in (1, 2, 3))))
         .drop("words", "terms")
     )
 

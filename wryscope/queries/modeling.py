@@ -96,6 +96,11 @@ def out_of_fold_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return predictions.withColumnRenamed("score", "probability")
 
 
+def vocabulary_fit_optimism(spark: SparkSession, folder: str) -> DataFrame:
+    """How much cross-validation flatters a headline model whose vocabulary has seen the held-out folds."""
+    return experiments.compare_fit_scopes(with_folds(_headlines(spark, folder)), "unigram_bigram")
+
+
 def news_baseline_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Five feature sets and three untuned model families, cross-validated on the headlines."""
     return _news_study(spark, folder).baseline

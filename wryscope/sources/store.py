@@ -144,7 +144,7 @@ class Workspace:
         ordered = rows.repartition(1)
         if order:
             ordered = ordered.sortWithinPartitions(*order)
-        self.csv(name).replace(ordered if decimals is None else round_figures(ordered, decimals))
+        self.csv(name).replace(ordered if decimals is None else round_figures(ordered, decimals, half_even=True))
 
     def write_reports(self, *reports: Report) -> None:
         """Write several reports side by side."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
+from wryscope.functions.literals import array_literal
 from wryscope.sources.files import require_input
 
 SCHEMAS = {
@@ -36,6 +38,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, table_location(folder, name), name)
 
 
+def english_stop_words(spark: SparkSession) -> DataFrame:
+    """Spark ML's English list as a ``stop_words`` table."""
+    return spark.tvf.explode(array_literal(StopWordsRemover.loadDefaultStopWords("english"), "string")).toDF("term")
+
+
 def stream_parquet(spark: SparkSession, location: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Follow a Parquet file or a folder of arriving files as a stream of the table ``name``."""
     parent, separator, last = require_input(spark, location, f"the table {name}").rstrip("/").rpartition("/")
