@@ -3,7 +3,6 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tests.brute_force import exact_optimum, feature_matrix, made_up_corpus
@@ -12,6 +11,7 @@ from wryscope.models import passes
 from wryscope.models.classifier import Classifier, strongest_tokens
 from wryscope.models.features import FeatureSet, fit_feature_sets
 from wryscope.models.forest import Questions, grow_forest
+from wryscope.models.spark_ml import fit_with_spark_ml, with_feature_vector
 from wryscope.models.training import Learner, train
 from wryscope.operators.evaluation import area_under_roc
 from wryscope.operators.scaling import StyleScaler
@@ -45,12 +45,22 @@ def test_linear_models_reach_their_optima_on_every_subset(corpus, feature_sets):
 
 @pytest.mark.parametrize("name", ["style", "unigram"])
 def test_logistic_regression_agrees_with_spark_ml(corpus, feature_sets, name):
-    estimator = LogisticRegression(labelCol="is_sarcastic", regParam=10 / 500, standardization=False, tol=1e-10)
-    theirs = estimator.fit(feature_sets[name].for_spark_ml(corpus))
-    own = Classifier.fit(corpus, feature_sets[name], Learner("LR", 0.1)).model
+    learner = Learner("LR", 0.1, balanced=True)
+    theirs = fit_with_spark_ml(corpus, feature_sets[name], learner)
+    own = Classifier.fit(corpus, feature_sets[name], learner).model
     assert coefficients(own) == pytest.approx([*theirs.coefficients.toArray(), theirs.intercept], abs=1e-4)
 
 
+@pytest.mark.parametrize("learner", [Learner("SVM", 0.1), Learner("RF", 60, forest_depth=8)], ids=["SVM", "RF"])
+def test_held_out_rows_are_ranked_as_well_as_by_spark_ml(corpus, feature_sets, learner):
+    features, seen, unseen = feature_sets["unigram"], corpus.where("row_id < 300"), corpus.where("row_id >= 300")
+    theirs = fit_with_spark_ml(seen, features, learner).evaluate(
+        with_feature_vector(unseen.withColumn("weight", F.lit(1.0)), features)
+    )
+    own = area_under_roc(Classifier.fit(seen, features, learner).predict(unseen, "is_sarcastic"), [])
+    assert own.first()["auc"] == pytest.approx(theirs.areaUnderROC, abs=0.03)
+
+
 def test_standardizing_within_the_fit_equals_scaling_beforehand(corpus, feature_sets):
     within = Classifier.fit(corpus, FeatureSet("style", None, StyleScaler()), Learner("LR", 0.1, standardize=True))
     beforehand = Classifier.fit(corpus, feature_sets["style"], Learner("LR", 0.1))

@@ -5,10 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from wryscope.columns import STYLE_MEASURES
 from wryscope.execution import concurrently
@@ -64,14 +62,6 @@ class FeatureSet:
             F.concat("weights", self.measures()).alias("weights"),
         ]
 
-    def for_spark_ml(self, corpus: DataFrame) -> DataFrame:
-        """Add the vector as a ``features`` column that any Spark ML estimator accepts."""
-        size, indices, weights = self.sparse_vector()
-        # SQL has no constructor for sparse ML vectors, but it can parse their stored form.
-        stored = F.struct(F.lit(0).alias("type"), size.alias("size"), indices, weights.alias("values"))
-        parsed = F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))
-        return self.vectorize(corpus).select(*corpus.columns, parsed[0].alias("features"))
-
 
 def fit_feature_sets(
     corpus: DataFrame, names: Iterable[str] = FEATURE_SETS, vocabulary_size: int = VOCABULARY_SIZE

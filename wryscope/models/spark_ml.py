@@ -1,0 +1,60 @@
+"""The same learners as Spark ML estimators.
+
+Use them for a single model on a few dense features, or to get a model that Spark ML can store and serve.
+On a large sparse vocabulary they need many times the passes and memory of ``wryscope.models.training``.
+"""
+
+from __future__ import annotations
+
+import pyarrow as pa
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from wryscope.columns import LABEL, STYLE_MEASURES
+from wryscope.models.features import FeatureSet, fit_feature_sets
+from wryscope.models.linear import MAX_PASSES
+from wryscope.models.training import FINAL_TOLERANCE, Learner, count_classes
+from wryscope.operators.sampling import SEED, with_class_weights
+
+MAX_TREE_DEPTH = 30
+
+
+def with_feature_vector(corpus: DataFrame, features: FeatureSet) -> DataFrame:
+    """Add the ``features`` column that Spark ML estimators and models read."""
+    if features.vocabulary is None:
+        return corpus.withColumn("features", array_to_vector(features.measures()))
+    size, indices, weights = features.sparse_vector()
+    # SQL has no constructor for sparse ML vectors, but it can parse their stored form.
+    stored = F.struct(F.lit(0).alias("type"), size.alias("size"), indices, weights.alias("values"))
+    parsed = F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))
+    return features.vectorize(corpus).select(*corpus.columns, parsed[0].alias("features"))
+
+
+def fit_with_spark_ml(rows: DataFrame, features: FeatureSet, learner: Learner, seed: int = SEED) -> Model:
+    """Fit a learner on the labelled ``rows``. The features are used as they are, without further scaling."""
+    n_rows, _ = count_classes(rows, [F.lit(True)])
+    weighted = with_class_weights(rows) if learner.balanced else rows.withColumn("weight", F.lit(1.0))
+    estimator = _estimator(learner, n_rows, seed).setLabelCol(LABEL).setWeightCol("weight")
+    return estimator.fit(with_feature_vector(weighted, features))
+
+
+def _estimator(learner: Learner, n_rows: int, seed: int) -> Estimator:
+    if learner.model == "RF":
+        depth = min(learner.forest_depth, MAX_TREE_DEPTH)
+        return RandomForestClassifier(numTrees=learner.param, maxDepth=depth, featureSubsetStrategy="sqrt", seed=seed)
+    # Spark ML averages the loss where C multiplies its sum. Its support vector loss is the plain hinge,
+    # whose kink keeps the solver from ever reaching a tight tolerance.
+    linear = {"regParam": 1 / (learner.param * n_rows), "standardization": False, "maxIter": MAX_PASSES}
+    return LogisticRegression(**linear, tol=FINAL_TOLERANCE) if learner.model == "LR" else LinearSVC(**linear)
+
+
+def weigh_style_measures(rows: DataFrame, learner: Learner) -> DataFrame:
+    """The ``coefficient`` of each standardised style measure, and the intercept, in a style-only linear model."""
+    model = fit_with_spark_ml(rows, fit_feature_sets(rows, ["style"])["style"], learner)
+    names, values = [*STYLE_MEASURES, "intercept"], [*model.coefficients.toArray(), model.intercept]
+    return rows.sparkSession.createDataFrame(pa.table({"feature": names, "coefficient": values}))

@@ -51,7 +51,7 @@ def train(
     seed: int = SEED,
 ) -> list[list[Model]]:
     """Fit every learner on every subset of the labelled ``rows``; the result is indexed in that order."""
-    n_rows, class_sizes = _count_classes(rows, subsets)
+    n_rows, class_sizes = count_classes(rows, subsets)
     questions = cache(lambda: choose_questions(rows, features, seed))
     drawn = cache(lambda n_trees, depth: questions().draw(n_trees, depth, seed))
     most_trees = max((learner.param for learner in learners if learner.model == "RF"), default=0)
@@ -78,8 +78,8 @@ def train(
     return [[model_of(subset, learner) for learner in learners] for subset in range(len(subsets))]
 
 
-def _count_classes(rows: DataFrame, subsets: Sequence[Column]) -> tuple[int, np.ndarray]:
-    """The number of rows, and the size of each class in each subset."""
+def count_classes(rows: DataFrame, subsets: Sequence[Column]) -> tuple[int, np.ndarray]:
+    """The number of rows, and the size of each class in each subset. Stops unless each has both classes."""
     patterns = rows.groupBy(LABEL, F.array(*subsets)).count().collect()
     sizes = np.zeros((len(subsets), len(CLASS_NAMES)))
     for label, memberships, count in patterns:

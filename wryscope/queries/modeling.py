@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wryscope.columns import FORUM, NEWS
+from wryscope.columns import CLEANED, FORUM, NEWS
 from wryscope.execution import materialize
 from wryscope.models import experiments
 from wryscope.models.experiments import MAIN_LEARNER, PROBE_LEARNER, Holdout, StudySettings, TrainingSet
 from wryscope.models.selection import outer_fold_results
+from wryscope.models.spark_ml import weigh_style_measures
 from wryscope.operators import evaluation
 from wryscope.operators.sampling import INNER_FOLDS, with_folds
 from wryscope.plans import labelling, workflows
@@ -65,8 +66,7 @@ def classify_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 def style_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Which style measures point to sarcasm in headlines, by a style-only logistic regression."""
-    classifier = TrainingSet(_headlines(spark, folder)).classifier("style", PROBE_LEARNER)
-    return classifier.to_table(spark).select("feature", "coefficient")
+    return weigh_style_measures(labelled_once(Inputs(spark, folder).news().drop(CLEANED)), PROBE_LEARNER)
 
 
 def token_coefficients_by_domain(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,8 +96,8 @@ def out_of_fold_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return predictions.withColumnRenamed("score", "probability")
 
 
-def vocabulary_fit_optimism(spark: SparkSession, folder: str) -> DataFrame:
-    """How much cross-validation flatters a headline model whose vocabulary has seen the held-out folds."""
+def vocabulary_fit_scope(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated metrics of a headline model whose vocabulary has, or has not, seen the held-out folds."""
     return experiments.compare_fit_scopes(with_folds(_headlines(spark, folder)), "unigram_bigram")
 
 
