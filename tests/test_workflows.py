@@ -17,6 +17,7 @@ from wryscope.operators.tfidf import vocabulary_table
 from wryscope.plans import corpora, reports, workflows
 from wryscope.plans.archive import NewsArchive
 from wryscope.plans.combined_study import CombinedStudy
+from wryscope.plans.resume import reuse_or_run
 from wryscope.queries.corpora_sql import STAGE_ROW_COUNTS
 from wryscope.queries.streams_sql import DAILY_MISLEADING_RATES
 from wryscope.sources.files import MissingInputError
@@ -70,6 +71,15 @@ def test_stages_resume_after_a_stop_and_follow_changed_input(spark, small_tables
     }
 
 
+def test_a_step_cut_short_on_new_input_does_not_count_as_finished_on_the_old(spark, workspace):
+    result = workspace.table("step")
+    reuse_or_run(result, "old", lambda: spark.range(1))
+    assert reuse_or_run(result, "old", stop).count() == 1
+    with pytest.raises(RuntimeError, match="stopped"):
+        reuse_or_run(result, "new", stop)
+    assert reuse_or_run(result, "old", lambda: spark.range(2)).count() == 2
+
+
 def test_a_missing_corpus_names_the_job_to_run(spark, workspace, caplog):
     with pytest.raises(MissingInputError, match="Run prepare_headlines first"):
         corpora.available_corpora(workspace)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wryscope.columns import CORPUS_COLUMNS, LABEL, ROW_ID, TEXT
+from wryscope.execution import attach
 from wryscope.operators.preparation import is_long_enough, keep_first, process_comments, process_texts
 from wryscope.plans.labelling import label_comments
 from wryscope.sources.json_lines import accepted_headlines, malformed_lines, parse_headline_lines
@@ -31,7 +32,7 @@ def prepare_headline_stream(lines: DataFrame, workspace: Workspace) -> StreamJob
 
     The smallest line id wins however late it comes, so the state holds the winner of every headline. A
     batch appends only its new winners and never reads the corpus. A winner that displaces a stored row
-    is marked as a correction, and reading leaves the displaced rows out.
+    is marked as a correction, and ``current_headlines`` leaves the displaced rows out.
     """
     parsed, versions = parse_headline_lines(lines), workspace.table(LIVE_NEWS)
     winners = process_texts(_new_winners(accepted_headlines(parsed)), "is_correction")
@@ -43,14 +44,16 @@ def prepare_headline_stream(lines: DataFrame, workspace: Workspace) -> StreamJob
         else:
             versions.append(batch, batch_tag(batch_id))
 
-    def corpus() -> DataFrame:
-        rows = content_or_empty(versions, winners.schema)
-        corrected = rows.where("is_correction").groupBy(TEXT).agg(F.min(ROW_ID).alias("winner"))
-        current = rows.join(corrected, TEXT, "left").where(F.col(ROW_ID) == F.coalesce("winner", ROW_ID))
-        return current.select(*CORPUS_COLUMNS)
-
     writer = resumable_writer(winners, workspace, LIVE_NEWS).outputMode("update").foreachBatch(upsert)
-    return StreamJob([writer, *append_rows(malformed_lines(parsed), workspace, LIVE_QUARANTINE).writers], corpus)
+    writers = [writer, *append_rows(malformed_lines(parsed), workspace, LIVE_QUARANTINE).writers]
+    return StreamJob(writers, lambda: current_headlines(content_or_empty(versions, winners.schema)))
+
+
+def current_headlines(versions: DataFrame) -> DataFrame:
+    """The corpus that the table ``LIVE_NEWS`` stands for. Only the few corrected headlines are grouped."""
+    corrected = versions.where("is_correction").groupBy(TEXT).agg(F.min(ROW_ID).alias("winner"))
+    current = attach(versions, corrected, [TEXT]).where(F.col(ROW_ID) == F.coalesce("winner", ROW_ID))
+    return current.select(*CORPUS_COLUMNS)
 
 
 def _new_winners(headlines: DataFrame) -> DataFrame:
