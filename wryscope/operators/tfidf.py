@@ -31,8 +31,11 @@ def select_vocabularies(counts: DataFrame, kinds: Iterable[str], size: int = VOC
     Ties at the cut, and the indices, follow code point order.
     """
     is_corpus_size = F.col("term") == ANY_TEXT
+    # Every task sends its best terms to one final merge. One task per core keeps that from growing with the data.
+    cores = counts.sparkSession.sparkContext.defaultParallelism
     most_frequent = {
         kind: counts.where(is_corpus_size | term_length(F.col("term")).isin(*TERM_KINDS[kind]))
+        .coalesce(cores)
         .orderBy(is_corpus_size.desc(), F.desc("occurrences"), "term")
         .limit(size + 1)
         for kind in kinds
