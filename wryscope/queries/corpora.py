@@ -91,7 +91,8 @@ def row_drop_accounting(spark: SparkSession, folder: str) -> DataFrame:
 
 def combine_corpora(spark: SparkSession, folder: str) -> DataFrame:
     """Store both processed corpora, then merge them into one shuffled corpus tagged by source."""
-    workspace = Inputs(spark, folder).workspace_with_corpora("combined")
+    inputs = Inputs(spark, folder)
+    workspace = inputs.workspace_with(inputs.both_corpora(), "combined")
     return corpora.combine_corpora(corpora.both_corpora(workspace), workspace)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -46,17 +47,21 @@ class Inputs:
         """The processed forum corpus."""
         return process_comments(self.texts("forum_comments"))
 
+    def both_corpora(self) -> dict[str, DataFrame]:
+        """The processed corpora by source, for analyses that need both."""
+        return {NEWS: self.news(), FORUM: self.forum()}
+
     def combined(self) -> DataFrame:
         """Both processed corpora, tagged with their source."""
-        return combine({NEWS: self.news(), FORUM: self.forum()})
+        return combine(self.both_corpora())
 
     def available_corpora(self) -> dict[str, DataFrame]:
         """The processed corpora by source, for analyses that can do without the forum."""
         return with_forum_if_present(self.news(), self.forum)
 
-    def workspace_with_corpora(self, purpose: str) -> Workspace:
-        """A new workspace in which the available corpora are stored."""
-        workspace, corpora = new_workspace(self.spark, purpose), self.available_corpora()
+    def workspace_with(self, corpora: Mapping[str, DataFrame], purpose: str) -> Workspace:
+        """A new workspace in which these corpora are stored."""
+        workspace = new_workspace(self.spark, purpose)
         concurrently(partial(workspace.table(CORPUS_TABLES[source]).replace, corpora[source]) for source in corpora)
         return workspace
 

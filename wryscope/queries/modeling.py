@@ -151,7 +151,8 @@ def balanced_domain_experiment(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_modeling_study(spark: SparkSession, folder: str) -> DataFrame:
     """Store the processed corpora, run every experiment on them and summarise the findings."""
-    workspace = Inputs(spark, folder).workspace_with_corpora("modeling-study")
+    inputs = Inputs(spark, folder)
+    workspace = inputs.workspace_with(inputs.available_corpora(), "modeling-study")
     return workflows.run_modeling_study(workspace, workspace)
 
 
