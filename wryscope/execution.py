@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +46,31 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like ``materialize``, but as Parquet: readers can skip columns, and the planner knows the size."""
+    spark = frame.sparkSession
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else fresh_folder(spark, "table")
+    frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a ``stored`` whose tables last for one block. They go to a new folder, which is removed afterwards."""
+    folder = fresh_folder(spark, "scratch")
+    try:
+        yield partial(stored, folder=folder)
+    finally:
+        file_system, path = hadoop_location(spark, folder)
+        file_system.delete(path, True)
+
+
+def hadoop_location(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a location, be it local, on HDFS or in an object store."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while several actions read it. Lost blocks are recomputed."""
@@ -72,6 +98,24 @@ def attach(rows: DataFrame, per_group: DataFrame, keys: Iterable[str]) -> DataFr
     return rows.join(per_group, list(keys), "left")
 
 
+def summaries(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by numeric keys, for joining back to rows of which one group may hold a large part.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which a plain
+    aggregate on the join key does not. Giving the keys as aggregates makes Spark shuffle the summaries anew.
+    """
+    grouped = rows.groupBy(*(F.col(key).alias(f"_by_{key}") for key in keys))
+    return grouped.agg(*(F.min(key).alias(key) for key in keys), *aggregates).drop(*(f"_by_{key}" for key in keys))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the columns of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def evaluated_once(value: Column) -> Column:
     """Wrap a costly expression so that later filters read its result.
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wryscope.execution import attach, materialize
+from wryscope.execution import attach, hadoop_location, materialize
 from wryscope.operators.ranking import running_totals
 
 
@@ -17,8 +17,8 @@ class MissingInputError(FileNotFoundError):
 
 def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a Hadoop glob pattern, in falling order. Each is fetched only when asked for."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    file_system, path = hadoop_location(spark, pattern)
+    found = file_system.globStatus(path)
     return (status.getPath().toString() for status in reversed(found or ()))
 
 
