@@ -4,8 +4,8 @@ Nothing else in the library depends on this package. Its task-side code travels
 need numpy, pyarrow, regex, xxhash, zstandard and tokenizers, but not the library itself.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import wryscope
+
+cloudpickle.register_pickle_by_value(wryscope)

@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wryscope.llm.learning import is_held_out
+from wryscope.llm.line_quality import fit_line_field
 from wryscope.llm.mixing import cycling_weights, repetition_rates, with_copies, word_count
 from wryscope.llm.near_duplicates import near_duplicate_groups
 from wryscope.llm.odd_sketch import OddSketcher
+from wryscope.llm.packing import cut_into_pieces, pack
+from wryscope.llm.pii import find_personal_data, fit_personal_data_field
+from wryscope.llm.pii_patterns import PATTERN_KINDS
 from wryscope.llm.quality_rules import assess_quality
+from wryscope.llm.tokens import tokenizer_file
 from wryscope.llm.top_k import quantized, top_inner_products
+from wryscope.llm.toxicity import fit_toxicity
 from wryscope.sources.files import require_input
 from wryscope.sources.tables import table_location
 
 SOURCE_WEIGHTS = cycling_weights((1, 2, 3))
+TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+SEQUENCE_TOKENS = 4096
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,6 +47,37 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality by the line field, which never sees a held-out label. From 0.3 it counts as good."""
+    texts = _texts(spark, folder)
+    return _predictions(fit_line_field(texts, _training_labels(spark, folder)).score(texts), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, from a model that never sees a held-out label."""
+    texts = _texts(spark, folder)
+    return _predictions(fit_toxicity(texts, _training_labels(spark, folder)).score(texts), 0.5)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those that a pattern has checked."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(checked, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    texts = _texts(spark, folder)
+    checked = F.filter("spans", lambda span: span.checked)
+    return find_personal_data(texts, fit_personal_data_field(texts)).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(listed(checked), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document go into a mix of the corpus's own size, with sources weighing 1, 2, 3, 1..."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "source")
@@ -45,5 +86,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 
 
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 4,096 tokens, with a checksum in place of its ids."""
+    pieces = cut_into_pieces(_texts(spark, folder), tokenizer_file(TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "labels").where(~is_held_out())
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
