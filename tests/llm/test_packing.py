@@ -68,7 +68,7 @@ def test_pricing_and_covering_find_the_optimum_of_a_small_program():
 
 
 def test_the_plan_beats_plain_best_fit_where_that_is_known_to_waste():
-    histogram = {66: 600, 34: 600, 33: 600, 29: 1200}
+    histogram = {65: 600, 34: 600, 33: 600, 30: 1200}
     assert sum(count for _, count in best_fit(histogram, 128, [])) >= 1100
     assert sum(count for _, count in plan_layouts(histogram, 128)) <= 950
 

@@ -26,7 +26,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_doc
 
     Null ids, null texts and labels other than 0 and 1 are left out. A text counts once, with its highest label.
     """
-    usable = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col(label).cast("double").isin(0, 1))
     drawn = hash_sample(usable.groupBy("doc_id").agg(F.max(label).cast("int").alias("label")), max_documents)
     texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
     sample = texts.join(F.broadcast(drawn), "doc_id").groupBy("text")

@@ -1,13 +1,18 @@
 """A text as a skip-chain graph: the tokens that could be personal data, their features and their edges.
 
 Plain lower-case words can only be ``other``, so they are left out, and the chain runs between the remaining tokens
-that stand side by side. A skip edge joins each token to the last one like it, which keeps the edges linear in number.
+that stand side by side. An anchor is a token with some evidence of its own: a check, a cue or a telling shape. Skip
+edges join each token to the nearest similar anchor on either side. They are thus linear in number, and none is spent
+on repeats that have nothing to pass on.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import regex
@@ -32,8 +37,8 @@ SHAPES = {
     "code": {"secret": -4, "id": -4},
     "branded_key": {"secret": 4},
     "address": {"email": 4},
-    # A repeated token brings no evidence of its own. It follows its skip edges.
-    "repeat": dict.fromkeys(LABELS[1:], -0.05),
+    # The repeat of an anchor brings no evidence of its own. It follows its skip edges.
+    "repeat": dict.fromkeys(("card", "phone", "name", "secret", "id"), -0.05),
 }
 # What may stand just before a token, in English, German, French and Spanish, and the log-odds that it adds.
 CUES = {
@@ -46,7 +51,8 @@ CUES = {
 }
 FEATURES = (*SHAPES, "no_cue", *(f"after_{cue}" for cue in CUES))
 
-_FEATURE_NUMBERS = {name: number for number, name in enumerate(FEATURES)}
+_NUMBER_OF = {name: number for number, name in enumerate(FEATURES)}
+_TELLING_SHAPES = {shape for shape, odds in SHAPES.items() if max(odds.values()) > 0}
 _CUE_REACH = 40
 _CUE = re.compile(
     r"(?<![^\W_])(?:" + "|".join(f"(?P<after_{name}>{cue})" for name, (cue, _) in CUES.items()) + r")[\s:=#\"']+\Z",
@@ -76,39 +82,72 @@ def prior_field() -> SkipChainField:
     return SkipChainField(unary, chain, skip)
 
 
+class _Token(NamedTuple):
+    start: int
+    end: int
+    kind: str | None
+    cue: str
+    shape: str
+    identity: str
+    keys: Sequence[str]
+
+
 def token_graph(text: str, checked: Sequence[Span]) -> tuple[list[tuple[int, int]], Graph]:
     """Where the tokens stand, and their graph. Each ``checked`` span is one token with a known label."""
+    tokens = list(_described_tokens(text, checked))
+    chain = [
+        (place, place + 1)
+        for place, (one, other) in enumerate(pairwise(tokens))
+        if other.start == one.end + 1 and not one.kind and not other.kind and text[one.end] == " "
+    ]
+    anchors = {
+        place
+        for place, token in enumerate(tokens)
+        if token.cue != "no_cue" or token.kind in PATTERN_KINDS or token.shape in _TELLING_SHAPES
+    }
+    for place, following in chain:
+        if place in anchors:
+            anchors.add(following)
+    skips = _skip_edges(tokens, anchors) if anchors else []
+
+    shapes = [token.shape for token in tokens]
+    for edge in skips:
+        for place in set(edge) - anchors:
+            if shapes[place] != "common_word" and tokens[edge[0]].identity == tokens[edge[1]].identity:
+                shapes[place] = "repeat"
+    features = [(_NUMBER_OF[shape], _NUMBER_OF[token.cue]) for shape, token in zip(shapes, tokens, strict=True)]
+    known = [LABELS.index(token.kind) if token.kind in PATTERN_KINDS else UNKNOWN for token in tokens]
+    features, chain, skips = (np.array(pairs, np.int64).reshape(-1, 2) for pairs in (features, chain, skips))
+    return [token[:2] for token in tokens], Graph(features, np.array(known, np.int64), chain, skips)
+
+
+def _skip_edges(tokens: Sequence[_Token], anchors: set[int]) -> list[tuple[int, int]]:
+    anchors_by_key: dict[str, list[int]] = {}
+    for place in sorted(anchors):
+        for key in tokens[place].keys:
+            anchors_by_key.setdefault(key, []).append(place)
+    edges = set()
+    for place, token in enumerate(tokens):
+        for alike in filter(None, map(anchors_by_key.get, token.keys)):
+            before, after = bisect_left(alike, place), bisect_right(alike, place)
+            edges.update((anchor, place) for anchor in alike[max(before - 1, 0) : before])
+            edges.update((place, anchor) for anchor in alike[after : after + 1])
+    return sorted(edges)
+
+
+def _described_tokens(text: str, checked: Sequence[Span]) -> Iterator[_Token]:
+    """A word that the text also has in lower case is common. At the start of a sentence it is no token at all."""
     words = set(text.split())
-    places, features, known, chain, skips = [], [], [], [], []
-    last_with_key: dict[str, int] = {}
-    seen, last_word_end = set(), None
     for start, end, kind in _tokens(text, checked):
         token = text[start:end]
+        lowered = token.lower()
         if kind:
-            shape, identity, keys = _describe(token, kind)
-            cue = _cue(text, start)
-        else:
-            identity = token.lower()
-            opens_sentence = _opens_sentence(text, start)
-            if opens_sentence and identity in words:
-                continue
-            shape = "common_word" if identity in words else _word_shape(token, opens_sentence)
-            keys, cue = (identity,), "no_cue" if opens_sentence else _cue(text, start)
-            if last_word_end == start - 1 and text[last_word_end] == " ":
-                chain.append((len(places) - 1, len(places)))
-            last_word_end = end
-        if identity in seen and shape != "common_word" and kind not in PATTERN_KINDS:
-            shape = "repeat"
-        seen.add(identity)
-        for key in keys:
-            if key in last_with_key and skips[-1:] != [edge := (last_with_key[key], len(places))]:
-                skips.append(edge)
-            last_with_key[key] = len(places)
-        places.append((start, end))
-        features.append((_FEATURE_NUMBERS[shape], _FEATURE_NUMBERS[cue]))
-        known.append(LABELS.index(kind) if kind in PATTERN_KINDS else UNKNOWN)
-    features, chain, skips = (np.array(pairs, np.int64).reshape(-1, 2) for pairs in (features, chain, skips))
-    return places, Graph(features, np.array(known, np.int64), chain, skips)
+            yield _Token(start, end, kind, _cue(text, start), *_describe(token, kind))
+        elif not _opens_sentence(text, start):
+            shape = "common_word" if lowered in words else "capitals" if token.isupper() else "capitalised"
+            yield _Token(start, end, None, _cue(text, start), shape, lowered, (lowered,))
+        elif lowered not in words:
+            yield _Token(start, end, None, "no_cue", "sentence_opener", lowered, (lowered,))
 
 
 def _tokens(text: str, checked: Sequence[Span]) -> list[tuple[int, int, str | None]]:
@@ -133,12 +172,6 @@ def _cue(text: str, start: int) -> str:
     return match.lastgroup if match else "no_cue"
 
 
-def _word_shape(word: str, opens_sentence: bool) -> str:
-    if word.isupper():
-        return "capitals"
-    return "sentence_opener" if opens_sentence else "capitalised"
-
-
 def _describe(token: str, kind: str) -> tuple[str, str, Sequence[str]]:
     """The shape of a token that is no word, what a repeat of it equals, and the keys that it shares with similar ones.
 

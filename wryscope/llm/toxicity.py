@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wryscope.execution import scratch_tables
 from wryscope.llm.learning import labelled_sample
+from wryscope.llm.odd_sketch import OddSketcher
 from wryscope.llm.texts import (
     CHARACTER_CLASSES,
     EMPHASIS,
@@ -55,6 +56,7 @@ _UNMASKED = str.maketrans("013457@$!", "oieastasi")
 _WORD = re.compile(r"\w++(?:[@$!*]++\w++)*+")
 _STEM_LETTERS = 5
 _FOLDS = 5
+_MIN_EVIDENCE = 4.0
 _VOTES_PER_TEXT = 3
 _ROWS_PER_TRAINING_TASK = 10_000
 
@@ -102,7 +104,7 @@ def fit_toxicity(
         sample = labelled_sample(documents, labels, label, max_documents)
         sample = store(sample.select(F.xxhash64("doc_id", "text").alias("draw"), "label", "text"))
         turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-        folds = store(sample.select("draw", "label", (turn % _FOLDS).alias("fold")))
+        folds = store(_originals(sample).withColumn("fold", turn % _FOLDS))
         sizes = np.zeros((_FOLDS + 1, 2), int)
         for fold, value, count in folds.groupBy("fold", "label").count().collect():
             sizes[fold, value] = count
@@ -168,6 +170,18 @@ def _proximity(insults: np.ndarray, addressed: np.ndarray) -> float:
     return 1 / max(np.abs(addressed.take([after - 1, after], mode="clip") - insults).min(), 1)
 
 
+def _originals(sample: DataFrame) -> DataFrame:
+    """``draw`` and ``label`` of the texts that lead all their MinHash bands.
+
+    The near copies of one toxic text would otherwise make its harmless words look toxic.
+    """
+    fingerprints = OddSketcher().fingerprints
+    banded = with_measures(sample, "bands array<bigint>", lambda texts: (row[-1:] for row in fingerprints(texts)))
+    bands = banded.select("draw", "label", F.size("bands").alias("n_bands"), F.explode("bands").alias("band"))
+    leaders = bands.groupBy("band", "label", "n_bands").agg(F.min("draw").alias("draw"))
+    return leaders.groupBy("draw", "label", "n_bands").count().where("count = n_bands").select("draw", "label")
+
+
 def _distinct_terms(texts: Sequence[bytes]) -> Iterator[tuple]:
     for text in texts:
         words = set(_words(text.decode(errors="replace"))[0])
@@ -178,20 +192,20 @@ def _lexicons(texts: DataFrame, toxic_shares: np.ndarray, max_terms: int) -> lis
     """For each fold a lexicon learned without it, and last one learned from all.
 
     A candidate is in two or more toxic texts and far more often there than chance allows. Every toxic text then
-    votes for its strongest candidates. This keeps out the harmless words of a much copied toxic text.
+    votes for its strongest candidates, which leaves out those that only keep company with real insults.
     """
     terms = texts.select("draw", "fold", "label", F.explode("terms").alias("term"))
     by_fold = terms.groupBy("term").agg(*(_counts_without(*each) for each in enumerate(toxic_shares.tolist())))
     toxic, seen, share = F.col("toxic"), F.col("seen"), F.col("share")
-    evidence = toxic * F.log(toxic / seen / share) + F.coalesce(
-        (seen - toxic) * F.log((1 - toxic / seen) / (1 - share)), F.lit(0.0)
-    )
+    rate = F.try_divide(toxic, seen)
+    evidence = toxic * F.log(rate / share) + F.coalesce((seen - toxic) * F.log((1 - rate) / (1 - share)), F.lit(0.0))
     candidates = (
         by_fold.where(F.col(f"without_{_FOLDS}.toxic") >= 2)
         .select("term", F.posexplode(F.array(*by_fold.columns[1:])).alias("left_out", "counts"))
         .select("term", "left_out", "counts.*")
         .where((toxic >= 2) & (2 * toxic >= seen * (1 + share)))
         .select("term", "left_out", evidence.alias("evidence"))
+        .where(F.col("evidence") >= _MIN_EVIDENCE)
     )
     strongest = [F.desc("evidence"), "term"]
     candidates = top_rows(candidates, ["left_out"], strongest, max_terms).drop("rank")
