@@ -70,9 +70,9 @@ class OddSketcher:
         return shared * denominator >= (total - shared) * numerator
 
     def shingles(self, text: bytes) -> np.ndarray:
-        """A text's set, as sorted 64-bit hashes."""
+        """A text's set, as sorted 64-bit hashes. They are signed, so that they stay sorted as a Spark array."""
         words = text.lower().split()
-        hashes = np.sort(window_hashes(words, min(self.shingle_words, len(words)) or 1))
+        hashes = np.sort(window_hashes(words, min(self.shingle_words, len(words)) or 1).view(np.int64))
         return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
     def fingerprints(self, texts: Sequence[bytes]) -> Iterator[tuple]:
@@ -85,7 +85,7 @@ class OddSketcher:
         """For each text its band keys, its odd sketch as 64-bit words, and its set."""
         sets = [self.shingles(text) for text in texts]
         samples = self._samples(sets)
-        return zip(self._bands(samples), self._parities(samples), (each.view(np.int64) for each in sets), strict=True)
+        return zip(self._bands(samples), self._parities(samples), sets, strict=True)
 
     @cached_property
     def _threshold_ratio(self) -> tuple[int, int]:
