@@ -61,7 +61,7 @@ def feature_matrix(name, fitted_on, rows, scale=True):
 
 
 def exact_optimum(x, labels, learner):
-    """The coefficients, with the intercept last, by damped Newton steps."""
+    """The coefficients, with the intercept last, by damped Newton steps. 'SVM' has the squared hinge loss."""
     x, signs = np.column_stack([x, np.ones(len(x))]), 2 * labels - 1
     costs = learner.param * (len(labels) / 2 / np.bincount(labels)[labels] if learner.balanced else np.ones(len(x)))
     penalty = np.append(np.ones(x.shape[1] - 1), 0)
@@ -94,6 +94,21 @@ def exact_margins(x, labels, train, learner):
     return x @ optimum[:-1] + optimum[-1]
 
 
+def hinge_margins(x, labels, train, cost):
+    """The same for the plain hinge loss, by moving the most violating pair of the dual problem until none is left."""
+    known, signs = x[train], 2.0 * labels[train] - 1
+    gram, duals, slack = known @ known.T, np.zeros(len(signs)), signs.copy()
+    lowest, highest = np.minimum(cost * signs, 0), np.maximum(cost * signs, 0)
+    while True:
+        up, down = np.where(duals < highest, slack, -np.inf).argmax(), np.where(duals > lowest, slack, np.inf).argmin()
+        if slack[up] - slack[down] < 1e-4:
+            return x @ (duals @ known) + slack[up]
+        bend = max(gram[up, up] + gram[down, down] - 2 * gram[up, down], 1e-12)
+        step = min((slack[up] - slack[down]) / bend, highest[up] - duals[up], duals[down] - lowest[down])
+        duals[[up, down]] += step, -step
+        slack -= step * (gram[up] - gram[down])
+
+
 def exact_f1(x, labels, train, test, learner):
     predicted, actual = exact_margins(x, labels, train, learner)[test] > 0, labels[test] == 1
     return 2 * (predicted & actual).sum() / max(predicted.sum() + actual.sum(), 1)

@@ -1,17 +1,22 @@
 """The ready-made analyses that split or train, from small raw tables to brute-force results."""
 
+import json
+import shutil
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import TEXTS, write_awkward_tables
-from tests.brute_force import exact_f1, exact_margins, exact_optimum, feature_matrix, made_up_texts
-from tests.helpers import arrow_table, run_sql
+from tests.brute_force import exact_f1, exact_margins, exact_optimum, feature_matrix, hinge_margins, made_up_texts
+from tests.helpers import arrow_table, run_sql, tuples
 from wryscope.columns import STYLE_MEASURES
-from wryscope.models.experiments import MAIN_LEARNER, PROBE_LEARNER
+from wryscope.models.experiments import MAIN_LEARNER, PROBE_LEARNER, StudySettings
 from wryscope.models.training import Learner
-from wryscope.queries import modeling, splits, streams
+from wryscope.queries import inputs, modeling, splits, streams
 from wryscope.queries.corpora_sql import LABELLED_CORPUS
+from wryscope.queries.sentiment_sql import WITH_SCORES
+from wryscope.sources.store import Workspace
 from wryscope.sources.tables import SCHEMAS
 
 
@@ -26,6 +31,7 @@ def tables(spark, tmp_path_factory):
         "forum_comments": [
             (row_id, annotations[label], None, text, None) for row_id, text, label in made_up_texts("gen", 150) + odd
         ],
+        "sentiment_lexicon": [("totally", 2.0, 0.5, None), ("report", 1.0, None, None)],
     }
     for name in rows:
         pq.write_table(arrow_table(rows[name], SCHEMAS[name]), f"{folder}/{name}.parquet")
@@ -41,11 +47,45 @@ def rows(spark, tables):
     return split
 
 
+@pytest.fixture(scope="module")
+def news(spark, tables, rows):
+    """The labelled headlines with their folds."""
+    return rows.query("source == 'news'").merge(splits.stratified_folds(spark, tables).toPandas(), validate="1:1")
+
+
+@pytest.fixture(scope="module")
+def study(spark, tables, tmp_path_factory):
+    """The summary of one whole study at its default settings. Later analyses find its sweeps in their workspace."""
+    workspace = Workspace(spark, str(tmp_path_factory.mktemp("study")))
+    with pytest.MonkeyPatch.context() as shared:
+        for module in (modeling, inputs):
+            shared.setattr(module, "new_workspace", lambda *_: workspace)
+        yield modeling.run_modeling_study(spark, tables).toPandas().set_index("stage")
+
+
 def margins(rows, train, learner, feature_set="unigram_style"):
     x = feature_matrix(feature_set, rows[train], rows)
     return exact_margins(x, rows["is_sarcastic"].to_numpy(), train.to_numpy(), learner)
 
 
+def labels_of(rows):
+    return rows["is_sarcastic"].to_numpy()
+
+
+def words_of(rows):
+    return sorted({word for text in rows["cleaned_headline"] for word in text.split() if len(word) > 1})
+
+
+def word_coefficients(rows):
+    optimum = exact_optimum(feature_matrix("unigram", rows, rows), labels_of(rows), PROBE_LEARNER)
+    return dict(zip(words_of(rows), optimum[:-1], strict=True))
+
+
+def mean_fold_f1(x, rows, learner):
+    folds = rows["fold"].to_numpy()
+    return np.mean([exact_f1(x, labels_of(rows), folds != fold, folds == fold, learner) for fold in set(folds)])
+
+
 def logistic(margin):
     return 1 / (1 + np.exp(-margin))
 
@@ -59,7 +99,9 @@ def test_logistic_predictions(spark, tables, rows):
 
 def test_svm_predictions(spark, tables, rows):
     result = rows.merge(modeling.svm_predictions(spark, tables).toPandas())
-    assert list(result["margin"]) == pytest.approx(margins(rows, rows["split"] == "train", Learner("SVM", 1)), abs=1e-3)
+    train = (rows["split"] == "train").to_numpy()
+    expected = hinge_margins(feature_matrix("unigram_style", rows[train], rows), labels_of(rows), train, 1.0)
+    assert (result["predicted"] == (expected > 0)).mean() > 0.98 and np.median(abs(result["margin"] - expected)) < 0.05
 
 
 def test_forest_predictions(spark, tables, rows):
@@ -114,3 +156,119 @@ def test_nested_cross_validation_uses_the_published_folds(spark, tables, rows):
         roles = rows.merge(layout[layout["outer_fold"] == result.outer_fold])["role"].to_numpy()
         f1 = exact_f1(x, labels, roles == "fit", roles == "validate", Learner("LR", result.best_c, balanced=True))
         assert (result.n, result.f1) == ((roles == "validate").sum(), pytest.approx(f1))
+
+
+def test_folds_and_the_downsample_keep_the_class_proportions(spark, tables, rows, news):
+    sizes = news.groupby(["is_sarcastic", "fold"]).size().unstack()
+    assert list(sizes.columns) == list(range(5)) and (sizes.max(axis=1) - sizes.min(axis=1)).max() <= 1
+    chosen = rows.merge(splits.balanced_downsample(spark, tables).toPandas()).query("selected")
+    assert set(chosen["source"].value_counts()) == {(rows["source"] == "gen").sum()}
+    headlines = chosen.query("source == 'news'")["is_sarcastic"]
+    assert abs(headlines.sum() - len(headlines) * news["is_sarcastic"].mean()) < 1
+
+
+def test_explanations_split_the_exact_margin(spark, tables, rows):
+    result, train = rows.merge(modeling.explain_predictions(spark, tables).toPandas()), rows["split"] == "train"
+    x = feature_matrix("unigram_style", rows[train], rows)
+    optimum = exact_optimum(x[train], labels_of(rows[train]), MAIN_LEARNER)
+    words, style = np.split(x * optimum[:-1], [-6], axis=1)
+    parts = np.column_stack([np.full(len(x), optimum[-1]), words.sum(axis=1), style.sum(axis=1)])
+    assert result[["intercept", "word_part", "style_part"]].to_numpy() == pytest.approx(parts, abs=1e-3)
+    assert list(result["probability"]) == pytest.approx(logistic(parts.sum(axis=1)), abs=1e-4)
+
+    top, has_terms = np.abs(words).argmax(axis=1), words.any(axis=1)
+    assert list(result["top_term"].isna()) == list(result["top_contribution"].isna()) == list(~has_terms)
+    assert list(result["top_contribution"].fillna(0)) == pytest.approx(words[range(len(x)), top], abs=1e-3)
+    assert (result["top_term"] == np.array(words_of(rows[train]))[top])[has_terms].mean() > 0.99
+
+
+def test_screening_counts_the_praise_that_the_exact_model_withdraws(spark, tables, rows):
+    tested = rows.assign(withdrawn=margins(rows, rows["split"] == "train", MAIN_LEARNER) > 0).query("split == 'test'")
+    tones = tested.merge(run_sql(tables, f"{WITH_SCORES} SELECT source, row_id, scorer, tone FROM verdicts").df())
+    expected = []
+    for key, group in tones.groupby(["source", "scorer"]):
+        misread, sincere = (group.query(f"tone == 'positive' and is_sarcastic == {n}")["withdrawn"] for n in (1, 0))
+        counts = len(group), group["is_sarcastic"].sum(), len(misread), misread.sum(), len(sincere), sincere.sum()
+        shares = (pytest.approx(100 * n / counts[1]) for n in (len(misread), (~misread).sum()))
+        expected.append((*key, *counts, *shares))
+    assert tuples(modeling.screen_false_praise(spark, tables)) == expected and any(row[5] for row in expected)
+
+
+def test_token_coefficients_and_leakage_tokens(spark, tables, rows, news):
+    by_domain = modeling.token_coefficients_by_domain(spark, tables).toPandas().set_index("token")
+    for source, own_rows in rows.groupby("source"):
+        found = by_domain[f"{source}_coefficient"].dropna().to_dict()
+        assert found == pytest.approx(word_coefficients(own_rows), abs=1e-4)
+    ordered = sorted(word_coefficients(news).values())
+    strongest = [row[2] for row in tuples(modeling.leakage_tokens(spark, tables), "side", "rank", "coefficient")]
+    assert strongest == pytest.approx(ordered[:20] + ordered[::-1][:20], abs=1e-4)
+
+
+def test_out_of_fold_predictions_and_the_vocabulary_scope(spark, tables, news):
+    result, f1 = news.merge(modeling.out_of_fold_predictions(spark, tables).toPandas()), []
+    for fold in range(5):
+        held_out = news["fold"] == fold
+        expected = margins(news, ~held_out, PROBE_LEARNER, "unigram_bigram")[held_out]
+        actual = labels_of(news[held_out])
+        assert list(result["probability"][held_out]) == pytest.approx(logistic(expected), abs=1e-4)
+        f1.append(2 * actual[expected > 0].sum() / (actual.sum() + (expected > 0).sum()))
+    shared = mean_fold_f1(feature_matrix("unigram_bigram", news, news), news, PROBE_LEARNER)
+    scopes = dict(tuples(modeling.vocabulary_fit_scope(spark, tables), "fitted_on", "f1"))
+    assert scopes == pytest.approx({"all_rows": shared, "training_part": np.mean(f1)}, abs=0.003)
+
+
+def test_grid_search_and_domain_results(spark, tables, rows):
+    train, labels = (rows["split"] == "train").to_numpy(), labels_of(rows)
+    x = feature_matrix("unigram_style", rows[train], rows)
+    grid = modeling.logistic_grid_search(spark, tables).toPandas()
+    (best,) = grid.query("chosen").itertuples()
+    assert sorted(grid["c"]) == [0.01, 0.1, 1, 10, 100] and best.mean_f1 == grid["mean_f1"].max()
+    assert best.test_f1 == pytest.approx(exact_f1(x, labels, train, ~train, Learner("LR", best.c, balanced=True)))
+
+    slices = {"all": ~train, **{source: ~train & (rows["source"] == source).to_numpy() for source in ("news", "gen")}}
+    expected = {name: exact_f1(x, labels, train, tested, MAIN_LEARNER) for name, tested in slices.items()}
+    assert dict(tuples(modeling.holdout_domain_results(spark, tables), "slice", "f1")) == pytest.approx(expected)
+
+
+def test_transfer_without_comments_warns_and_trains_nothing(spark, tables, tmp_path, caplog):
+    shutil.copy(f"{tables}/news_headlines.parquet", tmp_path)
+    assert modeling.cross_domain_transfer(spark, str(tmp_path)).collect() == []
+    assert "forum_comments" in caplog.text
+
+
+def test_the_full_study_learns_from_raw_deliveries(spark, tables, tmp_path):
+    lines = [json.dumps({"headline": text, "is_sarcastic": label}) for _, text, label in made_up_texts("news", 200)]
+    records = [f"{'sarc' if label else 'notsarc'},{n},{text}" for n, text, label in made_up_texts("gen", 100)]
+    folder = shutil.copytree(tables, tmp_path / "raw")
+    for name, texts in (("headline_lines", lines), ("comment_files", ["\n".join(["class,id,text", *records])])):
+        rows = [(number, "delivery", text) for number, text in enumerate(texts)]
+        pq.write_table(arrow_table(rows, SCHEMAS[name]), folder / f"{name}.parquet")
+    f1 = dict(tuples(modeling.run_full_study(spark, str(folder)), "stage", "f1"))
+    assert min(f1["news_baseline"], f1["combined_cv"], f1["combined_test"]) > 0.65 and f1["transfer"] > 0.3
+
+
+def test_the_default_study_has_the_full_grids_and_folds():
+    settings = StudySettings()
+    assert settings.grids == {"LR": (0.01, 0.1, 1, 10, 100), "SVM": (0.01, 0.1, 1, 10), "RF": (100, 200)}
+    assert (settings.defaults, settings.folds, settings.inner_folds) == ({"LR": 1, "SVM": 1, "RF": 100}, 5, 3)
+
+
+def test_the_baseline_sweep_and_the_transfer(spark, tables, rows, news, study):
+    baseline = modeling.news_baseline_sweep(spark, tables).toPandas().set_index(["feature_set", "model"])["f1"]
+    assert len(baseline) == 15 and baseline.max() == study.loc["news_baseline", "f1"]
+    assert baseline["unigram", "RF"] > 0.7 and baseline.xs("RF", level="model").min() > 0.3
+    at_home = mean_fold_f1(feature_matrix("unigram", news, news), news, PROBE_LEARNER)
+    is_news = (rows["source"] == "news").to_numpy()
+    away = exact_f1(feature_matrix("unigram", news, rows), labels_of(rows), is_news, ~is_news, PROBE_LEARNER)
+    words = modeling.cross_domain_transfer(spark, tables).where("feature_set = 'unigram'").first()
+    assert (words.news_cv_f1, words.gen_f1) == pytest.approx((at_home, away), abs=0.003)
+    assert (words.news_cv_f1, words.gen_f1) == (baseline["unigram", "LR"], study.loc["transfer", "f1"])
+
+
+def test_the_nested_sweep_and_its_winner(spark, tables, rows, study):
+    sweep = modeling.combined_nested_sweep(spark, tables).toPandas().set_index(["feature_set", "model"])
+    assert len(sweep) == 15 and set(sweep["n"]) == {(rows["split"] == "train").sum()}
+    assert sweep.loc["unigram", "cv_f1"].min() > 0.7 and sweep["cv_f1"].max() == study.loc["combined_cv", "f1"]
+    overall = modeling.best_model_report(spark, tables).where("class_name = 'Overall'").first()
+    assert sweep.loc[(overall.feature_set, overall.model), "cv_f1"] == sweep["cv_f1"].max()
+    assert overall.f1 == study.loc["combined_test", "f1"] > 0.7

@@ -1,18 +1,15 @@
-"""Single models against exact optima, Spark ML and a plain walk through the trees."""
+"""Single Spark ML models against exact optima."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import exact_optimum, feature_matrix, made_up_corpus
-from tests.helpers import frame, tuples
-from wryscope.models import passes
+from tests.helpers import frame, physical_plan, tuples
+from wryscope.models import training
 from wryscope.models.classifier import Classifier, strongest_tokens
 from wryscope.models.features import FeatureSet, fit_feature_sets
-from wryscope.models.forest import Questions, grow_forest
-from wryscope.models.spark_ml import fit_with_spark_ml, with_feature_vector
-from wryscope.models.training import Learner, train
+from wryscope.models.training import Learner
 from wryscope.operators.evaluation import area_under_roc
 from wryscope.operators.scaling import StyleScaler
 from wryscope.plans.labelling import label_comments, store_headline_classifier
@@ -29,36 +26,19 @@ def feature_sets(corpus):
     return fit_feature_sets(corpus)
 
 
-def coefficients(model):
-    return np.concatenate([model.terms, model.dense[1:], model.dense[:1]])
+@pytest.mark.parametrize("learner", [Learner("LR", 1), Learner("LR", 100, balanced=True), Learner("LR", 0.01)])
+def test_logistic_models_reach_their_optima(corpus, feature_sets, learner):
+    model, rows = Classifier.fit(corpus, feature_sets["unigram_style"], learner).model, corpus.toPandas()
+    optimum = exact_optimum(feature_matrix("unigram_style", rows, rows), rows["is_sarcastic"].to_numpy(), learner)
+    assert np.append(model.coefficients.toArray(), model.intercept) == pytest.approx(optimum, abs=1e-3)
 
 
-def test_linear_models_reach_their_optima_on_every_subset(corpus, feature_sets):
-    learners = [Learner("LR", 1), Learner("LR", 100, balanced=True), Learner("LR", 0.01), Learner("SVM", 1)]
-    fitted = train(corpus, feature_sets["unigram_style"], [F.lit(True), F.col("row_id") < 200], learners)
-    rows = corpus.toPandas()
-    x, labels = feature_matrix("unigram_style", rows, rows), rows["is_sarcastic"].to_numpy()
-    for subset, models in zip([rows.index, rows.index[rows["row_id"] < 200]], fitted, strict=True):
-        for learner, model in zip(learners, models, strict=True):
-            assert coefficients(model) == pytest.approx(exact_optimum(x[subset], labels[subset], learner), abs=1e-3)
-
-
-@pytest.mark.parametrize("name", ["style", "unigram"])
-def test_logistic_regression_agrees_with_spark_ml(corpus, feature_sets, name):
-    learner = Learner("LR", 0.1, balanced=True)
-    theirs = fit_with_spark_ml(corpus, feature_sets[name], learner)
-    own = Classifier.fit(corpus, feature_sets[name], learner).model
-    assert coefficients(own) == pytest.approx([*theirs.coefficients.toArray(), theirs.intercept], abs=1e-4)
-
-
-@pytest.mark.parametrize("learner", [Learner("SVM", 0.1), Learner("RF", 60, forest_depth=8)], ids=["SVM", "RF"])
-def test_held_out_rows_are_ranked_as_well_as_by_spark_ml(corpus, feature_sets, learner):
-    features, seen, unseen = feature_sets["unigram"], corpus.where("row_id < 300"), corpus.where("row_id >= 300")
-    theirs = fit_with_spark_ml(seen, features, learner).evaluate(
-        with_feature_vector(unseen.withColumn("weight", F.lit(1.0)), features)
-    )
-    own = area_under_roc(Classifier.fit(seen, features, learner).predict(unseen, "is_sarcastic"), [])
-    assert own.first()["auc"] == pytest.approx(theirs.areaUnderROC, abs=0.03)
+def test_the_conditioning_row_saves_iterations_and_changes_no_coefficient(corpus, feature_sets, monkeypatch):
+    quick = Classifier.fit(corpus, feature_sets["unigram_bigram"], Learner("LR", 1)).model
+    monkeypatch.setattr(training, "_conditioned", lambda examples, *_: examples)
+    plain = Classifier.fit(corpus, feature_sets["unigram_bigram"], Learner("LR", 1)).model
+    assert 2 * quick.summary.totalIterations < plain.summary.totalIterations
+    assert quick.coefficients.toArray() == pytest.approx(plain.coefficients.toArray(), abs=1e-3)
 
 
 def test_standardizing_within_the_fit_equals_scaling_beforehand(corpus, feature_sets):
@@ -68,25 +48,6 @@ def test_standardizing_within_the_fit_equals_scaling_beforehand(corpus, feature_
     assert scores[0] == pytest.approx(scores[1], abs=1e-5)
 
 
-def test_losing_the_cached_blocks_between_passes_changes_nothing(spark, corpus, feature_sets, monkeypatch):
-    undisturbed = Classifier.fit(corpus, feature_sets["style"], Learner("LR", 1)).model
-    one_pass = passes._sum_tallies
-    monkeypatch.setattr(passes, "_sum_tallies", lambda *work: spark.catalog.clearCache() or one_pass(*work))
-    disturbed = Classifier.fit(corpus.repartition(7), feature_sets["style"], Learner("LR", 1)).model
-    assert np.array_equal(coefficients(disturbed), coefficients(undisturbed))
-
-
-def test_many_tasks_are_summed_in_stages_to_the_same_models(corpus, feature_sets, monkeypatch):
-    learners = [Learner("LR", 1), Learner("RF", 5, forest_depth=3)]
-    ((linear, forest),) = train(corpus, feature_sets["style"], [F.lit(True)], learners)
-    monkeypatch.setattr(passes, "MAX_ROWS_PER_TASK", 50)
-    monkeypatch.setattr(passes, "ROWS_PER_BLOCK", 16)
-    monkeypatch.setattr(passes, "FAN_IN", 3)
-    ((spread_linear, spread_forest),) = train(corpus.repartition(5), feature_sets["style"], [F.lit(True)], learners)
-    assert coefficients(spread_linear) == pytest.approx(coefficients(linear), abs=1e-5)
-    assert np.array_equal(spread_forest.shares, forest.shares)
-
-
 @pytest.mark.parametrize("model", ["LR", "SVM", "RF"])
 def test_training_without_a_class_says_which_is_missing(corpus, feature_sets, model):
     with pytest.raises(ValueError, match=r"label 1 \(Sarcastic\)"):
@@ -123,57 +84,25 @@ def test_equal_coefficients_rank_by_token(spark):
     assert {(rank, token) for rank, token in tuples(tokens, "rank", "token")} == {(1, "a"), (2, "b")}
 
 
-def test_forest_scores_equal_a_plain_walk_and_rank_held_out_rows(corpus, feature_sets):
-    features = feature_sets["unigram_style"]
-    classifier = Classifier.fit(corpus.where("row_id < 300"), features, Learner("RF", 30, True, forest_depth=8))
-    trees, rows = classifier.model.trees, corpus.toPandas().sort_values("row_id")
-    x = feature_matrix("unigram_style", rows, rows).astype(np.float32)
-    above = (x[:, features.n_terms :, None] > trees.questions.cuts).reshape(len(x), -1)
-
-    def walk(answers, tree):
-        leaf = 0
-        for split, (parent, question) in enumerate(zip(trees.parents[tree], trees.asked[tree], strict=True)):
-            leaf = split + 1 if leaf == parent and answers[question] else leaf
-        return classifier.model.shares[tree, leaf]
-
-    expected = [np.mean([walk(answers, tree) for tree in range(30)]) for answers in np.hstack([x[:, :-6] > 0, above])]
-    predictions = classifier.predict(corpus, "row_id", "is_sarcastic")
-    assert [row[1] for row in tuples(predictions, "row_id", "score")] == pytest.approx(expected)
-    assert area_under_roc(predictions.where("row_id >= 300"), []).first()["auc"] > 0.8
-
-
-def test_a_smaller_forest_is_the_start_of_a_larger_one(corpus, feature_sets):
-    small, large = (Learner("RF", n_trees, forest_depth=3) for n_trees in (4, 9))
-    ((alone,),) = train(corpus, feature_sets["unigram_style"], [F.lit(True)], [small])
-    ((shared, _),) = train(corpus, feature_sets["unigram_style"], [F.lit(True)], [small, large])
-    assert np.array_equal(alone.shares, shared.shares)
-
-
-def test_trees_split_on_the_purest_question_of_a_bootstrap_sample():
-    random = np.random.default_rng(0)
-    labels = random.integers(2, size=4_000)
-    trust = np.array([0.6, 1.0, 0.8])
-    held = [np.flatnonzero((random.random(3) < trust) == label) for label in labels]
-    columns = {
-        "indices": held,
-        "measures": pa.array([[]] * len(labels), pa.list_(pa.float32())),
-        "is_sarcastic": labels,
-        "draw": random.integers(-(2**63), 2**63, size=len(labels)),
-    }
-    block = passes.Block(pa.record_batch(columns))
-    fit = grow_forest(Questions(3, np.zeros((0, 1))), np.tile([0, 1, 2], (50, 1, 1)), np.ones(2), seed=1)
-    samples = next(fit)(block).astype(float)
-    assert samples.sum(axis=0) == pytest.approx(4_000, rel=0.07) and samples.sum(axis=0).std() > 30
-    with pytest.raises(StopIteration) as finished:
-        fit.send(fit.send(samples)(block))
-    assert np.array_equal(finished.value.value.scores(block), labels)
-
-
-@pytest.mark.parametrize("name", ["style", "bigram", "unigram_style"])
-def test_a_stored_classifier_predicts_as_before(spark, corpus, feature_sets, workspace, name):
-    classifier = Classifier.fit(corpus, feature_sets[name], Learner("SVM", 0.01))
-    loaded = Classifier.from_table(workspace.table("model").replace(classifier.to_table(spark)))
-    assert tuples(loaded.predict(corpus, "row_id")) == tuples(classifier.predict(corpus, "row_id"))
+def test_a_forest_grows_freely_and_ranks_many_unseen_rows_nearly_as_well_as_logistic_regression(spark):
+    rows = made_up_corpus(spark, "news", 3_500)
+    seen, unseen = rows.where("row_id < 1490"), rows.where("row_id >= 1490")
+    features = fit_feature_sets(seen, ["unigram_style"])["unigram_style"]
+    forest, linear = (Classifier.fit(seen, features, Learner(*family, True)) for family in (("RF", 20), ("LR", 1)))
+    areas = [area_under_roc(each.predict(unseen, "is_sarcastic"), []).first()["auc"] for each in (forest, linear)]
+    assert areas[0] > areas[1] - 0.05 and forest.model.totalNumNodes > 20 * 300
+
+
+@pytest.mark.parametrize(
+    ("name", "learner"),
+    [("style", Learner("RF", 3, forest_depth=3)), ("bigram", Learner("SVM", 1)), ("unigram_style", Learner("LR", 1))],
+)
+def test_a_stored_classifier_predicts_as_before_and_in_the_jvm(corpus, feature_sets, workspace, name, learner):
+    classifier = Classifier.fit(corpus, feature_sets[name], learner)
+    classifier.save(workspace.table("model"))
+    predictions = Classifier.load(workspace.table("model")).predict(corpus, "row_id")
+    assert tuples(predictions) == tuples(classifier.predict(corpus, "row_id"))
+    assert not any(step in physical_plan(predictions) for step in ("Python", "Arrow", "Exchange"))
 
 
 def test_raw_comments_are_labelled_by_their_text_alone(spark, corpus, workspace):

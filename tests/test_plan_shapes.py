@@ -12,7 +12,7 @@ from wryscope.operators import evaluation
 from wryscope.operators.ngrams import count_terms, top_bigrams
 from wryscope.operators.preparation import process_comments, process_headlines
 from wryscope.operators.sentiment import score_sentiment
-from wryscope.operators.tfidf import Vocabulary
+from wryscope.operators.tfidf import Vocabulary, vocabulary_table
 from wryscope.queries import exploration, run_log, splits
 from wryscope.sources.tables import read_table
 
@@ -55,6 +55,10 @@ def test_weighting_terms_takes_no_shuffle(comments):
     assert shuffles(plan) == 0 and "Python" not in plan and plan.count("trim(") == 1
 
 
+def test_terms_are_counted_at_full_width(comments):
+    assert "Coalesce" not in physical_plan(vocabulary_table(comments, ["unigram_bigram"]))
+
+
 def test_top_bigrams_are_cut_before_a_class_meets_in_one_task(spark, small_tables, comments):
     top = top_bigrams(comments, read_table(spark, small_tables, "stop_words"), ["is_sarcastic"])
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(top))

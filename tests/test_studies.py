@@ -1,11 +1,13 @@
 """Whole experiments on a small made-up corpus, against the same experiments done by brute force."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from tests.brute_force import exact_f1, exact_margins, exact_optimum, feature_matrix, made_up_corpus
-from tests.helpers import read_report
+from tests.brute_force import exact_f1, exact_margins, exact_optimum, feature_matrix, hinge_margins, made_up_corpus
+from tests.helpers import read_report, tuples
 from wryscope.execution import materialize
 from wryscope.models import experiments
 from wryscope.models.experiments import MAIN_LEARNER, PROBE_LEARNER, Holdout, StudySettings
@@ -22,6 +24,8 @@ SETTINGS = StudySettings(
     grids={"LR": (0.01, 1.0, 10.0), "SVM": (0.01, 1.0), "RF": (10, 20)},
     forest_depth=6,
 )
+# Trees of six levels see few of the word pairs, and style says little about the label.
+FOREST_FLOORS = {"style": 0.3, "unigram_style": 0.7, "bigram": 0.05}
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +86,7 @@ class SplitRows:
 def test_baseline(news, news_study, feature_set):
     results = news_study.baseline.toPandas().set_index(["feature_set", "model"]).loc[feature_set]
     assert sorted(results.index) == ["LR", "RF", "SVM"] and set(results["n"]) == {600}
+    assert results.loc["RF", "f1"] > FOREST_FLOORS[feature_set]
     rows = with_folds(news).toPandas()
     labels, folds = rows["is_sarcastic"].to_numpy(), rows["fold"].to_numpy()
     for model in ("LR", "SVM"):
@@ -122,6 +127,7 @@ def test_leakage_tokens(news, news_study, reports):
 def test_nested_sweep(both, combined_study, feature_set):
     results = combined_study.nested_sweep.toPandas().set_index(["feature_set", "model"]).loc[feature_set]
     assert set(results["n"]) == {680} and results.loc["RF", "best_param"] in (10, 20)
+    assert results.loc["RF", "cv_f1"] > FOREST_FLOORS[feature_set]
     for model in ("LR", "SVM"):
         chosen, scores = zip(*SplitRows(both, feature_set).nested(model), strict=True)
         expected = [np.mean(scores), np.std(scores), chosen[0]]
@@ -134,7 +140,8 @@ def test_best_model_report(both, workspace, model):
     report = CombinedStudy(both, workspace, settings).best_model_report().toPandas().set_index("class_name")
     assert report[["feature_set", "model", "best_param"]].to_numpy().tolist() == [["unigram", model, 0.1]] * 3
     split = SplitRows(both, "unigram")
-    margins = exact_margins(split.x, split.labels, split.train, settings.learner(model, 0.1))[~split.train]
+    solve, cost = (exact_margins, settings.learner(model, 0.1)) if model == "LR" else (hinge_margins, 0.1)
+    margins = solve(split.x, split.labels, split.train, cost)[~split.train]
     normal, sarcastic = (margins[split.labels[~split.train] == label] for label in (0, 1))
     right = [(normal <= 0).sum(), (sarcastic > 0).sum()]
     assert list(report.loc[["Normal", "Sarcastic", "Overall"], "correct"]) == [*right, sum(right)]
@@ -144,6 +151,8 @@ def test_best_model_report(both, workspace, model):
     assert report.loc["Overall", "auc"] == pytest.approx(auc, abs=1e-3, nan_ok=True)
     assert workspace.csv("best_model_roc").exists() == (model == "LR")
     assert list(read_report(workspace, "best_model_by_domain")["slice"]) == ["news", "gen", "all"]
+    averages = read_report(workspace, "best_model_class_report")["f1"]
+    assert len(averages) == 4 and round(report.loc[["Normal", "Sarcastic"], "f1"].mean(), 3) in set(averages)
 
 
 def test_domain_results(both, combined_study):
@@ -154,7 +163,7 @@ def test_domain_results(both, combined_study):
     assert slices.loc["all", "n"] == slices.loc[["news", "gen"], ["tp", "fp", "fn", "tn"]].to_numpy().sum() == 170
 
 
-def test_balance_experiment(both, combined_study):
+def test_balance_experiment(both, combined_study, reports):
     whole, cut = SplitRows(both), SplitRows(with_domain_balance(both).where("selected"))
     expected = {
         "imbalanced": (whole, [600, 250, 170, np.mean([f1 for _, f1 in whole.nested("LR")])]),
@@ -164,6 +173,18 @@ def test_balance_experiment(both, combined_study):
     for dataset, (split, figures) in expected.items():
         figures += [split.test_f1(MAIN_LEARNER, source) for source in (None, "news", "gen")]
         assert list(results.loc[dataset]) == pytest.approx(figures, abs=0.003)
+    spread = read_report(reports, "balanced_cv_spread").set_index("dataset").loc["balanced", "cv_f1_std"]
+    assert spread == pytest.approx(np.std([cut.fold_f1(cut.folds, n, MAIN_LEARNER) for n in range(5)]), abs=0.003)
+
+
+def test_a_sweep_gives_much_the_same_with_spark_ml(both, workspace):
+    grids = {"LR": (0.01, 1.0), "SVM": (1.0,), "RF": (20,)}
+    small = replace(SETTINGS, feature_sets=("unigram",), grids=grids, folds=2, inner_folds=2)
+    batched, single = (
+        dict(tuples(CombinedStudy(both, workspace, replace(small, batched_sweeps=flag)).nested_sweep, "model", "cv_f1"))
+        for flag in (True, False)
+    )
+    assert single["LR"] == pytest.approx(batched["LR"], abs=0.003) and single == pytest.approx(batched, abs=0.05)
 
 
 def test_grid_search(both):

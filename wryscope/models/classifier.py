@@ -1,36 +1,33 @@
-"""A single classifier: fitted features and a model that are applied, inspected and stored together."""
+"""A single classifier: fitted features and a Spark ML model that are applied, inspected and stored together."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Model, PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wryscope.columns import STYLE_MEASURES, TEXT
+from wryscope.functions.literals import array_literal
 from wryscope.models.features import FEATURE_SETS, FeatureSet
-from wryscope.models.linear import LinearModel
-from wryscope.models.passes import Model
-from wryscope.models.training import Learner, predict, train
+from wryscope.models.training import Learner, count_classes, fit_model, vector_table, with_verdict
 from wryscope.operators.preparation import is_long_enough, with_cleaned_text, with_style
 from wryscope.operators.ranking import top_rows
 from wryscope.operators.sampling import SEED
 from wryscope.operators.scaling import StyleScaler
 from wryscope.operators.tfidf import Vocabulary
+from wryscope.sources.store import StoredTable
 
-_TABLE_SCHEMA = pa.schema(
+_STORED_FORM = pa.schema(
     {
         "feature_set": pa.string(),
-        "logistic": pa.bool_(),
-        "kind": pa.string(),
-        "place": pa.int32(),
-        "feature": pa.string(),
-        "coefficient": pa.float64(),
-        "idf": pa.float64(),
-        "centre": pa.float64(),
-        "divisor": pa.float64(),
+        "model_folder": pa.string(),
+        "terms": pa.list_(pa.string()),
+        **dict.fromkeys(("idf", "centres", "divisors"), pa.list_(pa.float64())),
     }
 )
 
@@ -45,12 +42,13 @@ class Classifier:
     @classmethod
     def fit(cls, rows: DataFrame, features: FeatureSet, learner: Learner, seed: int = SEED) -> Classifier:
         """Train on all of the labelled ``rows``."""
-        ((model,),) = train(rows, features, [F.lit(True)], [learner], seed=seed)
-        return cls(features, model)
+        n_rows, (class_sizes,) = count_classes(rows, [F.lit(True)])
+        vectors = vector_table(rows, features, [learner], n_rows)
+        return cls(features, fit_model(vectors, features.vector_size, class_sizes, learner, seed))
 
     def predict(self, corpus: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` columns, ``score`` and ``predicted`` label of each row of a processed corpus."""
-        return predict(corpus, self.features, [F.lit(True)], [[self.model]], keep).drop("subset", "learner")
+        return with_verdict(self.features.with_vector(corpus).select(*keep, "features"), self.model).drop("features")
 
     def classify(self, texts: DataFrame, *keep: str) -> DataFrame:
         """Like ``predict``, for a table or stream of raw texts. A null or too short text gets nulls."""
@@ -59,50 +57,69 @@ class Classifier:
         verdict = (F.when(F.col("usable"), F.col(name)).alias(name) for name in ("score", "predicted"))
         return scored.select(*keep, *verdict)
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """A linear classifier as one row per feature, whose ``kind`` is 'intercept', 'measure' or 'term'."""
-        if not isinstance(self.model, LinearModel):
-            raise TypeError("Only a linear classifier can be laid out as a table of coefficients.")
-        vocabulary, scaler = self.features.vocabulary, self.features.scaler
-        kinds = {"intercept": {"feature": ["intercept"], "coefficient": self.model.dense[:1]}}
-        if scaler is not None:
-            kinds["measure"] = {
-                "feature": STYLE_MEASURES,
-                "coefficient": self.model.dense[1:],
-                "centre": scaler.centres,
-                "divisor": scaler.divisors,
-            }
-        if vocabulary is not None:
-            terms = vocabulary.terms.reset_index(drop=True)
-            kinds["term"] = {"feature": terms["term"], "coefficient": self.model.terms, "idf": terms["idf"]}
-        rows = (
-            pd.concat({kind: pd.DataFrame(columns) for kind, columns in kinds.items()}, names=["kind", "place"])
-            .reset_index()
-            .assign(feature_set=self.features.name, logistic=self.model.logistic)
-            .reindex(columns=_TABLE_SCHEMA.names)
+    def explain(self, corpus: DataFrame, *keep: str) -> DataFrame:
+        """Split a linear model's margin for each text into ``intercept``, ``word_part`` and ``style_part``.
+
+        ``top_term`` is the term that contributes most either way, the first on a tie, or null if there is none.
+        """
+        terms, measures = (array_literal(values, "double") for values in self._coefficients())
+        names = array_literal(self._terms(), "string")
+
+        def total(values: Column) -> Column:
+            return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+        def ranked(index: Column, weight: Column) -> Column:
+            value = F.get(terms, index) * weight
+            return F.struct((-F.abs(value)).alias("order"), index.alias("index"), value.alias("value"))
+
+        parts = self.features.vectorize(corpus).withColumn("parts", F.zip_with("indices", "weights", ranked))
+        return parts.select(
+            *keep,
+            F.lit(self.model.intercept).alias("intercept"),
+            total(F.col("parts.value")).alias("word_part"),
+            total(F.zip_with("measures", measures, lambda value, factor: value * factor)).alias("style_part"),
+            F.get(names, F.array_min("parts")["index"]).alias("top_term"),
+            F.array_min("parts")["value"].alias("top_contribution"),
         )
-        return spark.createDataFrame(pa.Table.from_pandas(rows, _TABLE_SCHEMA))
+
+    def token_coefficients(self, spark: SparkSession) -> DataFrame:
+        """A linear model's signed ``coefficient`` of every ``token`` in the vocabulary."""
+        table = pa.table({"token": self._terms(), "coefficient": self._coefficients()[0]})
+        return spark.createDataFrame(table, "token string, coefficient double")
+
+    def style_coefficients(self, spark: SparkSession) -> DataFrame:
+        """A linear model's ``coefficient`` for each scaled style measure, and its intercept, as a ``feature``."""
+        values = [*self._coefficients()[1], self.model.intercept]
+        return spark.createDataFrame(pa.table({"feature": [*STYLE_MEASURES, "intercept"], "coefficient": values}))
+
+    def save(self, table: StoredTable) -> None:
+        """Store the model as a Spark ML pipeline, then make it current with one row that also holds the features."""
+        row = {"feature_set": self.features.name, "model_folder": f"models/{uuid.uuid4().hex}"}
+        PipelineModel([self.model]).save(f"{table.location}/{row['model_folder']}")
+        if self.features.vocabulary is not None:
+            row |= {"terms": self._terms(), "idf": self.features.vocabulary.terms["idf"].tolist()}
+        if self.features.scaler is not None:
+            row |= {"centres": self.features.scaler.centres, "divisors": self.features.scaler.divisors}
+        table.replace(table.spark.createDataFrame(pa.Table.from_pylist([row], _STORED_FORM)))
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> Classifier:
-        """The inverse of ``to_table``."""
-        rows = table.toArrow().to_pandas().sort_values("place")
-        intercept, measures, terms = (rows[rows["kind"] == kind] for kind in ("intercept", "measure", "term"))
-        name = intercept["feature_set"].item()
-        term_kind, has_style = FEATURE_SETS[name]
-        listed = terms.rename(columns={"feature": "term"})[["term", "idf"]]
+    def load(cls, table: StoredTable) -> Classifier:
+        """The classifier last stored by ``save``."""
+        row = table.read().first()
+        term_kind, has_style = FEATURE_SETS[row["feature_set"]]
         features = FeatureSet(
-            name,
-            Vocabulary(term_kind, listed) if term_kind else None,
-            StyleScaler(tuple(measures["centre"]), tuple(measures["divisor"])) if has_style else None,
+            row["feature_set"],
+            Vocabulary(term_kind, pd.DataFrame({"term": row["terms"], "idf": row["idf"]})) if term_kind else None,
+            StyleScaler(tuple(row["centres"]), tuple(row["divisors"])) if has_style else None,
         )
-        dense = pd.concat([intercept, measures])["coefficient"].to_numpy()
-        return cls(features, LinearModel(terms["coefficient"].to_numpy(), dense, intercept["logistic"].item()))
+        return cls(features, PipelineModel.load(f"{table.location}/{row['model_folder']}").stages[0])
 
-    def token_coefficients(self, spark: SparkSession) -> DataFrame:
-        """The signed ``coefficient`` of every ``token`` in the vocabulary."""
-        terms = self.to_table(spark).where(F.col("kind") == "term")
-        return terms.select(F.col("feature").alias("token"), "coefficient")
+    def _terms(self) -> list[str]:
+        return [] if self.features.vocabulary is None else self.features.vocabulary.terms["term"].tolist()
+
+    def _coefficients(self) -> tuple[list[float], list[float]]:
+        values, n_terms = self.model.coefficients.toArray().tolist(), self.features.n_terms
+        return values[:n_terms], values[n_terms : n_terms + self.features.n_measures]
 
 
 def strongest_tokens(coefficients: DataFrame, count: int = 20) -> DataFrame:

@@ -15,8 +15,8 @@ from wryscope.functions import metrics
 from wryscope.models import selection
 from wryscope.models.classifier import Classifier
 from wryscope.models.features import FEATURE_SETS, FeatureSet, fit_feature_sets
-from wryscope.models.forest import FOREST_DEPTH
-from wryscope.models.training import Learner
+from wryscope.models.forest import SPLITS_PER_LEVEL
+from wryscope.models.training import FOREST_DEPTH, TOLERANCE, Learner
 from wryscope.operators import evaluation, sampling
 from wryscope.operators.ngrams import add_up_term_counts, count_terms
 from wryscope.operators.preparation import combine
@@ -37,7 +37,10 @@ class StudySettings:
     """What a study compares. ``defaults`` and ``grids`` give each family's untuned and candidate values.
 
     Cross-validation fits vocabularies and scaling once on all its rows. With ``features_per_fold`` it fits
-    them on each outer training part, which is free of leakage but cannot share passes between folds.
+    them on each outer training part, which is free of leakage but cannot share work between folds.
+
+    Models are fitted by Spark ML. Only the two sweeps use ``wryscope.models.batched``, unless ``batched_sweeps`` is
+    off. Its trees split the ``batched_splits_per_level`` most mixed leaves on each level, where Spark ML splits all.
     """
 
     feature_sets: Sequence[str] = tuple(FEATURE_SETS)
@@ -52,12 +55,16 @@ class StudySettings:
     features_per_fold: bool = False
     vocabulary_size: int = VOCABULARY_SIZE
     forest_depth: int = FOREST_DEPTH
+    tolerance: float = TOLERANCE
+    batched_sweeps: bool = True
+    batched_splits_per_level: int = SPLITS_PER_LEVEL
     seed: int = sampling.SEED
 
     def learner(self, model: str, param: float | None = None) -> Learner:
         """A family as it is trained on the combined corpus, by default with its untuned value."""
         value = self.defaults[model] if param is None else param
-        return Learner(model, value, balanced=model in self.balanced_families, forest_depth=self.forest_depth)
+        balanced = model in self.balanced_families
+        return Learner(model, value, balanced, forest_depth=self.forest_depth, tolerance=self.tolerance)
 
     def candidates(self, *models: str) -> list[Learner]:
         """Every point on the grids of these families."""
@@ -87,17 +94,25 @@ class TrainingSet:
         return self._classifiers[feature_set, learner]
 
     def cross_validate(
-        self, feature_set: str, learners: Sequence[Learner], nested: bool = False, raw_style: bool = False
+        self,
+        feature_set: str,
+        learners: Sequence[Learner],
+        nested: bool = False,
+        raw_style: bool = False,
+        in_sweep: bool = False,
     ) -> DataFrame:
         """See ``selection.cross_validate``. The rows must carry their folds. ``raw_style`` skips scaling."""
         settings, folds = self.settings, range(self.settings.folds)
+        validate = selection.cross_validate
+        if in_sweep and settings.batched_sweeps:
+            validate = partial(selection.cross_validate_batched, splits_per_level=settings.batched_splits_per_level)
 
         def counts(fitted_on: TrainingSet, held_out: Sequence[int]) -> DataFrame:
             (features,) = fitted_on.feature_sets(feature_set)
             if raw_style and features.scaler:
                 features = replace(features, scaler=StyleScaler())
             inner_folds = settings.inner_folds if nested else 0
-            return selection.cross_validate(self.rows, features, learners, held_out, inner_folds, settings.seed)
+            return validate(self.rows, features, learners, held_out, inner_folds, settings.seed)
 
         if not settings.features_per_fold:
             return counts(self, folds)
@@ -121,9 +136,9 @@ class Holdout(TrainingSet):
         """The source, label, score and predicted label of the test rows."""
         return self.classifier(feature_set, learner).predict(self.test_rows, SOURCE, LABEL)
 
-    def nested_counts(self, *models: str, feature_set: str = MAIN_FEATURES) -> DataFrame:
+    def nested_counts(self, *models: str, feature_set: str = MAIN_FEATURES, in_sweep: bool = False) -> DataFrame:
         """Nested cross-validation of these families over their grids."""
-        return self.cross_validate(feature_set, self.settings.candidates(*models), nested=True)
+        return self.cross_validate(feature_set, self.settings.candidates(*models), nested=True, in_sweep=in_sweep)
 
 
 def quality_by_domain(predictions: DataFrame) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wryscope.columns import STYLE_MEASURES
 from wryscope.execution import concurrently
@@ -42,6 +45,11 @@ class FeatureSet:
         """The number of trailing features, which are style measures."""
         return 0 if self.scaler is None else len(STYLE_MEASURES)
 
+    @property
+    def vector_size(self) -> int:
+        """The length of the vectors of ``with_vector``. Spark ML needs at least one feature, be it always 0."""
+        return max(self.n_terms + self.n_measures, 1)
+
     def measures(self) -> Column:
         """The trailing features as an array."""
         return F.array(*(() if self.scaler is None else self.scaler.columns())).cast("array<double>")
@@ -62,6 +70,16 @@ class FeatureSet:
             F.concat("weights", self.measures()).alias("weights"),
         ]
 
+    def with_vector(self, corpus: DataFrame) -> DataFrame:
+        """Add the ``features`` column that Spark ML estimators and models read. It also works on a stream."""
+        if self.vocabulary is None:
+            return corpus.withColumn("features", array_to_vector(self.measures()))
+        _, indices, weights = self.sparse_vector()
+        # SQL has no constructor for sparse ML vectors, but it can parse their stored form.
+        fields = F.lit(0).alias("type"), F.lit(self.vector_size).alias("size"), indices, weights.alias("values")
+        parsed = F.from_json(F.to_json(F.array(F.struct(*fields))), ArrayType(VectorUDT()))
+        return self.vectorize(corpus).select(*corpus.columns, F.explode(parsed).alias("features"))
+
 
 def fit_feature_sets(
     corpus: DataFrame, names: Iterable[str] = FEATURE_SETS, vocabulary_size: int = VOCABULARY_SIZE

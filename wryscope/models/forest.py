@@ -9,19 +9,21 @@ the size of the counts and of the trees is fixed by the settings, whatever the s
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wryscope.models.features import FeatureSet
 from wryscope.models.passes import Block, Fit
-from wryscope.operators.sampling import random_order
 
-FOREST_DEPTH = 32
 SPLITS_PER_LEVEL = 4
-CUTS_PER_MEASURE = 24
+
+# Even steps, then the upper tail, where counts of rare marks first differ from zero.
+CUT_QUANTILES = [*(step / 20 for step in range(1, 20)), 0.97, 0.98, 0.99, 0.995, 0.999]
 
 # A bootstrap sample holds a row a Poisson(1) number of times: these are 4,096 quantiles of that law.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(10)])
@@ -46,11 +48,14 @@ class Questions:
         return np.where(features < self.n_terms, features, about_style).astype(np.int32)
 
 
-def choose_questions(rows: DataFrame, features: FeatureSet, seed: int) -> Questions:
-    """The questions about a feature set, with cuts at the style measures of randomly drawn rows."""
-    drawn = rows.orderBy(random_order(rows, "cuts", seed)).limit(CUTS_PER_MEASURE)
-    measures = drawn.select(features.measures().cast("array<float>")).collect()
-    return Questions(features.n_terms, np.array([row[0] for row in measures]).T)
+def choose_questions(rows: DataFrame, features: FeatureSet, subsets: Sequence[Column]) -> list[Questions]:
+    """For each subset the questions about a feature set, with cuts at quantiles of that subset's own rows."""
+    if features.scaler is None:
+        return [Questions(features.n_terms, np.zeros((0, len(CUT_QUANTILES))))] * len(subsets)
+    members = rows.select("*", F.posexplode(F.array(*subsets)).alias("subset", "is_member")).where("is_member")
+    cuts = (F.approx_percentile(measure.cast("float"), CUT_QUANTILES) for measure in features.scaler.columns())
+    by_subset = dict(members.groupBy("subset").agg(F.array(*cuts)).collect())
+    return [Questions(features.n_terms, np.array(by_subset[subset])) for subset in range(len(subsets))]
 
 
 class _Answers:
@@ -122,14 +127,16 @@ class Forest:
         return Forest(trees, self.shares[:n_trees])
 
 
-def grow_forest(questions: Questions, drawn: np.ndarray, class_weights: np.ndarray, seed: int) -> Fit:
+def grow_forest(
+    questions: Questions, drawn: np.ndarray, class_weights: np.ndarray, seed: int, splits_per_level: int
+) -> Fit:
     """Grow trees on bootstrap samples by weighted Gini impurity, trying the ``drawn`` questions.
 
     The leaves of one tree and level try the same random features. A row meets each level at most once,
     so the features tried along its path are as independent as if every leaf had drawn its own.
     """
     n_trees, depth, n_tried = drawn.shape
-    n_splits = depth * SPLITS_PER_LEVEL if n_tried else 0
+    n_splits = depth * splits_per_level if n_tried else 0
     parents = np.tile(np.arange(1, n_splits + 1, dtype=np.min_scalar_type(n_splits)), (n_trees, 1))
     asked = np.zeros((n_trees, n_splits), dtype=drawn.dtype)
     salts = np.random.default_rng(seed).integers(1 << 64, size=n_trees, dtype=np.uint64) | np.uint64(1)
@@ -140,11 +147,11 @@ def grow_forest(questions: Questions, drawn: np.ndarray, class_weights: np.ndarr
         normal, sarcastic = by_label[0] * class_weights[0], by_label[1] * class_weights[1]
         return normal * sarcastic / (normal + sarcastic + np.finfo(float).tiny)
 
-    tree, slot = np.ogrid[:n_trees, :SPLITS_PER_LEVEL]
-    for done in range(0, n_splits, SPLITS_PER_LEVEL):
-        tried = drawn[:, done // SPLITS_PER_LEVEL]
-        opened = np.argsort(-impurity(sizes), kind="stable")[:, :SPLITS_PER_LEVEL]
-        so_far = max(done, SPLITS_PER_LEVEL)
+    tree, slot = np.ogrid[:n_trees, :splits_per_level]
+    for done in range(0, n_splits, splits_per_level):
+        tried = drawn[:, done // splits_per_level]
+        opened = np.argsort(-impurity(sizes), kind="stable")[:, :splits_per_level]
+        so_far = max(done, splits_per_level)
         grown = Trees(questions, parents[:, :so_far], asked[:, :so_far])
         yes = yield partial(_count_yes, trees=grown, opened=opened, tried=tried, salts=salts)
 

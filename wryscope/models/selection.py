@@ -7,61 +7,106 @@ then ordinary aggregation over those counts.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
+from itertools import product
+from statistics import fmean
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wryscope.columns import LABEL
+from wryscope.execution import concurrently
 from wryscope.functions.metrics import CELLS
+from wryscope.models import batched
 from wryscope.models.features import FeatureSet
-from wryscope.models.training import VALIDATION_TOLERANCE, Learner, predict, train
+from wryscope.models.training import Learner, count_classes, fit_model, vector_table, with_verdict
 from wryscope.operators.evaluation import confusion_counts, summarize_folds, with_metrics
-from wryscope.operators.sampling import SEED
 
 EXPERIMENT = ("feature_set", "model")
 
-_FIT_SCHEMA = pa.schema(
-    {
-        "subset": pa.int32(),
-        "learner": pa.int32(),
-        "feature_set": pa.string(),
-        "model": pa.string(),
-        "param": pa.float64(),
-        "fold": pa.int32(),
-        "inner_fold": pa.int32(),
-    }
-)
+_FIT = {
+    "feature_set": pa.string(),
+    "model": pa.string(),
+    "param": pa.float64(),
+    "fold": pa.int32(),
+    "inner_fold": pa.int32(),
+}
+
+# An outer fold, and one of its inner folds or None.
+_Part = tuple[int, int | None]
 
 
 def cross_validate(
     rows: DataFrame,
     features: FeatureSet,
     learners: Sequence[Learner],
-    folds: Iterable[int],
-    inner_folds: int = 0,
-    seed: int = SEED,
+    folds: Sequence[int],
+    inner_folds: int,
+    seed: int,
 ) -> DataFrame:
     """Confusion counts of every learner on each of these ``folds`` of ``rows``, predicted from all others.
 
-    With ``inner_folds``, every training part is cross-validated in turn; ``inner_fold`` is null in the
-    counts of the outer folds. All candidates are fitted on the outer training parts too, because that
-    shares the passes of the inner fits where waiting for the winners would double them.
+    With ``inner_folds``, every training part is cross-validated in turn, and only each family's best candidate
+    is refitted on it; ``inner_fold`` is null in the counts of the outer folds. The fits run side by side.
     """
-    parts = [(fold, inner) for fold in folds for inner in (None, *range(inner_folds))]
-    held_out = [
-        F.col("fold") == fold if inner is None else F.col("inner_folds")[fold] == inner for fold, inner in parts
-    ]
-    models = train(rows, features, [~part for part in held_out], learners, VALIDATION_TOLERANCE, seed)
-    counts = confusion_counts(predict(rows, features, held_out, models, [LABEL]), ["subset", "learner"])
-
-    fits = [
-        (subset, number, features.name, learner.model, learner.param, *part)
-        for subset, part in enumerate(parts)
-        for number, learner in enumerate(learners)
-    ]
-    names = rows.sparkSession.createDataFrame(pa.table(list(zip(*fits, strict=True)), schema=_FIT_SCHEMA))
-    return names.join(counts, ["subset", "learner"]).drop("subset", "learner")
+    held_out = _held_out(folds, inner_folds)
+    n_rows, class_sizes = count_classes(rows, [~part for part in held_out.values()])
+    vectors = vector_table(rows, features, learners, n_rows, F.array(*held_out.values()).alias("held_out"))
+
+    def validate(part: _Part, learner: Learner) -> tuple | None:
+        number = list(held_out).index(part)
+        is_held_out = F.col("held_out")[number]
+        model = fit_model(vectors.where(~is_held_out), features.vector_size, class_sizes[number], learner, seed)
+        cells = confusion_counts(with_verdict(vectors.where(is_held_out), model), []).select(*CELLS).first()
+        return (*_describe(features, part, learner), *cells) if any(cells) else None
+
+    def counts(fits: Iterable[tuple[_Part, Learner]]) -> DataFrame:
+        lines = filter(None, concurrently(partial(validate, *fit) for fit in fits))
+        return _table(rows, list(lines), _FIT | dict.fromkeys(CELLS, pa.int64()))
+
+    if not inner_folds:
+        return counts(product(held_out, learners))
+    inner = counts((part, learner) for part, learner in product(held_out, learners) if part[1] is not None)
+    candidates = {(learner.model, learner.param): learner for learner in learners}
+    chosen = _inner_choices(inner).collect()
+    return inner.union(counts(((row["fold"], None), candidates[row["model"], row["param"]]) for row in chosen))
+
+
+def cross_validate_batched(
+    rows: DataFrame,
+    features: FeatureSet,
+    learners: Sequence[Learner],
+    folds: Sequence[int],
+    inner_folds: int,
+    seed: int,
+    splits_per_level: int,
+) -> DataFrame:
+    """Like ``cross_validate``, in shared passes. Every candidate is fitted on the outer training parts too."""
+    held_out = _held_out(folds, inner_folds)
+    models = batched.train(rows, features, [~part for part in held_out.values()], learners, seed, splits_per_level)
+    predictions = batched.predict(rows, features, list(held_out.values()), models, [LABEL])
+    fits = product(enumerate(held_out), enumerate(learners))
+    lines = [(subset, number, *_describe(features, part, learner)) for (subset, part), (number, learner) in fits]
+    keys = ["subset", "learner"]
+    names = _table(rows, lines, dict.fromkeys(keys, pa.int32()) | _FIT)
+    return names.join(confusion_counts(predictions, keys), keys).drop(*keys)
+
+
+def _held_out(folds: Iterable[int], inner_folds: int) -> dict[_Part, Column]:
+    """Whether a row is validated in each part. It is null for rows that an inner part must not see at all."""
+    return {
+        (fold, inner): F.col("fold") == fold if inner is None else F.col("inner_folds")[fold] == inner
+        for fold, inner in product(folds, (None, *range(inner_folds)))
+    }
+
+
+def _describe(features: FeatureSet, part: _Part, learner: Learner) -> tuple:
+    return features.name, learner.model, learner.param, *part
+
+
+def _table(like: DataFrame, lines: Sequence[tuple], types: dict[str, pa.DataType]) -> DataFrame:
+    return like.sparkSession.createDataFrame(pa.table(list(zip(*lines, strict=True)), schema=pa.schema(types)))
 
 
 def rank_candidates(fold_counts: DataFrame, groups: Sequence[str] = EXPERIMENT) -> DataFrame:
@@ -72,10 +117,13 @@ def rank_candidates(fold_counts: DataFrame, groups: Sequence[str] = EXPERIMENT)
 
 def outer_fold_results(nested_counts: DataFrame) -> DataFrame:
     """Per outer fold: the ``param`` that its inner folds chose, their ``inner_f1``, and its own metrics."""
-    choice = [*EXPERIMENT, "fold", "param"]
+    outer = nested_counts.where(F.col("inner_fold").isNull())
+    return with_metrics(outer.join(_inner_choices(nested_counts), [*EXPERIMENT, "fold", "param"]))
+
+
+def _inner_choices(nested_counts: DataFrame) -> DataFrame:
     inner = rank_candidates(nested_counts.where(F.col("inner_fold").isNotNull()), [*EXPERIMENT, "fold"])
-    choices = inner.where("chosen").select(*choice, F.col("f1").alias("inner_f1"))
-    return with_metrics(nested_counts.where(F.col("inner_fold").isNull()).join(choices, choice))
+    return inner.where("chosen").select(*EXPERIMENT, "fold", "param", F.col("f1").alias("inner_f1"))
 
 
 def summarize_nested(nested_counts: DataFrame) -> DataFrame:

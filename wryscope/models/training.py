@@ -1,29 +1,35 @@
-"""Training and applying several learners on several subsets of one corpus at once."""
+"""Fitting and applying the three classifier families with Spark ML. Rows never leave the JVM."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import cache
-from itertools import product
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml import Model
+from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wryscope.columns import CLASS_NAMES, LABEL
+from wryscope.execution import materialize
 from wryscope.models.features import FeatureSet
-from wryscope.models.forest import FOREST_DEPTH, choose_questions, grow_forest
-from wryscope.models.linear import fit_linear, log_loss, squared_hinge
-from wryscope.models.passes import Block, Fit, Model, fit_together, vector_columns
-from wryscope.operators.sampling import SEED
+from wryscope.operators.sampling import random_order
 
-_LOSSES = {"LR": log_loss, "SVM": squared_hinge}
+# The deepest that Spark ML grows a tree.
+FOREST_DEPTH = 30
+TOLERANCE = 1e-7
+MAX_ITERATIONS = 5_000
 
-# Coefficients that are reported need full convergence; predicted labels settle much sooner.
-FINAL_TOLERANCE = 1e-12
-VALIDATION_TOLERANCE = 1e-7
+# The fewest rows worth a task, and the most that one should hold. Spark ML's forest stores its rows densely.
+_ROWS_PER_LINEAR_TASK = (25_000, 1_000_000)
+_ROWS_PER_FOREST_TASK = (1_000, 20_000)
+
+# How sharply each loss bends on an average row of a fitted model. This only affects the speed of a fit.
+_TYPICAL_CURVATURE = {"LR": 0.15, "SVM": 0.3}
+_NEGLIGIBLE_WEIGHT = 1e-24
 
 
 @dataclass(frozen=True)
@@ -32,7 +38,8 @@ class Learner:
 
     ``model`` is 'LR' (logistic regression), 'SVM' (linear support vectors) or 'RF' (random forest), and
     ``param`` is the loss factor C or the number of trees. ``balanced`` makes both classes count equally
-    and ``standardize`` scales the style measures, each judged on the fit's own rows.
+    and ``standardize`` scales a style-only feature set, each judged on the fit's own rows. A linear fit
+    stops once its relative progress falls below ``tolerance``.
     """
 
     model: str
@@ -40,42 +47,7 @@ class Learner:
     balanced: bool = False
     standardize: bool = False
     forest_depth: int = FOREST_DEPTH
-
-
-def train(
-    rows: DataFrame,
-    features: FeatureSet,
-    subsets: Sequence[Column],
-    learners: Sequence[Learner],
-    tolerance: float = FINAL_TOLERANCE,
-    seed: int = SEED,
-) -> list[list[Model]]:
-    """Fit every learner on every subset of the labelled ``rows``; the result is indexed in that order."""
-    n_rows, class_sizes = count_classes(rows, subsets)
-    questions = cache(lambda: choose_questions(rows, features, seed))
-    drawn = cache(lambda n_trees, depth: questions().draw(n_trees, depth, seed))
-    most_trees = max((learner.param for learner in learners if learner.model == "RF"), default=0)
-
-    def grown_for(learner: Learner) -> Learner:
-        """A smaller forest is the start of the largest one, so only that is grown."""
-        return replace(learner, param=most_trees) if learner.model == "RF" else learner
-
-    def start(learner: Learner, sizes: np.ndarray) -> Fit:
-        weights = sizes.mean() / sizes if learner.balanced else np.ones(len(sizes))
-        if learner.model == "RF":
-            return grow_forest(questions(), drawn(int(learner.param), learner.forest_depth), weights, seed)
-        costs = learner.param * weights
-        return fit_linear(_LOSSES[learner.model], costs, features.n_terms, tolerance, learner.standardize)
-
-    needed = list(product(range(len(subsets)), dict.fromkeys(map(grown_for, learners))))
-    fits = [(subset, start(learner, class_sizes[subset])) for subset, learner in needed]
-    fitted = dict(zip(needed, fit_together(features.vectorize(rows), subsets, fits, n_rows, seed), strict=True))
-
-    def model_of(subset: int, learner: Learner) -> Model:
-        model = fitted[subset, grown_for(learner)]
-        return model.first(int(learner.param)) if learner.model == "RF" else model
-
-    return [[model_of(subset, learner) for learner in learners] for subset in range(len(subsets))]
+    tolerance: float = TOLERANCE
 
 
 def count_classes(rows: DataFrame, subsets: Sequence[Column]) -> tuple[int, np.ndarray]:
@@ -92,36 +64,57 @@ def count_classes(rows: DataFrame, subsets: Sequence[Column]) -> tuple[int, np.n
     return sum(count for _, _, count in patterns), sizes
 
 
-def predict(
-    rows: DataFrame,
-    features: FeatureSet,
-    subsets: Sequence[Column],
-    models: Sequence[Sequence[Model]],
-    keep: Sequence[str],
+def vector_table(
+    rows: DataFrame, features: FeatureSet, learners: Sequence[Learner], n_rows: int, *keep: Column
 ) -> DataFrame:
-    """Score each subset of ``rows`` with its own models, without a shuffle.
+    """Labels and feature vectors, computed once for any number of fits and safe from the loss of an executor.
 
-    The result has the ``keep`` columns, the numbers of the ``subset`` and the ``learner``, the ``score``
-    and the ``predicted`` label.
+    Rows are dealt out and sorted by a hash of their key, so sums and bootstrap samples repeat from run to run.
+    """
+    fewest, most = _ROWS_PER_FOREST_TASK if any(each.model == "RF" for each in learners) else _ROWS_PER_LINEAR_TASK
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, math.ceil(n_rows / fewest)), math.ceil(n_rows / most))
+    draw = random_order(rows, "training")["draw"].alias("draw")
+    vectors = features.with_vector(rows).select(LABEL, "features", draw, *keep)
+    return materialize(vectors.repartition(tasks, "draw").sortWithinPartitions("draw").drop("draw"))
+
+
+def fit_model(vectors: DataFrame, n_features: int, class_sizes: np.ndarray, learner: Learner, seed: int) -> Model:
+    """Fit a learner on rows of a ``vector_table`` whose classes have these sizes."""
+    normal, sarcastic = (class_sizes.mean() / class_sizes).tolist() if learner.balanced else (1.0, 1.0)
+    examples = vectors.select(LABEL, "features", F.when(F.col(LABEL) == 0, normal).otherwise(sarcastic).alias("weight"))
+    columns = {"labelCol": LABEL, "weightCol": "weight"}
+    if learner.model == "RF":
+        shape = {"numTrees": int(learner.param), "maxDepth": learner.forest_depth, "featureSubsetStrategy": "sqrt"}
+        return RandomForestClassifier(**columns, **shape, seed=seed).fit(examples)
+
+    # Spark ML averages the loss where C multiplies its sum, and standardises by the sample deviation.
+    n_rows = float(class_sizes.sum())
+    penalty = (1 - learner.standardize / n_rows) / (learner.param * n_rows)
+    linear = {**columns, "regParam": penalty, "standardization": learner.standardize, "maxIter": MAX_ITERATIONS}
+    if not learner.standardize:
+        examples = _conditioned(examples, n_features, learner)
+    if learner.model == "LR":
+        return LogisticRegression(**linear, tol=learner.tolerance).fit(examples)
+    # Near its optimum the hinge loss grows with a coefficient's error, and the log loss with the square of it.
+    return LinearSVC(**linear, tol=math.sqrt(learner.tolerance)).fit(examples)
+
+
+def with_verdict(vectors: DataFrame, model: Model) -> DataFrame:
+    """Add the ``score`` for sarcasm, a margin or else a probability, and the ``predicted`` label."""
+    output, threshold = ("rawPrediction", 0.0) if isinstance(model, LinearSVCModel) else ("probability", 0.5)
+    scored = model.transform(vectors).select(*vectors.columns, vector_to_array(output)[1].alias("score"))
+    return scored.withColumn("predicted", (F.col("score") > threshold).cast("int"))
+
+
+def _conditioned(examples: DataFrame, n_features: int, learner: Learner) -> DataFrame:
+    """Add one row that leaves the optimum as it is and lets the solver reach it in a tenth of the iterations.
+
+    Spark ML always searches on features divided by their deviation. For a rare word that makes the penalty far
+    steeper than the loss. A row of huge values and next to no weight adds the penalty's own curvature to every
+    variance, which evens this out, while its part in the loss and the gradient stays far below any tolerance.
     """
-    masks = [f"subset{number}" for number in range(len(subsets))]
-    examples = features.vectorize(rows).select(*keep, *vector_columns(), *map(Column.alias, subsets, masks))
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for subset, mask in enumerate(masks):
-                block = Block(batch.filter(batch[mask]))
-                for learner, model in enumerate(models[subset] if len(block) else ()):
-                    scores = model.scores(block)
-                    yield pa.record_batch(
-                        {
-                            **{column: block.batch[column] for column in keep},
-                            "subset": np.full(len(block), subset, dtype=np.int32),
-                            "learner": np.full(len(block), learner, dtype=np.int32),
-                            "score": scores,
-                            "predicted": (scores > model.threshold).astype(np.int32),
-                        }
-                    )
-
-    kept = "".join(f"{name} {kind}, " for name, kind in examples.dtypes[: len(keep)])
-    return examples.mapInArrow(score, f"{kept}subset int, learner int, score double, predicted int")
+    value = math.sqrt(1 / (learner.param * _TYPICAL_CURVATURE[learner.model] * _NEGLIGIBLE_WEIGHT))
+    vector = array_to_vector(F.array_repeat(F.lit(value), n_features))
+    row = examples.sparkSession.range(1, numPartitions=1).select(F.lit(0), vector, F.lit(_NEGLIGIBLE_WEIGHT))
+    return examples.union(row).coalesce(examples.rdd.getNumPartitions())

@@ -44,6 +44,33 @@ def misleading_rates(scores: DataFrame, groups: Sequence[Column | str]) -> DataF
     return _with_rate(counts)
 
 
+def positive_rates(scores: DataFrame, groups: Sequence[Column | str], targets: Sequence[int] = (0, 1)) -> DataFrame:
+    """The share of each ``target`` class that is called positive. That of normal texts is the control figure."""
+    positive = F.count_if(F.col("tone") == "positive")
+    return (
+        per_scorer(scores.where(F.col(LABEL).isin(*targets)))
+        .groupBy(*groups, F.col(LABEL).alias("target"))
+        .agg(F.count("*").alias("n"), positive.alias("n_positive"))
+        .withColumn("positive_pct", percent(F.col("n_positive"), F.col("n")))
+    )
+
+
+def screened_praise(scores: DataFrame) -> DataFrame:
+    """Per source and scorer, the effect of withdrawing a positive tone wherever ``predicted`` says sarcasm."""
+    is_sarcasm, positive, withdrawn = F.col(LABEL) == 1, F.col("tone") == "positive", F.col("predicted") == 1
+    counted = {
+        "n": F.lit(True),
+        "n_sarcastic": is_sarcasm,
+        "n_misread": positive & is_sarcasm,
+        "n_caught": positive & is_sarcasm & withdrawn,
+        "n_sincere": positive & ~is_sarcasm,
+        "n_lost": positive & ~is_sarcasm & withdrawn,
+    }
+    counts = per_scorer(scores).groupBy(SOURCE, "scorer").agg(*(F.count_if(counted[n]).alias(n) for n in counted))
+    misread = {"misleading_pct": F.col("n_misread"), "screened_pct": F.col("n_misread") - F.col("n_caught")}
+    return counts.withColumns({name: percent(count, F.col("n_sarcastic")) for name, count in misread.items()})
+
+
 def pool_misleading_rates(rates: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Merge the rates of disjoint sets of texts."""
     sums = (F.sum(name).alias(name) for name in ("n_sarcastic", "n_positive"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import pandas as pd
 import pyarrow as pa
@@ -21,6 +22,9 @@ from wryscope.operators.preparation import combine
 
 VOCABULARY_SIZE = 10_000
 
+# Terms are counted at full width. Each of this many buckets then sends its best to one merge of bounded size.
+_MERGED_BUCKETS = 16
+
 # Spark ML refuses an empty vocabulary, so it always gets one more entry, which no term can equal.
 _NO_TERM = " "
 
@@ -31,11 +35,9 @@ def select_vocabularies(counts: DataFrame, kinds: Iterable[str], size: int = VOC
     Ties at the cut, and the indices, follow code point order.
     """
     is_corpus_size = F.col("term") == ANY_TEXT
-    # Every task sends its best terms to one final merge. One task per core keeps that from growing with the data.
-    cores = counts.sparkSession.sparkContext.defaultParallelism
     most_frequent = {
         kind: counts.where(is_corpus_size | term_length(F.col("term")).isin(*TERM_KINDS[kind]))
-        .coalesce(cores)
+        .repartition(_MERGED_BUCKETS, F.xxhash64("term"))
         .orderBy(is_corpus_size.desc(), F.desc("occurrences"), "term")
         .limit(size + 1)
         for kind in kinds
@@ -87,12 +89,12 @@ class Vocabulary:
 
     def with_counts(self, corpus: DataFrame) -> DataFrame:
         """Add each text's ``terms`` of this kind and the sparse vector ``term_counts`` of the known ones."""
-        jvm = corpus.sparkSession._jvm
-        # One call hands over all terms. CountVectorizerModel.from_vocabulary makes one call per term.
-        terms = jvm.org.apache.commons.lang3.StringUtils.split("\n".join([*self.terms["term"], _NO_TERM]), "\n")
-        counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
         listed = with_tokens(corpus).withColumn("terms", terms_of_kind(F.col("tokens"), self.kind)).drop("tokens")
-        return counter.setInputCol("terms").setOutputCol("term_counts").transform(listed)
+        return self._counter.transform(listed)
+
+    @cached_property
+    def _counter(self) -> CountVectorizerModel:
+        return CountVectorizerModel.from_vocabulary([*self.terms["term"], _NO_TERM], "terms", "term_counts")
 
     def with_weights(self, corpus: DataFrame) -> DataFrame:
         """Add three parallel arrays for each text's known terms: rising ``indices``, ``tf`` and ``weights``."""

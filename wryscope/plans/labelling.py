@@ -15,9 +15,8 @@ CLASSIFIER = "headline_classifier"
 
 
 def store_headline_classifier(news: DataFrame, workspace: Workspace, settings: StudySettings = StudySettings()) -> None:
-    """Train on words and style of the news corpus; store vocabulary, scaling and model as one table."""
-    classifier = TrainingSet(labelled(news), settings).classifier(MAIN_FEATURES, PROBE_LEARNER)
-    workspace.table(CLASSIFIER).replace(classifier.to_table(workspace.spark).coalesce(1))
+    """Train on words and style of the news corpus; store vocabulary, scaling and model together."""
+    TrainingSet(labelled(news), settings).classifier(MAIN_FEATURES, PROBE_LEARNER).save(workspace.table(CLASSIFIER))
 
 
 def label_comments(raw_comments: DataFrame, workspace: Workspace) -> DataFrame:
@@ -25,5 +24,5 @@ def label_comments(raw_comments: DataFrame, workspace: Workspace) -> DataFrame:
     table = workspace.table(CLASSIFIER)
     if not table.exists():
         raise MissingInputError(f"There is no classifier at {table.location}. Run store_headline_classifier first.")
-    scored = Classifier.from_table(table.read()).classify(align_comments(raw_comments), ROW_ID)
+    scored = Classifier.load(table).classify(align_comments(raw_comments), ROW_ID)
     return scored.withColumnRenamed("score", "probability")

@@ -9,10 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wryscope.columns import FORUM, NEWS, TEXT
-from wryscope.execution import concurrently, fresh_folder, materialize, spread
+from wryscope.execution import concurrently, fresh_folder, materialize, spread, stored
 from wryscope.operators.preparation import combine, labelled, process_comments, process_headlines
 from wryscope.plans.archive import NewsArchive
 from wryscope.plans.corpora import CORPUS_TABLES, with_forum_if_present
+from wryscope.sources.files import matching_paths
 from wryscope.sources.json_lines import accepted_headlines, parse_headline_lines
 from wryscope.sources.store import Workspace
 from wryscope.sources.tables import read_table, stream_parquet, table_location
@@ -31,6 +32,10 @@ class Inputs:
         """An input table."""
         return read_table(self.spark, self.folder, name)
 
+    def optional_table(self, name: str) -> DataFrame | None:
+        """An input table that an analysis can do without, or None if the folder lacks it."""
+        return self.table(name) if any(matching_paths(self.spark, table_location(self.folder, name))) else None
+
     def texts(self, name: str) -> DataFrame:
         """An input table that is about to undergo costly work on every row."""
         return spread(self.table(name))
@@ -75,7 +80,7 @@ class Inputs:
 
 def labelled_once(corpus: DataFrame) -> DataFrame:
     """The labelled rows without their raw text, stored as Parquet so that each later pass reads only its columns."""
-    return new_workspace(corpus.sparkSession, "corpus").table("labelled").replace(labelled(corpus).drop(TEXT))
+    return stored(labelled(corpus).drop(TEXT))
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> Workspace:

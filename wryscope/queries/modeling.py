@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wryscope.columns import CLEANED, FORUM, NEWS
-from wryscope.execution import materialize
+from wryscope.columns import CLEANED, FORUM, KEY, LABEL, NEWS, TEXT
+from wryscope.execution import materialize, stored
 from wryscope.models import experiments
-from wryscope.models.experiments import MAIN_LEARNER, PROBE_LEARNER, Holdout, StudySettings, TrainingSet
+from wryscope.models.experiments import MAIN_FEATURES, MAIN_LEARNER, PROBE_LEARNER, Holdout, StudySettings, TrainingSet
 from wryscope.models.selection import outer_fold_results
-from wryscope.models.spark_ml import weigh_style_measures
-from wryscope.operators import evaluation
+from wryscope.operators import evaluation, misreading
+from wryscope.operators.preparation import labelled
 from wryscope.operators.sampling import INNER_FOLDS, with_folds
+from wryscope.operators.sentiment import score_sentiment
 from wryscope.plans import labelling, workflows
 from wryscope.plans.combined_study import CombinedStudy
-from wryscope.plans.news_study import NewsStudy
+from wryscope.plans.news_study import TRANSFER_SCHEMA, NewsStudy
 from wryscope.queries.inputs import Inputs, labelled_once, new_workspace
+from wryscope.sources.files import MissingInputError
+
+log = logging.getLogger(__name__)
 
 WITHOUT_FOLDS = StudySettings(folds=0)
 
@@ -57,6 +63,23 @@ def forest_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(spark, folder, "RF", "probability")
 
 
+def explain_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """How far its words and its style each drive the main classifier's verdict on every text, and its top word."""
+    holdout, shown = Holdout(_corpus(spark, folder), WITHOUT_FOLDS), [*KEY, LABEL, "split"]
+    parts = holdout.classifier(MAIN_FEATURES, MAIN_LEARNER).explain(holdout.all_rows, *shown)
+    probability = 1 / (1 + F.exp(-(F.col("intercept") + F.col("word_part") + F.col("style_part"))))
+    return parts.select(*shown, probability.alias("probability"), *parts.columns[len(shown) :])
+
+
+def screen_false_praise(spark: SparkSession, folder: str) -> DataFrame:
+    """The false praise caught, and the sincere praise lost, by distrusting unseen texts predicted to be sarcastic."""
+    inputs, keep = Inputs(spark, folder), [*KEY, LABEL]
+    holdout = Holdout(stored(labelled(inputs.combined())), WITHOUT_FOLDS)
+    predicted = holdout.classifier(MAIN_FEATURES, MAIN_LEARNER).predict(holdout.test_rows, *keep, TEXT)
+    scores = score_sentiment(predicted, inputs.table("sentiment_lexicon"), [*keep, "predicted"])
+    return misreading.screened_praise(scores)
+
+
 def classify_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Store a classifier trained on headlines, then load it and label every raw comment."""
     workspace = new_workspace(spark, "classifier")
@@ -66,7 +89,8 @@ def classify_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 def style_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Which style measures point to sarcasm in headlines, by a style-only logistic regression."""
-    return weigh_style_measures(labelled_once(Inputs(spark, folder).news().drop(CLEANED)), PROBE_LEARNER)
+    measured = TrainingSet(labelled_once(Inputs(spark, folder).news().drop(CLEANED)))
+    return measured.classifier("style", PROBE_LEARNER).style_coefficients(spark)
 
 
 def token_coefficients_by_domain(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +137,11 @@ def leakage_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_domain_transfer(spark: SparkSession, folder: str) -> DataFrame:
     """The F1 that each feature set loses when a model of the headlines meets the comments."""
-    comments = labelled_once(Inputs(spark, folder).forum())
+    try:
+        comments = labelled_once(Inputs(spark, folder).forum())
+    except MissingInputError as missing:
+        log.warning("%s There is nothing to transfer to, so no model is trained.", missing)
+        return spark.createDataFrame([], TRANSFER_SCHEMA)
     return _news_study(spark, folder).transfer_to(comments)
 
 
