@@ -137,6 +137,9 @@ def write_awkward_tables(folder):
         "comment_files": [(2**50 + number, f"{number}.csv", text) for number, text in enumerate(CSV_FILES)],
         "sentiment_lexicon": LEXICON,
         "stop_words": [("the",), ("the",), ("very",), ("And",), ("don't",)],
+        "forum_replies": list(enumerate(TEXTS)),
+        "sentiment_phrases": [],
+        "modifier_intensities": [],
         "experiment_runs": _runs(),
         "run_predictions": _predictions(),
     }

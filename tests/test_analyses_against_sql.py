@@ -54,6 +54,7 @@ RESTATEMENTS = {
     sentiment.polarity_scores: sentiment_sql.POLARITY_SCORES,
     sentiment.sentiment_report: sentiment_sql.MISLEADING_RATES,
     sentiment.sentiment_summary_by_class: sentiment_sql.SCORE_SUMMARIES,
+    sentiment.sentiment_control_rates: sentiment_sql.POSITIVE_RATES,
     sentiment.sentiment_histogram: sentiment_sql.SCORE_HISTOGRAMS,
     sentiment.scorer_agreement: sentiment_sql.TONE_AGREEMENT,
     sentiment.misleading_rate_by_length: sentiment_sql.MISLEADING_RATES_BY_LENGTH,

@@ -78,13 +78,53 @@ EXTENDED_RULES = {
     "very best": (0, 1.0),
 }
 
+HEART, THUMB, FIRE, TAN, JOINER, SELECTOR = "\u2764", "👍", "🔥", "\U0001f3fd", "\u200d", "\ufe0f"
+PHRASES = [
+    ("not half bad", 3.3, 0.7),
+    ("good luck", 2.4, 0.5),
+    ("good luck with that", -2.0, None),
+    ("with that said", 1.1, None),
+    ("said so", 0.7, None),
+    ("anything but good", -1.4, -0.4),
+    (HEART + SELECTOR, 1.9, 0.55),
+    (HEART + SELECTOR + JOINER + FIRE, 3.1, 0.8),
+    (THUMB, 3.4, 0.9),
+    (THUMB + TAN, 1.1, 0.15),
+]
+INTENSITIES = [("very", 1.5), ("mildly", 0.5), ("so", None)]
+LISTED_PHRASES = {
+    "Not  half\tbad.": (3.3, 0.7),
+    "not half bad, good": (5.3, 0.65),
+    "not half": (0, 0),
+    "good luck": (2.4, 0.5),
+    "good luck with that said so": (-2.0 + 0.7, 0.5),
+    "bad anything but good": (-3.4, -0.5),
+    f"{HEART} and{HEART}{SELECTOR}": (3.8, 0.55),
+    HEART + JOINER + FIRE: (3.1, 0.8),
+    HEART + FIRE: (1.9, 0.55),
+    f"good{THUMB}{TAN}{THUMB}": (6.5, 0.55),
+    THUMB + "\U0001f3ff": (3.4, 0.9),
+    "very good": (2.293, 0.9),
+    "mildly good": (2 - 0.293, 0.3),
+    "so good": (2.293, 0.78),
+}
+
+
+def score_with_word_lists(texts, lexicon, keep):
+    phrases = frame(texts.sparkSession, PHRASES, "sentiment_phrases")
+    intensities = frame(texts.sparkSession, INTENSITIES, "modifier_intensities")
+    return score_with_idioms(texts, lexicon, keep, phrases, intensities)
+
 
 def score(spark, scorer, texts):
     rows = frame(spark, list(enumerate(texts)), "row_id bigint, headline string")
     return scorer(rows, frame(spark, LEXICON, "sentiment_lexicon"), ["row_id"])
 
 
-@pytest.mark.parametrize("scorer, cases", [(score_sentiment, BASIC_RULES), (score_with_idioms, EXTENDED_RULES)])
+@pytest.mark.parametrize(
+    "scorer, cases",
+    [(score_sentiment, BASIC_RULES), (score_with_idioms, EXTENDED_RULES), (score_with_word_lists, LISTED_PHRASES)],
+)
 def test_rules(spark, scorer, cases):
     scores = tuples(score(spark, scorer, cases), "row_id", "compound", "polarity")
     for (text, (valence, polarity)), (_, *actual) in zip(cases.items(), scores, strict=True):
@@ -118,3 +158,17 @@ def test_extended_misleading_rates_count_the_extended_tones(spark, small_tables)
     for rate in rates:
         positive = tones[tones["source"] == rate.source][f"{rate.scorer}_tone"] == "positive"
         assert rate[2:] == (len(positive), positive.sum(), pytest.approx(100 * positive.mean()))
+
+
+def test_replies_are_scored_with_all_word_lists_of_their_folder(spark, tmp_path):
+    replies = [(1, None), (2, "very good"), (3, "not half bad")]
+    lists = {"sentiment_lexicon": LEXICON, "sentiment_phrases": PHRASES, "modifier_intensities": INTENSITIES}
+    for name, rows in {"forum_replies": replies, **lists}.items():
+        frame(spark, rows, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    scores = sentiment.reply_sentiment(spark, str(tmp_path))
+    assert tuples(scores, "row_id", "polarity") == [(1, 0), (2, 0.9), (3, 0.7)]
+
+
+def test_control_rates_take_a_text_column_and_a_target(spark, small_tables):
+    control = sentiment.sentiment_control_rates(spark, small_tables, ["headline"], [1]).drop("text_column", "target")
+    assert tuples(control) == tuples(sentiment.sentiment_report(spark, small_tables))

@@ -2,8 +2,10 @@
 
 On top of the rules of ``score_sentiment``:
 
-* a two-word lexicon entry such as "fed up" replaces the values of both its words;
-* an emoji is a token of its own even when it touches a word;
+* an idiom of any length, such as "not half bad", replaces all that its words would do by themselves; of
+  overlapping ones the leftmost counts, and then the longest;
+* an emoji counts even when it touches a word, with or without a variation selector, and a sequence with a skin
+  tone or a joiner that no list holds counts as its parts;
 * every word ending in "n't" negates, and so does "least", except in "at least" and "very least";
 * "never so" and "never this" intensify, and "without doubt" does not negate;
 * "kind of" and "sort of" dampen, and a shouted booster or dampener adds force;
@@ -19,7 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wryscope.columns import TEXT
-from wryscope.functions.sentiment import FADING_BY_DISTANCE, SHOUT_BOOST, is_shouted, valence_in_context
+from wryscope.execution import stored
+from wryscope.functions.numbers import is_finite
+from wryscope.functions.sentiment import FADING_BY_DISTANCE, SHOUT_BOOST, is_shouted, lexicon_term, valence_in_context
+from wryscope.functions.text import raw_words
 from wryscope.operators import sentiment
 from wryscope.operators.sentiment import PRECEDING
 
@@ -32,35 +37,113 @@ HEDGES = ("kind", "sort")
 EMPHATIC_AFTER_NEVER = ("so", "this")
 HARMLESS_BEFORE_LEAST = ("at", "very")
 
-# A pictograph, followed by any variation selectors, joiners and skin tones.
-_EMOJI = r"(\p{So})[\x{FE0F}\x{200D}\x{1F3FB}-\x{1F3FF}]*"
+# A pictograph, a skin tone or a joiner. Each becomes a token, so an emoji sequence is an idiom like any other.
+_EMOJI_PART = r"([\p{So}\x{1F3FB}-\x{1F3FF}\x{200D}])"
+_VALUES = ("valence", "polarity")
+
+
+def score_with_idioms(
+    texts: DataFrame,
+    lexicon: DataFrame,
+    keep: Sequence[str],
+    phrases: DataFrame | None = None,
+    intensities: DataFrame | None = None,
+    text_column: str = TEXT,
+) -> DataFrame:
+    """Score texts by the extended rules. The other arguments and the columns are those of ``score_sentiment``.
+
+    ``phrases`` holds further idioms and emoji. ``intensities`` gives degree words a factor of their own, and makes
+    boosters or dampeners of those that the lexicon lacks.
+    """
+    entries = _merged_entries(lexicon, phrases, intensities)
+    marked = _with_idioms(texts.select(*keep, _normalized(F.col(text_column)).alias("_text")), entries, keep)
+    carried = [*keep, "contrast", *(f"{name}_idioms" for name in _VALUES)]
+    tokens = sentiment.tokens_in_context(marked, carried, "_text").join(entries.drop("intensity"), "term", "left")
+    valued = sentiment.scoring_tokens(_apply_idioms(tokens), F.coalesce(*_VALUES).isNotNull())
+    following = entries.select("term", *_VALUES).toDF("ahead", "ahead_valence", "ahead_polarity")
+    degrees = entries.where(F.col("intensity").isNotNull()).select(F.col("term").alias("back1"), "intensity")
+    matched = valued.join(following, "ahead", "left").join(degrees, "back1", "left")
+    matched = _apply_phrases(sentiment.with_preceding_modifiers(matched, entries))
+    return sentiment.add_up_tokens(matched, keep, _valence(), _polarity())
+
+
+def _normalized(text: Column) -> Column:
+    """Straighten apostrophes, drop variation selectors and set emoji apart, in texts and word lists alike."""
+    return F.regexp_replace(F.translate(text, "’\ufe0f\ufe0e", "'"), _EMOJI_PART, " $1 ")
+
+
+def _merged_entries(lexicon: DataFrame, phrases: DataFrame | None, intensities: DataFrame | None) -> DataFrame:
+    """One row per normalised term of all word lists. Where several rows give it a value, the greatest holds."""
+    listed = lexicon if phrases is None else lexicon.unionByName(phrases, allowMissingColumns=True)
+    entries = sentiment.usable_entries(listed).withColumn("intensity", F.lit(None).cast("double"))
+    intensity = F.col("intensity")
+    if intensities is not None:
+        usable = intensities.where(is_finite(intensity) & (intensity > 0)).select("term", "intensity")
+        entries = entries.unionByName(usable, allowMissingColumns=True)
+    term = F.array_join(raw_words(_normalized(F.col("term"))), " ").alias("term")
+    merged = entries.groupBy(term).agg(*(F.max(name).alias(name) for name in entries.columns[1:]))
+    degree = F.when(intensity > 1, "booster").when(intensity < 1, "dampener")
+    return stored(merged.withColumn("modifier", F.coalesce("modifier", degree)))
+
+
+def _with_idioms(texts: DataFrame, entries: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Add each scorer's idioms in a text, and as ``contrast`` the place of the first "but" outside them."""
+    words, place = F.split("term", " "), F.col("place")
+    idioms = entries.where(F.size(words) > 1).select(F.get(words, 0).alias("term"), words.alias("words"), *_VALUES)
+    terms = F.transform(raw_words(F.coalesce("_text", F.lit(""))), lexicon_term)
+    tokens = texts.withColumn("terms", terms).select("*", F.posexplode_outer("terms").alias("place", "term"))
+    is_match = F.slice("terms", place + 1, F.size("words")) == F.col("words")
+    is_first, is_but = F.coalesce(place, F.lit(0)) == 0, F.col("term") == "but"
+    match = F.struct(place.alias("start"), (place + F.size("words")).alias("end"), *_VALUES)
+    found = (
+        tokens.join(idioms, "term", "left")
+        .where(is_first | is_but | (F.col("words").isNotNull() & is_match))
+        .groupBy(*keep)
+        .agg(
+            F.first(F.when(is_first, F.col("_text")), ignorenulls=True).alias("_text"),
+            F.sort_array(F.collect_list(F.when(F.col("words").isNotNull() & is_match, match))).alias("matches"),
+            F.collect_set(F.when(is_but, place)).alias("buts"),
+        )
+        .withColumns({f"{name}_idioms": _leftmost_longest(name) for name in _VALUES})
+    )
+    return found.withColumn("contrast", F.array_min(F.filter("buts", lambda but: ~_in_idiom(but, "valence"))))
+
+
+def _leftmost_longest(name: str) -> Column:
+    """Of the sorted ``matches`` that have this value, the longest at each start that no earlier choice covers."""
+    valued = F.filter("matches", lambda match: match[name].isNotNull())
 
+    def choose(chosen: Column, match: Column) -> Column:
+        last = F.try_element_at(chosen, F.lit(-1))
+        longer = F.array_append(F.slice(chosen, 1, F.size(chosen) - 1), match)
+        unless_overlapping = F.when(match["start"] == last["start"], longer).when(match["start"] < last["end"], chosen)
+        return unless_overlapping.otherwise(F.array_append(chosen, match))
 
-def score_with_idioms(texts: DataFrame, lexicon: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Score raw texts by the extended rules. Arguments and columns are those of ``score_sentiment``."""
-    entries = sentiment.usable_entries(lexicon)
-    text = F.regexp_replace(F.replace(TEXT, F.lit("’"), F.lit("'")), _EMOJI, " $1 ")
-    tokens = sentiment.tokens_in_context(texts.withColumn(TEXT, text), keep).join(entries, "term", "left")
-    valued = sentiment.scoring_tokens(_apply_idioms(tokens, entries), F.coalesce("valence", "polarity").isNotNull())
-    following = entries.select("term", "valence", "polarity").toDF("ahead", "ahead_valence", "ahead_polarity")
-    matched = sentiment.with_preceding_modifiers(valued.join(following, "ahead", "left"), entries)
-    return sentiment.add_up_tokens(_apply_phrases(matched), keep, _valence(), _polarity())
+    return F.aggregate(valued, F.slice(F.array_append(valued, None), 1, 0), choose)
 
 
-def _apply_idioms(tokens: DataFrame, entries: DataFrame) -> DataFrame:
-    """Give an idiom's values to its first word and take away those of its second, scorer by scorer."""
-    halves = F.split("term", " ")
-    idioms = entries.where(F.size(halves) == 2).select(F.get(halves, 0), F.get(halves, 1), "valence", "polarity")
-    opened = idioms.toDF("term", "ahead", "opened_valence", "opened_polarity")
-    closed = idioms.toDF("back1", "term", "closed_valence", "closed_polarity")
+def _in_idiom(place: Column, name: str) -> Column:
+    return F.exists(f"{name}_idioms", lambda idiom: (idiom["start"] <= place) & (place < idiom["end"]))
+
+
+def _apply_idioms(tokens: DataFrame) -> DataFrame:
+    """Give an idiom's value to its first word and take away those of its other words, scorer by scorer."""
+    place = F.col("place")
     is_hedge = F.col("term").isin(*HEDGES) & F.col("ahead").eqNullSafe("of")
-    values = {
-        name: F.coalesce(f"opened_{name}", F.when(F.col(f"closed_{name}").isNull() & ~is_hedge, F.col(name)))
-        for name in ("valence", "polarity")
-    }
-    modifier = F.when(F.coalesce("opened_valence", "opened_polarity").isNull(), F.col("modifier"))
-    joined = tokens.join(opened, ["term", "ahead"], "left").join(closed, ["back1", "term"], "left")
-    return joined.withColumns({**values, "modifier": modifier})
+    values = {"but_place": F.col("contrast")}
+    for name in _VALUES:
+        opened = F.get(F.filter(f"{name}_idioms", lambda idiom: idiom["start"] == place), 0)[name]
+        values[name] = F.when(_in_idiom(place, name), opened).when(~is_hedge, F.col(name))
+        values[f"{name}_modifier"] = F.when(~_in_idiom(place, name), F.col("modifier"))
+    return tokens.withColumns(values)
+
+
+def _modifiers_before(name: str) -> list[Column]:
+    """What the three preceding words do. One that is part of an idiom does nothing."""
+    return [
+        F.when(~_in_idiom(F.col("place") - distance, name), F.col(f"{back}_modifier"))
+        for distance, back in enumerate(PRECEDING, start=1)
+    ]
 
 
 def _apply_phrases(tokens: DataFrame) -> DataFrame:
@@ -83,9 +166,9 @@ def _apply_phrases(tokens: DataFrame) -> DataFrame:
 
 
 def _valence() -> Column:
-    modifiers = [F.col(f"{back}_modifier") for back in PRECEDING]
-    lone_negator = (F.col("modifier") == "negator") & F.col("ahead_valence").isNull()
-    own = F.when(F.col("modifier").isNull() | lone_negator, F.col("valence"))
+    modifiers = _modifiers_before("valence")
+    lone_negator = (F.col("valence_modifier") == "negator") & F.col("ahead_valence").isNull()
+    own = F.when(F.col("valence_modifier").isNull() | lone_negator, F.col("valence"))
     emphasis = F.when(F.array_contains(F.array(*modifiers), "emphatic"), NEVER_SO_FACTOR).otherwise(1.0)
     shouting = sum(
         F.when(modifier.isin("booster", "dampener") & is_shouted(F.col("preceding_words")[back]), fading).otherwise(0.0)
@@ -96,16 +179,16 @@ def _valence() -> Column:
 
 
 def _polarity() -> Column:
-    nearest = F.col("back1_modifier")
-    own = F.when(F.col("modifier").isNull() | F.col("ahead_polarity").isNull(), F.col("polarity"))
+    nearest, second, _ = _modifiers_before("polarity")
+    own = F.when(F.col("polarity_modifier").isNull() | F.col("ahead_polarity").isNull(), F.col("polarity"))
     intensity = (
-        F.when(nearest == "booster", POLARITY_INTENSITY)
-        .when(nearest == "dampener", 1 / POLARITY_INTENSITY)
+        F.when(nearest == "booster", F.coalesce("intensity", F.lit(POLARITY_INTENSITY)))
+        .when(nearest == "dampener", F.coalesce("intensity", F.lit(1 / POLARITY_INTENSITY)))
         .otherwise(1.0)
     )
     # Negation reaches across a degree word or a one-letter word: "not very good", "not a good plan".
     is_bridge = (intensity != 1.0) | (F.char_length("back1") == 1)
-    negated = (nearest == "negator") | (is_bridge & (F.col("back2_modifier") == "negator"))
+    negated = (nearest == "negator") | (is_bridge & (second == "negator"))
     factor = F.when(negated, POLARITY_NEGATION / intensity).otherwise(intensity)
     exclaimed = F.when(F.col("word").endswith("!"), POLARITY_EXCLAMATION).otherwise(1.0)
     scaled = own * factor * exclaimed

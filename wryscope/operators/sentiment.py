@@ -26,15 +26,17 @@ SCORERS = ("compound", "polarity")
 PRECEDING = ("back1", "back2", "back3")
 
 
-def score_sentiment(texts: DataFrame, lexicon: DataFrame, keep: Sequence[str], *also: Column) -> DataFrame:
-    """Score raw texts with both scorers. ``keep`` names the columns to carry and must identify a text.
+def score_sentiment(
+    texts: DataFrame, lexicon: DataFrame, keep: Sequence[str], *also: Column, text_column: str = TEXT
+) -> DataFrame:
+    """Score ``text_column`` with both scorers. ``keep`` names the columns to carry and must identify a text.
 
     ``compound`` heeds capitals, boosters, negation, contrast and punctuation; ``polarity`` is the plain
     mean over the ``n_matches`` tokens that have one. Each comes with its ``<scorer>_tone``. ``also`` adds
     further aggregates over a text's matched tokens, which have the columns of the lexicon.
     """
     entries = usable_entries(lexicon)
-    tokens = tokens_in_context(texts, keep).join(entries, "term", "left")
+    tokens = tokens_in_context(texts, keep, text_column).join(entries, "term", "left")
     matched = with_preceding_modifiers(scoring_tokens(tokens, F.coalesce("valence", "polarity").isNotNull()), entries)
     return add_up_tokens(matched, keep, _valence(), F.col("polarity"), *also)
 
@@ -56,9 +58,9 @@ def usable_entries(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def tokens_in_context(texts: DataFrame, keep: Sequence[str]) -> DataFrame:
+def tokens_in_context(texts: DataFrame, keep: Sequence[str], text_column: str = TEXT) -> DataFrame:
     """One row per token with its neighbours and the traits of its text; an empty text keeps one row."""
-    text, place = F.coalesce(TEXT, F.lit("")), F.col("place")
+    text, place = F.coalesce(text_column, F.lit("")), F.col("place")
     split = texts.select(*keep, rules.punctuation_emphasis(text).alias("emphasis"), raw_words(text).alias("words"))
     described = split.withColumn("terms", F.transform("words", rules.lexicon_term)).withColumns(
         {

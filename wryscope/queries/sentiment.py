@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wryscope.columns import KEY, LABEL, ROW_ID, SOURCE, TEXT
-from wryscope.execution import concurrently, materialize
+from wryscope.columns import CLEANED, KEY, LABEL, ROW_ID, SOURCE, TEXT
+from wryscope.execution import concurrently, materialize, stored
 from wryscope.functions.style import length_band
 from wryscope.operators import misreading
 from wryscope.operators.idioms import score_with_idioms
@@ -24,6 +25,11 @@ def _scores(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
     return score_sentiment(inputs.combined(), inputs.table("sentiment_lexicon"), [*KEY, *keep])
 
 
+def _extended_scores(inputs: Inputs, texts: DataFrame, *keep: str, text_column: str = TEXT) -> DataFrame:
+    word_lists = map(inputs.optional_table, ("sentiment_phrases", "modifier_intensities"))
+    return score_with_idioms(texts, inputs.table("sentiment_lexicon"), keep, *word_lists, text_column=text_column)
+
+
 def compound_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every text's valence from -1 to 1, heeding capitals, boosters, negation, contrast and punctuation."""
     return _scores(spark, folder).select(*KEY, F.col("compound").alias("score"), F.col("compound_tone").alias("tone"))
@@ -38,13 +44,19 @@ def polarity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def idiom_aware_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Both scores of every text under the extended rules for idioms, emoji and phrases of negation."""
     inputs = Inputs(spark, folder)
-    return score_with_idioms(inputs.combined(), inputs.table("sentiment_lexicon"), KEY)
+    return _extended_scores(inputs, inputs.combined(), *KEY)
+
+
+def reply_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Both scores of every unlabelled forum reply under the extended rules. A null reply is neutral."""
+    inputs = Inputs(spark, folder)
+    return _extended_scores(inputs, inputs.texts("forum_replies"), ROW_ID, text_column="text")
 
 
 def idiom_aware_misleading_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The share of sarcasm that each scorer still calls positive under the extended rules, per source."""
     inputs = Inputs(spark, folder)
-    scores = score_with_idioms(inputs.combined(), inputs.table("sentiment_lexicon"), [*KEY, LABEL])
+    scores = _extended_scores(inputs, inputs.combined(), *KEY, LABEL)
     return misreading.misleading_rates(scores, [SOURCE, "scorer"])
 
 
@@ -52,10 +64,20 @@ def sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the sentiment report; returns the share of sarcasm that each scorer calls positive per source."""
     inputs = Inputs(spark, folder)
     texts = {source: corpus.select(ROW_ID, TEXT, LABEL) for source, corpus in inputs.available_corpora().items()}
-    corpora = dict(zip(texts, concurrently(partial(materialize, rows) for rows in texts.values()), strict=True))
+    corpora = dict(zip(texts, concurrently(partial(stored, rows) for rows in texts.values()), strict=True))
     return reports.sentiment_report(corpora, inputs.table("sentiment_lexicon"), new_workspace(spark, "sentiment"))
 
 
+def sentiment_control_rates(
+    spark: SparkSession, folder: str, text_columns: Sequence[str] = (TEXT, CLEANED), targets: Sequence[int] = (0, 1)
+) -> DataFrame:
+    """How often each class is called positive, on the raw and on the cleaned text."""
+    inputs, keep = Inputs(spark, folder), [*KEY, LABEL]
+    texts = inputs.combined().unpivot(keep, list(text_columns), "text_column", "text")
+    scores = score_sentiment(texts, inputs.table("sentiment_lexicon"), [*keep, "text_column"], text_column="text")
+    return misreading.positive_rates(scores, [SOURCE, "text_column", "scorer"], targets)
+
+
 def sentiment_summary_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of the scores per source, scorer and class."""
     return round_figures(reports.score_summaries(labelled(_scores(spark, folder, LABEL))))

@@ -3,9 +3,11 @@
 from wryscope.operators.misreading import POSITIVE_WORDS
 from wryscope.queries.corpora_sql import COMBINED_CORPUS, LABELLED_NEWS, raw_words
 
-# Common table expressions: ``tokens`` with their lexicon entries, ``scored`` texts, and their ``verdicts``.
-WITH_SCORES = rf"""
-    WITH corpus AS MATERIALIZED (SELECT *, {raw_words("headline")} AS pieces FROM ({COMBINED_CORPUS})),
+
+def with_scores(corpus: str) -> str:
+    """Common table expressions: ``tokens`` with their lexicon entries, ``scored`` texts, and their ``verdicts``."""
+    return rf"""
+    WITH corpus AS MATERIALIZED (SELECT *, {raw_words("headline")} AS pieces FROM ({corpus})),
     pieces AS (SELECT source, row_id, generate_subscripts(pieces, 1) AS place, unnest(pieces) AS piece FROM corpus),
     stripped AS (
         SELECT *, regexp_replace(piece, '^[[:punct:]]+|[[:punct:]]+$', '', 'g') AS core,
@@ -47,6 +49,22 @@ WITH_SCORES = rf"""
         FROM scored WHERE is_sarcastic IN (0, 1)
     )"""
 
+
+WITH_SCORES = with_scores(COMBINED_CORPUS)
+
+CLEANED_CORPUS = f"""
+    SELECT * REPLACE (cleaned_headline AS headline, 0 AS exclamation_count, 0 AS question_mark_count)
+    FROM ({COMBINED_CORPUS})"""
+
+POSITIVE_RATES = " UNION ALL ".join(
+    f"""({with_scores(corpus)}
+    SELECT source, '{column}' AS text_column, scorer, is_sarcastic AS target, count(*) AS n,
+           count(*) FILTER (tone = 'positive') AS n_positive,
+           100 * count(*) FILTER (tone = 'positive') / count(*) AS positive_pct
+    FROM verdicts GROUP BY ALL)"""
+    for column, corpus in (("headline", COMBINED_CORPUS), ("cleaned_headline", CLEANED_CORPUS))
+)
+
 RATE_COLUMNS = """
     count(*) AS n_sarcastic, count(*) FILTER (tone = 'positive') AS n_positive,
     100 * count(*) FILTER (tone = 'positive') / count(*) AS misleading_pct"""

@@ -15,6 +15,9 @@ SCHEMAS = {
     "comment_files": "file_id bigint, file_name string, csv_text string",
     "sentiment_lexicon": "term string, valence double, polarity double, modifier string",
     "stop_words": "term string",
+    "forum_replies": "row_id bigint, text string",
+    "sentiment_phrases": "term string, valence double, polarity double",
+    "modifier_intensities": "term string, intensity double",
     "experiment_runs": "run_id bigint, study_id bigint, stage string, feature_set string, model string",
     "run_predictions": (
         "prediction_id bigint, run_id bigint, source string, fold int, is_sarcastic int, predicted int, "
