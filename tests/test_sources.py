@@ -9,7 +9,8 @@ import pytest
 
 from tests.helpers import frame, settings, tuples
 from wryscope.plans import corpora, ingest
-from wryscope.sources.delimited import parse_comment_files, read_comment_csv, read_comment_files
+from wryscope.sources import delimited
+from wryscope.sources.delimited import parse_comment_files, read_comment_files
 from wryscope.sources.files import MissingInputError
 from wryscope.sources.json_lines import parse_headline_lines, read_headline_json, read_headline_lines
 from wryscope.sources.tables import read_table
@@ -108,11 +109,29 @@ def test_comment_files_are_ingested_with_a_quarantine(spark, tmp_path, workspace
     ]
 
 
-@pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
-def test_large_csv_files_are_read_record_by_record(spark, tmp_path, line_ending):
-    records = [("sarc", "1", ' a ""b"" \\"c\\", d\ne '), ("notsarc", "2", "both\r\nkinds\n"), ("sarc", "3", "plain")]
-    (tmp_path / "a.csv").write_bytes(csv_text(records, line_ending).encode())
-    assert tuples(read_comment_csv(spark, str(tmp_path))) == [(n, *record) for n, record in enumerate(records, 1)]
+def test_line_endings_may_differ_between_files_and_between_records(spark, tmp_path, workspace):
+    files = {
+        "a.csv": b"class,id,text\r\nsarc,1,one\nnotsarc,2,two\n",
+        "b.csv": b'\r\n\nclass,id,text\nsarc,3,a 5" nail\r\nsarc,4,"kept\r"\r\n',
+        "c.csv": b"class,id,text\r\nsarc,5,one two three, and the rest\r\nsarc,6,six\r\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    stored = ingest.ingest_comment_files(read_comment_files(spark, f"{tmp_path}/*.csv", lines_per_part=1), workspace)
+    assert [row[-1] for row in tuples(stored)] == ["one", "two", 'a 5" nail', "kept\r", "six"]
+    quarantined = workspace.table(ingest.QUARANTINED_COMMENTS).read()
+    assert tuples(quarantined, "file_name", "raw_text") == [("c.csv", "sarc,5,one two three, and the rest")]
+
+
+def test_a_large_csv_file_is_read_in_splits_and_cut_between_records(spark, tmp_path, workspace, monkeypatch):
+    monkeypatch.setattr(delimited, "_LINES_PER_BUCKET", 37)
+    fields = tricky_fields(3_000)
+    records = [("sarc", "0", 'many ""lines""\n' * 300), *zip(fields[::3], fields[1::3], fields[2::3], strict=True)]
+    (tmp_path / "a.csv").write_bytes(csv_text(records, "\r\n").encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        parts = read_comment_files(spark, f"{tmp_path}/a.csv", lines_per_part=20)
+    assert parts.count() > 50
+    assert [row[2:] for row in tuples(ingest.ingest_comment_files(parts, workspace))] == records
 
 
 def test_csv_export_is_an_exact_copy_and_replaces_the_last_one(spark, workspace):
@@ -123,7 +142,7 @@ def test_csv_export_is_an_exact_copy_and_replaces_the_last_one(spark, workspace)
     assert tuples(workspace.csv(corpora.COMBINED_CORPUS).read(corpus.schema)) == rows
 
 
-@pytest.mark.parametrize("read", [read_headline_lines, read_headline_json, read_comment_files, read_comment_csv])
+@pytest.mark.parametrize("read", [read_headline_lines, read_headline_json, read_comment_files])
 def test_missing_files_are_named(spark, tmp_path, read):
     with pytest.raises(MissingInputError, match="raw (headline|comment) files at .*absent"):
         read(spark, f"{tmp_path}/absent")

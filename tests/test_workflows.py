@@ -5,10 +5,11 @@ import json
 import logging
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.brute_force import made_up_corpus, made_up_texts
-from tests.helpers import assert_matches_sql, frame, read_report, tuples
+from tests.helpers import arrow_table, assert_matches_sql, frame, read_report, tuples
 from wryscope import cli
 from wryscope.models.experiments import StudySettings
 from wryscope.operators import misreading
@@ -17,12 +18,12 @@ from wryscope.operators.tfidf import vocabulary_table
 from wryscope.plans import corpora, reports, workflows
 from wryscope.plans.archive import NewsArchive
 from wryscope.plans.combined_study import CombinedStudy
-from wryscope.plans.resume import reuse_or_run
+from wryscope.plans.resume import fingerprint, reuse_or_run
 from wryscope.queries.corpora_sql import STAGE_ROW_COUNTS
 from wryscope.queries.streams_sql import DAILY_MISLEADING_RATES
 from wryscope.sources.files import MissingInputError
 from wryscope.sources.store import Workspace
-from wryscope.sources.tables import read_table
+from wryscope.sources.tables import SCHEMAS, read_table
 
 QUICK = StudySettings(("style", "unigram"), models=("LR",), grids={"LR": (0.1, 1.0)}, folds=2, inner_folds=2)
 RAW_HEADLINES = "row_id bigint, headline string, is_sarcastic int"
@@ -80,6 +81,17 @@ def test_a_step_cut_short_on_new_input_does_not_count_as_finished_on_the_old(spa
     assert reuse_or_run(result, "old", lambda: spark.range(2)).count() == 2
 
 
+def test_an_input_is_known_by_its_rows_and_not_by_its_file_name(spark, tmp_path, workspace):
+    def delivered(n_records):
+        rows = [(1, "a.csv", "class,id,text\n" + "sarc,1,some made-up words\n" * n_records), (2, "b.csv", None)]
+        pq.write_table(arrow_table(rows, SCHEMAS["comment_files"]), tmp_path / "comment_files.parquet")
+        return read_table(spark, str(tmp_path), "comment_files")
+
+    assert [workflows.ingested_comments(delivered(n), workspace).count() for n in (2, 5)] == [2, 5]
+    files = delivered(5)
+    assert fingerprint([files]) == fingerprint([files.repartition(3)]) != fingerprint([files.where("file_id = 1")])
+
+
 def test_a_missing_corpus_names_the_job_to_run(spark, workspace, caplog):
     with pytest.raises(MissingInputError, match="Run prepare_headlines first"):
         corpora.available_corpora(workspace)
@@ -107,11 +119,13 @@ def test_the_study_resumes_to_the_summary_of_an_unbroken_run(spark, workspace, t
 
     workspace.table("forum_corpus").replace(made_up_corpus(spark, "gen", 100))
     with monkeypatch.context() as broken, pytest.raises(RuntimeError, match="stopped"):
-        broken.setattr(CombinedStudy, "best_model_report", stop)
+        broken.setattr(CombinedStudy, "balance_experiment", stop)
         workflows.run_modeling_study(workspace, workspace, QUICK)
     before = finished_writes(workspace)
     resumed = tuples(workflows.run_modeling_study(workspace, workspace, QUICK))
-    assert not written_since(workspace, before) & set(QUICK.feature_sets)
+    redone = written_since(workspace, before)
+    assert "balance" in redone and not redone & {*QUICK.feature_sets, "leakage", "transfer", "best_model"}
+    assert not redone & {"leakage_tokens_normal", "cross_domain_results", "best_model_metrics"}
     assert resumed == tuples(workflows.run_modeling_study(workspace, Workspace(spark, f"{tmp_path}/unbroken"), QUICK))
     assert list(read_report(workspace, "final_summary")["f1"]) == pytest.approx([row[4] for row in resumed], abs=5.1e-4)
 
@@ -147,6 +161,10 @@ def test_the_command_line_goes_from_raw_files_to_the_summary(raw_files, tmp_path
 
 def test_the_command_line_prepares_then_delivers_and_labels(raw_files, small_tables, tmp_path, workspace):
     run_command(f"stages {raw_files} --stop-words {small_tables}/stop_words.parquet", workspace)
+    run_command(f"export --to {tmp_path}/copies", workspace)
+    for name in ("news_corpus", "forum_corpus", "combined_corpus"):
+        corpus, copy = workspace.table(name).read(), Workspace(workspace.spark, f"{tmp_path}/copies").csv(name)
+        assert tuples(copy.read(corpus.schema)) == tuples(corpus)
     (tmp_path / "later.json").write_text(json.dumps({"headline": "a brand new headline", "is_sarcastic": 0}))
     run_command(f"deliver monday --headlines {tmp_path}/*.json", workspace)
     entrants = NewsArchive(workspace).vocabulary.read().where("is_new")

@@ -15,11 +15,11 @@ from wryscope.models.experiments import StudySettings
 from wryscope.models.features import FEATURE_SETS
 from wryscope.plans import ingest, labelling, workflows
 from wryscope.plans.archive import ORIGIN, STARTING_ORIGIN, NewsArchive
-from wryscope.plans.corpora import stored_corpus
+from wryscope.plans.corpora import export_corpora, stored_corpus
 from wryscope.queries import corpora, exploration, features, modeling, run_log, sentiment, splits, streams
 from wryscope.queries.inputs import Inputs
 from wryscope.session import build_session
-from wryscope.sources.delimited import read_comment_csv, read_comment_files
+from wryscope.sources.delimited import read_comment_files
 from wryscope.sources.files import MissingInputError
 from wryscope.sources.json_lines import read_headline_json, read_headline_lines
 from wryscope.sources.store import Workspace
@@ -67,17 +67,19 @@ def _settings(options: argparse.Namespace) -> StudySettings:
         feature_sets=tuple(options.feature_sets),
         models=tuple(options.models),
         features_per_fold=options.features_per_fold,
+        batched_sweeps=not options.unbatched,
         seed=options.seed,
     )
 
 
 def _stages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    workspace = Workspace(spark, options.workspace)
     if options.parquet:
         headlines = read_parquet(spark, options.headlines, "news_headlines")
         comments = spread(read_parquet(spark, options.comments, "forum_comments"))
     else:
-        headlines, comments = read_headline_json(spark, options.headlines), read_comment_csv(spark, options.comments)
-    workspace = Workspace(spark, options.workspace)
+        headlines = read_headline_json(spark, options.headlines)
+        comments = workflows.ingested_comments(read_comment_files(spark, options.comments), workspace)
     return workflows.run_corpus_stages(headlines, comments, *_word_lists(spark, options), workspace)
 
 
@@ -111,8 +113,13 @@ def _label(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     workspace = Workspace(spark, options.workspace)
     if options.retrain or not workspace.table(labelling.CLASSIFIER).exists():
         labelling.store_headline_classifier(stored_corpus(workspace, NEWS), workspace)
-    predictions = labelling.label_comments(read_comment_csv(spark, options.comments), workspace)
-    return workspace.table("comment_predictions").replace(predictions)
+    inbox = Workspace(spark, f"{options.workspace}/labelling")
+    comments = workflows.ingested_comments(read_comment_files(spark, options.comments), inbox)
+    return workspace.table("comment_predictions").replace(labelling.label_comments(comments, workspace))
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return export_corpora(Workspace(spark, options.workspace), Workspace(spark, options.to))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -137,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     models.add_argument("--feature-sets", nargs="+", choices=FEATURE_SETS, default=defaults.feature_sets)
     models.add_argument("--models", nargs="+", choices=defaults.models, default=defaults.models)
     models.add_argument("--features-per-fold", action="store_true", help="refit vocabularies within every fold")
+    models.add_argument("--unbatched", action="store_true", help="fit the sweeps one model at a time with Spark ML")
     models.add_argument("--seed", type=int, default=defaults.seed)
     output.add_argument("--workspace", required=True, help="folder for tables and reports; reuse it to resume")
 
@@ -165,6 +173,8 @@ def _parser() -> argparse.ArgumentParser:
     label = command("label", _label, "label comments with a classifier trained on the prepared headlines", output)
     label.add_argument("--comments", required=True, help="CSV files of raw comments")
     label.add_argument("--retrain", action="store_true", help="train again even if a classifier is stored")
+    export = command("export", _export, "copy the news, forum and combined corpora to CSV", output)
+    export.add_argument("--to", required=True, help="folder for the copies")
     stream = command("stream", _stream, "run a streaming job until it has caught up", tables, output)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", help="keep running and look for input at this interval, such as '5 minutes'")

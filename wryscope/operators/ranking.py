@@ -50,6 +50,16 @@ def running_totals(
     )
 
 
+def running_maximum(rows: DataFrame, groups: Sequence[str], order: str, value: str, bucket: Column) -> DataFrame:
+    """Replace ``value`` by its highest so far in the group, nulls aside. ``bucket`` is as in ``running_totals``."""
+    bucketed, keys = rows.withColumn("_bucket", bucket), [*groups, "_bucket"]
+    earlier_buckets = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    highest = bucketed.groupBy(*keys).agg(F.max(value).alias(value))
+    starts = highest.select(*keys, F.max(value).over(earlier_buckets).alias("_start"))
+    so_far = F.greatest("_start", F.max(value).over(Window.partitionBy(*keys).orderBy(order)))
+    return bucketed.join(starts.hint("shuffle_hash"), keys).withColumn(value, so_far).select(*rows.columns)
+
+
 def _in_sorted_buckets(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort the rows and cut every partition into some dozens of buckets, enough to hash evenly onto tasks.
 

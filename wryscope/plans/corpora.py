@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,3 +107,10 @@ def combine_corpora(corpora: Mapping[str, DataFrame], workspace: Workspace, seed
 def export_csv(corpus: DataFrame, workspace: Workspace, name: str = COMBINED_CORPUS) -> DataFrame:
     """Write a corpus as CSV files for outside tools, and return what reading them back gives."""
     return workspace.csv(name).replace(corpus)
+
+
+def export_corpora(workspace: Workspace, target: Workspace) -> DataFrame:
+    """Copy the three stored corpora to ``target`` as CSV. Returns how many rows each copy reads back as."""
+    stored = {name: workspace.table(name).read() for name in (*CORPUS_TABLES.values(), COMBINED_CORPUS)}
+    copies = concurrently(partial(export_csv, corpus, target, name) for name, corpus in stored.items())
+    return profiling.count_rows(**dict(zip(stored, copies, strict=True)))

@@ -82,28 +82,42 @@ def run_modeling_study(
     return reuse_or_run(workspace.table("study_summary"), fingerprint(available.values(), settings), run)
 
 
+def _section(name: str, run: Callable[[], DataFrame], workspace: Workspace, tag: str) -> DataFrame:
+    """The result of a section of the study, which runs only if it has not finished on these corpora and settings."""
+    return reuse_or_run(workspace.table(f"sections/{name}"), tag, run)
+
+
 def _study_news(available: Mapping[str, DataFrame], workspace: Workspace, settings: StudySettings) -> list[tuple]:
     study = NewsStudy(available[NEWS], workspace, settings)
     best = study.best_baseline
-    study.leakage_tokens()
+    _section("leakage", study.leakage_tokens, workspace, fingerprint([available[NEWS]], settings))
     lines = [(1, "news_baseline", best["feature_set"], best["model"], best["f1"], None, None)]
     if FORUM in available:
-        words = study.transfer_to(available[FORUM]).where(F.col("feature_set") == "unigram")
+        tag = fingerprint(available.values(), settings)
+        transfer = _section("transfer", partial(study.transfer_to, available[FORUM]), workspace, tag)
+        words = transfer.where(F.col("feature_set") == "unigram")
         lines += [(2, "transfer", "unigram", PROBE_LEARNER.model, row["gen_f1"], None, None) for row in words.take(1)]
     return lines
 
 
 def _study_both(available: Mapping[str, DataFrame], workspace: Workspace, settings: StudySettings) -> list[tuple]:
-    study = CombinedStudy(combine(available), workspace, settings)
+    study, tag = CombinedStudy(combine(available), workspace, settings), fingerprint(available.values(), settings)
     winner = (study.winner["feature_set"], study.winner["model"])
-    overall = study.best_model_report().where(F.col("class_name") == "Overall").first()
-    study.balance_experiment()
+    report = _section("best_model", study.best_model_report, workspace, tag)
+    overall = report.where(F.col("class_name") == "Overall").first()
+    _section("balance", study.balance_experiment, workspace, tag)
     return [
         (3, "combined_cv", *winner, study.winner["cv_f1"], None, None),
         (4, "combined_test", *winner, overall["f1"], overall["auc"], overall["accuracy"]),
     ]
 
 
+def ingested_comments(comment_files: DataFrame, workspace: Workspace) -> DataFrame:
+    """The raw comments of a CSV delivery, which is taken in once. Bad files and records go to the quarantine."""
+    _run_stage(ingest.ingest_comment_files, comment_files, workspace=workspace)
+    return workspace.table(ingest.RAW_COMMENTS).read()
+
+
 def run_full_study(
     headline_lines: DataFrame,
     comment_files: DataFrame,
@@ -114,7 +128,6 @@ def run_full_study(
 ) -> DataFrame:
     """From unparsed deliveries to the three corpora and every report. Returns the final summary."""
     _run_stage(ingest.ingest_headline_lines, headline_lines, workspace=workspace)
-    _run_stage(ingest.ingest_comment_files, comment_files, workspace=workspace)
-    raw_headlines, raw_comments = (workspace.table(name).read() for name in (ingest.RAW_HEADLINES, ingest.RAW_COMMENTS))
-    run_corpus_stages(raw_headlines, raw_comments, lexicon, stop_words, workspace)
+    raw_headlines = workspace.table(ingest.RAW_HEADLINES).read()
+    run_corpus_stages(raw_headlines, ingested_comments(comment_files, workspace), lexicon, stop_words, workspace)
     return run_modeling_study(workspace, workspace, settings)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wryscope.columns import ROW_ID
-from wryscope.execution import evaluated_once
+from wryscope.execution import attach, evaluated_once, materialize
+from wryscope.operators.ranking import running_maximum, running_totals
 from wryscope.sources.files import number_in_file_order, require_input
 
 # Quotes are doubled, and backslash and NUL are ordinary characters. The fixed line separator stops the
@@ -28,28 +28,52 @@ COMMENT_FIELDS = ("class", "id", "text")
 # Possessive quantifiers keep matching linear and free of recursion, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_ENDS_WITHIN_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
+LINES_PER_PART = 1024
+_LINES_PER_BUCKET = 65_536
 
-def read_comment_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Read CSV files of any size as raw comments, numbered in file order.
 
-    The files must share their header and their kind of line ending, or the job stops.
-    ``read_comment_files`` and ``parse_comment_files`` set bad input aside instead.
+def read_comment_files(spark: SparkSession, location: str, lines_per_part: int = LINES_PER_PART) -> DataFrame:
+    """Read a delivery of CSV files of any size, unparsed, as the input of ``parse_comment_files``.
+
+    Files are read in splits, line by line, and cut between records into parts of about ``lines_per_part`` lines.
+    Each part is a row that starts with its file's header, and ``file_id`` rises in the order of files and parts.
+    Line endings stay as they are, so LF and CRLF may be mixed freely.
     """
-    first_line = spark.read.text(require_input(spark, location, "the raw comment files"), lineSep="\n").head()
-    scan = spark.read.options(**CSV_DIALECT).csv(
-        location,
-        schema=", ".join(f"{name} string" for name in COMMENT_FIELDS),
-        enforceSchema=False,
-        lineSep="\r\n" if first_line and first_line["value"].endswith("\r") else "\n",
+    scan = spark.read.text(require_input(spark, location, "the raw comment files"), lineSep="\n")
+    lines = number_in_file_order(scan.withColumn("file", F.xxhash64("_metadata.file_path")), "line_id")
+    filled = lines.where(~F.col("value").isin("", "\r")).groupBy("file")
+    files = filled.agg(F.min("line_id").alias("header_line"), F.min_by("value", "line_id").alias("header"))
+    placed = attach(attach(lines, files.drop("header"), ["file"]), _record_starts(lines), ["file", "line_id"])
+    after_header = F.greatest(F.col("record_start") - F.col("header_line"), F.lit(0))
+    parts = placed.groupBy("file", "file_name", F.floor(after_header / lines_per_part).alias("part")).agg(
+        F.min("line_id").alias("file_id"), F.sort_array(F.collect_list(F.struct("line_id", "value"))).alias("lines")
     )
-    return number_in_file_order(scan, ROW_ID).drop("file_name")
+    text = F.concat_ws("\n", F.when(F.col("part") > 0, F.col("header")), "lines.value", F.lit(""))
+    return materialize(attach(parts, files, ["file"]).select("file_id", "file_name", text.alias("csv_text")))
+
 
+def _record_starts(lines: DataFrame) -> DataFrame:
+    """For the lines after a file's first record, the line on which their record starts. No task sees a whole file.
 
-def read_comment_files(spark: SparkSession, location: str) -> DataFrame:
-    """Read a delivery of CSV files unparsed, one row each. Every file must fit in one task's memory."""
-    scan = spark.read.text(require_input(spark, location, "the raw comment files"), wholetext=True)
-    return number_in_file_order(scan, "file_id").select("file_id", "file_name", F.col("value").alias("csv_text"))
+    A line ends within quotes or not, given how it begins. It thus keeps the state, flips it, or sets it either way.
+    The state after any line follows from the last line that set it and the number of flips since.
+    """
+    line, bucket = F.col("line_id"), F.floor(F.col("line_id") / _LINES_PER_BUCKET)
+    opens, stays = (F.concat(F.lit(start), "value").rlike(_ENDS_WITHIN_QUOTES).cast("int") for start in ("", '"'))
+    effects = lines.select("file", line, opens.alias("opens"), stays.alias("stays"))
+    effects = materialize(effects.withColumn("flips", (F.col("opens") > F.col("stays")).cast("int")))
+    flips = F.col("running_flips")
+
+    # The lowest bit holds the state that was set, less the flips before it. The rest makes the latest the highest.
+    setting = F.when(F.col("opens") == F.col("stays"), 2 * line + (F.col("opens") + flips) % 2).otherwise(0)
+    settings = running_totals(effects, ["file"], [line], ["flips"], bucket).withColumn("setting", setting)
+    states = running_maximum(materialize(settings), ["file"], "line_id", "setting", bucket)
+
+    next_starts = F.when((F.col("setting") + flips) % 2 == 0, line + 1)
+    following = materialize(states.select("file", (line + 1).alias("line_id"), next_starts.alias("record_start")))
+    return running_maximum(following, ["file"], "line_id", "record_start", bucket)
 
 
 def parse_comment_files(files: DataFrame) -> DataFrame:
