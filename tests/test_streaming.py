@@ -1,15 +1,19 @@
 """Streams end up equal to their batch definitions, whatever the arrival order and despite restarts."""
 
+from itertools import count
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward_tables import write_awkward_tables
 from tests.brute_force import made_up_corpus
 from tests.helpers import assert_matches_sql, settings, tuples
 from wryscope.plans.labelling import label_comments, store_headline_classifier
 from wryscope.queries import corpora_sql, streams_sql
+from wryscope.sources import store
 from wryscope.sources.store import StoredTable
 from wryscope.sources.tables import read_table, stream_parquet
 from wryscope.streaming import corpora, monitors
@@ -80,6 +84,29 @@ def test_upserted_headlines(spark, tables, tmp_path, workspace, monkeypatch):
     assert spark.read.parquet(workspace.table(corpora.LIVE_QUARANTINE).location).count() == 4
 
 
+def test_headlines_need_no_clock_list_once_and_survive_compaction(spark, tables, tmp_path, workspace, monkeypatch):
+    feed, listings, listed = Feed(spark, tables, tmp_path, ["headline_lines"]), [], store.matching_paths
+    clock = count(10**9, -300)
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.timestamp_seconds(F.lit(next(clock))))
+    monkeypatch.setattr(store, "matching_paths", lambda *pattern: listings.append(pattern) or listed(*pattern))
+    feed.deliver(0)
+    corpora.prepare_headline_stream(*feed.streams(), workspace).catch_up()
+
+    job = corpora.prepare_headline_stream(*feed.streams(), workspace, max_parts=1)
+    running, listings_so_far = job.follow("100 milliseconds"), []
+    try:
+        for piece in range(1, PIECES):
+            feed.deliver(piece)
+            running[0].processAllAvailable()
+            listings_so_far.append(len(listings))
+    finally:
+        for query in running:
+            query.stop()
+    assert listings_so_far[0] == listings_so_far[-1]
+    assert_matches_sql(job.result(), tables, corpora_sql.DELIVERED_NEWS)
+    assert workspace.table(corpora.LIVE_NEWS).read().count() == job.result().count()
+
+
 def test_classified_comments(spark, tables, tmp_path, workspace):
     store_headline_classifier(made_up_corpus(spark, "news", 100), workspace)
     feed = Feed(spark, tables, tmp_path, ["forum_comments"])

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,12 +60,7 @@ class StoredTable:
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The current content."""
-        paths = []
-        for write in self._finished():
-            paths.append(write.path)
-            if write.replaces_earlier:
-                break
-        return self._load(paths, schema)
+        return self._load([write.path for write in _in_force(self._finished())], schema)
 
     def read_tagged(self, tag: str) -> DataFrame:
         """Only the rows that the write with this tag brought."""
@@ -72,15 +68,15 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content and return them as read back from storage."""
-        return self._load([self._write(rows, "full", tag)], rows.schema)
+        return self._load([self._write(rows, "full", tag).path], rows.schema)
 
     def append(self, rows: DataFrame, tag: str) -> None:
         """Add ``rows`` to the content, unless a write with this tag has already finished."""
         if not self.holds(tag):
             self._write(rows, "part", tag)
 
-    def _write(self, rows: DataFrame, extent: str, tag: str | None) -> str:
-        number = next((write.number for write in self._writes("*")), 0) + 1
+    def _write(self, rows: DataFrame, extent: str, tag: str | None) -> _Write:
+        number = self._next_number()
         name = f"{number:08d}-{extent}" + ("" if tag is None else f"-{tag}")
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"The tag {tag!r} may hold only letters, digits, '.', '_' and '-'.")
@@ -88,7 +84,10 @@ class StoredTable:
         writer = rows.write.format(self.file_format).options(**self.options)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         log.info("Wrote %s", path)
-        return path
+        return _Write(path, number, extent == "full", tag)
+
+    def _next_number(self) -> int:
+        return next((write.number for write in self._writes("*")), 0) + 1
 
     def _load(self, paths: list[str], schema: StructType | str | None) -> DataFrame:
         if not paths:
@@ -109,6 +108,41 @@ class StoredTable:
                 yield _Write(folder, int(name[1]), name[2] == "full", name[3])
 
 
+class TableInHand(StoredTable):
+    """A table as its one writer knows it: listed once and then followed in memory, so writes cost no listing.
+
+    It knows only the writes that make up the current content, so ``holds`` forgets the tags of superseded ones.
+    """
+
+    def __init__(self, table: StoredTable):
+        super().__init__(table.spark, table.location, table.file_format, table.options)
+        self._numbers, self._current = count(table._next_number()), list(_in_force(table._finished()))
+
+    def n_writes(self) -> int:
+        """How many writes make up the current content."""
+        return len(self._current)
+
+    def _write(self, rows: DataFrame, extent: str, tag: str | None) -> _Write:
+        self._current = list(_in_force([super()._write(rows, extent, tag), *self._current]))
+        return self._current[0]
+
+    def _next_number(self) -> int:
+        return next(self._numbers)
+
+    def _tagged(self, tag: str) -> list[str]:
+        return [write.path for write in self._current if write.tag == tag]
+
+    def _finished(self) -> Iterator[_Write]:
+        return iter(self._current)
+
+
+def _in_force(latest_first: Iterable[_Write]) -> Iterator[_Write]:
+    for write in latest_first:
+        yield write
+        if write.replaces_earlier:
+            return
+
+
 class Report(NamedTuple):
     """The arguments of ``Workspace.report``."""
 

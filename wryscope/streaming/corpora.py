@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wryscope.columns import CORPUS_COLUMNS, LABEL, ROW_ID, TEXT
-from wryscope.execution import attach
 from wryscope.operators.preparation import is_long_enough, keep_first, process_comments, process_texts
 from wryscope.plans.labelling import label_comments
 from wryscope.sources.json_lines import accepted_headlines, malformed_lines, parse_headline_lines
-from wryscope.sources.store import Workspace
-from wryscope.streaming.runner import StreamJob, append_rows, batch_tag, content_or_empty, resumable_writer
+from wryscope.sources.store import TableInHand, Workspace
+from wryscope.streaming.runner import StreamJob, append_rows, content_or_empty, once_per_batch, resumable_writer
 
 LIVE_NEWS = "live_news_corpus"
 LIVE_QUARANTINE = "live_quarantined_lines"
@@ -27,39 +26,31 @@ def classify_comment_stream(raw_comments: DataFrame, workspace: Workspace) -> St
     return append_rows(label_comments(raw_comments, workspace), workspace, "live_comment_predictions")
 
 
-def prepare_headline_stream(lines: DataFrame, workspace: Workspace) -> StreamJob:
+def prepare_headline_stream(lines: DataFrame, workspace: Workspace, max_parts: int = 500) -> StreamJob:
     """Upsert arriving JSON lines into a processed news corpus by headline, and quarantine malformed ones.
 
-    The smallest line id wins however late it comes, so the state holds the winner of every headline. A
-    batch appends only its new winners and never reads the corpus. A winner that displaces a stored row
-    is marked as a correction, and ``current_headlines`` leaves the displaced rows out.
+    The smallest line id wins however late it comes, so the state holds the winner of every headline. A batch
+    appends the winners of the headlines that it brought, marking as corrections those that have come more than
+    once, and ``current_headlines`` settles these by id. Beyond ``max_parts`` appends, the corpus is rewritten as one.
     """
     parsed, versions = parse_headline_lines(lines), workspace.table(LIVE_NEWS)
-    winners = process_texts(_new_winners(accepted_headlines(parsed)), "is_correction")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if versions.holds(batch_tag(batch_id)):
-            # A replay has nothing left to store, but must still run to bring the state up to date.
-            batch.count()
-        else:
-            versions.append(batch, batch_tag(batch_id))
-
-    writer = resumable_writer(winners, workspace, LIVE_NEWS).outputMode("update").foreachBatch(upsert)
-    writers = [writer, *append_rows(malformed_lines(parsed), workspace, LIVE_QUARANTINE).writers]
+    usable = accepted_headlines(parsed).where(is_long_enough()).select(ROW_ID, TEXT, LABEL)
+    leaders = keep_first(usable, TEXT, ROW_ID, (F.count("*") > 1).alias("is_correction"))
+    winners = process_texts(leaders, "is_correction")
+
+    def upsert(batch: DataFrame, current: TableInHand, tag: str) -> None:
+        current.append(batch, tag)
+        if current.n_writes() > max_parts:
+            current.replace(current_headlines(current.read()).withColumn("is_correction", F.lit(False)), tag)
+
+    writer = resumable_writer(winners, workspace, LIVE_NEWS).outputMode("update")
+    quarantine = append_rows(malformed_lines(parsed), workspace, LIVE_QUARANTINE)
+    writers = [writer.foreachBatch(once_per_batch(versions, upsert)), *quarantine.writers]
     return StreamJob(writers, lambda: current_headlines(content_or_empty(versions, winners.schema)))
 
 
 def current_headlines(versions: DataFrame) -> DataFrame:
-    """The corpus that the table ``LIVE_NEWS`` stands for. Only the few corrected headlines are grouped."""
-    corrected = versions.where("is_correction").groupBy(TEXT).agg(F.min(ROW_ID).alias("winner"))
-    current = attach(versions, corrected, [TEXT]).where(F.col(ROW_ID) == F.coalesce("winner", ROW_ID))
-    return current.select(*CORPUS_COLUMNS)
-
-
-def _new_winners(headlines: DataFrame) -> DataFrame:
-    """Per batch, the headlines that are new or that come before their earlier winner in the input."""
-    # In a stream this is the start of the current batch, and a replay of the batch sees it again.
-    stamped = headlines.where(is_long_enough()).select(ROW_ID, TEXT, LABEL, F.current_timestamp().alias("batch"))
-    leaders = keep_first(stamped, TEXT, ROW_ID, F.min("batch").alias("first_batch"), F.max("batch").alias("this_batch"))
-    just_won = leaders.where(F.col("batch") == F.col("this_batch"))
-    return just_won.withColumn("is_correction", F.col("first_batch") < F.col("this_batch"))
+    """The corpus that the table ``LIVE_NEWS`` stands for. Only the corrected headlines are grouped."""
+    corrected = keep_first(versions.where("is_correction"), TEXT, ROW_ID)
+    undisputed = versions.where(~F.col("is_correction")).join(corrected, TEXT, "left_anti")
+    return undisputed.unionByName(corrected).select(*CORPUS_COLUMNS)

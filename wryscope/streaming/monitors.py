@@ -15,8 +15,8 @@ from wryscope.functions.numbers import percent
 from wryscope.operators import evaluation, misreading
 from wryscope.operators.preparation import align_comments, combine, process_comments
 from wryscope.operators.sentiment import score_sentiment
-from wryscope.sources.store import Workspace
-from wryscope.streaming.runner import StreamJob, batch_tag, content_or_empty, keep_current, resumable_writer
+from wryscope.sources.store import TableInHand, Workspace
+from wryscope.streaming.runner import StreamJob, content_or_empty, keep_current, once_per_batch, resumable_writer
 
 DAILY_RATES = "daily_misleading_rates"
 _RATES_SCHEMA = "day date, scorer string, n_sarcastic bigint, n_positive bigint, misleading_pct double"
@@ -62,13 +62,11 @@ def watch_misleading_rate(raw_comments: DataFrame, lexicon: DataFrame, workspace
     """
     table, groups = workspace.table(DAILY_RATES), ["day", "scorer"]
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.latest_tag() == batch_tag(batch_id):
-            return
+    def add_batch(batch: DataFrame, current: TableInHand, tag: str) -> None:
         dated = batch.withColumn("day", utc_day(F.col("posted_at"))).where(F.col("day").isNotNull())
         scores = score_sentiment(misreading.sarcastic(process_comments(dated, "day")), lexicon, [ROW_ID, "day", LABEL])
-        rates = misreading.misleading_rates(scores, groups).unionByName(content_or_empty(table, _RATES_SCHEMA))
-        table.replace(misreading.pool_misleading_rates(rates, groups), batch_tag(batch_id))
+        rates = misreading.misleading_rates(scores, groups).unionByName(content_or_empty(current, _RATES_SCHEMA))
+        current.replace(misreading.pool_misleading_rates(rates, groups), tag)
 
-    writer = resumable_writer(raw_comments, workspace, DAILY_RATES).foreachBatch(add_batch)
+    writer = resumable_writer(raw_comments, workspace, DAILY_RATES).foreachBatch(once_per_batch(table, add_batch))
     return StreamJob([writer], lambda: content_or_empty(table, _RATES_SCHEMA))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wryscope.execution import concurrently
-from wryscope.sources.store import StoredTable, Workspace
+from wryscope.sources.store import StoredTable, TableInHand, Workspace
 
 
 @dataclass(frozen=True)
@@ -39,9 +39,25 @@ def resumable_writer(stream: DataFrame, workspace: Workspace, name: str) -> Data
     return stream.writeStream.option("checkpointLocation", workspace.stream_state(name))
 
 
-def batch_tag(batch_id: int) -> str:
-    """The tag under which a micro-batch writes, by which a replay of it is recognised."""
-    return f"batch{batch_id}"
+def once_per_batch(
+    table: StoredTable, store: Callable[[DataFrame, TableInHand, str], object]
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that has ``store`` write each batch to ``table`` under a tag, unless it is a replay.
+
+    The table is listed when the stream starts or restarts. The batches that follow list nothing.
+    """
+    in_hand: dict[int, TableInHand] = {}
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        current, tag = in_hand.pop(batch_id, None) or TableInHand(table), f"batch{batch_id}"
+        if current.latest_tag() == tag:
+            # A replay has nothing left to store, but must still run to bring any state up to date.
+            batch.count()
+        else:
+            store(batch, current, tag)
+        in_hand[batch_id + 1] = current
+
+    return handle
 
 
 def content_or_empty(table: StoredTable, schema: StructType | str) -> DataFrame:
@@ -59,9 +75,6 @@ def append_rows(stream: DataFrame, workspace: Workspace, name: str) -> StreamJob
 def keep_current(totals: DataFrame, workspace: Workspace, name: str) -> StreamJob:
     """Replace a stored table with the complete result of a small streaming aggregation after every batch."""
     table = workspace.table(name)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table.replace(batch.repartition(1), batch_tag(batch_id))
-
+    publish = once_per_batch(table, lambda batch, current, tag: current.replace(batch.repartition(1), tag))
     writer = resumable_writer(totals, workspace, name).outputMode("complete").foreachBatch(publish)
     return StreamJob([writer], lambda: content_or_empty(table, totals.schema))
