@@ -89,6 +89,7 @@ def test_a_label_reaches_distant_mentions_only_through_skip_edges():
         ("we saw Ana Roe and then Ana Roe, alias Ms. Ana Roe", [("name", "Ana Roe")] * 3),
         ("4111111111111111 4242424242424242", [("card", "4111111111111111"), ("card", "4242424242424242")]),
         ("from New York to Paris, " * 40 + "under the General Public License, Version 3.0 of 2007-06-29", []),
+        ("token=ab4111111111111111cd", [("secret", "ab4111111111111111cd"), ("card", "4111111111111111")]),
         ("order 4111111111111112 on host 300.1.2.3", []),
     ],
 )
@@ -142,4 +143,4 @@ def test_the_ready_made_run_reports_the_plain_patterns_and_spares_clean_texts(sp
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in PATTERN_KINDS]
         assert set(listed) <= set(row.spans.split(","))
-        assert not row.spans or re.search("[0-9]", texts[row.doc_id])
+        assert not row.spans or spans or re.search("token|password|akia", texts[row.doc_id].lower())

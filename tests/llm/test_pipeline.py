@@ -1,6 +1,6 @@
 from collections import Counter
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main
 from tests.helpers import frame
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, edited, prose
 from wryscope.execution import stored
@@ -28,6 +28,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert all(row.offset + row.length <= 4096 and len(row.ids) == 4 * row.length for row in results["packing"])
 
 
-def test_an_empty_corpus_passes_through(spark, tmp_path):
+def test_an_empty_corpus_passes_through_the_command_line(spark, tmp_path, monkeypatch):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
-    assert run(spark, str(tmp_path)).collect() == []
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), str(tmp_path / "packed")])
+    main()
+    assert spark.read.parquet(str(tmp_path / "packed")).select("doc_id", "ids", "sequence_id").collect() == []

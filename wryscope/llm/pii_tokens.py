@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,8 @@ SHAPES = {
     "common_word": {"name": -9},
     "short_number": {"card": -5, "secret": -5, "id": -7},
     "long_number": {"phone": -4, "card": -5, "secret": -5, "id": -4},
-    "dotted_number": {"ip": -4, "phone": -6},
+    "dotted_number": {"phone": -6},
+    "network_address": {"ip": 4},
     "phone_layout": {"phone": 1.5, "id": -3},
     "card_checksum": {"card": 1, "id": -3, "phone": -4},
     "social_security_layout": {"id": 2},
@@ -151,15 +153,18 @@ def _described_tokens(text: str, checked: Sequence[Span]) -> Iterator[_Token]:
 
 
 def _tokens(text: str, checked: Sequence[Span]) -> list[tuple[int, int, str | None]]:
-    """Start, end and kind of the checked spans and of the tokens between them. A word has no kind."""
+    """Start, end and kind of the checked spans and of the tokens between them. A word has no kind.
+
+    Digits within a key may happen to pass for a card. The key around them is then a token too.
+    """
     pattern = _ALL_TOKENS if DIGIT.search(text) else _NAMES
-    tokens, position = [], 0
+    tokens, position = [(start, end, kind) for kind, start, end in checked], 0
     for kind, start, end in [*checked, Span("", len(text), len(text))]:
-        if start > position:
-            tokens += [(*match.span(), match.lastgroup) for match in pattern.finditer(text, position, start)]
-        tokens.append((start, end, kind))
-        position = max(position, end)
-    return tokens[:-1]
+        if kind != "card" or not (text[start - 1 : start].isalpha() or text[end : end + 1].isalpha()):
+            between = pattern.finditer(text, position, max(start, position))
+            tokens += [(*match.span(), match.lastgroup) for match in between]
+            position = max(position, end)
+    return sorted(tokens, key=itemgetter(0))
 
 
 def _opens_sentence(text: str, start: int) -> bool:
@@ -180,6 +185,8 @@ def _describe(token: str, kind: str) -> tuple[str, str, Sequence[str]]:
     lowered = token.lower()
     if kind == "email":
         return "address", lowered, list(dict.fromkeys(re.findall("[a-z]{3,}", lowered.partition("@")[0])))
+    if kind == "ip":
+        return "network_address", token, [token]
     if kind == "code":
         return "branded_key" if _BRANDED_KEY.fullmatch(token) else "code", lowered, [lowered]
     digits = digits_of(token)
