@@ -6,6 +6,8 @@ last return the columns that they were given, extra ones included, and an empty
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from wryscope.llm.pii import fit_personal_data_field, mask_personal_data
 from wryscope.llm.quality_rules import drop_low_quality
 from wryscope.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, SOURCE_WEIGHTS, TOKENIZER, read_table
 from wryscope.llm.tokens import tokenizer_file
+from wryscope.session import build_session
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under spark-submit."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the pieces, with their token ids and places in sequences")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
