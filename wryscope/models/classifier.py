@@ -43,7 +43,7 @@ class Classifier:
     def fit(cls, rows: DataFrame, features: FeatureSet, learner: Learner, seed: int = SEED) -> Classifier:
         """Train on all of the labelled ``rows``."""
         n_rows, (class_sizes,) = count_classes(rows, [F.lit(True)])
-        vectors = vector_table(rows, features, [learner], n_rows)
+        vectors = vector_table(rows, features, n_rows)
         return cls(features, fit_model(vectors, features.vector_size, class_sizes, learner, seed))
 
     def predict(self, corpus: DataFrame, *keep: str) -> DataFrame:

@@ -16,7 +16,7 @@ from wryscope.models import selection
 from wryscope.models.classifier import Classifier
 from wryscope.models.features import FEATURE_SETS, FeatureSet, fit_feature_sets
 from wryscope.models.forest import SPLITS_PER_LEVEL
-from wryscope.models.training import FOREST_DEPTH, TOLERANCE, Learner
+from wryscope.models.training import FOREST_DEPTH, FOREST_ROWS, TOLERANCE, Learner
 from wryscope.operators import evaluation, sampling
 from wryscope.operators.ngrams import add_up_term_counts, count_terms
 from wryscope.operators.preparation import combine
@@ -55,6 +55,7 @@ class StudySettings:
     features_per_fold: bool = False
     vocabulary_size: int = VOCABULARY_SIZE
     forest_depth: int = FOREST_DEPTH
+    forest_rows: int = FOREST_ROWS
     tolerance: float = TOLERANCE
     batched_sweeps: bool = True
     batched_splits_per_level: int = SPLITS_PER_LEVEL
@@ -63,8 +64,8 @@ class StudySettings:
     def learner(self, model: str, param: float | None = None) -> Learner:
         """A family as it is trained on the combined corpus, by default with its untuned value."""
         value = self.defaults[model] if param is None else param
-        balanced = model in self.balanced_families
-        return Learner(model, value, balanced, forest_depth=self.forest_depth, tolerance=self.tolerance)
+        limits = {"forest_depth": self.forest_depth, "forest_rows": self.forest_rows, "tolerance": self.tolerance}
+        return Learner(model, value, balanced=model in self.balanced_families, **limits)
 
     def candidates(self, *models: str) -> list[Learner]:
         """Every point on the grids of these families."""

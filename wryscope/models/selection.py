@@ -52,7 +52,7 @@ def cross_validate(
     """
     held_out = _held_out(folds, inner_folds)
     n_rows, class_sizes = count_classes(rows, [~part for part in held_out.values()])
-    vectors = vector_table(rows, features, learners, n_rows, F.array(*held_out.values()).alias("held_out"))
+    vectors = vector_table(rows, features, n_rows, F.array(*held_out.values()).alias("held_out"))
 
     def validate(part: _Part, learner: Learner) -> tuple | None:
         number = list(held_out).index(part)

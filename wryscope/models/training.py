@@ -20,10 +20,12 @@ from wryscope.operators.sampling import random_order
 
 # The deepest that Spark ML grows a tree.
 FOREST_DEPTH = 30
+# Spark ML's forest stores its rows densely: this many take 4 GB under a vocabulary of 10,000 terms.
+FOREST_ROWS = 100_000
 TOLERANCE = 1e-7
 MAX_ITERATIONS = 5_000
 
-# The fewest rows worth a task, and the most that one should hold. Spark ML's forest stores its rows densely.
+# The fewest rows worth a task, and the most that one should hold.
 _ROWS_PER_LINEAR_TASK = (25_000, 1_000_000)
 _ROWS_PER_FOREST_TASK = (1_000, 20_000)
 
@@ -39,7 +41,8 @@ class Learner:
     ``model`` is 'LR' (logistic regression), 'SVM' (linear support vectors) or 'RF' (random forest), and
     ``param`` is the loss factor C or the number of trees. ``balanced`` makes both classes count equally
     and ``standardize`` scales a style-only feature set, each judged on the fit's own rows. A linear fit
-    stops once its relative progress falls below ``tolerance``.
+    stops once its relative progress falls below ``tolerance``. A forest that is given more than
+    ``forest_rows`` learns from a random sample of about that many.
     """
 
     model: str
@@ -47,6 +50,7 @@ class Learner:
     balanced: bool = False
     standardize: bool = False
     forest_depth: int = FOREST_DEPTH
+    forest_rows: int = FOREST_ROWS
     tolerance: float = TOLERANCE
 
 
@@ -64,16 +68,12 @@ def count_classes(rows: DataFrame, subsets: Sequence[Column]) -> tuple[int, np.n
     return sum(count for _, _, count in patterns), sizes
 
 
-def vector_table(
-    rows: DataFrame, features: FeatureSet, learners: Sequence[Learner], n_rows: int, *keep: Column
-) -> DataFrame:
+def vector_table(rows: DataFrame, features: FeatureSet, n_rows: int, *keep: Column) -> DataFrame:
     """Labels and feature vectors, computed once for any number of fits and safe from the loss of an executor.
 
     Rows are dealt out and sorted by a hash of their key, so sums and bootstrap samples repeat from run to run.
     """
-    fewest, most = _ROWS_PER_FOREST_TASK if any(each.model == "RF" for each in learners) else _ROWS_PER_LINEAR_TASK
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(n_rows / fewest)), math.ceil(n_rows / most))
+    tasks = _tasks(rows, n_rows, *_ROWS_PER_LINEAR_TASK)
     draw = random_order(rows, "training")["draw"].alias("draw")
     vectors = features.with_vector(rows).select(LABEL, "features", draw, *keep)
     return materialize(vectors.repartition(tasks, "draw").sortWithinPartitions("draw").drop("draw"))
@@ -83,13 +83,14 @@ def fit_model(vectors: DataFrame, n_features: int, class_sizes: np.ndarray, lear
     """Fit a learner on rows of a ``vector_table`` whose classes have these sizes."""
     normal, sarcastic = (class_sizes.mean() / class_sizes).tolist() if learner.balanced else (1.0, 1.0)
     examples = vectors.select(LABEL, "features", F.when(F.col(LABEL) == 0, normal).otherwise(sarcastic).alias("weight"))
-    columns = {"labelCol": LABEL, "weightCol": "weight"}
+    columns, n_rows = {"labelCol": LABEL, "weightCol": "weight"}, float(class_sizes.sum())
     if learner.model == "RF":
+        used = min(n_rows, learner.forest_rows)
+        sample = examples.sample(used / n_rows, seed).repartition(_tasks(examples, used, *_ROWS_PER_FOREST_TASK))
         shape = {"numTrees": int(learner.param), "maxDepth": learner.forest_depth, "featureSubsetStrategy": "sqrt"}
-        return RandomForestClassifier(**columns, **shape, seed=seed).fit(examples)
+        return RandomForestClassifier(**columns, **shape, seed=seed).fit(materialize(sample))
 
     # Spark ML averages the loss where C multiplies its sum, and standardises by the sample deviation.
-    n_rows = float(class_sizes.sum())
     penalty = (1 - learner.standardize / n_rows) / (learner.param * n_rows)
     linear = {**columns, "regParam": penalty, "standardization": learner.standardize, "maxIter": MAX_ITERATIONS}
     if not learner.standardize:
@@ -107,6 +108,11 @@ def with_verdict(vectors: DataFrame, model: Model) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") > threshold).cast("int"))
 
 
+def _tasks(rows: DataFrame, n_rows: float, fewest: int, most: int) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, math.ceil(n_rows / fewest)), math.ceil(n_rows / most))
+
+
 def _conditioned(examples: DataFrame, n_features: int, learner: Learner) -> DataFrame:
     """Add one row that leaves the optimum as it is and lets the solver reach it in a tenth of the iterations.
 

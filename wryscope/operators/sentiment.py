@@ -41,6 +41,13 @@ def score_sentiment(
     return add_up_tokens(matched, keep, _valence(), F.col("polarity"), *also)
 
 
+def score_polarity(texts: DataFrame, lexicon: DataFrame, keep: Sequence[str], text_column: str = TEXT) -> DataFrame:
+    """Only ``n_matches``, ``polarity`` and ``polarity_tone``, which need no look at a token's neighbours."""
+    tokens = tokens_in_context(texts, keep, text_column).join(usable_entries(lexicon), "term", "left")
+    scores = add_up_tokens(scoring_tokens(tokens, F.col("polarity").isNotNull()), keep, F.lit(0.0), F.col("polarity"))
+    return scores.select(*keep, "n_matches", "polarity", "polarity_tone")
+
+
 @cache
 def _valence() -> Column:
     own = F.when(F.col("modifier").isNull(), F.col("valence"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wryscope.columns import KEY, LABEL, NEWS, SOURCE, STYLE_MEASURES
-from wryscope.execution import concurrently, materialize
+from wryscope.execution import concurrently, stored
 from wryscope.functions.numbers import percent_text
 from wryscope.operators import misreading, ngrams, profiling, statistics
 from wryscope.operators.preparation import combine, labelled
@@ -80,7 +80,7 @@ def score_histograms(scores: DataFrame) -> DataFrame:
 def sentiment_report(corpora: Mapping[str, DataFrame], lexicon: DataFrame, workspace: Workspace) -> DataFrame:
     """Score the corpora once and write the sentiment tables. Returns how often sarcasm is read as praise."""
     corpus = labelled(combine(corpora))
-    scores = materialize(score_sentiment(corpus, lexicon, [*KEY, LABEL]))
+    scores = stored(score_sentiment(corpus, lexicon, [*KEY, LABEL]))
 
     def rate_misreadings() -> DataFrame:
         rates = workspace.table("misleading_rates").replace(misreading.misleading_rates(scores, [SOURCE, "scorer"]))

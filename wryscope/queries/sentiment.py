@@ -15,7 +15,7 @@ from wryscope.operators import misreading
 from wryscope.operators.idioms import score_with_idioms
 from wryscope.operators.preparation import labelled
 from wryscope.operators.rounding import round_figures
-from wryscope.operators.sentiment import score_sentiment
+from wryscope.operators.sentiment import score_polarity, score_sentiment
 from wryscope.plans import reports
 from wryscope.queries.inputs import Inputs, new_workspace
 
@@ -37,7 +37,8 @@ def compound_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def polarity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every text's mean word polarity."""
-    scores = _scores(spark, folder)
+    inputs = Inputs(spark, folder)
+    scores = score_polarity(inputs.combined(), inputs.table("sentiment_lexicon"), KEY)
     return scores.select(*KEY, "n_matches", F.col("polarity").alias("score"), F.col("polarity_tone").alias("tone"))
 
 
