@@ -258,7 +258,9 @@ def test_the_default_study_has_the_full_grids_and_folds():
 def test_the_baseline_sweep_and_the_transfer(spark, tables, rows, news, study):
     baseline = modeling.news_baseline_sweep(spark, tables).toPandas().set_index(["feature_set", "model"])["f1"]
     assert len(baseline) == 15 and baseline.max() == study.loc["news_baseline", "f1"]
-    assert baseline["unigram", "RF"] > 0.7 and baseline.xs("RF", level="model").min() > 0.3
+    # Thirty levels reach few of the word pairs, so an unweighted forest on pairs alone has a low recall.
+    floors = {"style": 0.45, "unigram": 0.7, "unigram_style": 0.7, "bigram": 0.25, "unigram_bigram": 0.7}
+    assert all(baseline[name, "RF"] > floor for name, floor in floors.items())
     at_home = mean_fold_f1(feature_matrix("unigram", news, news), news, PROBE_LEARNER)
     is_news = (rows["source"] == "news").to_numpy()
     away = exact_f1(feature_matrix("unigram", news, rows), labels_of(rows), is_news, ~is_news, PROBE_LEARNER)
