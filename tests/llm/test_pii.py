@@ -106,7 +106,7 @@ def test_annotations_train_a_blank_field_to_label_unseen_names(spark):
     def example(seed):
         person, place = ("".join(random.Random(2 * seed + side).choices("aeiklmnor", k=7)).title() for side in (0, 1))
         text = f"we saw Dr. {person} in {place} and later {person} left {place} again"
-        return text, [{"kind": "name", "start": match.start(), "end": match.end()} for match in re.finditer(person, text)]
+        return text, [{"kind": "name", "start": at.start(), "end": at.end()} for at in re.finditer(person, text)]
 
     schema = f"{TEXTS}, truth array<struct<kind: string, start: int, end: int>>"
     annotated = frame(spark, [(seed, *example(seed)) for seed in range(60)], schema)

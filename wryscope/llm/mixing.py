@@ -1,6 +1,6 @@
 """Mixing sources to target weights by repeating and thinning their documents, in Spark SQL alone.
 
-The sources may be as many as the hosts of a crawl: they never meet in one task or on the driver.
+The sources may be as many as the hosts of a crawl: they are never collected and never meet in one task.
 """
 
 from __future__ import annotations
