@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import partial
 from itertools import product
-from statistics import fmean
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
