@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm.samples import ODD_TEXTS, TEXTS, edited, numbered, prose, sql_rows
-from wryscope.llm import queries, queries_sql
+from wryscope.llm import near_duplicates, queries, queries_sql
 from wryscope.llm.components import smallest_reachable
 from wryscope.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from wryscope.llm.odd_sketch import OddSketcher
@@ -44,6 +44,18 @@ def test_groups_equal_those_of_all_pairs_when_buckets_span_many_tiles(spark):
     assert tuples(found) == groups_by_all_pairs(texts, 3, 85)
 
 
+def test_documents_that_only_share_a_passage_leave_crowded_buckets(spark, monkeypatch):
+    texts, largest, deal = [f"{prose(1, 150)} {prose(seed, 50)}" for seed in range(2, 200)], [], near_duplicates._tiles
+
+    def watched(placed, *rest):
+        largest.extend(row["count"] for row in placed.groupBy("bucket").count().collect())
+        return deal(placed, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", watched)
+    assert near_duplicate_groups(numbered(spark, texts), block_size=8).where("kept").count() == len(texts)
+    assert max(largest, default=0) <= 8
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     words = [f"w{number}" for number in range(104)]
     on_threshold, just_below = " ".join(words[:84]), " ".join(words[21:])

@@ -1,7 +1,8 @@
 """Groups of near-duplicate documents: MinHash bands propose, odd sketches screen, and full sets confirm.
 
 No step lists the pairs of a bucket. Equal sets first collapse into one. Each document is then tried against
-the first document of one of its buckets, which joins even a huge group of near copies in linear work. Only
+the first document of one of its buckets, which joins even a huge group of near copies in linear work. Crowded
+buckets lose, also in linear work, the documents that have too much of their own to be like any other. Only
 buckets that still span several components are searched in full, in tiles of bounded size, where members of the
 bucket's largest component are never compared with each other and only links that join components come out.
 """
@@ -43,7 +44,8 @@ def near_duplicate_groups(
         sketches = store(with_measures(candidates, _SKETCH, sketcher.sketches).drop("text"))
 
         by_pivots = smallest_reachable(_pivot_links(members, sketches, sketcher), store)
-        placed = store(_follow(members.select("bucket", "doc_id", F.col("doc_id").alias("component")), by_pivots))
+        contenders = _without_loners(members, sketches, sketcher, block_size)
+        placed = store(_follow(contenders.select("bucket", "doc_id", F.col("doc_id").alias("component")), by_pivots))
         by_tiles = smallest_reachable(_tile_links(_tiles(placed, sketches, block_size), sketches, sketcher), store)
 
         sets = summaries(fingerprints.where(linkable), _DIGEST, F.min("doc_id").alias("component"))
@@ -82,11 +84,11 @@ def _follow(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(fingerprints: DataFrame) -> DataFrame:
-    """``bucket``, ``doc_id`` and the bucket's smallest id as ``pivot``, where different sets share a band."""
+    """``bucket``, ``doc_id``, the bucket's ``size`` and its smallest id as ``pivot``, where sets share a band."""
     distinct_sets = fingerprints.groupBy(*_DIGEST, "bands").agg(F.min("doc_id").alias("doc_id"))
     members = distinct_sets.select(F.explode("bands").alias("bucket"), "doc_id")
-    buckets = summaries(members, ["bucket"], F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    return members.join(buckets.where(F.col("pivot") < F.col("last")).drop("last").hint("shuffle_hash"), "bucket")
+    buckets = summaries(members, ["bucket"], F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
+    return members.join(buckets.where(F.col("size") > 1).hint("shuffle_hash"), "bucket")
 
 
 def _pivot_links(members: DataFrame, sketches: DataFrame, sketcher: OddSketcher) -> DataFrame:
@@ -110,6 +112,24 @@ def _pivot_links(members: DataFrame, sketches: DataFrame, sketcher: OddSketcher)
     return confirmed.select("doc_id", "pivot")
 
 
+def _without_loners(members: DataFrame, sketches: DataFrame, sketcher: OddSketcher, block_size: int) -> DataFrame:
+    """Take out of buckets larger than a block the documents that can have no link there.
+
+    A passage that many documents share crowds them into the same buckets. A shingle that no other set in such a
+    bucket holds counts against every link, so a set is a loner if it would miss the threshold by those alone.
+    """
+    is_crowded = F.col("size") > block_size
+    crowd = sketches.join(members.where(is_crowded).select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = crowd.select("doc_id", "shingles", F.xxhash64("shingles").alias("set"))
+    holders = sets.select("set", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    own = holders.agg(F.min("set").alias("set"), F.count("*").alias("n")).where("n = 1").groupBy("set").count()
+
+    sizes = sets.select("doc_id", "set", F.size("shingles").alias("n_shingles")).join(own, "set", "left")
+    at_best = F.col("n_shingles") - F.coalesce("count", F.lit(0))
+    hopeful = sizes.where(sketcher.is_similar(at_best, F.col("n_shingles") + at_best))
+    return members.where(~is_crowded).unionByName(members.where(is_crowded).join(hopeful, "doc_id", "left_semi"))
+
+
 def _tiles(placed: DataFrame, sketches: DataFrame, block_size: int) -> DataFrame:
     """Deal the sketches of every bucket that spans several components out to pairs of blocks.
 
