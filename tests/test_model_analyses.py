@@ -276,3 +276,12 @@ def test_the_nested_sweep_and_its_winner(spark, tables, rows, study):
     overall = modeling.best_model_report(spark, tables).where("class_name = 'Overall'").first()
     assert sweep.loc[(overall.feature_set, overall.model), "cv_f1"] == sweep["cv_f1"].max()
     assert overall.f1 == study.loc["combined_test", "f1"] > 0.7
+
+
+def test_the_balance_experiment(spark, tables, rows, study):
+    results = modeling.balanced_domain_experiment(spark, tables).toPandas().set_index("dataset")
+    train, sizes = (rows["split"] == "train").to_numpy(), rows["source"].value_counts()
+    assert results.loc[["imbalanced", "balanced"], "n_news"].tolist() == [sizes["news"], sizes["gen"]]
+    x = feature_matrix("unigram_style", rows[train], rows)
+    expected = exact_f1(x, labels_of(rows), train, ~train, MAIN_LEARNER)
+    assert results.loc["imbalanced", "test_f1"] == pytest.approx(expected)
