@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wryscope.execution import scratch_tables
@@ -103,17 +103,16 @@ def fit_toxicity(
     with scratch_tables(documents.sparkSession) as store:
         sample = labelled_sample(documents, labels, label, max_documents)
         sample = store(sample.select(F.xxhash64("doc_id", "text").alias("draw"), "label", "text"))
-        turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-        folds = store(_originals(sample).withColumn("fold", turn % _FOLDS))
+        originals = _originals(sample).toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
+        folds = originals.append_column("fold", [np.arange(len(originals)) % _FOLDS])
         sizes = np.zeros((_FOLDS + 1, 2), int)
-        for fold, value, count in folds.groupBy("fold", "label").count().collect():
-            sizes[fold, value] = count
+        np.add.at(sizes, (folds["fold"].to_numpy(), folds["label"].to_numpy()), 1)
         clean, toxic = sizes.sum(axis=0).tolist()
         base_rate = (toxic + 0.5) / (clean + toxic + 2)
         if min(clean, toxic) < _FOLDS:
             return ToxicityModel({}, base_rate)
 
-        sample = sample.join(F.broadcast(folds.drop("label")), "draw")
+        sample = sample.join(F.broadcast(documents.sparkSession.createDataFrame(folds.drop("label"))), "draw")
         terms = store(with_measures(sample, "terms array<string>", _distinct_terms).drop("text"))
         lexicons = _lexicons(terms, (toxic - sizes[:, 1]) / (clean + toxic - sizes.sum(axis=1)), max_terms)
         rows = store(_with_features(sample, lexicons).select("draw", "fold", "label", "features"))
