@@ -97,6 +97,8 @@ class TokenLedger:
             revised.unionByName(deleted.select(F.col("doc_id").cast("bigint")), allowMissingColumns=True)
             .groupBy("doc_id")
             .agg(F.collect_set("version").alias("versions"), F.bool_or(F.col("version").isNull()).alias("gone"))
+            # Stored ids compress so well that Spark would take a large batch for one small enough to broadcast.
+            .hint("merge")
         )
         cancelled = F.col("gone") | F.array_contains("versions", F.struct("tokenizer_version"))
         balances = _balances(self._entries.read(_ENTRY).join(touched, "doc_id").where(cancelled), ["doc_id", *_GROUP])
