@@ -14,7 +14,7 @@ from tests.helpers import frame, tuples
 from tests.llm.samples import ODD_TEXTS, TEXTS, prose
 from wryscope.llm import queries, tokens
 from wryscope.llm.packing import assemble_sequences, cut_into_pieces, pack
-from wryscope.llm.packing_plan import best_fit, cover_fractionally, most_valuable_pattern, plan_layouts
+from wryscope.llm.packing_plan import best_fit, count_sequences, cover_fractionally, most_valuable_pattern, plan_layouts
 from wryscope.llm.tokens import Encoder, tokenizer_file
 
 
@@ -60,6 +60,12 @@ def test_a_plan_holds_every_piece_once(histogram):
     assert held == histogram
 
 
+def test_rounding_loses_next_to_nothing_on_lengths_like_those_of_prose():
+    draw = random.Random(0)
+    lengths = [int(draw.lognormvariate(6.3, 1.1)) % 4096 + 1 for _ in range(60_000)]
+    assert count_sequences(plan_layouts(Counter(lengths), 4096)) <= math.ceil(sum(lengths) / 4096) + 1
+
+
 def test_pricing_and_covering_find_the_optimum_of_a_small_program():
     assert most_valuable_pattern(np.array([0, 0, 0, 4.0, 5.5, 0, 0, 9.0, 0, 0, 0])) == (4, 3, 3)
     demand = np.zeros(11)

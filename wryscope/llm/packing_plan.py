@@ -3,7 +3,8 @@
 The configuration program asks for the fewest sequences, counted in fractions, whose patterns cover the histogram
 (Gilmore and Gomory, 1961). Multiplicative weights solve it (Plotkin, Shmoys and Tardos, 1995): a class of lengths
 has a price that falls as it gets covered, and a knapsack over these prices gives the next pattern. Rounding takes
-the whole copies of each pattern, fills them with real lengths, and places what is left by best fit.
+the whole copies of each pattern, fills them with real lengths, and places what is left by best fit. Sequences that
+rounding has left loose are then filled anew by a knapsack over true lengths, if that saves any.
 """
 
 from __future__ import annotations
@@ -46,7 +47,15 @@ def plan_layouts(histogram: Mapping[int, int], capacity: int, classes: int = 128
         while copies and (lengths := _fill(slots, stock, capacity)):
             layouts.append(Layout(lengths, stock.take(lengths, int(copies))))
             copies -= layouts[-1].count
-    return best_fit(stock.counts, capacity, layouts)
+    layouts = best_fit(stock.counts, capacity, layouts)
+    for spare in (capacity // 64, 0):
+        layouts = min(layouts, _refitted(layouts, capacity, spare), key=count_sequences)
+    return layouts
+
+
+def count_sequences(layouts: list[Layout]) -> int:
+    """How many sequences a plan needs."""
+    return sum(layout.count for layout in layouts)
 
 
 def cover_fractionally(demand: np.ndarray, steps: int = 24, rate: float = 0.02) -> dict[tuple[int, ...], float]:
@@ -102,6 +111,22 @@ def best_fit(histogram: Mapping[int, int], capacity: int, started: list[Layout])
     return layouts
 
 
+def _refitted(layouts: list[Layout], capacity: int, spare: int) -> list[Layout]:
+    """Empty the sequences with more than ``spare`` free tokens, and fill new ones as full as their pieces allow."""
+    tight, loose = [], Counter()
+    for layout in layouts:
+        if capacity - sum(layout.lengths) <= spare:
+            tight.append(layout)
+        else:
+            for length in layout.lengths:
+                loose[length] += layout.count
+    stock = _Stock(loose)
+    while stock.lengths:
+        lengths = _fullest(stock, capacity)
+        tight.append(Layout(lengths, stock.take(lengths, stock.counts[lengths[0]])))
+    return tight
+
+
 class _Stock:
     """The pieces not yet placed, by length."""
 
@@ -135,3 +160,23 @@ def _fill(slots: list[list[int]], stock: _Stock, capacity: int) -> tuple[int, ..
         elif not chosen:
             break
     return tuple(chosen.elements())
+
+
+def _fullest(stock: _Stock, capacity: int) -> tuple[int, ...]:
+    """The longest piece with those that fill the most of its room. Short ones, which close gaps, are tried last."""
+    longest = stock.lengths[-1]
+    room = capacity - longest
+    # Bit ``n`` of ``sums`` is set if some of the pieces tried so far add up to ``n``.
+    sums, within_room, tried = 1, (2 << room) - 1, []
+    for length in reversed(stock.lengths[: bisect_right(stock.lengths, room)]):
+        for _ in range(min(stock.counts[length] - (length == longest), room // length)):
+            tried.append((length, sums))
+            sums = (sums | sums << length) & within_room
+        if sums >> room:
+            break
+    chosen, left = [longest], sums.bit_length() - 1
+    for length, sums_without in reversed(tried):
+        if not sums_without >> left & 1:
+            chosen.append(length)
+            left -= length
+    return tuple(chosen)
