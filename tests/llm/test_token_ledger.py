@@ -8,6 +8,7 @@ from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm.samples import ODD_TEXTS, TEXTS, prose
 from wryscope.llm.token_ledger import TokenLedger, count_tokens
 from wryscope.llm.tokens import tokenizer_file, tokenizer_version
+from wryscope.sources.store import StoredTable
 
 COUNTS = "doc_id bigint, source string, lang string, tokenizer_version string, n_tokens bigint"
 
@@ -58,7 +59,20 @@ def test_a_stopped_batch_is_completed_and_a_repeated_one_ignored(spark, ledger,
     assert tuples(ledger.totals()) == [("a", "en", "v", 1, 10)]
 
 
+def test_compacting_drops_cancelled_entries_and_keeps_totals_and_batches(spark, ledger):
+    first = frame(spark, [(1, "a", "en", "v", 10), (2, "b", "en", "v", 5), (None, "a", "en", "v", 1)], COUNTS)
+    ledger.commit("first", first)
+    ledger.commit("second", frame(spark, [(1, "a", "en", "v", 20)], COUNTS), first.where("doc_id = 2"))
+    ledger.compact()
+    assert StoredTable(spark, f"{ledger.location}/entries").read().count() == 2
+    assert not ledger.commit("first", first)
+    assert tuples(ledger.totals()) == [("a", "en", "v", 2, 21)]
+    ledger.commit("third", deleted=first)
+    assert tuples(ledger.totals()) == [("a", "en", "v", 1, 1)]
+
+
 def test_empty_batches_and_odd_rows(spark, ledger):
+    ledger.compact()
     assert ledger.totals().collect() == []
     assert ledger.commit("nothing")
     rows = [(None, "a", "en", "v", 3), (None, "a", "en", "v", 3), (1, "a", "en", "v", None), (2, "b", "en", "v", 1)]

@@ -51,8 +51,7 @@ class TokenLedger:
         every version, unless the same batch counts them anew; unknown ids do nothing. Rows without an id are each
         added and can never be revised. A null count is 0, and a null source, language or version is a group.
         """
-        if latest := self._entries.latest_tag():
-            self._sum_up(latest)
+        self._complete_latest()
         if self._entries.holds(batch):
             return False
         with scratch_tables(self.spark) as store:
@@ -62,6 +61,16 @@ class TokenLedger:
         self._sum_up(batch)
         return True
 
+    def compact(self) -> None:
+        """Fold the history into one entry per live document and one sum per group, so that later work reads less.
+
+        The totals stay as they are, also if this stops halfway, and earlier batches are still known when retried.
+        """
+        self._complete_latest()
+        if self._entries.exists():
+            self._entries.replace(_balances(self._entries.read(_ENTRY), ["doc_id", *_GROUP]))
+            self._sums.replace(self.totals())
+
     def totals(self) -> DataFrame:
         """``n_documents`` and ``n_tokens`` of every group that has documents. Only the batches' sums are read."""
         return _balances(self._sums.read(_TOTAL) if self._sums.exists() else self._empty(_TOTAL), _GROUP)
@@ -84,6 +93,10 @@ class TokenLedger:
     def _sums(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.location}/sums")
 
+    def _complete_latest(self) -> None:
+        if latest := self._entries.latest_tag():
+            self._sum_up(latest)
+
     def _sum_up(self, batch: str) -> None:
         if not self._sums.holds(batch):
             self._sums.append(_balances(self._entries.read_tagged(batch), _GROUP), batch)
