@@ -41,51 +41,85 @@ def word_count(text: Column | str = "text") -> Column:
 
 
 def repetition_rates(
-    documents: DataFrame, weighting: Weighting, budget: float = 1.0, max_rate: float = 3.0, size: Column | None = None
+    documents: DataFrame,
+    weighting: Weighting,
+    budget: float = 1.0,
+    max_rate: float = 3.0,
+    size: Column | None = None,
+    seeds: Sequence[int] = range(64),
 ) -> DataFrame:
-    """Give each ``source`` its ``source_size``, ``weight``, ``target`` and ``rate``, which is target over size.
+    """Give each ``source`` its ``source_size``, ``weight``, ``target``, ``rate`` (target over size) and ``seed``.
 
     The sources share ``budget`` times the size of the corpus by weight. A target stops at ``max_rate`` times its
     source's size, and the excess goes to the others by weight. ``size`` is a document's tokens, by default its
     words. The null source is a source like any other. One without tokens or a positive weight has the rate 0.
+
+    Chance alone can take a source of few documents far from its target, so each source gets that of ``seeds``
+    whose draws come closest, the smallest on a tie. Give a single seed for strictly independent draws.
     """
-    size = word_count() if size is None else size
+    if not seeds:
+        raise ValueError("Give at least one seed.")
+    size = word_count() if size is None else F.coalesce(size, F.lit(0))
     with scratch_tables(documents.sparkSession) as store:
-        sizes = store(documents.groupBy("source").agg(F.coalesce(F.sum(size), F.lit(0)).alias("source_size")))
+        lots = store(documents.select("source", size.alias("size"), _lot().alias("lot")))
+        sizes = store(lots.groupBy("source").agg(F.sum("size").alias("source_size")))
         weighted = weighting(sizes).withColumn("weight", F.greatest("weight", F.lit(0.0)))
         sources = store(weighted.withColumn("ceiling", F.col("source_size") * float(max_rate)))
         target = F.least("ceiling", F.col("weight") * _tokens_per_weight(sources, budget))
         rate = F.least(F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0)), F.lit(float(max_rate)))
-        return stored(sources.select("source", "source_size", "weight", target.alias("target"), rate.alias("rate")))
+        rates = sources.select("source", "source_size", "weight", target.alias("target"), rate.alias("rate"))
+        return stored(_with_closest_seed(rates, lots, seeds))
 
 
-def with_copies(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def with_copies(documents: DataFrame, rates: DataFrame) -> DataFrame:
     """Add to every row its source's ``source_size`` and ``target``, and how many ``copies`` of it the mix takes.
 
-    These are the whole part of the rate, and one more if a hash of ``doc_id`` falls below its fraction. Reruns
-    therefore agree, and repeated rows fare alike. Rows without an id draw by their text. A source that ``rates``
-    lacks gets no copies. Columns with these three names are replaced.
+    These are the whole part of the rate, and one more if a seeded hash of ``doc_id`` falls below its fraction.
+    Reruns therefore agree, and repeated rows fare alike. Rows without an id draw by their text. A source that
+    ``rates`` lacks gets no copies. Columns with these three names are replaced.
     """
-    plan = unused_name(documents, "plan")
-    # Spark broadcasts the stored rates if they are small, and otherwise splits the partitions of a hot source.
-    planned = documents.join(
-        rates.select(F.struct("*").alias(plan)), F.col("source").eqNullSafe(F.col(plan)["source"]), "left"
-    )
-    hashed = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-    draw = F.shiftrightunsigned(hashed, 11) / float(1 << 53)
-    rate = F.coalesce(F.col(plan)["rate"], F.lit(0.0))
-    copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
-    added = {"source_size": F.col(plan)["source_size"], "target": F.col(plan)["target"], "copies": copies}
-    return planned.withColumns(added).drop(plan)
+    name = unused_name(documents, "plan")
+    plan = F.col(name)
+    copies = _copies(F.coalesce(plan["rate"], F.lit(0.0)), plan["seed"], _lot())
+    added = {"source_size": plan["source_size"], "target": plan["target"], "copies": copies}
+    return _with_plan(documents, rates, name).withColumns(added).drop(name)
 
 
-def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(documents: DataFrame, rates: DataFrame) -> DataFrame:
     """Emit every row as often as ``with_copies`` says, with its own columns unchanged. No rows give no rows."""
     rows = documents.select("doc_id", "text", "source", F.struct("*").alias("document"))
-    copies = with_copies(rows, rates, seed).select("document", F.explode(F.array_repeat(F.lit(0), "copies")))
+    copies = with_copies(rows, rates).select("document", F.explode(F.array_repeat(F.lit(0), "copies")))
     return copies.select("document.*")
 
 
+def _lot() -> Column:
+    """What a document's draws depend on, besides the seed."""
+    return F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+
+
+def _copies(rate: Column, seed: Column, lot: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(seed, lot), 11) / float(1 << 53)
+    return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
+
+
+def _with_plan(rows: DataFrame, rates: DataFrame, name: str) -> DataFrame:
+    """Add the rates of each row's source as one struct.
+
+    Spark broadcasts the stored rates if they are small, and otherwise splits the partitions of a hot source.
+    """
+    return rows.join(rates.select(F.struct("*").alias(name)), F.col("source").eqNullSafe(F.col(name)["source"]), "left")
+
+
+def _with_closest_seed(rates: DataFrame, lots: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """Total what every seed would take of every source, before the shuffle, and keep the seed that misses least."""
+    tried = _with_plan(lots, rates, "plan").select(
+        "plan.*", "size", "lot", F.explode(F.lit(list(seeds)).cast("array<bigint>")).alias("seed")
+    )
+    taken = F.sum(F.col("size") * _copies(F.col("rate"), F.col("seed"), F.col("lot")))
+    misses = tried.groupBy(*rates.columns, "seed").agg(F.abs(taken - F.col("target")).alias("miss"))
+    return misses.groupBy(*rates.columns).agg(F.min(F.struct("miss", "seed"))["seed"].alias("seed"))
+
+
 def _tokens_per_weight(sources: DataFrame, budget: float) -> float:
     """The level to which sharing and resharing fill every source that stays below its ceiling.
 
