@@ -1,21 +1,17 @@
-"""The models of the batched sweeps against exact optima, Spark ML and a plain walk through the trees."""
+"""The linear models of the batched sweeps against exact optima and Spark ML."""
 
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import exact_optimum, feature_matrix, made_up_corpus
-from tests.helpers import tuples
 from wryscope.models import passes, training
 from wryscope.models.batched import predict, train
 from wryscope.models.classifier import Classifier
-from wryscope.models.features import FeatureSet, fit_feature_sets
-from wryscope.models.forest import Questions, choose_questions, grow_forest
+from wryscope.models.features import fit_feature_sets
 from wryscope.operators.evaluation import area_under_roc
-from wryscope.operators.scaling import StyleScaler
 
 Learner = partial(training.Learner, tolerance=1e-12)
 
@@ -52,8 +48,8 @@ def test_linear_models_reach_their_optima_on_every_subset(corpus, feature_sets):
             assert coefficients(model) == pytest.approx(exact_optimum(x[subset], labels[subset], learner), abs=1e-3)
 
 
-@pytest.mark.parametrize("learner", [Learner("SVM", 0.1, tolerance=1e-7), Learner("RF", 60, forest_depth=8)])
-def test_held_out_rows_are_ranked_as_well_as_by_spark_ml(corpus, feature_sets, learner):
+def test_held_out_rows_are_ranked_as_well_as_by_spark_ml(corpus, feature_sets):
+    learner = Learner("SVM", 0.1, tolerance=1e-7)
     features, seen, unseen = feature_sets["unigram"], corpus.where("row_id < 300"), corpus.where("row_id >= 300")
     single = area_under_roc(Classifier.fit(seen, features, learner).predict(unseen, "is_sarcastic"), [])
     batched = area_under_roc(scored(unseen, features, fit(seen, features, learner)), [])
@@ -69,64 +65,10 @@ def test_losing_the_cached_blocks_between_passes_changes_nothing(spark, corpus,
 
 
 def test_many_tasks_are_summed_in_stages_to_the_same_models(corpus, feature_sets, monkeypatch):
-    learners = [Learner("LR", 1), Learner("RF", 5, forest_depth=3)]
-    ((linear, forest),) = train(corpus, feature_sets["style"], [F.lit(True)], learners)
+    learners = [Learner("LR", 1)]
+    ((linear,),) = train(corpus, feature_sets["style"], [F.lit(True)], learners)
     monkeypatch.setattr(passes, "MAX_ROWS_PER_TASK", 50)
     monkeypatch.setattr(passes, "ROWS_PER_BLOCK", 16)
     monkeypatch.setattr(passes, "FAN_IN", 3)
-    ((spread_linear, spread_forest),) = train(corpus.repartition(5), feature_sets["style"], [F.lit(True)], learners)
+    ((spread_linear,),) = train(corpus.repartition(5), feature_sets["style"], [F.lit(True)], learners)
     assert coefficients(spread_linear) == pytest.approx(coefficients(linear), abs=1e-5)
-    assert np.array_equal(spread_forest.shares, forest.shares)
-
-
-def test_cuts_come_from_each_fits_own_rows_and_reach_rare_values(corpus):
-    marks = F.when(F.col("row_id") >= 300, 99).when(F.col("row_id") % 100 == 0, 5).otherwise(0)
-    rows, unscaled = corpus.withColumn("question_mark_count", marks), FeatureSet("style", None, StyleScaler())
-    early, late = choose_questions(rows, unscaled, [F.col("row_id") < 300, F.col("row_id") >= 300])
-    assert (set(early.cuts[-1]), set(late.cuts[-1])) == ({0, 5}, {99})
-
-
-def test_forest_scores_equal_a_plain_walk_and_rank_held_out_rows(corpus, feature_sets):
-    features = feature_sets["unigram_style"]
-    forest = fit(corpus.where("row_id < 300"), features, Learner("RF", 30, True, forest_depth=8))
-    trees, rows = forest.trees, corpus.toPandas().sort_values("row_id")
-    x = feature_matrix("unigram_style", rows, rows).astype(np.float32)
-    above = (x[:, features.n_terms :, None] > trees.questions.cuts).reshape(len(x), -1)
-
-    def walk(answers, tree):
-        leaf = 0
-        for split, (parent, question) in enumerate(zip(trees.parents[tree], trees.asked[tree], strict=True)):
-            leaf = split + 1 if leaf == parent and answers[question] else leaf
-        return forest.shares[tree, leaf]
-
-    expected = [np.mean([walk(answers, tree) for tree in range(30)]) for answers in np.hstack([x[:, :-6] > 0, above])]
-    predictions = scored(corpus, features, forest)
-    assert [row[1] for row in tuples(predictions, "row_id", "score")] == pytest.approx(expected)
-    assert area_under_roc(predictions.where("row_id >= 300"), []).first()["auc"] > 0.8
-
-
-def test_a_smaller_forest_is_the_start_of_a_larger_one(corpus, feature_sets):
-    small, large = (Learner("RF", n_trees, forest_depth=3) for n_trees in (4, 9))
-    ((alone,),) = train(corpus, feature_sets["unigram_style"], [F.lit(True)], [small])
-    ((shared, _),) = train(corpus, feature_sets["unigram_style"], [F.lit(True)], [small, large])
-    assert np.array_equal(alone.shares, shared.shares)
-
-
-def test_trees_split_on_the_purest_question_of_a_bootstrap_sample():
-    random = np.random.default_rng(0)
-    labels = random.integers(2, size=4_000)
-    trust = np.array([0.6, 1.0, 0.8])
-    held = [np.flatnonzero((random.random(3) < trust) == label) for label in labels]
-    columns = {
-        "indices": held,
-        "measures": pa.array([[]] * len(labels), pa.list_(pa.float32())),
-        "is_sarcastic": labels,
-        "draw": random.integers(-(2**63), 2**63, size=len(labels)),
-    }
-    block = passes.Block(pa.record_batch(columns))
-    fit = grow_forest(Questions(3, np.zeros((0, 1))), np.tile([0, 1, 2], (50, 1, 1)), np.ones(2), 1, 4)
-    samples = next(fit)(block).astype(float)
-    assert samples.sum(axis=0) == pytest.approx(4_000, rel=0.07) and samples.sum(axis=0).std() > 30
-    with pytest.raises(StopIteration) as finished:
-        fit.send(fit.send(samples)(block))
-    assert np.array_equal(finished.value.value.scores(block), labels)

@@ -1,0 +1,104 @@
+"""The sweeps' forests against an exhaustive search for splits, a plain walk through the trees, and Spark ML."""
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from tests.brute_force import made_up_corpus
+from tests.helpers import tuples
+from wryscope.models import forest
+from wryscope.models.classifier import Classifier
+from wryscope.models.features import fit_feature_sets
+from wryscope.models.training import Learner
+from wryscope.models.trees import Entries, grow_grove
+from wryscope.operators.evaluation import area_under_roc
+
+
+@pytest.fixture(scope="module")
+def corpus(spark):
+    return made_up_corpus(spark, "news", 500)
+
+
+@pytest.fixture(scope="module")
+def words(corpus):
+    return fit_feature_sets(corpus, ["unigram"])["unigram"]
+
+
+def entries_of(x):
+    indices = pa.array([np.flatnonzero(row).tolist() for row in x], pa.list_(pa.int32()))
+    weights = pa.array([row[row != 0].tolist() for row in x], pa.list_(pa.float64()))
+    return Entries(pa.table({"indices": indices, "weights": weights}))
+
+
+def grown(x, labels, times, depth, weights=(1.0, 1.0)):
+    return grow_grove(entries_of(x), labels, times, np.array(weights), x.shape[1], depth, np.random.default_rng(1))
+
+
+def late_rows_scored(rows, features, *learners):
+    return forest.predict_held_out(rows, features, [F.col("row_id") >= 300], learners, 42)
+
+
+def test_a_split_is_the_best_of_all_thresholds_on_its_bootstrap_sample():
+    random = np.random.default_rng(0)
+    x = random.integers(12, size=(400, 1)).astype(float)
+    labels, times = (x[:, 0] + random.normal(0, 4, 400) > 6).astype(int), random.poisson(1, (400, 20))
+    (splits,) = grown(x, labels, times, 1, (1.0, 2.5)).levels
+
+    def impurity(counts):
+        normal, sarcastic = counts[labels == 0].sum(), 2.5 * counts[labels == 1].sum()
+        return normal * sarcastic / (normal + sarcastic)
+
+    def best(counts):
+        after = [impurity(counts * (x[:, 0] > cut)) + impurity(counts * (x[:, 0] <= cut)) for cut in range(11)]
+        return np.argmin(after) + 0.5
+
+    assert splits.thresholds.tolist() == [best(counts) for counts in times.T]
+
+
+def test_all_mixed_leaves_are_split_and_votes_equal_a_plain_walk():
+    random = np.random.default_rng(0)
+    x = random.random((700, 9)) * (random.random((700, 9)) < 0.6)
+    x[:, -1] = random.normal(size=700)
+    labels = random.integers(2, size=600)
+    grove = grown(x[:600], labels, np.ones((600, 2), int), 80)
+
+    def walk(row, leaf):
+        splits = (split for level in grove.levels for split in zip(*level, strict=True))
+        for new_leaf, (parent, feature, threshold) in enumerate(splits, start=grove.n_trees):
+            leaf = new_leaf if leaf == parent and row[feature] > threshold else leaf
+        return grove.shares[leaf]
+
+    votes = grove.votes(entries_of(x))
+    assert votes[:600].tolist() == (2 * labels).tolist()
+    assert votes[600:].tolist() == [walk(row, 0) + walk(row, 1) for row in x[600:]]
+    assert max(len(set(level.features)) for level in grove.levels) > 6
+
+
+def test_rows_without_features_get_the_weighted_base_rate():
+    x = np.zeros((4, 5))
+    grove = grown(x, np.array([0, 0, 0, 1]), np.ones((4, 1), int), 3, (1.0, 2.0))
+    assert grove.votes(entries_of(x)) == pytest.approx([0.4] * 4)
+
+
+def test_held_out_rows_are_ranked_as_well_as_by_spark_ml(corpus, words):
+    learner = Learner("RF", 60, forest_depth=8)
+    single = Classifier.fit(corpus.where("row_id < 300"), words, learner)
+    expected = area_under_roc(single.predict(corpus.where("row_id >= 300"), "is_sarcastic"), []).first()["auc"]
+    auc = area_under_roc(late_rows_scored(corpus, words, learner), []).first()["auc"]
+    assert auc > 0.8 and auc == pytest.approx(expected, abs=0.03)
+
+
+def test_scores_ignore_partitioning_held_out_labels_and_larger_forests(corpus, words, monkeypatch):
+    small, large = (Learner("RF", n_trees, balanced=True, forest_depth=5) for n_trees in (4, 9))
+    alone = tuples(late_rows_scored(corpus, words, small), "score")
+    monkeypatch.setattr(forest, "ROWS_PER_BLOCK", 5)
+    relabelled = corpus.withColumn("is_sarcastic", F.expr("if(row_id >= 300, 1, is_sarcastic)")).repartition(5)
+    together = late_rows_scored(relabelled, words, large, small)
+    assert len(alone) == corpus.where("row_id >= 300").count()
+    assert tuples(together.where("learner = 1"), "score") == alone
+
+
+def test_forests_of_different_depths_are_refused(corpus, words):
+    with pytest.raises(ValueError, match="number of trees"):
+        late_rows_scored(corpus, words, Learner("RF", 4, forest_depth=2), Learner("RF", 4, forest_depth=3))

@@ -1,22 +1,19 @@
-"""The sweeps' quick way to fit: all folds, grid points and families of a feature set share their passes.
+"""The sweeps' quick way to fit linear models: all folds and grid points of a feature set share their passes.
 
-A full nested sweep has 900 fits, which Spark ML runs as tens of thousands of small jobs; here they take about a
-hundred. Logistic models are the same. The support vector loss is the squared hinge, and the forests are smaller.
+A full nested sweep has over 700 linear fits, which Spark ML runs as tens of thousands of small jobs; here they take
+about a hundred. Logistic models are the same. The support vector loss is the squared hinge.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import replace
-from functools import cache
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
+from wryscope.columns import LABEL
 from wryscope.models.features import FeatureSet
-from wryscope.models.forest import SPLITS_PER_LEVEL, choose_questions, grow_forest
 from wryscope.models.linear import fit_linear, log_loss, squared_hinge
 from wryscope.models.passes import Block, Fit, Model, fit_together, vector_columns
 from wryscope.models.training import Learner, count_classes
@@ -31,36 +28,27 @@ def train(
     subsets: Sequence[Column],
     learners: Sequence[Learner],
     seed: int = SEED,
-    splits_per_level: int = SPLITS_PER_LEVEL,
 ) -> list[list[Model]]:
-    """Fit every learner on every subset of the labelled ``rows``; the result is indexed in that order."""
+    """Fit every linear learner on every subset of the labelled ``rows``; the result is indexed in that order."""
     n_rows, class_sizes = count_classes(rows, subsets)
-    questions = cache(lambda: choose_questions(rows, features, subsets))
-    drawn = cache(lambda n_trees, depth: questions()[0].draw(n_trees, depth, seed))
-    most_trees = max((learner.param for learner in learners if learner.model == "RF"), default=0)
-
-    def grown_for(learner: Learner) -> Learner:
-        """A smaller forest is the start of the largest one, so only that is grown."""
-        return replace(learner, param=most_trees) if learner.model == "RF" else learner
 
     def start(subset: int, learner: Learner) -> Fit:
         sizes = class_sizes[subset]
         weights = sizes.mean() / sizes if learner.balanced else np.ones(len(sizes))
-        if learner.model == "RF":
-            tried = drawn(int(learner.param), learner.forest_depth)
-            return grow_forest(questions()[subset], tried, weights, seed, splits_per_level)
         costs = learner.param * weights
         return fit_linear(_LOSSES[learner.model], costs, features.n_terms, learner.tolerance, learner.standardize)
 
-    needed = list(product(range(len(subsets)), dict.fromkeys(map(grown_for, learners))))
-    fits = [(subset, start(subset, learner)) for subset, learner in needed]
-    fitted = dict(zip(needed, fit_together(features.vectorize(rows), subsets, fits, n_rows, seed), strict=True))
+    fits = [(subset, start(subset, learner)) for subset in range(len(subsets)) for learner in learners]
+    models = fit_together(features.vectorize(rows), subsets, fits, n_rows, seed)
+    return [models[first : first + len(learners)] for first in range(0, len(models), len(learners))]
 
-    def model_of(subset: int, learner: Learner) -> Model:
-        model = fitted[subset, grown_for(learner)]
-        return model.first(int(learner.param)) if learner.model == "RF" else model
 
-    return [[model_of(subset, learner) for learner in learners] for subset in range(len(subsets))]
+def predict_held_out(
+    rows: DataFrame, features: FeatureSet, held_out: Sequence[Column], learners: Sequence[Learner], seed: int
+) -> DataFrame:
+    """``predict`` the rows where a ``held_out`` condition is true with models fitted on those where it is false."""
+    models = train(rows, features, [~part for part in held_out], learners, seed)
+    return predict(rows, features, held_out, models, [LABEL])
 
 
 def predict(

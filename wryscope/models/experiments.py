@@ -15,7 +15,6 @@ from wryscope.functions import metrics
 from wryscope.models import selection
 from wryscope.models.classifier import Classifier
 from wryscope.models.features import FEATURE_SETS, FeatureSet, fit_feature_sets
-from wryscope.models.forest import SPLITS_PER_LEVEL
 from wryscope.models.training import FOREST_DEPTH, FOREST_ROWS, TOLERANCE, Learner
 from wryscope.operators import evaluation, sampling
 from wryscope.operators.ngrams import add_up_term_counts, count_terms
@@ -39,8 +38,8 @@ class StudySettings:
     Cross-validation fits vocabularies and scaling once on all its rows. With ``features_per_fold`` it fits
     them on each outer training part, which is free of leakage but cannot share work between folds.
 
-    Models are fitted by Spark ML. Only the two sweeps use ``wryscope.models.batched``, unless ``batched_sweeps`` is
-    off. Its trees split the ``batched_splits_per_level`` most mixed leaves on each level, where Spark ML splits all.
+    Models are fitted by Spark ML. Only the two sweeps use ``wryscope.models.batched`` and ``wryscope.models.forest``,
+    unless ``batched_sweeps`` is off. ``forest_depth`` and ``forest_rows`` bound the forests of both kinds alike.
     """
 
     feature_sets: Sequence[str] = tuple(FEATURE_SETS)
@@ -58,7 +57,6 @@ class StudySettings:
     forest_rows: int = FOREST_ROWS
     tolerance: float = TOLERANCE
     batched_sweeps: bool = True
-    batched_splits_per_level: int = SPLITS_PER_LEVEL
     seed: int = sampling.SEED
 
     def learner(self, model: str, param: float | None = None) -> Learner:
@@ -106,7 +104,7 @@ class TrainingSet:
         settings, folds = self.settings, range(self.settings.folds)
         validate = selection.cross_validate
         if in_sweep and settings.batched_sweeps:
-            validate = partial(selection.cross_validate_batched, splits_per_level=settings.batched_splits_per_level)
+            validate = selection.cross_validate_batched
 
         def counts(fitted_on: TrainingSet, held_out: Sequence[int]) -> DataFrame:
             (features,) = fitted_on.feature_sets(feature_set)

@@ -1,203 +1,103 @@
-"""A random forest for sparse text features, as a fit for shared passes.
+"""The sweeps' random forests, which keep rows sparse where Spark ML turns a ten-word headline into 40 kB.
 
-Spark ML's forest stores every row densely, which turns a ten-word headline into 40 kB. Here rows stay
-sparse. A split is a yes-or-no *question*: does the text hold this term, or is this style measure above
-this cut? Each pass counts the answers in the most mixed leaves of every tree and then splits them, so
-the size of the counts and of the trees is fixed by the settings, whatever the size of the corpus.
+Trees are independent, so Spark deals them out: a task grows one grove on the bounded sample of one training part.
+Groves stay on the cluster, where they meet the held-out rows block by block.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from wryscope.columns import LABEL
 from wryscope.models.features import FeatureSet
-from wryscope.models.passes import Block, Fit
-
-SPLITS_PER_LEVEL = 4
-
-# Even steps, then the upper tail, where counts of rare marks first differ from zero.
-CUT_QUANTILES = [*(step / 20 for step in range(1, 20)), 0.97, 0.98, 0.99, 0.995, 0.999]
-
-# A bootstrap sample holds a row a Poisson(1) number of times: these are 4,096 quantiles of that law.
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(10)])
-_TIMES_DRAWN = np.searchsorted(_POISSON_CDF, (np.arange(4096) + 0.5) / 4096).astype(np.uint8)
-
-
-@dataclass(frozen=True, eq=False)
-class Questions:
-    """One question per term, followed by one per entry of ``cuts``, which has a line per style measure."""
-
-    n_terms: int
-    cuts: np.ndarray
-
-    def draw(self, n_trees: int, depth: int, seed: int) -> np.ndarray:
-        """For every tree and level, questions about a random ``sqrt(feature count)`` of the features."""
-        n_measures, n_cuts = self.cuts.shape
-        n_features = self.n_terms + n_measures
-        for_features, for_cuts = np.random.default_rng(seed).spawn(2)
-        subsets = [for_features.choice(n_features, math.isqrt(n_features), False) for _ in range(n_trees * depth)]
-        features = np.reshape(subsets, (n_trees, depth, math.isqrt(n_features)))
-        about_style = self.n_terms + (features - self.n_terms) * n_cuts + for_cuts.integers(n_cuts, size=features.shape)
-        return np.where(features < self.n_terms, features, about_style).astype(np.int32)
-
-
-def choose_questions(rows: DataFrame, features: FeatureSet, subsets: Sequence[Column]) -> list[Questions]:
-    """For each subset the questions about a feature set, with cuts at quantiles of that subset's own rows."""
-    if features.scaler is None:
-        return [Questions(features.n_terms, np.zeros((0, len(CUT_QUANTILES))))] * len(subsets)
-    members = rows.select("*", F.posexplode(F.array(*subsets)).alias("subset", "is_member")).where("is_member")
-    cuts = (F.approx_percentile(measure.cast("float"), CUT_QUANTILES) for measure in features.scaler.columns())
-    by_subset = dict(members.groupBy("subset").agg(F.array(*cuts)).collect())
-    return [Questions(features.n_terms, np.array(by_subset[subset])) for subset in range(len(subsets))]
-
-
-class _Answers:
-    """The rows of a block that say yes to each question, as ranges of one sorted list of rows."""
-
-    def __init__(self, questions: Questions, block: Block):
-        self.n_rows = len(block)
-        holders = np.bincount(block.terms, minlength=questions.n_terms)
-        by_term = np.argsort(block.terms.astype(np.min_scalar_type(questions.n_terms)), kind="stable")
-        rows, ends, sizes = [block.rows[by_term]], [np.cumsum(holders)], [holders]
-        for measure, cuts in zip(block.dense[1:], questions.cuts, strict=True):
-            rows.append(np.argsort(measure))
-            ends.append(np.full(len(cuts), sum(map(len, rows))))
-            sizes.append(len(block) - np.searchsorted(measure[rows[-1]], cuts, side="right"))
-        self._rows, self._ends, self._sizes = map(np.concatenate, (rows, ends, sizes))
-
-    def pairs(self, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every yes, as a place in ``asked`` and a row."""
-        sizes = self._sizes[asked]
-        places = np.repeat(np.arange(len(asked)), sizes)
-        return places, self._rows[np.arange(len(places)) + (self._ends[asked] - np.cumsum(sizes))[places]]
-
-    def bit_sets(self, asked: np.ndarray) -> np.ndarray:
-        """For each question, a line of 64-bit words with one bit per row."""
-        places, rows = self.pairs(asked)
-        words = np.zeros((len(asked), math.ceil(self.n_rows / 64)), dtype="<i8")
-        np.add.at(words.ravel(), places * words.shape[1] + (rows >> 6), 1 << (rows & 63))
-        return words
-
-
-@dataclass(frozen=True, eq=False)
-class Trees:
-    """Split ``s`` of tree ``t`` moves the rows of leaf ``parents[t, s]`` that say yes to ``asked[t, s]``
-    into the new leaf ``s + 1``. All rows start in leaf 0. An unused split has its own new leaf as parent.
-    """
-
-    questions: Questions
-    parents: np.ndarray
-    asked: np.ndarray
-
-    def members(self, answers: _Answers) -> np.ndarray:
-        """The rows of every leaf of every tree, as bit sets."""
-        distinct, lines = np.unique(self.asked, return_inverse=True)
-        yes, tree = answers.bit_sets(distinct), np.arange(len(self.parents))
-        members = np.zeros((self.parents.shape[1] + 1, len(tree), yes.shape[1]), dtype=yes.dtype)
-        members[0] = ~0
-        for leaf, (parents, line) in enumerate(zip(self.parents.T, lines.reshape(self.asked.shape).T), start=1):
-            before = members[parents, tree]
-            members[leaf] = before & yes[line]
-            members[parents, tree] = before ^ members[leaf]
-        return members
-
-
-@dataclass(frozen=True, eq=False)
-class Forest:
-    """A score is the mean, over the trees, of the sarcastic share of the leaf that a row falls into."""
-
-    trees: Trees
-    shares: np.ndarray
-    threshold = 0.5
+from wryscope.models.training import Learner, count_classes
+from wryscope.models.trees import Entries, Grove, Splits, grow_grove
+from wryscope.operators.sampling import random_order
 
-    def scores(self, block: Block) -> np.ndarray:
-        leaves = _set_numbers(self.trees.members(_Answers(self.trees.questions, block))[1:], len(block))
-        return sum(shares[leaf] for shares, leaf in zip(self.shares, leaves, strict=True)) / len(self.shares)
+TREES_PER_GROVE = 50
+ROWS_PER_BLOCK = 250_000
 
-    def first(self, n_trees: int) -> Forest:
-        """The smaller forest that the same seed grows."""
-        trees = replace(self.trees, parents=self.trees.parents[:n_trees], asked=self.trees.asked[:n_trees])
-        return Forest(trees, self.shares[:n_trees])
+_GROVE = (
+    "subset int, last_tree int, n_trees int, shares array<double>, "
+    "levels array<struct<parents: array<bigint>, features: array<int>, thresholds: array<double>>>"
+)
 
 
-def grow_forest(
-    questions: Questions, drawn: np.ndarray, class_weights: np.ndarray, seed: int, splits_per_level: int
-) -> Fit:
-    """Grow trees on bootstrap samples by weighted Gini impurity, trying the ``drawn`` questions.
+def predict_held_out(
+    rows: DataFrame, features: FeatureSet, held_out: Sequence[Column], learners: Sequence[Learner], seed: int
+) -> DataFrame:
+    """Score all rows where a ``held_out`` condition is true with forests grown on those where it is false.
 
-    The leaves of one tree and level try the same random features. A row meets each level at most once,
-    so the features tried along its path are as independent as if every leaf had drawn its own.
+    The result has the label, the numbers of the ``subset`` and the ``learner``, the ``score`` and the ``predicted``
+    label. The learners may differ only in their trees: a smaller forest is the start of the largest.
     """
-    n_trees, depth, n_tried = drawn.shape
-    n_splits = depth * splits_per_level if n_tried else 0
-    parents = np.tile(np.arange(1, n_splits + 1, dtype=np.min_scalar_type(n_splits)), (n_trees, 1))
-    asked = np.zeros((n_trees, n_splits), dtype=drawn.dtype)
-    salts = np.random.default_rng(seed).integers(1 << 64, size=n_trees, dtype=np.uint64) | np.uint64(1)
-    sizes = np.zeros((2, n_trees, n_splits + 1))
-    sizes[:, :, 0] = yield partial(_sample_sizes, salts=salts)
-
-    def impurity(by_label: np.ndarray) -> np.ndarray:
-        normal, sarcastic = by_label[0] * class_weights[0], by_label[1] * class_weights[1]
-        return normal * sarcastic / (normal + sarcastic + np.finfo(float).tiny)
-
-    tree, slot = np.ogrid[:n_trees, :splits_per_level]
-    for done in range(0, n_splits, splits_per_level):
-        tried = drawn[:, done // splits_per_level]
-        opened = np.argsort(-impurity(sizes), kind="stable")[:, :splits_per_level]
-        so_far = max(done, splits_per_level)
-        grown = Trees(questions, parents[:, :so_far], asked[:, :so_far])
-        yes = yield partial(_count_yes, trees=grown, opened=opened, tried=tried, salts=salts)
-
-        whole = sizes[:, tree, opened]
-        after = impurity(yes) + impurity(whole[..., None] - yes)
-        best = after.argmin(axis=2)
-        helps = after[tree, slot, best] < impurity(whole) * (1 - 1e-12)
-        moved = yes[:, tree, slot, best] * helps
-        parents[tree, done + slot] = np.where(helps, opened, done + slot + 1)
-        asked[tree, done + slot] = tried[tree, best] * helps
-        sizes[:, tree, opened] -= moved
-        sizes[:, tree, done + slot + 1] += moved
-
-    normal, sarcastic = sizes * class_weights[:, None, None]
-    return Forest(Trees(questions, parents, asked), sarcastic / (normal + sarcastic + np.finfo(float).tiny))
-
-
-def _times_drawn(draws: np.ndarray, salts: np.ndarray) -> np.ndarray:
-    """How often a tree's sample holds a row. A hash of the two, so no sample is ever stored."""
-    return _TIMES_DRAWN[((draws * salts) >> np.uint64(52)).view(np.int64)]
-
-
-def _sample_sizes(block: Block, salts: np.ndarray) -> np.ndarray:
-    """The sampled rows by label and tree."""
-    return np.array([_times_drawn(block.draws[block.labels == label], salts[:, None]).sum(axis=1) for label in (0, 1)])
-
-
-def _count_yes(block: Block, trees: Trees, opened: np.ndarray, tried: np.ndarray, salts: np.ndarray) -> np.ndarray:
-    """The sampled rows that say yes, by label, tree, opened leaf and tried question."""
-    (n_trees, n_opened), n_tried = opened.shape, tried.shape[1]
-    answers = _Answers(trees.questions, block)
-    slots = _set_numbers(trees.members(answers)[opened.T, np.arange(n_trees)], len(block))
-    places, rows = answers.pairs(tried.ravel())
-    slot = slots.ravel()[places // n_tried * len(block) + rows]
-    in_opened_leaf = np.flatnonzero(slot)
-    places, rows, slot = places[in_opened_leaf], rows[in_opened_leaf], slot[in_opened_leaf] - 1
-    cells = (places * n_opened + slot) * 2 + block.labels[rows]
-    counts = np.bincount(cells, _times_drawn(block.draws[rows], salts[places // n_tried]), tried.size * n_opened * 2)
-    return counts.reshape(n_trees, n_tried, n_opened, 2).transpose(3, 0, 2, 1).astype(np.int32, order="C")
-
-
-def _set_numbers(disjoint_sets: np.ndarray, n_rows: int) -> np.ndarray:
-    """For every tree and row, which of the bit sets holds it, counting from 1; 0 if none does."""
-    numbers = np.arange(1, len(disjoint_sets) + 1)
-    found = np.zeros((disjoint_sets.shape[1], n_rows), dtype=np.min_scalar_type(len(disjoint_sets)))
-    for bit in reversed(range(len(disjoint_sets).bit_length())):
-        with_bit = np.bitwise_or.reduce(disjoint_sets[(numbers >> bit) & 1 == 1])
-        found += found + np.unpackbits(with_bit.view(np.uint8), axis=1, count=n_rows, bitorder="little")
-    return found
+    if len({replace(learner, param=0) for learner in learners}) != 1:
+        raise ValueError("Forests that are grown together may differ only in their number of trees.")
+    n_rows, class_sizes = count_classes(rows, [~part for part in held_out])
+    _, indices, weights = features.sparse_vector()
+    vectors = features.vectorize(rows).select(
+        LABEL,
+        indices,
+        weights.cast("array<float>").alias("weights"),
+        random_order(rows, "forest", seed)["draw"].alias("draw"),
+        F.array(*held_out).alias("parts"),
+    )
+    members = vectors.select("*", F.posexplode("parts").alias("subset", "is_held_out")).drop("parts")
+    sizes = [int(learner.param) for learner in learners]
+    groves = _groves(members.where(~F.col("is_held_out")), features.vector_size, class_sizes, learners[0], sizes, seed)
+    scores = _scores(members.where("is_held_out"), groves, sizes, math.ceil(n_rows / ROWS_PER_BLOCK))
+    return scores.withColumn("predicted", (F.col("score") > 0.5).cast("int"))
+
+
+def _groves(
+    training: DataFrame, n_features: int, class_sizes: np.ndarray, learner: Learner, sizes: Sequence[int], seed: int
+) -> DataFrame:
+    """One row per subset and grove. A grove ends wherever a forest does."""
+    ends = sorted({*range(TREES_PER_GROVE, max(sizes), TREES_PER_GROVE), *sizes})
+    trees_by_end = dict(zip(ends, np.diff(ends, prepend=0).tolist(), strict=True))
+    weights = class_sizes.mean(axis=1)[:, None] / class_sizes if learner.balanced else np.ones(class_sizes.shape)
+    depth, schema = learner.forest_depth, to_arrow_schema(StructType.fromDDL(_GROVE))
+
+    def grow(key, sample):
+        subset, last_tree = (each.as_py() for each in key)
+        sample, random = sample.sort_by("draw"), np.random.default_rng([seed % (1 << 64), last_tree])
+        bootstraps = random.integers(len(sample), size=(trees_by_end[last_tree], len(sample)))
+        times = np.stack([np.bincount(drawn, minlength=len(sample)) for drawn in bootstraps], axis=1)
+        grove = grow_grove(Entries(sample), sample[LABEL].to_numpy(), times, weights[subset], n_features, depth, random)
+        levels = [splits._asdict() for splits in grove.levels]
+        return pa.table([[subset], [last_tree], [grove.n_trees], [grove.shares], [levels]], schema=schema)
+
+    shares = F.lit((learner.forest_rows / class_sizes.sum(axis=1)).tolist())
+    sample = training.where(F.shiftrightunsigned("draw", 11) / float(1 << 53) < shares[F.col("subset")])
+    dealt = sample.withColumn("last_tree", F.explode(F.lit(ends)))
+    key = ["subset", "last_tree"]
+    return dealt.repartition(len(class_sizes) * len(ends), *key).groupBy(*key).applyInArrow(grow, _GROVE)
+
+
+def _scores(held_out: DataFrame, groves: DataFrame, sizes: Sequence[int], n_blocks: int) -> DataFrame:
+    """Every row's mean vote in each forest of its subset."""
+
+    def score(block, forest):
+        entries, votes, means = Entries(block), 0.0, {}
+        for grove in forest.sort_by("last_tree").to_struct_array():
+            levels = [Splits(*(level[name].values.to_numpy() for name in Splits._fields)) for level in grove["levels"]]
+            votes += Grove(grove["n_trees"].as_py(), levels, grove["shares"].values.to_numpy()).votes(entries)
+            n_trees = grove["last_tree"].as_py()
+            means[n_trees] = votes / n_trees
+        return pa.table([block[LABEL], block["subset"], *(means[size] for size in sizes)], [LABEL, "subset", *names])
+
+    names = [f"score{number}" for number in range(len(sizes))]
+    schema = held_out.select(LABEL, "subset", *(F.lit(0.0).alias(name) for name in names)).schema.toNullable()
+    blocks = held_out.withColumn("block", F.pmod("draw", F.lit(n_blocks)).cast("int"))
+    forests = groves.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    scored = blocks.groupBy("subset", "block").cogroup(forests.groupBy("subset", "block")).applyInArrow(score, schema)
+    return scored.select(LABEL, "subset", F.posexplode(F.array(*names)).alias("learner", "score"))

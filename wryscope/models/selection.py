@@ -6,8 +6,8 @@ then ordinary aggregation over those counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 from itertools import product
 
 import pyarrow as pa
@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wryscope.columns import LABEL
-from wryscope.execution import concurrently
+from wryscope.execution import concurrently, materialize
 from wryscope.functions.metrics import CELLS
-from wryscope.models import batched
+from wryscope.models import batched, forest
 from wryscope.models.features import FeatureSet
 from wryscope.models.training import Learner, count_classes, fit_model, vector_table, with_verdict
 from wryscope.operators.evaluation import confusion_counts, summarize_folds, with_metrics
@@ -79,17 +79,23 @@ def cross_validate_batched(
     folds: Sequence[int],
     inner_folds: int,
     seed: int,
-    splits_per_level: int,
 ) -> DataFrame:
-    """Like ``cross_validate``, in shared passes. Every candidate is fitted on the outer training parts too."""
-    held_out = _held_out(folds, inner_folds)
-    models = batched.train(rows, features, [~part for part in held_out.values()], learners, seed, splits_per_level)
-    predictions = batched.predict(rows, features, list(held_out.values()), models, [LABEL])
-    fits = product(enumerate(held_out), enumerate(learners))
-    lines = [(subset, number, *_describe(features, part, learner)) for (subset, part), (number, learner) in fits]
-    keys = ["subset", "learner"]
-    names = _table(rows, lines, dict.fromkeys(keys, pa.int32()) | _FIT)
-    return names.join(confusion_counts(predictions, keys), keys).drop(*keys)
+    """Like ``cross_validate``, with many fits to a job. Every candidate is fitted on the outer training parts too."""
+    held_out, keys = _held_out(folds, inner_folds), ["subset", "learner"]
+
+    def counts(predict: Callable[..., DataFrame], family: Sequence[Learner]) -> DataFrame:
+        predictions = predict(rows, features, list(held_out.values()), family, seed)
+        fits = product(enumerate(held_out), enumerate(family))
+        lines = [(subset, number, *_describe(features, part, learner)) for (subset, part), (number, learner) in fits]
+        names = _table(rows, lines, dict.fromkeys(keys, pa.int32()) | _FIT)
+        return materialize(names.join(confusion_counts(predictions, keys), keys).drop(*keys))
+
+    families = {
+        batched.predict_held_out: [learner for learner in learners if learner.model != "RF"],
+        forest.predict_held_out: [learner for learner in learners if learner.model == "RF"],
+    }
+    jobs = (partial(counts, predict, family) for predict, family in families.items() if family)
+    return reduce(DataFrame.unionByName, concurrently(jobs))
 
 
 def _held_out(folds: Iterable[int], inner_folds: int) -> dict[_Part, Column]:

@@ -1,0 +1,143 @@
+"""Decision trees on sparse rows, grown a grove at a time inside one task."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+_ENTRIES_AT_ONCE = 16_384
+_LEAST_GAIN = 1e-9
+
+
+class Entries:
+    """Sparse rows by feature, highest value first: row ``rows[i]`` has ``values[i]`` for ``features[i]``."""
+
+    def __init__(self, vectors: pa.Table):
+        indices, weights = (vectors[name].combine_chunks() for name in ("indices", "weights"))
+        features, values = indices.flatten().to_numpy(), weights.flatten().to_numpy().astype(float)
+        rows = np.repeat(np.arange(len(vectors)), indices.value_lengths().to_numpy())
+        order = np.lexsort((-values, features))
+        self.n_rows, self.rows, self.features, self.values = len(vectors), rows[order], features[order], values[order]
+
+    def matching(self, keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Entries whose key is the one ``wanted`` by their row in some tree, each with that cell of ``wanted``."""
+        n_trees, hits = wanted.shape[1], [np.zeros(0, int)]
+        for start in range(0, len(keys), _ENTRIES_AT_ONCE):
+            part = slice(start, start + _ENTRIES_AT_ONCE)
+            hits.append(start * n_trees + np.flatnonzero(wanted.take(self.rows[part], axis=0) == keys[part, None]))
+        places = np.concatenate(hits)
+        entry = places // n_trees
+        return entry, places + (self.rows[entry] - entry) * n_trees
+
+
+class Splits(NamedTuple):
+    """One level: each split moves the rows of its parent leaf whose feature is above its threshold to a new leaf."""
+
+    parents: np.ndarray
+    features: np.ndarray
+    thresholds: np.ndarray
+
+    def move(self, leaves: np.ndarray, n_leaves: int, entries: Entries, entry: np.ndarray, cell: np.ndarray) -> None:
+        """Update ``leaves``, by row and tree, given at least the entries that these splits ask about."""
+        numbers = np.full(n_leaves, -1)
+        numbers[self.parents] = np.arange(len(self.parents))
+        split = numbers[leaves.take(cell)]
+        asked = (split >= 0) & (entries.features[entry] == self.features[split])
+        above = np.flatnonzero(asked & (entries.values[entry] > self.thresholds[split]))
+        leaves.put(cell[above], n_leaves + split[above])
+
+
+class Grove(NamedTuple):
+    """Trees whose leaves share one numbering, roots first, with each leaf's weighted share of sarcastic rows."""
+
+    n_trees: int
+    levels: Sequence[Splits]
+    shares: np.ndarray
+
+    def votes(self, entries: Entries) -> np.ndarray:
+        """For every row, the sum of the shares of the leaves that it falls into."""
+        leaves, n_leaves, keys = _roots(entries.n_rows, self.n_trees), self.n_trees, entries.features.astype(np.int8)
+        for splits in self.levels:
+            # A feature's lowest byte is enough to pass over most entries.
+            asked = np.full(n_leaves, -1, keys.dtype)
+            asked[splits.parents] = splits.features
+            splits.move(leaves, n_leaves, entries, *entries.matching(keys, asked.take(leaves)))
+            n_leaves += len(splits.parents)
+        return self.shares[leaves].sum(axis=1)
+
+
+def grow_grove(
+    entries: Entries,
+    labels: np.ndarray,
+    times: np.ndarray,
+    class_weights: np.ndarray,
+    n_features: int,
+    depth: int,
+    random: np.random.Generator,
+) -> Grove:
+    """Grow a tree for each column of ``times``, which says how often its bootstrap sample holds each row.
+
+    On every level the features are dealt into random lots of ``sqrt(n_features)``. Every mixed leaf draws a lot for
+    itself and is split at the threshold that lowers the weighted Gini impurity most, if any does.
+    """
+    leaves, levels = _roots(*times.shape), []
+    trees, in_sample = np.arange(times.shape[1]), times > 0
+    sizes = np.stack([times[labels == label].sum(axis=0) for label in (0, 1)])
+    n_lots = n_features // math.isqrt(n_features)
+    lots = np.arange(1, n_lots + 1, dtype=np.min_scalar_type(n_lots))
+    for _ in range(depth):
+        dealt = random.permutation(np.resize(lots, n_features))
+        drawn = random.choice(lots, len(trees)) * sizes.all(axis=0)
+        entry, cell = entries.matching(dealt.take(entries.features), drawn.take(leaves) * in_sample)
+        by_leaf = np.sort(leaves.take(cell) << 32 | entry)
+        leaf, entry = by_leaf >> 32, by_leaf & 0xFFFFFFFF
+        row = entries.rows[entry]
+        cell = row * times.shape[1] + trees[leaf]
+        counts = times.take(cell) * (labels[row] == [[0], [1]])
+        splits, moved = _best_splits(leaf, entries.features[entry], entries.values[entry], counts, sizes, class_weights)
+        if len(splits.parents):
+            splits.move(leaves, len(trees), entries, entry, cell)
+            sizes[:, splits.parents] -= moved
+            sizes, trees = np.hstack([sizes, moved]), np.append(trees, trees[splits.parents])
+            levels.append(splits)
+    normal, sarcastic = sizes * class_weights[:, None]
+    return Grove(times.shape[1], levels, sarcastic / (normal + sarcastic))
+
+
+def _best_splits(
+    leaf: np.ndarray, feature: np.ndarray, value: np.ndarray, counts: np.ndarray, sizes: np.ndarray, weights: np.ndarray
+) -> tuple[Splits, np.ndarray]:
+    """Each leaf's best split and the rows by label that it moves, from entries in the order of leaf and feature."""
+
+    def impurity(by_label: np.ndarray) -> np.ndarray:
+        normal, sarcastic = by_label * weights[:, None]
+        return normal * sarcastic / (normal + sarcastic + np.finfo(float).tiny)
+
+    opens_run = _changes(leaf) | _changes(feature)
+    cuts = np.flatnonzero(np.roll(opens_run | _changes(value), -1))
+    run_starts = np.flatnonzero(opens_run)[opens_run.cumsum()[cuts] - 1]
+    totals, parents = counts.cumsum(axis=1), leaf[cuts]
+    above = totals.take(cuts, axis=1) - (totals - counts).take(run_starts, axis=1)
+    gains = impurity(sizes)[parents] - impurity(above) - impurity(sizes.take(parents, axis=1) - above)
+
+    highest = np.full(sizes.shape[1], _LEAST_GAIN)
+    np.maximum.at(highest, parents, gains)
+    best = np.flatnonzero(gains == highest[parents])
+    best = best[_changes(parents[best])]
+    cut, following = cuts[best], (cuts[best] + 1) % max(len(leaf), 1)
+    next_lower = np.where(opens_run[following], 0.0, value[following])
+    return Splits(leaf[cut], feature[cut], (value[cut] + next_lower) / 2), above[:, best]
+
+
+def _roots(n_rows: int, n_trees: int) -> np.ndarray:
+    return np.tile(np.arange(n_trees), (n_rows, 1))
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    changed = np.ones(len(values), bool)
+    changed[1:] = values[1:] != values[:-1]
+    return changed
