@@ -108,6 +108,17 @@ def summaries(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Data
     return grouped.agg(*(F.min(key).alias(key) for key in keys), *aggregates).drop(*(f"_by_{key}" for key in keys))
 
 
+def alone_and_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that have their key to themselves, and all others. Nulls in a key equal each other.
+
+    Only the keys are counted. While few of them repeat, Spark knows that from their stored size and moves no row.
+    """
+    name = unused_name(rows, "key")
+    repeated = stored(rows.groupBy(*keys).count().where("count > 1").select(F.struct(*keys).alias(name)))
+    same_key = F.struct(*keys) == F.col(name)
+    return rows.join(repeated, same_key, "left_anti"), rows.join(repeated, same_key, "left_semi")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the columns of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}
