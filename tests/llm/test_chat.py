@@ -73,5 +73,14 @@ def test_a_long_conversation_is_split_and_reads_back_whole(spark):
     assert tuples(audit_chats(formatted)) == [(7, 2000, digests[0], len(trained), digests[1], len(whole))]
 
 
+def test_audits_agree_whether_or_not_a_conversation_is_split(spark):
+    lengths = {None: 5, 1: 1, 2: 2, 3: 7}
+    turns = [(conv_id, turn) for conv_id, length in lengths.items() for turn in range(length)]
+    log = frame(spark, [(conv_id, turn, 0, 0, "delta", "assistant", f"no. {turn}") for conv_id, turn in turns], EVENTS)
+    audits = tuples(audit_chats(format_chats(log)))
+    assert {conv_id: n_turns for conv_id, n_turns, *_ in audits} == lengths
+    assert tuples(audit_chats(format_chats(log, block_turns=2))) == audits
+
+
 def test_an_empty_log_gives_no_rows(spark):
     assert audit_chats(format_chats(frame(spark, [], EVENTS))).collect() == []

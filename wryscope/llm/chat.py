@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from wryscope.execution import alone_and_repeated
+
 DELTA, EDIT, REGENERATE, DELETE = KINDS = ("delta", "edit", "regenerate", "delete")
 
 _PART = (
@@ -135,7 +137,8 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -
     """Read the output of ``format_chats`` back and give each conversation's counts and SHA-256 digests.
 
     ``turns_sha256`` covers role, newline, text and newline of every turn, and ``loss_sha256`` the unescaped text
-    under the loss. A digest has to see a conversation in order, so its parts stream through one task.
+    under the loss. A conversation of one row is read where it lies. A digest has to see a longer one in order, so only
+    those are shuffled, and their parts stream through one task. ``formatted`` is read three times: store it first.
     """
 
     def audits(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -153,8 +156,10 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -
                     loss.update(trained.encode())
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
-    return _stream_rows(ordered.select("conv_id", "text", "loss_spans"), audits, _AUDIT)
+    whole, split = alone_and_repeated(formatted, ["conv_id"])
+    ordered = split.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
+    read = ["conv_id", "text", "loss_spans"]
+    return _stream_rows(whole.select(read), audits, _AUDIT).union(_stream_rows(ordered.select(read), audits, _AUDIT))
 
 
 def _replay(history: Iterable[tuple]) -> Message | None:
