@@ -67,6 +67,11 @@ class Block:
     def labels(self) -> np.ndarray:
         return self.batch[LABEL].to_numpy().astype(np.intp)
 
+    @cached_property
+    def draws(self) -> np.ndarray:
+        """A seeded random number per row, the same in every pass and on every executor."""
+        return self.batch["draw"].to_numpy().view(np.uint64)
+
 
 class Model(Protocol):
     """A fitted classifier. It predicts sarcasm where its score exceeds ``threshold``."""
