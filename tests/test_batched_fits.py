@@ -130,3 +130,14 @@ def test_trees_split_on_the_purest_question_of_a_bootstrap_sample():
     with pytest.raises(StopIteration) as finished:
         fit.send(fit.send(samples)(block))
     assert np.array_equal(finished.value.value.scores(block), labels)
+
+
+def test_fits_wait_their_turn_and_end_as_the_same_models(corpus, feature_sets, monkeypatch):
+    learners = [Learner("LR", cost) for cost in (0.1, 1, 10)]
+    (together,) = train(corpus, feature_sets["style"], [F.lit(True)], learners)
+    one_pass, n_open = passes._sum_tallies, []
+    monkeypatch.setattr(passes, "MAX_OPEN_FITS", 2)
+    monkeypatch.setattr(passes, "_sum_tallies", lambda *work: n_open.append(len(work[-1][0])) or one_pass(*work))
+    (in_turn,) = train(corpus, feature_sets["style"], [F.lit(True)], learners)
+    assert max(n_open) == 2
+    assert np.array_equal(list(map(coefficients, in_turn)), list(map(coefficients, together)))
