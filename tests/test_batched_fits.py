@@ -141,3 +141,11 @@ def test_fits_wait_their_turn_and_end_as_the_same_models(corpus, feature_sets, m
     (in_turn,) = train(corpus, feature_sets["style"], [F.lit(True)], learners)
     assert max(n_open) == 2
     assert np.array_equal(list(map(coefficients, in_turn)), list(map(coefficients, together)))
+
+
+def test_partial_sums_are_added_up_before_they_are_collected(corpus, feature_sets, monkeypatch):
+    blocks = passes._packed_blocks(feature_sets["style"].vectorize(corpus), [F.lit(True)], 8, 1)
+    to_arrow, collected = type(blocks).toArrow, []
+    monkeypatch.setattr(type(blocks), "toArrow", lambda sums: collected.append(to_arrow(sums)) or collected[-1])
+    assert passes._sum_tallies(blocks, 8, {0: {0: len}}) == {0: 500}
+    assert [len(sums) for sums in collected] == [1]
