@@ -9,7 +9,7 @@ import pytest
 from tests.brute_force import exact_f1, exact_margins, exact_optimum, feature_matrix, hinge_margins, made_up_corpus
 from tests.helpers import read_report, tuples
 from wryscope.execution import materialize
-from wryscope.models import experiments
+from wryscope.models import experiments, selection
 from wryscope.models.experiments import MAIN_LEARNER, PROBE_LEARNER, Holdout, StudySettings
 from wryscope.models.training import Learner
 from wryscope.operators.preparation import combine
@@ -229,3 +229,9 @@ def test_token_coefficients_tell_shared_cues_from_habits(news, forum):
     table = experiments.compare_token_coefficients({"news": news, "gen": forum}).toPandas().set_index("token")
     assert (table.loc["totally"] > 1).all() and (table.loc["senate"] < -1).all()
     assert list(table.loc["area"].isna()) == [False, True] and list(table.loc["yeah"].isna()) == [True, False]
+
+
+def test_a_logistic_grid_is_not_fitted_one_model_at_a_time(both, monkeypatch):
+    monkeypatch.setattr(selection, "fit_model", lambda *_: pytest.fail("A candidate scanned the rows on its own."))
+    holdout = Holdout(both, replace(SETTINGS, folds=3, inner_folds=0))
+    assert tuples(experiments.grid_search(holdout, "LR", "style"), "param", "n") == [(0.01, 680), (1, 680), (10, 680)]

@@ -144,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     models.add_argument("--feature-sets", nargs="+", choices=FEATURE_SETS, default=defaults.feature_sets)
     models.add_argument("--models", nargs="+", choices=defaults.models, default=defaults.models)
     models.add_argument("--features-per-fold", action="store_true", help="refit vocabularies within every fold")
-    models.add_argument("--unbatched", action="store_true", help="fit the sweeps one model at a time with Spark ML")
+    models.add_argument("--unbatched", action="store_true", help="cross-validate one model at a time with Spark ML")
     models.add_argument("--seed", type=int, default=defaults.seed)
     output.add_argument("--workspace", required=True, help="folder for tables and reports; reuse it to resume")
 
