@@ -149,3 +149,21 @@ def test_partial_sums_are_added_up_before_they_are_collected(corpus, feature_set
     monkeypatch.setattr(type(blocks), "toArrow", lambda sums: collected.append(to_arrow(sums)) or collected[-1])
     assert passes._sum_tallies(blocks, 8, {0: {0: len}}) == {0: 500}
     assert [len(sums) for sums in collected] == [1]
+
+
+def test_forests_that_share_a_block_equal_those_grown_on_their_own_rows(corpus, feature_sets):
+    features = feature_sets["unigram_style"]
+    columns = "is_sarcastic", *passes.vector_columns(), F.xxhash64("row_id").alias("draw")
+    (batch,) = features.vectorize(corpus).select(*columns).toArrow().combine_chunks().to_batches()
+    whole, folds = passes.Block(batch), np.arange(500) % 3
+
+    def grown(questions, block):
+        growing, total = grow_forest(questions, questions.draw(10, 6, 1), np.ones(2), 1, 4), None
+        with pytest.raises(StopIteration) as finished:
+            while True:
+                total = growing.send(total)(block).astype(float)
+        return finished.value.value.shares
+
+    for fold, questions in enumerate(choose_questions(corpus, features, [F.col("row_id") % 3 != n for n in range(3)])):
+        alone = grown(questions, passes.Block(batch.filter(folds != fold)))
+        assert np.array_equal(grown(questions, passes.Subset(whole, folds != fold)), alone)
