@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import exact_optimum, feature_matrix, made_up_corpus
 from tests.helpers import tuples
+from wryscope.models import linear as linear_fits
 from wryscope.models import passes, training
 from wryscope.models.batched import predict, train
 from wryscope.models.classifier import Classifier
@@ -167,3 +168,22 @@ def test_forests_that_share_a_block_equal_those_grown_on_their_own_rows(corpus,
     for fold, questions in enumerate(choose_questions(corpus, features, [F.col("row_id") % 3 != n for n in range(3)])):
         alone = grown(questions, passes.Block(batch.filter(folds != fold)))
         assert np.array_equal(grown(questions, passes.Subset(whole, folds != fold)), alone)
+
+
+@pytest.mark.parametrize("name", ["style", "bigram", "unigram_style"])
+def test_gradients_taken_together_equal_those_taken_one_by_one(corpus, feature_sets, name, monkeypatch):
+    features, random = feature_sets[name], np.random.default_rng(0)
+    subsets = [F.lit(True), F.when(F.col("row_id") % 3 != 0, F.col("row_id") < 300)]
+    packed = passes._packed_blocks(features.vectorize(corpus), subsets, 2, 1).collect()
+    blocks = [passes.Block(pa.ipc.open_stream(row.block).read_next_batch()) for row in packed]
+
+    def tally(loss):
+        model = linear_fits.LinearModel(random.normal(size=features.n_terms), random.normal(size=features.n_measures + 1))
+        return linear_fits._GradientAndLoss(model, loss, random.random(2))
+
+    losses = [linear_fits.log_loss, linear_fits.squared_hinge] * 6
+    work = {subset: dict(enumerate(map(tally, losses), start=12 * subset)) for subset in (0, 1)}
+    together = passes._tally_blocks(blocks, work)
+    monkeypatch.setattr(passes, "MIN_STACKED", 25)
+    apart = passes._tally_blocks(blocks, work)
+    assert all(together[number] == pytest.approx(apart[number], rel=1e-9) for number in range(24))
