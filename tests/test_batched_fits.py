@@ -1,5 +1,6 @@
 """The models of the batched sweeps against exact optima, Spark ML and a plain walk through the trees."""
 
+import weakref
 from functools import partial
 
 import numpy as np
@@ -187,3 +188,16 @@ def test_gradients_taken_together_equal_those_taken_one_by_one(corpus, feature_s
     monkeypatch.setattr(passes, "MIN_STACKED", 25)
     apart = passes._tally_blocks(blocks, work)
     assert all(together[number] == pytest.approx(apart[number], rel=1e-9) for number in range(24))
+
+
+def test_open_fits_let_go_of_the_sums_they_have_used():
+    vectors = {"indices": [[0], [1]], "weights": [[1.0], [1.0]], "measures": [[1.0], [2.0]]}
+    block = passes.Block(pa.record_batch({**vectors, "is_sarcastic": [0, 1], "draw": [3, 4]}))
+    forest = grow_forest(Questions(2, np.ones((1, 1))), np.zeros((5, 3, 1), dtype=np.int32), np.ones(2), 1, 4)
+    for open_fit, n_passes in ((linear_fits.fit_linear(linear_fits.log_loss, np.ones(2), 2, 1e-7), 1), (forest, 2)):
+        tally = next(open_fit)
+        for _ in range(n_passes):
+            total = tally(block).astype(float)
+            tally, used = open_fit.send(total), weakref.ref(total)
+        del total
+        assert used() is None
