@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import exact_optimum, feature_matrix, made_up_corpus
-from tests.helpers import frame, physical_plan, tuples
+from tests.helpers import assert_same_rows, frame, physical_plan, tuples
 from wryscope.models import training
 from wryscope.models.classifier import Classifier, strongest_tokens
 from wryscope.models.features import FeatureSet, fit_feature_sets
@@ -115,3 +115,14 @@ def test_raw_comments_are_labelled_by_their_text_alone(spark, corpus, workspace)
     results = [row[1:] for row in tuples(label_comments(comments, workspace))]
     assert [predicted for _, predicted in results] == [None, None, 1, 1, 0]
     assert results[0] == results[1] == (None, None) and results[2] == results[3]
+
+
+@pytest.mark.parametrize("size", [0, 3, 100])
+def test_vectors_made_in_bulk_equal_those_made_row_by_row(spark, size):
+    # Made-up cleaned texts with repeats, one-letter words and pairs that would span two texts.
+    texts = ["aa bb aa bb aa", None, "bb", "", "aa é bb", "x", "éé 𝔞 𝔞𝔞 cc aa", "bb aa"]
+    rows = frame(spark, list(enumerate(texts)), "row_id bigint, cleaned_headline string")
+    for features in fit_feature_sets(rows, ["unigram", "bigram", "unigram_bigram"], size).values():
+        for dealt in (rows.coalesce(1), rows.where("row_id = 3")):
+            bulk, plain = (features.vectorize(dealt.dropna(), in_bulk) for in_bulk in (True, False))
+            assert_same_rows(bulk.collect(), plain.collect())
