@@ -201,3 +201,7 @@ def test_open_fits_let_go_of_the_sums_they_have_used():
             tally, used = open_fit.send(total), weakref.ref(total)
         del total
         assert used() is None
+
+
+def test_large_inputs_are_dealt_out_in_full_waves_of_bounded_tasks():
+    assert [passes._task_count(n_rows, 12) for n_rows in (500, 900_000, 9_000_000, 50_000_000)] == [2, 12, 24, 108]
