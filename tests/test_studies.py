@@ -1,5 +1,6 @@
 """Whole experiments on a small made-up corpus, against the same experiments done by brute force."""
 
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -235,3 +236,16 @@ def test_a_logistic_grid_is_not_fitted_one_model_at_a_time(both, monkeypatch):
     monkeypatch.setattr(selection, "fit_model", lambda *_: pytest.fail("A candidate scanned the rows on its own."))
     holdout = Holdout(both, replace(SETTINGS, folds=3, inner_folds=0))
     assert tuples(experiments.grid_search(holdout, "LR", "style"), "param", "n") == [(0.01, 680), (1, 680), (10, 680)]
+
+
+def threads_calling(monkeypatch, owner, name):
+    """A set that fills with the threads from which a function is called."""
+    threads, function = set(), getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda *args, **kw: threads.add(threading.get_ident()) or function(*args, **kw))
+    return threads
+
+
+def test_a_sweep_trains_two_feature_sets_at_once(news, workspace, monkeypatch):
+    threads = threads_calling(monkeypatch, selection, "cross_validate_batched")
+    study = NewsStudy(news, workspace, replace(SETTINGS, models=("LR",), folds=2))
+    assert study.baseline.count() == 3 and len(threads) == 2
