@@ -126,3 +126,10 @@ def test_vectors_made_in_bulk_equal_those_made_row_by_row(spark, size):
         for dealt in (rows.coalesce(1), rows.where("row_id = 3")):
             bulk, plain = (features.vectorize(dealt.dropna(), in_bulk) for in_bulk in (True, False))
             assert_same_rows(bulk.collect(), plain.collect())
+
+
+def test_training_vectors_are_the_same_without_being_printed_and_parsed(corpus, feature_sets):
+    for features in feature_sets.values():
+        bulk, plain = features.vectors_in_bulk(corpus, "row_id"), features.with_vector(corpus)
+        found, expected = ([row.features.toArray() for row in sorted(each.collect())] for each in (bulk, plain))
+        assert np.allclose(found, expected, rtol=1e-14, atol=0) and "json" not in physical_plan(bulk).lower()
