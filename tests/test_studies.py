@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tests.brute_force import exact_f1, exact_margins, exact_optimum, feature_matrix, hinge_margins, made_up_corpus
-from tests.helpers import read_report, tuples
+from tests.helpers import physical_plan, read_report, tuples
 from wryscope.execution import materialize
 from wryscope.models import experiments, selection
 from wryscope.models.experiments import MAIN_LEARNER, PROBE_LEARNER, Holdout, StudySettings
@@ -249,3 +249,8 @@ def test_a_sweep_trains_two_feature_sets_at_once(news, workspace, monkeypatch):
     threads = threads_calling(monkeypatch, selection, "cross_validate_batched")
     study = NewsStudy(news, workspace, replace(SETTINGS, models=("LR",), folds=2))
     assert study.baseline.count() == 3 and len(threads) == 2
+
+
+def test_out_of_fold_scoring_parses_no_vectors(news):
+    predictions = experiments.predict_out_of_fold(with_folds(news, 2), "unigram", settings=replace(SETTINGS, folds=2))
+    assert "json" not in physical_plan(predictions).lower() and predictions.count() == 600
