@@ -254,3 +254,9 @@ def test_a_sweep_trains_two_feature_sets_at_once(news, workspace, monkeypatch):
 def test_out_of_fold_scoring_parses_no_vectors(news):
     predictions = experiments.predict_out_of_fold(with_folds(news, 2), "unigram", settings=replace(SETTINGS, folds=2))
     assert "json" not in physical_plan(predictions).lower() and predictions.count() == 600
+
+
+def test_only_two_folds_hold_vectors_of_their_own_at_once(news, monkeypatch):
+    threads = threads_calling(monkeypatch, selection, "cross_validate_batched")
+    training = experiments.TrainingSet(with_folds(news, 3), replace(SETTINGS, folds=3, features_per_fold=True))
+    assert training.cross_validate("style", [PROBE_LEARNER]).count() == 3 and len(threads) == 2
