@@ -260,3 +260,9 @@ def test_only_two_folds_hold_vectors_of_their_own_at_once(news, monkeypatch):
     threads = threads_calling(monkeypatch, selection, "cross_validate_batched")
     training = experiments.TrainingSet(with_folds(news, 3), replace(SETTINGS, folds=3, features_per_fold=True))
     assert training.cross_validate("style", [PROBE_LEARNER]).count() == 3 and len(threads) == 2
+
+
+def test_a_transfer_trains_two_feature_sets_at_once_and_parses_no_vectors(news, forum, monkeypatch):
+    threads = threads_calling(monkeypatch, experiments.TrainingSet, "classifier")
+    counts = experiments.transfer_counts(experiments.TrainingSet(news, SETTINGS), forum)
+    assert "json" not in physical_plan(counts).lower() and counts.count() == 3 and len(threads) == 2
