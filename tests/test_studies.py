@@ -266,3 +266,11 @@ def test_a_transfer_trains_two_feature_sets_at_once_and_parses_no_vectors(news,
     threads = threads_calling(monkeypatch, experiments.TrainingSet, "classifier")
     counts = experiments.transfer_counts(experiments.TrainingSet(news, SETTINGS), forum)
     assert "json" not in physical_plan(counts).lower() and counts.count() == 3 and len(threads) == 2
+
+
+def test_a_whole_corpus_gets_the_same_scores_without_parsing_vectors(both):
+    holdout = Holdout(both, replace(SETTINGS, folds=0))
+    bulk = holdout.predict_all(MAIN_LEARNER)
+    plain = holdout.classifier("unigram_style", MAIN_LEARNER).predict(holdout.all_rows, "source", "row_id")
+    found, expected = ([row[2] for row in tuples(each, "source", "row_id", "score")] for each in (bulk, plain))
+    assert found == pytest.approx(expected, abs=1e-12) and "json" not in physical_plan(bulk).lower()
