@@ -37,8 +37,8 @@ def read_report(workspace, name):
 def run_sql(folder, sql):
     """Run DuckDB SQL over a folder of input tables and return the relation."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    for table in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection.execute(sql)
 
 
