@@ -179,8 +179,8 @@ def test_gradients_taken_together_equal_those_taken_one_by_one(corpus, feature_s
     blocks = [passes.Block(pa.ipc.open_stream(row.block).read_next_batch()) for row in packed]
 
     def tally(loss):
-        model = linear_fits.LinearModel(random.normal(size=features.n_terms), random.normal(size=features.n_measures + 1))
-        return linear_fits._GradientAndLoss(model, loss, random.random(2))
+        terms, dense = random.normal(size=features.n_terms), random.normal(size=features.n_measures + 1)
+        return linear_fits._GradientAndLoss(linear_fits.LinearModel(terms, dense), loss, random.random(2))
 
     losses = [linear_fits.log_loss, linear_fits.squared_hinge] * 6
     work = {subset: dict(enumerate(map(tally, losses), start=12 * subset)) for subset in (0, 1)}
